@@ -1,0 +1,53 @@
+"""The few file operations that jobs need, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk, together with the session that reaches it."""
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self.spark = spark
+        self.path = os.fspath(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    def names(self) -> list[str]:
+        """List the folder's entries in name order; a folder that does not exist has none."""
+        system, path = self._hadoop()
+        if not system.exists(path):
+            return []
+        jvm = self.spark._jvm
+        # Joined on the JVM's side, so that a long listing takes one call and not several per entry.
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:]) if listing else []
+
+    def create(self) -> Folder:
+        """Create the folder and its parents where they are absent."""
+        system, path = self._hadoop()
+        system.mkdirs(path)
+        return self
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, which is atomic on every store. Fails if the file exists."""
+        system, path = (self / name)._hadoop()
+        system.create(path, False).close()
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder."""
+        system, path = self._hadoop()
+        if not system.rename(path, target._hadoop()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def _hadoop(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,43 @@
+"""Intermediate data, kept where it outlives any executor: under ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """Name a fresh folder that every executor can reach."""
+    return Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, partition by partition."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_root(spark))
+    return rows.checkpoint()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Path(_single_machine_root().name).as_uri()
+
+
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """Make this process's own temporary folder, which goes away with the process."""
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
