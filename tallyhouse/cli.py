@@ -1,0 +1,291 @@
+"""One command per job, for any scheduler to call. The exit status is 0 on success and 1 on a negative verdict."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import signal
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timezone
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.times import MINUTE, utc
+from tallyhouse.operators.metrics import messages, series
+from tallyhouse.operators.metrics.alerts import DEFAULT_RULES, LOOKBACK_WINDOWS, Rules, alert_episodes
+from tallyhouse.operators.metrics.lateness import Retention
+from tallyhouse.operators.quality import history
+from tallyhouse.operators.warehouse.rules import GoldenDay
+from tallyhouse.plans import catalog, loading, refresh
+from tallyhouse.plans.metrics import MetricStore, alerter_pass
+from tallyhouse.plans.quality import QualityHistory, export_records, run_quality
+from tallyhouse.queries.index import all_queries
+from tallyhouse.session import build_session
+from tallyhouse.sources.database import Database
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.schemas import MONITORED_TABLES, RAW_TABLES
+from tallyhouse.sources.stored import Releases
+from tallyhouse.sources.suites import load_suites
+from tallyhouse.sources.tables import folder_reader, read_raw_tables, read_table, restricted, table_path
+from tallyhouse.sources.topics import FolderTopic, KafkaTopic, Topic
+from tallyhouse.streaming.processor import process_topic
+from tallyhouse.streaming.runner import FLUSH_SECONDS, Runner
+
+SHOWN_ROWS = 100
+
+METRIC_REPORTS: dict[str, Callable[[MetricStore], DataFrame]] = {
+    "latest": lambda store: series.latest_metric_values(store.metrics.read(), store.alerts.read()),
+    "newest": lambda store: series.newest(store.metrics.read(), "window_start", series.NEWEST_METRICS),
+    "series": lambda store: series.metric_series(store.metrics.read()),
+    "gaps": lambda store: series.metric_gaps(store.metrics.read()),
+    "alerts": lambda store: series.newest(store.alerts.read(), "ts", series.NEWEST_ALERTS),
+    "episodes": lambda store: alert_episodes(store.alerts.read()),
+    "rejects": lambda store: store.rejects.read(),
+}
+RUN_REPORTS = {"results": history.run_results, "scores": history.run_scores, "failing": history.failing_checks}
+TREND_REPORTS = {
+    "trends": history.score_trends,
+    "summary": history.run_summaries,
+    "regressions": history.score_regressions,
+    "streaks": history.failure_streaks,
+}
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load the newest sound delivery of text extracts; fails if the latest one was refused."""
+    report = loading.load_deliveries(read_table(spark, args.input, "landing_lines"), Releases(Folder(spark, args.raw)))
+    newest_first = report.orderBy("delivery_no", ascending=False)
+    _show(newest_first)
+    return all(part.accepted for part in newest_first.take(1))
+
+
+def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Build and test the marts and publish them; fails, publishing nothing, if any test does."""
+    raw = loading.loaded_raw_tables(Releases(Folder(spark, args.raw))) if args.raw else read_raw_tables(spark, args.input)
+    golden = [GoldenDay(date.fromisoformat(day), int(dau), Decimal(sum_), int(n)) for day, dau, sum_, n in args.golden]
+    job = refresh.quarantined_refresh if args.quarantine else refresh.refresh
+    outcome = job(raw, refresh.Warehouse(Folder(spark, args.warehouse)), golden)
+    _show(outcome.report.orderBy("passed", "table_name", "column_name"))
+    return outcome.published
+
+
+def materialize(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish staging views and mart tables in the catalog, without a test gate."""
+    raw = {table: catalog.parquet_relation(table_path(args.input, table)) for table in RAW_TABLES}
+    print(*catalog.materialize_layers(raw, refresh.Warehouse(Folder(spark, args.warehouse))), sep="\n")
+    return True
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish stored events to the topic as JSON messages keyed by session."""
+    _topic(spark, args).publish(messages.encode_events(read_table(spark, args.input, "stream_events")))
+    return True
+
+
+def process(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Consume the topic and keep metrics and alerts current, until stopped by a signal."""
+    rules = None if args.no_alerts else _rules(spark, args)
+    topic, store = _topic(spark, args), MetricStore(Folder(spark, args.store))
+    with _stop_signal() as stop:
+        Runner(Folder(spark, args.checkpoint), None if args.once else args.flush_seconds).run(
+            lambda runner: process_topic(topic, store, runner, args.window_seconds, args.retention_windows, rules), stop
+        )
+    print(store.describe())
+    return True
+
+
+def alert(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Test the recent windows of the metrics table against the rules and store each breach once."""
+    rules, store = _rules(spark, args), MetricStore(Folder(spark, args.store))
+    with _stop_signal() as stop:
+        while True:
+            now = _now(args).timestamp()
+            _show(alerter_pass(store.metrics.read(), store, rules, now, args.lookback_windows, args.window_seconds))
+            if args.poll_seconds is None or stop.wait(args.poll_seconds):
+                return True
+
+
+def health(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Fail unless recent metrics exist and an alert has been stored."""
+    store = MetricStore(Folder(spark, args.store))
+    verdict = series.stream_health(
+        store.metrics.read(), store.alerts.read(), _now(args).timestamp(), args.lookback_windows, args.window_seconds
+    ).first()
+    print(verdict.asDict())
+    return verdict.healthy
+
+
+def metrics_report(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Report on the stored metrics and alerts."""
+    return _deliver(METRIC_REPORTS[args.report](MetricStore(Folder(spark, args.store))), args)
+
+
+def quality(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a folder of suites, score the tables and append the run to the history."""
+    if args.jdbc_url:
+        read = Database(spark, args.jdbc_url, split_columns=dict(args.split)).read
+    else:
+        read = folder_reader(spark, args.input) if args.input else spark.table
+    store = QualityHistory(Folder(spark, args.history))
+    run = run_quality(load_suites(args.suites), restricted(read, args.allow), store, args.run_id, _now(args))
+    print(f"Run {run.run_id} at {run.run_ts.isoformat()}: {run.failed_checks} of {run.total_checks} checks failed")
+    for table, score in sorted(run.scores.items()):
+        print(f"{score:8.4f}  {table}")
+    return all(score >= args.min_score for score in run.scores.values())
+
+
+def history_report(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Report on one quality run, by default the latest, or on the whole history."""
+    results = QualityHistory(Folder(spark, args.history)).read()
+    if args.report in RUN_REPORTS:
+        return _deliver(RUN_REPORTS[args.report](results, args.run_id), args)
+    return _deliver(TREND_REPORTS[args.report](results), args)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Export the history's results, latest scores and trends as JSON lines."""
+    target = Releases(Folder(spark, args.output))
+    for name in export_records(QualityHistory(Folder(spark, args.history)).read(), target):
+        print(target.location(name))
+    return True
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a ready-made query over a folder of input tables."""
+    return _deliver(all_queries()[args.name](spark, args.input), args)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """Describe the commands and their settings."""
+    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+        sub.set_defaults(run=run)
+        for folder in folders:
+            sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+        return sub
+
+    _add_warehouse_commands(command)
+    _add_metric_commands(command)
+    _add_quality_commands(command)
+    _with_output(command("query", query, "input")).add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    return 0 if args.run(spark or build_session(), args) else 1
+
+
+def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    command("load", load, "input", "raw")
+    sub = command("refresh", refresh_marts, "warehouse")
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", metavar="FOLDER", help="folder of raw Parquet tables")
+    source.add_argument("--raw", metavar="FOLDER", help="folder that the load command filled")
+    sub.add_argument("--quarantine", action="store_true", help="set unsound rows aside instead of failing on them")
+    golden = "DATE", "DAU", "REVENUE", "ORDERS"
+    sub.add_argument("--golden", nargs=4, action="append", default=[], metavar=golden, help="known figures of a day")
+    command("materialize", materialize, "input", "warehouse")
+
+
+def _add_metric_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    publishing = command("publish", publish, "input")
+    processing = command("process", process, "store", "checkpoint")
+    alerting = command("alert", alert, "store")
+    probing = command("health", health, "store")
+    for sub in publishing, processing:
+        sub.add_argument("--topic", required=True, help="a folder, or with --kafka the topic's name")
+        sub.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+    for sub in processing, alerting, probing:
+        sub.add_argument("--window-seconds", type=int, default=MINUTE)
+    for sub in processing, alerting:
+        rules = sub.add_mutually_exclusive_group()
+        rules.add_argument("--rule", nargs=3, action="append", metavar=("METRIC", "OP", "THRESHOLD"))
+        rules.add_argument("--rules", metavar="PATH", help="Parquet table of metric, op and threshold")
+    for sub, lookback in (alerting, LOOKBACK_WINDOWS), (probing, series.HEALTH_LOOKBACK_WINDOWS):
+        _with_now(sub).add_argument("--lookback-windows", type=int, default=lookback)
+    processing.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS)
+    processing.add_argument("--retention-windows", type=int, default=Retention().windows)
+    processing.add_argument(
+        "--keep-all", dest="retention_windows", action="store_const", const=None, help="never drop a late event"
+    )
+    processing.add_argument("--no-alerts", action="store_true", help="leave alerting to the alert command")
+    processing.add_argument("--once", action="store_true", help="process what has arrived, then end")
+    alerting.add_argument("--poll-seconds", type=float, help="repeat at this interval until stopped")
+    _with_output(command("metrics", metrics_report, "store")).add_argument("report", choices=METRIC_REPORTS)
+
+
+def _add_quality_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    sub = _with_now(command("quality", quality, "suites", "history"))
+    source = sub.add_mutually_exclusive_group()
+    source.add_argument("--input", metavar="FOLDER", help="read tables from this folder instead of the catalog")
+    source.add_argument("--jdbc-url", help="read tables from this database instead of the catalog")
+    split = "TABLE", "COLUMN"
+    sub.add_argument("--split", nargs=2, action="append", default=[], metavar=split, help="read in parallel ranges")
+    sub.add_argument("--allow", nargs="+", default=list(MONITORED_TABLES), metavar="TABLE", help="what suites may read")
+    sub.add_argument("--run-id", default=uuid.uuid4().hex, help="a run is stored once; by default a new id")
+    sub.add_argument("--min-score", type=float, default=0, help="fail if a table scores less")
+    sub = _with_output(command("history", history_report, "history"))
+    sub.add_argument("report", choices=[*RUN_REPORTS, *TREND_REPORTS])
+    sub.add_argument("--run-id")
+    command("export", export, "history", "output")
+
+
+def _with_now(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--now", type=utc, help="ISO-8601 time; by default the wall clock")
+    return sub
+
+
+def _with_output(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--output", metavar="FOLDER", help=f"write all rows to this new folder, and not {SHOWN_ROWS} here")
+    return sub
+
+
+def _now(args: argparse.Namespace) -> datetime:
+    return args.now or datetime.now(timezone.utc)
+
+
+def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(Folder(spark, args.topic))
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
+    if args.rules:
+        return Rules(spark.read.parquet(args.rules))
+    given = {metric: (op, float(threshold)) for metric, op, threshold in args.rule or ()}
+    return Rules.of(spark, given or DEFAULT_RULES)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> bool:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+    return True
+
+
+@contextmanager
+def _stop_signal() -> Iterator[threading.Event]:
+    """Turn SIGINT and SIGTERM into a request to finish in good order."""
+    stop = threading.Event()
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)

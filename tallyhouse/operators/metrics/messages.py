@@ -11,14 +11,16 @@ from tallyhouse.functions.times import EXACT_SECONDS, MINUTE, is_event_time, iso
 TEXT_FIELDS = ("event_id", "user_id", "session_id", "event_type")
 EVENT, INCOMPLETE, UNDECODABLE = "event", "incomplete", "undecodable"
 
-# Variants keep a field's JSON type. Read as strings, the number 7 would pass for the text "7".
-_PAYLOAD = "struct<" + "".join(f"{name} variant, " for name in TEXT_FIELDS) + "event_ts string, _end string>"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-_COULD_BE_NO_STRING = r"\A(?:[-0-9\[{]|true\z|false\z|Infinity\z)"
+_PAYLOAD = ", ".join(f"{name} string" for name in (*TEXT_FIELDS, "event_ts", "_end"))
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# The text that the parser gives for a JSON value that is no string.
+_LIKE_NO_STRING = r'\A(?:[\[{"]|(?:-?[0-9][-+.0-9Ee]*+|true|false)\z)'
+# A flat object without escapes that ends in a type and a believable time, as producers normally write it.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_EVENT = (
+    rf'\A\{{(?:{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|null), ?){{0,3}}"event_type": ?{_PLAIN_STRING}, ?'
+    r'"event_ts": ?[1-9](?:[0-9]{0,9}(?:\.[0-9]{1,20})?|\.[0-9]{1,20}E[0-9])\}\z'
+)
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -36,10 +38,10 @@ def event_fields(messages: DataFrame) -> DataFrame:
 
     ``is_object`` tells whether the message was UTF-8 holding exactly one standard JSON object.
     """
-    return _with_times(_with_payload(messages)).select(
+    return _with_time(_with_payload(messages)).select(
         *messages.columns,
         F.isnotnull("payload").alias("is_object"),
-        *(_json_string(F.col("payload")[name]).alias(name) for name in TEXT_FIELDS),
+        *(_string_field(name).alias(name) for name in TEXT_FIELDS),
         "event_ts",
     )
 
@@ -47,13 +49,10 @@ def event_fields(messages: DataFrame) -> DataFrame:
 def decode_events(messages: DataFrame) -> DataFrame:
     """Add an ``outcome`` to each message, and the event's fields if it is one.
 
-    A message that is no JSON object is undecodable; one without a type or a readable time is incomplete.
+    A message that is no JSON object is undecodable; one without a type or a believable time is incomplete.
     """
-    outcome = (
-        F.when(~F.col("is_object"), UNDECODABLE)
-        .when(F.isnull("event_type") | F.isnull("event_ts"), INCOMPLETE)
-        .otherwise(EVENT)
-    )
+    is_event = F.isnotnull("event_type") & is_event_time("event_ts")
+    outcome = F.when(~F.col("is_object"), UNDECODABLE).when(is_event, EVENT).otherwise(INCOMPLETE)
     fields = (f"if(outcome = '{EVENT}', {name}, null) as {name}" for name in (*TEXT_FIELDS, "event_ts"))
     return event_fields(messages).withColumn("outcome", outcome).selectExpr(*messages.columns, "outcome", *fields)
 
@@ -68,62 +67,65 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") != EVENT).drop(*TEXT_FIELDS, "event_ts")
 
 
+def find_rejects(messages: DataFrame) -> DataFrame:
+    """Find the rejects alone, decoding only the few messages that are not plainly events."""
+    text = F.col("msg_value").cast("string")
+    is_plain_event = F.is_valid_utf8(text) & text.rlike(_PLAIN_EVENT)
+    return rejects_of(decode_events(messages.where(text.isNull() | ~is_plain_event)))
+
+
 def normalize_event_time(messages: DataFrame, window_seconds: int = MINUTE, strict: bool = False) -> DataFrame:
     """Give each message that states a time its notation, its UTC instant and its tumbling window.
 
     An unreadable time has the ``time_form`` 'invalid', or fails the query if ``strict`` is set.
     """
-    start = window_start(F.col("event_ts"), window_seconds)
     complaint = F.concat(F.lit("Invalid event time in message "), "message_id")
-    time_form = (
-        F.when(F.isnull("event_ts"), F.raise_error(complaint) if strict else "invalid")
-        .when(F.isnull("epoch_text"), "iso")
-        .otherwise("epoch")
-    )
+    notation = F.when(F.isnull("epoch_text"), "iso").otherwise("epoch")
+    time_form = F.when(is_event_time("event_ts"), notation).otherwise(F.raise_error(complaint) if strict else "invalid")
+    is_valid = F.col("time_form") != "invalid"
+    start = F.when(is_valid, window_start(F.col("event_ts"), window_seconds))
     # Rounded as a decimal, since a double cannot hold every microsecond of the accepted range.
     seconds = F.coalesce("iso_seconds", F.col("epoch_text").try_cast(EXACT_SECONDS), F.lit(0))
-    timed = _with_times(_with_payload(messages).where("payload.event_ts is not null"))
-    return _computed_once(timed, time_form=time_form).select(
+    timed = _with_time(_with_payload(messages).where("payload.event_ts is not null"))
+    return timed.withColumn("time_form", time_form).select(
         "message_id",
         "time_form",
-        F.when(F.isnotnull("event_ts"), F.timestamp_seconds(F.bround(seconds, 6))).alias("event_time"),
+        F.when(is_valid, F.timestamp_seconds(F.bround(seconds, 6))).alias("event_time"),
         start.alias("window_start"),
         (start + window_seconds).alias("window_end"),
     )
 
 
 def _with_payload(messages: DataFrame) -> DataFrame:
-    """Add the struct ``payload``, null unless the message is exactly one JSON object.
+    """Add the struct ``payload`` with the text of each field; null unless the message is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the message is parsed as
     the first item of a list whose second must be an end marker that the message cannot forge.
     """
-    text = F.col("msg_value").cast("string")
-    marker = F.xxhash64("msg_value").cast("string")
+    text, marker = F.col("msg_value").cast("string"), F.xxhash64("msg_value").cast("string")
     framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), marker, F.lit('"}]}'))
-    parsed = F.from_json(F.when(F.is_valid_utf8(text), framed), f"items array<{_PAYLOAD}>, corrupt string", _STANDARD_JSON)
-    is_whole = F.expr("parsed.corrupt is null and size(parsed.items) = 2") & (F.get("parsed.items", 1)["_end"] == marker)
-    payload = F.when(is_whole, F.get("parsed.items", 0))
-    return _computed_once(messages.withColumn("parsed", parsed), payload=payload)
+    schema = f"items array<struct<{_PAYLOAD}>>, corrupt string"
+    parsed = _computed_once(messages, F.from_json(F.when(F.is_valid_utf8(text), framed), schema, _STANDARD_JSON))
+    is_whole = F.isnull("corrupt") & (F.get("items", 1)["_end"] == marker)
+    return parsed.withColumn("payload", F.when(is_whole, F.get("items", 0)))
 
 
-def _with_times(payloads: DataFrame) -> DataFrame:
-    """Add ``epoch_text`` or ``iso_seconds``, whichever the stated time is, and ``event_ts`` if it is believable."""
+def _with_time(parsed: DataFrame) -> DataFrame:
+    """Read the stated time as ``epoch_text`` or as ``iso_seconds``, and from either as ``event_ts``."""
     stated = F.col("payload.event_ts")
-    read = payloads.withColumn("number", number_text(stated)).withColumn(
-        "iso", F.when(F.isnull("number"), iso_seconds(stated))
-    )
-    timed = read.withColumn("seconds", F.expr("coalesce(double(number), double(iso))"))
-    believable = F.when(is_event_time("seconds"), F.col("seconds"))
-    return _computed_once(timed, epoch_text=F.col("number"), iso_seconds=F.col("iso"), event_ts=believable)
+    numbers = parsed.withColumn("number", number_text(stated))
+    iso = F.when(F.isnull("number"), iso_seconds(stated))
+    readings = F.struct(F.col("number").alias("epoch_text"), F.expr("double(number) as epoch"), iso.alias("iso_seconds"))
+    return _computed_once(numbers, readings).withColumn("event_ts", F.expr("coalesce(epoch, double(iso_seconds))"))
 
 
-def _json_string(field: Column) -> Column:
-    """Return a variant's text if it is a JSON string. Asking for the type is slow, so only ask in doubt."""
-    text = field.cast("string")
-    return F.when(~text.rlike(_COULD_BE_NO_STRING) | (F.schema_of_variant(field) == "STRING"), text)
+def _string_field(name: str) -> Column:
+    """Return a field if it is a JSON string. Only text such as 7 or true needs a second parse, for its type."""
+    text = F.col("payload")[name]
+    typed = F.from_json(F.col("msg_value").cast("string"), f"{name} variant")[name]
+    return F.when(~text.rlike(_LIKE_NO_STRING), text).when(text.isNull() | (F.schema_of_variant(typed) == "STRING"), text)
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, which keeps Spark from copying them into later filters."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+def _computed_once(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add a costly struct's fields through a generator, which keeps Spark from copying it into later filters."""
+    return rows.select("*", F.inline(F.array(struct)))

@@ -16,6 +16,8 @@ from tallyhouse.operators.ordered import Ordered
 METRIC_KEY = ("window_start", "metric")
 ALERT_KEY = ("ts", "metric")
 HEALTH_LOOKBACK_WINDOWS = 30
+NEWEST_METRICS = 500
+NEWEST_ALERTS = 100
 
 
 def current_metrics(writes: DataFrame) -> DataFrame:

@@ -39,6 +39,11 @@ class MetricStore:
         """Insert the alerts that are not stored yet and return them. Among equal keys, ``order`` finds the first."""
         return self.alerts.insert_new(_stamped(first_per_key(alerts, series.ALERT_KEY, order) if order else alerts))
 
+    def describe(self) -> str:
+        """Say whether any metrics and any alerts have been written."""
+        tables = {"metrics": self.metrics, "alerts": self.alerts}
+        return "; ".join(f"{name} written: {'no' if table.is_empty() else 'yes'}" for name, table in tables.items())
+
 
 def apply_alert_attempts(attempts: DataFrame, store: MetricStore) -> int:
     """Insert a batch of logged alert attempts. Returns the number attempted, not the number inserted."""

@@ -124,12 +124,12 @@ def recent_metrics(spark: SparkSession, data_dir: str, now: float = NOW_SECONDS)
     return series.newest_first(recent.select(*_METRIC_COLUMNS), "window_start")
 
 
-def newest_metrics(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
+def newest_metrics(spark: SparkSession, data_dir: str, limit: int = series.NEWEST_METRICS) -> DataFrame:
     """The newest rows of the metrics table."""
     return series.newest(_current_metrics(spark, data_dir).select(*_METRIC_COLUMNS), "window_start", limit)
 
 
-def newest_alerts(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+def newest_alerts(spark: SparkSession, data_dir: str, limit: int = series.NEWEST_ALERTS) -> DataFrame:
     """The newest rows of the alerts table."""
     return series.newest(_stored_alerts(spark, data_dir), "ts", limit)
 

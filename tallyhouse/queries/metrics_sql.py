@@ -35,8 +35,9 @@ conversion = """
 coalesce(count(*) filter (event_type = 'purchase') / nullif(count(*) filter (event_type = 'page_view'), 0), 0)
 """
 
+# NaN is told by its text, because DuckDB drops an isnan filter on the word of Parquet's statistics.
 breached = """
-not isnan(value) and not isnan(threshold) and case op when 'gt' then value > threshold
+concat(value, threshold) not like '%nan%' and case op when 'gt' then value > threshold
     when 'ge' then value >= threshold when 'lt' then value < threshold when 'le' then value <= threshold end
 """
 

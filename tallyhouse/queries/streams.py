@@ -47,10 +47,9 @@ def stream_event_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the whole live path whose windows still breach at the end, with first and final value."""
     rules = Rules(read_table(spark, data_dir, "alert_rules"))
     store = _consume_topic(spark, data_dir, rules)
-    metrics, alerts = store.metrics.read(), store.alerts.read()
-    log.info("Metrics written: %s; alerts written: %s", not metrics.isEmpty(), not alerts.isEmpty())
-    lasting = rules.breaches(metrics).selectExpr("ts", "metric", "threshold", "value as final_value")
-    return lasting.join(alerts.selectExpr("ts", "metric", "value as alert_value"), ["ts", "metric"])
+    log.info("Reached the end of the topic; %s", store.describe())
+    lasting = rules.breaches(store.metrics.read()).selectExpr("ts", "metric", "threshold", "value as final_value")
+    return lasting.join(store.alerts.read().selectExpr("ts", "metric", "value as alert_value"), ["ts", "metric"])
 
 
 def stream_resume(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:

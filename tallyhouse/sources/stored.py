@@ -94,6 +94,10 @@ class StoredTable(_Marked):
         """Tell whether the batch of this name is stored."""
         return self._position(self._finished(), batch) is not None
 
+    def is_empty(self) -> bool:
+        """Tell whether the table has no rows, by reading at most one."""
+        return self._scan(self._live(self._finished()), self.schema).isEmpty()
+
     def read(self, before: str | None = None) -> DataFrame:
         """Read the table. A repeated batch names itself in ``before`` to see what it saw the first time."""
         finished = self._finished()

@@ -27,9 +27,10 @@ def process_topic(
     rules: Rules | None = None,
 ) -> Job:
     """Run the live path from topic messages to metrics and, given rules, alerts. Rejects are kept aside."""
-    decoded = messages.decode_events(topic.subscribe())
-    metrics = process_events(messages.events_of(decoded), store, runner, window_seconds, retention_windows, rules)
-    return metrics + runner.start("rejects", messages.rejects_of(decoded), store.rejects.append)
+    arriving = topic.subscribe()
+    events = messages.events_of(messages.decode_events(arriving))
+    metrics = process_events(events, store, runner, window_seconds, retention_windows, rules)
+    return metrics + runner.start("rejects", messages.find_rejects(arriving), store.rejects.append)
 
 
 def process_events(

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.sources.tables import literal_rows
@@ -29,6 +35,35 @@ def stream_events(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return table(spark, "stream_events", events)
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    """Write a folder of input tables; those not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, ddl in INPUT_TABLES.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet", write_statistics=False)
+    return str(folder)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(target: object, step: str) -> Iterator[None]:
+    """Make a job die when it reaches one of its steps, as if its process had been killed there."""
+    with patch.object(target, step, side_effect=RuntimeError("stopped midway")), pytest.raises(Exception, match="stopped midway"):
+        yield
+
+
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 4})
     for name in INPUT_TABLES:
