@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import MINUTE, utc
-from tallyhouse.operators.metrics import messages, series
+from tallyhouse.operators.metrics import series
 from tallyhouse.operators.metrics.alerts import DEFAULT_RULES, LOOKBACK_WINDOWS, Rules, alert_episodes
 from tallyhouse.operators.metrics.lateness import Retention
 from tallyhouse.operators.quality import history
@@ -25,10 +25,10 @@ from tallyhouse.plans import catalog, loading, refresh
 from tallyhouse.plans.metrics import MetricStore, alerter_pass
 from tallyhouse.plans.quality import QualityHistory, export_records, run_quality
 from tallyhouse.queries.index import all_queries
-from tallyhouse.session import build_session
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.session import build_session
+from tallyhouse.schemas import MONITORED_TABLES, RAW_TABLES
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import MONITORED_TABLES, RAW_TABLES
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.suites import load_suites
 from tallyhouse.sources.tables import folder_reader, read_raw_tables, read_table, restricted, table_path
@@ -83,7 +83,7 @@ def materialize(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish stored events to the topic as JSON messages keyed by session."""
-    _topic(spark, args).publish(messages.encode_events(read_table(spark, args.input, "stream_events")))
+    _topic(spark, args).publish(read_table(spark, args.input, "stream_events"))
     return True
 
 

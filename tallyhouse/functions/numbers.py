@@ -58,3 +58,8 @@ def as_number(value: Column, data_type: T.DataType) -> Column:
 def double_array(values: Iterable[float]) -> str:
     """Write doubles, infinite ones included, as a SQL array that keeps every digit."""
     return "cast(array({}) as array<double>)".format(", ".join(f"'{float(value)!r}'" for value in values))
+
+
+def bin_number(value: str, cuts: str, bins: int) -> Column:
+    """Count the cuts, a SQL array, at or below a value. Unrolled, because a lambda would leave generated code."""
+    return F.expr(" + ".join(["0", *(f"if(get({cuts}, {at}) <= {value}, 1, 0)" for at in range(bins - 1))]))

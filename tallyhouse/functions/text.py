@@ -31,7 +31,8 @@ def fixed(value: Column, places: int = 4) -> Column:
     size = F.abs(value)
     fraction = fixed_share(size % 1, places)
     whole = F.floor(size) + fraction.startswith("1").cast("long")
-    exact = F.concat(F.when(value < 0, "-").otherwise(""), whole, F.substring(fraction, 2, places + 1))
+    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
+    exact = F.concat(sign, whole, F.substring(fraction, 2, places + 1))
     return F.when(size < _LONG_LIMIT, exact).otherwise(_spell_infinity(_format(value, _pattern(places))))
 
 

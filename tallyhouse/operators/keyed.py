@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.runtime.session import fits_broadcast
 
 MAX_HOT_KEYS = 1_000
 MAX_LISTED_VALUES = 1_000
@@ -16,16 +16,6 @@ MAX_LISTED_VALUES = 1_000
 _HOT_KEY_PROBE_SHARE = 0.01
 
 
-def stack(tables: Iterable[DataFrame], fill: bool = False) -> DataFrame:
-    """Put tables below each other. With ``fill``, columns that a table lacks are null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill), tables)
-
-
-def labelled(rows: DataFrame, **labels: object) -> DataFrame:
-    """Put constant columns in front, to tell the rows apart once they are stacked."""
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
-
-
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the last row of each key. Each task picks its own first, so at most one per task is shuffled."""
     return _one_per_key(rows, key, order, F.max_by)
@@ -48,17 +38,18 @@ def values_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).isin(values) if len(values) <= MAX_LISTED_VALUES else F.lit(True)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """Join many rows to a table that has one row per key, without sending a hot key to one task.
 
     A table under Spark's broadcast threshold is left to Spark. Of a larger one, only the rows of the
     ``MAX_HOT_KEYS`` most frequent keys are broadcast, and the other keys are joined by shuffle.
     """
-    if _fits_broadcast(table):
-        return rows.join(table, key, how)
-    is_hot = F.col(key).isin(_hot_keys(rows, key))
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
-    return hot.unionByName(rows.where(~is_hot | F.isnull(key)).join(table, key, how))
+    on = list(key)
+    if fits_broadcast(table):
+        return rows.join(table, on, how)
+    is_hot = _hot_key_test(rows, key)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot).dropDuplicates(on)), on, how)
+    return hot.unionByName(rows.where(~is_hot).join(table, on, how))
 
 
 def _one_per_key(
@@ -70,12 +61,9 @@ def _one_per_key(
     return picked.selectExpr(*(quoted(name) if name in key else f"picked.{quoted(name)}" for name in columns))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list:
+def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column:
     """Estimate the most frequent keys. The estimate decides how a row is joined, never whether it is."""
-    counts = rows.select(key).dropna().sample(_HOT_KEY_PROBE_SHARE, seed=0).groupBy(key).count()
-    return [row[key] for row in counts.where("count > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hashed = f"xxhash64({', '.join(map(quoted, key))})"
+    counts = rows.select(*key).sample(_HOT_KEY_PROBE_SHARE, seed=0).groupBy(F.expr(hashed)).count()
+    hottest = counts.where("count > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return F.expr(f"{hashed} in ({', '.join(f'{row[0]}L' for row in hottest)})" if hottest else "false")

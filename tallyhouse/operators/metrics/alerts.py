@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.functions.text import fixed, plain
 from tallyhouse.functions.times import DAY, MINUTE, window_start
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.metrics.windows import CONVERSION_RATE, EVENTS_PER_MINUTE
 from tallyhouse.operators.ordered import merge_spans
-from tallyhouse.sources.schemas import ALERT_RULES
-from tallyhouse.sources.tables import literal_rows
+from tallyhouse.schemas import ALERT_RULES
 
 # The comparisons that a rule may use, with their symbols.
 COMPARISONS = {"gt": ">", "ge": ">=", "lt": "<", "le": "<="}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.metrics.windows import assign_windows
 from tallyhouse.operators.ordered import Ordered
+from tallyhouse.runtime.scratch import checkpointed
 
 _FLUSHES_PER_BLOCK = 20_000
 
@@ -58,7 +59,7 @@ def late_event_audit(events: DataFrame, retention: Retention = Retention()) -> D
     """Count each window's events, those that would have come too late, and when the last one arrived."""
     arrived = arrivals(events, retention, F.count("*").alias("n"), F.max("received_at").alias("received_at"))
     return (
-        mark_late(arrived, retention)
+        mark_late(checkpointed(arrived), retention)
         .groupBy("window_start")
         .agg(
             F.sum("n").alias("n_events"),

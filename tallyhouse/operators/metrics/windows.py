@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import MINUTE, is_event_time, window_start
+from tallyhouse.runtime.scratch import checkpointed
 
 # The event types of the shop, which are reported even where they do not occur.
 EVENT_TYPES = ("page_view", "session_start", "add_to_cart", "purchase")
@@ -97,7 +98,8 @@ def counts_by_known_type(events: DataFrame, window_seconds: int = MINUTE) -> Dat
 def tumbling_counts(events: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     """Count each window's events by type: the known types always, any other type where it occurs."""
     window = ["window_start", "window_end"]
-    found = assign_windows(events, window_seconds).groupBy(*window, "event_type").agg(F.count("*").alias("n_events"))
+    by_type = assign_windows(events, window_seconds).groupBy(*window, "event_type")
+    found = checkpointed(by_type.agg(F.count("*").alias("n_events")))
     known = (F.expr(f"struct('{name}', sum(if(event_type = '{name}', n_events, 0)))") for name in EVENT_TYPES)
     totals = found.groupBy(*window).agg(F.array(*known).alias("known"), F.sum("n_events").alias("total"))
     always = totals.select(*window, F.inline("known").alias("event_type", "n_events"), "total")

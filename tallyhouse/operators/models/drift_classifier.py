@@ -13,9 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import double_array, nan_to_null
+from tallyhouse.functions.numbers import bin_number, double_array, nan_to_null
 from tallyhouse.operators.models.evaluation import area_under_roc
-from tallyhouse.operators.quality.drift import bin_number
 
 NUMERIC_BINS = 32
 TEXT_BINS = 512

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.warehouse.marts import COMPLETED
 from tallyhouse.operators.warehouse.staging import Staged
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.runtime.scratch import checkpointed
 
 HORIZON_DAYS = 28
 

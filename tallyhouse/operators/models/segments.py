@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.runtime.scratch import checkpointed
 
 MEASURES = ("n_events", "n_completed_orders", "lifetime_revenue")
 

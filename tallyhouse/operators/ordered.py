@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import DAY
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.runtime.scratch import checkpointed
 
 BLOCK = "_block"
 
@@ -29,6 +29,7 @@ class Ordered:
     rows: DataFrame
     by: Sequence[str]
     order: Sequence[str | Column]
+    n_blocks: int | None = None
 
     @classmethod
     def in_time(cls, rows: DataFrame, by: Sequence[str], seconds: str, span: float = DAY) -> Ordered:
@@ -41,8 +42,8 @@ class Ordered:
 
         Spark chooses the ranges anew in every job; the checkpoint fixes them.
         """
-        blocks = rows.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(checkpointed(blocks), by, order)
+        blocks = checkpointed(rows.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id()))
+        return cls(blocks, by, order, blocks.rdd.getNumPartitions())
 
     def numbered(self, name: str) -> DataFrame:
         """Number each group's rows from 1."""
@@ -62,7 +63,7 @@ class Ordered:
             | {name: F.sum(term).over(whole_group) for name, term in totals.items()}
         )
         so_far = self._within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return _continued(
+        return self._continued(
             rows,
             openings,
             {name: F.sum(name).over(so_far) for name in terms}
@@ -84,7 +85,14 @@ class Ordered:
         rows = self.rows.withColumn(name, value)
         blocks = rows.groupBy(*self.by, BLOCK).agg(F.max(name).alias(name))
         openings = blocks.withColumn(name, earlier(self._across_blocks()))
-        return _continued(rows, openings, {name: earlier(self._within_block())}).drop(BLOCK)
+        return self._continued(rows, openings, {name: earlier(self._within_block())}).drop(BLOCK)
+
+    def _continued(self, rows: DataFrame, openings: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        together = rows.unionByName(openings.withColumn(_IS_OPENING, F.lit(True)), allowMissingColumns=True)
+        if self.n_blocks:
+            # Hashing would send several of these large blocks to one task and none to another.
+            together = together.repartitionById(self.n_blocks, BLOCK)
+        return together.withColumns(columns).where(F.isnull(_IS_OPENING)).drop(_IS_OPENING)
 
     def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy(BLOCK)
@@ -109,8 +117,3 @@ def merge_spans(spans: DataFrame, by: Sequence[str], max_gap: float, measures: S
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _continued(rows: DataFrame, openings: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    together = rows.unionByName(openings.withColumn(_IS_OPENING, F.lit(True)), allowMissingColumns=True)
-    return together.withColumns(columns).where(F.isnull(_IS_OPENING)).drop(_IS_OPENING)

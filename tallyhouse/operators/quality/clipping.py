@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import double_array, is_finite
-from tallyhouse.operators.keyed import labelled, stack
-from tallyhouse.sources.scratch import checkpointed
-from tallyhouse.sources.tables import literal_rows
+from tallyhouse.operators.frames import labelled, literal_rows, stack
+from tallyhouse.runtime.scratch import checkpointed
 
 BOUNDS = (
     "table_name string, column_name string, n_values bigint, n_kept bigint, n_rounds int, "

@@ -1,201 +1,123 @@
-"""Exact distribution drift: quantile bins, histograms, PSI and the Kolmogorov-Smirnov distance.
+"""Exact drift of a current sample from a baseline sample, group by group.
 
-A *sample* is a DataFrame with a double ``value`` and the columns that name its group. Both samples
-are reduced to counts per distinct value in one scan; ranks then come from running sums over even
-ranges of those values. No group is ever sorted by one task, and many groups cost no more than one.
+Bins are cut at the baseline's quantiles; a value on a cut belongs to the upper bin, and both end bins are
+open. Histograms and the PSI rank only the baseline, and count the current side without shuffling it.
+A group without any value has no row.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import as_number
+from tallyhouse.functions.numbers import bin_number
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.ordered import BLOCK, Ordered
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.quality.ranks import Ranks
+from tallyhouse.operators.quality.samples import SIDES, as_baseline, as_current, pooled, sum_sides
+from tallyhouse.runtime.scratch import checkpointed, materialized
 
 BINS = 10
 PSI_THRESHOLD = 0.2
 # The share that an empty bin is raised to, which keeps the logarithm finite.
 SHARE_FLOOR = 1e-6
 # The usual reading of a PSI: each band with the value below which it applies.
-PSI_BANDS = (("stable", 0.1), ("moderate", 0.25))
-PSI_TOP_BAND = "significant"
+PSI_BANDS = {"stable": 0.1, "moderate": 0.25, "significant": math.inf}
 
-# Cuts are rounded, so that noise from interpolating cannot move a value that lies on a cut.
-_CUT_DECIMALS = 6
-_SIDES = ("n_baseline", "n_current")
 
+def bin_edges(baseline: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
+    """List each group's bins. Tied quantiles merge, so a baseline of one or two values has a single bin."""
+    return _bins_of(Ranks(as_baseline(baseline), by).summary(bins), by)
 
-def sample(rows: DataFrame, column: str, *group: str | Column) -> DataFrame:
-    """Take the numbers of one column as a sample. Infinities count; null, NaN and other text do not."""
-    return rows.select(*group, _numbers(rows, column).alias("value")).where("value is not null")
 
+def histogram(baseline: DataFrame, current: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Count both sides in each of the baseline's bins, empty ones included."""
+    groups, counts = _count_in_baseline_bins(baseline, current, by, bins)
+    return _bins_of(groups, by).join(counts, [*by, "bin_no"], "left").fillna(0, SIDES)
 
-def column_samples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Take the numbers of several columns, in one scan, as samples grouped by ``column_name``."""
-    values = (F.struct(F.lit(name).alias("column_name"), _numbers(rows, name).alias("value")) for name in columns)
-    return rows.select(F.inline(F.array(*values))).where("value is not null")
 
+def stability(baseline: DataFrame, current: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Report each group's ``n_baseline``, ``n_current``, ``psi`` (Population Stability Index) and ``n_bins``."""
+    return _psi_by_group(*_count_in_baseline_bins(baseline, current, by, bins), by)
 
-def bin_number(value: str, cuts: str, bins: int) -> Column:
-    """Count the cuts at or below a value. Unrolled, because a lambda would leave generated code."""
-    return F.expr(" + ".join(["0", *(f"if(get({cuts}, {at}) <= {value}, 1, 0)" for at in range(bins - 1))]))
 
+def ks_distance(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Report each group's sizes, its Kolmogorov-Smirnov distance ``ks``, and the least ``at_value`` reaching it."""
+    return Ranks(pooled(baseline, current), by).summary().drop("cuts")
 
-def psi_term(baseline_share: Column, current_share: Column) -> Column:
-    """Compute one bin's part of the Population Stability Index; 0 if a side has no share at all."""
-    expected, actual = (F.greatest(share, F.lit(SHARE_FLOOR)) for share in (baseline_share, current_share))
-    has_both = baseline_share.isNotNull() & current_share.isNotNull()
-    return F.when(has_both, (actual - expected) * F.ln(actual / expected)).otherwise(0.0)
 
+def drift_statistics(baseline: DataFrame, current: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Report what ``stability`` does and ``ks`` too, from one scan. With a single bin only ``ks`` can show drift."""
+    ranks = Ranks(pooled(baseline, current), by)
+    groups = materialized(ranks.summary(bins).select(*by, "cuts", "ks"))
+    return _psi_by_group(groups, _count_in_bins(ranks.counts, groups, by, bins), by)
 
-def psi_band(psi: Column) -> Column:
-    """Name the band of a PSI."""
-    return F.coalesce(*(F.when(psi < limit, band) for band, limit in PSI_BANDS), F.lit(PSI_TOP_BAND))
-
-
-class Comparison:
-    """A baseline sample against a current one, group by group. Groups without any value have no rows."""
-
-    def __init__(self, baseline: DataFrame, current: DataFrame | None, by: Sequence[str], bins: int = BINS):
-        if bins < 1:
-            raise ValueError(f"There must be at least one bin, not {bins}")
-        self.by = list(by)
-        self.bins = bins
-        self._values = Ordered.in_ranges(paired_counts(baseline, current, [*by, "value"]), by, ["value"])
-        self._ranked = self._values.running_sums(
-            {"baseline_upto": F.col("n_baseline"), "current_upto": F.col("n_current")},
-            totals={"baseline_total": "baseline_upto", "current_total": "current_upto"},
-        )
-
-    def edges(self) -> DataFrame:
-        """List each group's bins, cut at its distinct baseline quantiles without the lowest and highest.
-
-        The lower edge belongs to the bin, and both end bins are open.
-        """
-        return self._bins_of(self._groups())
-
-    def histogram(self) -> DataFrame:
-        """Count both sides in each of the baseline's bins, empty ones included."""
-        filled = _sum_sides(self._binned(), [*self.by, "baseline_total", "cuts", "bin_no"])
-        groups = filled.groupBy(*self.by, "baseline_total", "cuts").agg(
-            F.expr("map_from_entries(collect_list(struct(bin_no, struct(n_baseline, n_current)))) as counts")
-        )
-        return self._bins_of(groups, *(f"coalesce(counts[bin_no].{side}, 0) as {side}" for side in _SIDES))
-
-    def ks(self) -> DataFrame:
-        """Find the largest gap ``ks`` between the cumulative shares, and the least value that reaches it."""
-        return self._groups().selectExpr(
-            *self.by, "baseline_total as n_baseline", "current_total as n_current", "ks", "at_value"
-        )
-
-    def statistics(self) -> DataFrame:
-        """Report each group's ``n_baseline``, ``n_current``, ``n_bins``, ``psi`` and ``ks``.
-
-        A baseline with at most two distinct quantiles has a single bin, so only ``ks`` can show its drift.
-        """
-        constants = [F.max(name).alias(name) for name in ("baseline_total", "current_total", "n_bins", "ks")]
-        bins = _sum_sides(self._binned(), [*self.by, "bin_no"], *constants)
-        term = psi_term(F.try_divide("n_baseline", "baseline_total"), F.try_divide("n_current", "current_total"))
-        return (
-            bins.groupBy(*self.by)
-            .agg(F.sum(term).alias("psi"), *constants)
-            .selectExpr(*self.by, "baseline_total as n_baseline", "current_total as n_current", "n_bins", "psi", "ks")
-        )
-
-    def _groups(self) -> DataFrame:
-        """Reduce each group to its sizes, blocks, cuts and KS distance."""
-        # Shares are compared crosswise as whole numbers, so that equal gaps are exactly equal.
-        gap = "abs(cast(baseline_upto as decimal(17,0)) * current_total - cast(current_upto as decimal(17,0)) * baseline_total)"
-        groups = self._ranked.groupBy(*self.by, "baseline_total", "current_total").agg(
-            F.expr(f"sequence(min({BLOCK}), max({BLOCK})) as blocks"),
-            F.expr(f"max(named_struct('gap', {gap}, 'negated', -value)) as widest"),
-            F.expr(f"sort_array(collect_list(if({self._is_by_quantile()}, struct(baseline_upto, value), null))) as posts"),
-        )
-        return groups.withColumns(
-            {
-                "cuts": F.expr(self._cuts_from_posts()),
-                "ks": F.expr("coalesce(try_divide(double(widest.gap), double(baseline_total) * current_total), 0d)"),
-                "at_value": F.expr("if(least(baseline_total, current_total) > 0, -widest.negated, null)"),
-            }
-        )
-
-    def _is_by_quantile(self) -> str:
-        """Tell the values that a quantile lies on or just below: at most two per quantile."""
-        rank_before = "greatest(baseline_upto - n_baseline - 1, 0)"
-        last_rank = "greatest(baseline_total - 1, 1)"
-        next_quantile = f"({rank_before} * {self.bins} + {last_rank} - 1) div {last_rank}"
-        return f"n_baseline > 0 and ({next_quantile}) * (baseline_total - 1) div {self.bins} < baseline_upto"
-
-    def _cuts_from_posts(self) -> str:
-        """Interpolate quantile ``q`` at the zero-based rank ``(n - 1) * q / bins`` and keep the inner ones."""
-        position = "(baseline_total - 1) * q"
-        low, high = (
-            f"get(filter(posts, post -> post.baseline_upto > {position} div {self.bins} + {step}), 0).value"
-            for step in (0, 1)
-        )
-        share = f"({position} % {self.bins} / {self.bins})"
-        between = f"nanvl((1 - {share}) * {low} + {share} * {high}, {low})"
-        quantile = f"round(if({share} = 0 or {low} = {high}, {low}, {between}), {_CUT_DECIMALS})"
-        distinct = f"array_distinct(transform(sequence(0, {self.bins}), q -> {quantile}))"
-        return f"transform(array({distinct}), edges -> slice(edges, 2, greatest(size(edges) - 2, 0)))[0]"
-
-    def _bins_of(self, groups: DataFrame, *figures: str) -> DataFrame:
-        bins = groups.where("baseline_total > 0").selectExpr("*", "explode(sequence(0, size(cuts))) as bin_no")
-        edges = "get(cuts, bin_no - 1) as lower_edge", "get(cuts, bin_no) as upper_edge"
-        return bins.selectExpr(*self.by, "bin_no", *edges, *figures)
-
-    def _binned(self) -> DataFrame:
-        """Give each distinct value its bin. Joining by block as well spreads a large group over many tasks."""
-        groups = self._groups().selectExpr("*", f"explode(blocks) as {BLOCK}", "size(cuts) + 1 as n_bins")
-        values = self._values.rows.join(groups, [*self.by, BLOCK])
-        return values.withColumn("bin_no", bin_number("value", "cuts", self.bins))
+
+def drift_verdicts(
+    baseline: DataFrame, current: DataFrame, by: Sequence[str], threshold: float = PSI_THRESHOLD
+) -> DataFrame:
+    """Pass or fail, by its own bins, each group that has values on both sides."""
+    statistics = drift_statistics(baseline, current, by).where("n_baseline > 0 and n_current > 0")
+    return statistics.drop("n_bins").withColumn("passed", F.col("psi") <= threshold)
 
 
 def for_all_groups(statistics: DataFrame, groups: DataFrame) -> DataFrame:
     """Give every listed group a row; one without any value shows no drift."""
     without_values = {"n_baseline": 0, "n_current": 0, "n_bins": 1, "psi": 0.0, "ks": 0.0}
-    known = {name: value for name, value in without_values.items() if name in statistics.columns}
+    reported = {name: value for name, value in without_values.items() if name in statistics.columns}
     key = [name for name in groups.columns if name in statistics.columns]
-    return groups.join(statistics, key, "left").fillna(known)
-
+    return groups.join(statistics, key, "left").fillna(reported)
 
-def grouped_drift(baseline: DataFrame, current: DataFrame, by: Sequence[str], threshold: float = PSI_THRESHOLD) -> DataFrame:
-    """Pass or fail, by its own bins, each group that has values on both sides."""
-    statistics = Comparison(baseline, current, by).statistics().where("n_baseline > 0 and n_current > 0")
-    return statistics.drop("n_bins").withColumn("passed", F.col("psi") <= threshold)
 
-
-def paired_counts(baseline: DataFrame, current: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """Count the rows of each key on both sides, as ``n_baseline`` and ``n_current``."""
-    names = [quoted(name) for name in key]
-    sides = baseline.selectExpr(*names, "1L as n_baseline", "0L as n_current")
-    if current is not None:
-        sides = sides.unionByName(current.selectExpr(*names, "0L as n_baseline", "1L as n_current"))
-    return _sum_sides(sides, names)
+def category_drift(baseline: DataFrame, current: DataFrame, column: str) -> DataFrame:
+    """Show which categories of a column have gained or lost share, appeared or vanished."""
+    categories = pooled(baseline.select(quoted(column)), current.select(quoted(column))).dropna()
+    return psi_of_counts(checkpointed(sum_sides(categories, [column])))
 
 
 def psi_of_counts(counts: DataFrame) -> DataFrame:
     """Add each bin's ``psi_term``, and their sum ``psi``, to ready-made ``n_baseline`` and ``n_current``."""
-    shares = (F.try_divide(side, counts.agg(F.sum(side)).scalar()) for side in _SIDES)
+    shares = (F.try_divide(side, counts.agg(F.sum(side)).scalar()) for side in SIDES)
     terms = counts.withColumn("psi_term", psi_term(*shares))
     return terms.withColumn("psi", terms.agg(F.sum("psi_term")).scalar())
 
 
-def category_drift(baseline: DataFrame, current: DataFrame, column: str) -> DataFrame:
-    """Show which categories of a column have gained or lost share, appeared or vanished."""
-    return psi_of_counts(checkpointed(paired_counts(baseline, current, [column]).where(F.isnotnull(quoted(column)))))
+def psi_term(baseline_share: Column, current_share: Column) -> Column:
+    """Compute one bin's part of the PSI; 0 if a side has no share at all."""
+    expected, actual = (F.greatest(share, F.lit(SHARE_FLOOR)) for share in (baseline_share, current_share))
+    has_both = baseline_share.isNotNull() & current_share.isNotNull()
+    return F.when(has_both, (actual - expected) * F.ln(actual / expected)).otherwise(0.0)
+
+
+def psi_band(psi: Column) -> Column:
+    """Name the band of a PSI."""
+    return F.coalesce(*(F.when(psi < limit, band) for band, limit in PSI_BANDS.items()))
+
+
+def _count_in_baseline_bins(
+    baseline: DataFrame, current: DataFrame, by: Sequence[str], bins: int
+) -> tuple[DataFrame, DataFrame]:
+    ranks = Ranks(as_baseline(baseline), by)
+    groups = materialized(ranks.summary(bins).select(*by, "cuts"))
+    return groups, _count_in_bins(ranks.counts.unionByName(as_current(current)), groups, by, bins)
+
+
+def _count_in_bins(sides: DataFrame, groups: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    binned = lookup(sides, groups, *by, how="left").withColumn("bin_no", bin_number("value", "cuts", bins))
+    return sum_sides(binned, [*by, "bin_no"])
 
 
-def _numbers(rows: DataFrame, column: str) -> Column:
-    if column not in rows.columns:
-        raise ValueError(f"Column {column!r} is not among {rows.columns}")
-    return as_number(F.col(quoted(column)), rows.schema[column].dataType)
+def _psi_by_group(groups: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    # A group has one row per bin by now.
+    shares = (F.try_divide(side, F.sum(side).over(Window.partitionBy(*by))) for side in SIDES)
+    totals = sum_sides(counts.withColumn("psi", psi_term(*shares)), by, F.sum("psi").alias("psi"))
+    binning = groups.withColumn("cuts", F.size("cuts") + 1).withColumnRenamed("cuts", "n_bins")
+    return totals.join(binning, list(by), "left").fillna(1, "n_bins")
 
 
-def _sum_sides(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
-    return rows.groupBy(*key).agg(*(F.expr(f"sum({side}) as {side}") for side in _SIDES), *measures)
+def _bins_of(groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    bins = groups.selectExpr("*", "explode(sequence(0, size(cuts))) as bin_no")
+    return bins.selectExpr(*by, "bin_no", "get(cuts, bin_no - 1) as lower_edge", "get(cuts, bin_no) as upper_edge")

@@ -33,9 +33,7 @@ def of_run(results: DataFrame, run_id: str | None = None) -> DataFrame:
 
 def with_table_scores(results: DataFrame) -> DataFrame:
     """Normalise results and stamp each with the score of its table in its run."""
-    group = F.struct(*SCORED).alias("scored")
-    scores = score_trends(results).select(group, "table_score")
-    return lookup(normalized(results).select("*", group), scores, "scored").drop("scored")
+    return lookup(normalized(results).drop("table_score"), score_trends(results), *SCORED)
 
 
 def score_trends(results: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import without_missing
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.quality.drift import paired_counts
+from tallyhouse.operators.quality.samples import pooled, sum_sides
 
 # A quantile's rank is off by at most the number of values divided by this.
 RANK_ACCURACY = 5_000
@@ -61,7 +61,7 @@ def approx_ks(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> Dat
         F.try_divide(F.sum(side).over(group.orderBy("value")), F.sum(side).over(group))
         for side in ("n_baseline", "n_current")
     )
-    gaps = paired_counts(*points, [*by, "value"]).select(*by, F.abs(baseline_share - current_share).alias("ks"))
+    gaps = sum_sides(pooled(*points), [*by, "value"]).select(*by, F.abs(baseline_share - current_share).alias("ks"))
     together = gaps.unionByName(baseline.selectExpr(*by, "n_values as n_baseline"), allowMissingColumns=True)
     together = together.unionByName(current.selectExpr(*by, "n_values as n_current"), allowMissingColumns=True)
     return together.groupBy(*by).agg(*(F.max(name).alias(name) for name in ("n_baseline", "n_current", "ks"))).fillna(0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
@@ -12,19 +13,40 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fixed, fixed_share
 from tallyhouse.functions.times import utc
-from tallyhouse.operators.keyed import stack
+from tallyhouse.operators.frames import literal_rows, stack
 from tallyhouse.operators.quality import drift
 from tallyhouse.operators.quality.checks import BUILT_IN_TYPES, CheckType, MissingColumn, Settings, Target, Verdict
+from tallyhouse.operators.quality.samples import sample
 from tallyhouse.operators.quality.scoring import DEFAULT_SEVERITY, normalized
-from tallyhouse.sources.suites import Suite
-from tallyhouse.sources.tables import TableReader, literal_rows
+from tallyhouse.sources.tables import TableReader
 
 DRIFT_CHECK = "drift_check"
+DEFAULT_TIMESTAMP_COLUMN = "created_at"
 
 _IDENTITY = "table_name string, check_no int, check_name string, column_name string, severity string"
 RESULTS = f"{_IDENTITY}, passed boolean, score double, detail string"
 
 
+@dataclass(frozen=True)
+class Suite:
+    """A table's checks, in order. Each is a mapping with a ``type`` and that type's settings."""
+
+    table: str
+    checks: Sequence[Settings]
+
+    @classmethod
+    def of(cls, declared: object, origin: str = "The suite") -> Suite:
+        """Validate a declaration and hand its ``schema`` and ``timestamp_column`` down to its checks."""
+        if not isinstance(declared, Mapping) or not declared.get("table"):
+            raise ValueError(f"{origin} must be a mapping that names a table")
+        defaults = {
+            "schema_check": {"columns": declared.get("schema"), "severity": "critical"},
+            "freshness_check": {"column": declared.get("timestamp_column") or DEFAULT_TIMESTAMP_COLUMN},
+        }
+        checks = declared.get("checks") or ()
+        return cls(declared["table"], [{**defaults.get(check.get("type"), {}), **check} for check in checks])
+
+
 class _Check(NamedTuple):
     """What identifies a check in the results."""
 
@@ -80,10 +102,10 @@ def baseline_sample(spark: SparkSession, settings: Settings, read: TableReader)
     """
     if settings.get("baseline"):
         listed = literal_rows(spark, [(float(value),) for value in settings["baseline"]], "value double")
-        return drift.sample(listed, "value")
+        return sample(listed, "value")
     if "baseline_table" not in settings:
         raise ValueError(f"The drift check on {settings['column']!r} needs a baseline list or a baseline_table")
-    return drift.sample(read(settings["baseline_table"]), settings.get("baseline_column", settings["column"]))
+    return sample(read(settings["baseline_table"]), settings.get("baseline_column", settings["column"]))
 
 
 def _aggregate(rows: DataFrame, verdicts: Mapping[_Check, Verdict]) -> DataFrame:
@@ -115,9 +137,9 @@ def _drift_results(
         cases.append((case_no, *check, threshold, f"{threshold:.4f}"))
         label = f"{case_no} as case_no"
         baselines.append(baseline_sample(spark, settings, read).selectExpr(label, "value"))
-        currents.append(drift.sample(read(check.table_name), check.column_name).selectExpr(label, "value"))
+        currents.append(sample(read(check.table_name), check.column_name).selectExpr(label, "value"))
 
-    statistics = drift.Comparison(stack(baselines), stack(currents), ["case_no"], bins).statistics()
+    statistics = drift.drift_statistics(stack(baselines), stack(currents), ["case_no"], bins)
     declared = literal_rows(spark, cases, f"case_no int, {_IDENTITY}, threshold double, threshold_text string")
     measured = F.format_string(
         f"PSI=%s (threshold=%s) KS=%s bins={bins} n_baseline=%d n_current=%d",

@@ -12,10 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import as_number, double_array, ratio, without_missing
+from tallyhouse.functions.numbers import as_number, bin_number, double_array, ratio, without_missing
 from tallyhouse.functions.times import DAY, MICROS, utc_date, utc_hour
 from tallyhouse.operators.quality import drift
 from tallyhouse.operators.quality.checks import age_hours, freshness_score
+from tallyhouse.operators.quality.samples import column_samples, sample
 from tallyhouse.operators.quality.scoring import DEFAULT_SEVERITY, SEVERITY_WEIGHTS
 
 
@@ -44,7 +45,8 @@ class BaselineBins(NamedTuple):
     @staticmethod
     def histogram(rows: DataFrame, column: str, bins: int = drift.BINS) -> DataFrame:
         """Count a column's values in its exact quantile bins."""
-        return drift.Comparison(drift.column_samples(rows, [column]), None, ["column_name"], bins).histogram()
+        values = column_samples(rows, [column])
+        return drift.histogram(values, values.where("false"), ["column_name"], bins)
 
     @classmethod
     def of(cls, histogram: DataFrame) -> BaselineBins:
@@ -71,8 +73,8 @@ def daily_drift(
 ) -> DataFrame:
     """Compare each UTC day's values with a baseline whose bins are fixed."""
     bins = range(len(baseline.counts))
-    values = drift.sample(rows.where(F.isnotnull(time)), column, utc_date(time).alias("date"))
-    binned = values.withColumn("bin_no", drift.bin_number("value", double_array(baseline.cuts), len(bins)))
+    values = sample(rows.where(F.isnotnull(time)), column, utc_date(time).alias("date"))
+    binned = values.withColumn("bin_no", bin_number("value", double_array(baseline.cuts), len(bins)))
     days = binned.groupBy("date").agg(
         F.count("*").alias("n_current"), *(F.expr(f"count_if(bin_no = {at}) as bin_{at}") for at in bins)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import week_start
 from tallyhouse.operators.warehouse.marts import active_days, total
+from tallyhouse.runtime.scratch import checkpointed
 
 TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 
@@ -25,12 +26,13 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     longest = max(TRAILING_DAYS.values())
     # After the reduction, a user has at most one row per calendar day.
     pause = F.datediff(F.lead("date").over(Window.partitionBy("user_id").orderBy("date")), "date")
-    stretches = active_days(events).withColumn("days", F.least(pause, F.lit(longest))).groupBy("date", "days").count()
+    pauses = active_days(events).withColumn("days", F.least(pause, F.lit(longest)))
+    stretches = checkpointed(pauses.groupBy("date", "days").count())
     covered = stretches.select("date", "count", F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("age"))
     counts = covered.groupBy(F.date_add("date", "age").alias("date")).agg(
         *(total(F.when(F.col("age") < days, F.col("count"))).alias(name) for name, days in TRAILING_DAYS.items())
     )
-    span = events.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    span = stretches.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     calendar = span.selectExpr("explode(sequence(unix_date(first), unix_date(last))) as day")
     return (
         calendar.select(F.date_from_unix_date("day").alias("date"))

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.keyed import stack
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.warehouse.marts import GRAND_TOTAL
-from tallyhouse.sources.schemas import RAW_TABLES
+from tallyhouse.runtime.scratch import materialized
+from tallyhouse.schemas import RAW_TABLES
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # How each type must be spelt. A cast alone would also take padding, signs and partial dates.
@@ -54,7 +56,7 @@ def validate_deliveries(lines: DataFrame) -> DataFrame:
         keyed.append(parse_lines(lines, table).selectExpr("delivery_no", "target_table", *good))
 
     keys = stack(keyed).groupBy("delivery_no", "target_table", "key")
-    parts = (
+    parts = materialized(
         keys.agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
         .groupBy("delivery_no", "target_table")
         .agg(
@@ -64,7 +66,8 @@ def validate_deliveries(lines: DataFrame) -> DataFrame:
             F.sum("amount").cast(GRAND_TOTAL).alias("amount_total"),
         )
     )
-    return parts.withColumn("accepted", F.expr("max(n_bad + n_repeated_keys) over (partition by delivery_no) = 0"))
+    verdicts = parts.groupBy("delivery_no").agg(F.expr("max(n_bad + n_repeated_keys) = 0 as accepted"))
+    return lookup(parts, verdicts, "delivery_no")
 
 
 def _typed(position: int, data_type: T.DataType) -> Column:

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.keyed import values_of
 from tallyhouse.operators.warehouse import marts
 from tallyhouse.operators.warehouse.staging import Staged
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import RAW_TABLES
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import cached
+from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.sources.stored import InsertOnceTable, UpsertTable
 
 DAILY_FACTS = f"date date, dau bigint, n_events bigint, revenue {marts.REVENUE}, n_orders bigint"
@@ -38,14 +40,15 @@ class DailyFacts:
         """Add staged events and orders, rewriting only the days that they touch."""
         if self.facts.has(increment):
             return
-        dated = events.select(F.col("event_date").alias("date"))
-        touched = values_of(dated, "date") if self.active_days.exists() else None
-        newly_active = self.active_days.insert_new(marts.active_days(events), increment, near=touched)
-        changes = [newly_active.selectExpr("date", "1L as dau"), dated.selectExpr("date", "1L as n_events")]
-        if orders is not None:
-            sales = marts.completed(orders)
-            changes.append(sales.selectExpr("order_date as date", "amount as revenue", "1L as n_orders"))
-        self.facts.add(changes, increment)
+        activity = events.groupBy(F.col("event_date").alias("date"), "user_id").agg(F.count("*").alias("n_events"))
+        with cached(activity):
+            touched = values_of(activity, "date") if self.active_days.exists() else None
+            newly_active = self.active_days.insert_new(activity, increment, near=touched)
+            changes = [newly_active.selectExpr("date", "1L as dau"), activity.select("date", "n_events")]
+            if orders is not None:
+                sales = marts.completed(orders)
+                changes.append(sales.selectExpr("order_date as date", "amount as revenue", "1L as n_orders"))
+            self.facts.add(stack(changes, fill=True), increment)
 
     def read(self) -> DataFrame:
         """Read one row per day that has an event or a completed order."""
@@ -67,20 +70,8 @@ class UserDimension:
         if self.table.has(increment):
             return
         arrivals = staged._replace(users=staged.users.withColumn("inserted_by", F.lit(increment)))
-        changes = marts.dim_users(arrivals, keep_unknown=True)
-        stored = self.table.read_matching(changes, "user_id")
-        both = changes.alias("new").join(stored.alias("old"), "user_id", "left")
-        profile = ("signup_date", "country", "plan")
-        sums = ("n_events", "n_completed_orders", "lifetime_revenue")
-        merged = both.selectExpr(
-            "user_id",
-            *(f"coalesce(new.{name}, old.{name}) as {name}" for name in profile),
-            *(f"new.{name} + coalesce(old.{name}, 0) as {name}" for name in sums),
-            "least(new.first_event_ts, old.first_event_ts) as first_event_ts",
-            "greatest(new.last_event_ts, old.last_event_ts) as last_event_ts",
-            "coalesce(old.inserted_by, new.inserted_by) as inserted_by",
-        )
-        self.table.upsert(merged.withColumn("changed_by", F.lit(increment)), increment)
+        changes = marts.dim_users(arrivals, keep_unknown=True).withColumn("changed_by", F.lit(increment))
+        self.table.merge(changes, _updated_users, increment)
 
     def read(self, latest_increment: str) -> DataFrame:
         """Read every known user, with the ``merge_action`` that the latest increment took on them."""
@@ -91,3 +82,18 @@ class UserDimension:
         )
         known = self.table.read().where("inserted_by is not null")
         return known.withColumn("merge_action", action).drop("inserted_by", "changed_by")
+
+
+def _updated_users(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    profile = "signup_date", "country", "plan"
+    sums = "n_events", "n_completed_orders", "lifetime_revenue"
+    both = changes.alias("new").join(stored.alias("old"), "user_id", "left")
+    return both.selectExpr(
+        "user_id",
+        *(f"coalesce(new.{name}, old.{name}) as {name}" for name in profile),
+        *(f"new.{name} + coalesce(old.{name}, 0) as {name}" for name in sums),
+        "least(new.first_event_ts, old.first_event_ts) as first_event_ts",
+        "greatest(new.last_event_ts, old.last_event_ts) as last_event_ts",
+        "coalesce(old.inserted_by, new.inserted_by) as inserted_by",
+        "new.changed_by",
+    )

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import without_missing
-from tallyhouse.operators.keyed import labelled, stack
+from tallyhouse.operators.frames import labelled, stack
 from tallyhouse.operators.warehouse.landing import parse_lines, typed_rows, validate_deliveries
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import LANDING_LINES, MONITORED_TABLES, RAW_TABLES
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.session import side_by_side
+from tallyhouse.schemas import LANDING_LINES, MONITORED_TABLES, RAW_TABLES
 from tallyhouse.sources.stored import Releases, StoredTable, UpsertTable
 from tallyhouse.sources.tables import require_allowed
 
@@ -26,7 +25,7 @@ def load_deliveries(lines: DataFrame, raw: Releases) -> DataFrame:
     one before it, so only the last is written. Without any, existing tables stay as they are and
     absent ones are created empty. ``n_stored`` counts the rows that readers then find.
     """
-    report = checkpointed(validate_deliveries(lines))
+    report = validate_deliveries(lines)
     newest = report.where("accepted").agg(F.max("delivery_no")).first()[0]
     if newest is None:
         if not raw.exists():
@@ -60,19 +59,13 @@ class MergedOrders:
         the same rule, so merging a delivery again, or out of turn, does no harm.
         """
         parsed = parse_lines(lines, "raw_orders")
-        delivery = F.col("delivery_no")
-        good = parsed.where("reason is null").withColumns({"first_delivery_no": delivery, "last_delivery_no": delivery})
-        arrived = good.select(*self.orders.schema.names)
-        rivals = self.orders.read_matching(arrived, "order_id")
-        version = F.struct("last_delivery_no", "line_id", "user_id", "amount", "order_ts", "status")
-        merged = (
-            arrived.unionByName(rivals)
-            .groupBy("order_id")
-            .agg(F.min("first_delivery_no").alias("first_delivery_no"), F.max(version).alias("newest"))
-            .select("order_id", "first_delivery_no", "newest.*")
-        )
-        bad = parsed.where("reason is not null")
-        side_by_side(lines.sparkSession, [partial(self.orders.upsert, merged), partial(self.quarantine.upsert, bad)])
+        lineage = "delivery_no as first_delivery_no", "delivery_no as last_delivery_no"
+        good = parsed.where("reason is null").selectExpr("*", *lineage)
+        writes = [
+            partial(self.orders.merge, _newest_orders(good), _newest_orders),
+            partial(self.quarantine.upsert, parsed.where("reason is not null")),
+        ]
+        side_by_side(lines.sparkSession, writes)
 
     def read(self) -> DataFrame:
         """Read one row per order."""
@@ -100,3 +93,13 @@ class MonitoredTables:
         """Read a table's current contents."""
         require_allowed(name, self._tables)
         return self._tables[name].read()
+
+
+def _newest_orders(*versions: DataFrame) -> DataFrame:
+    version = F.struct("last_delivery_no", "line_id", "user_id", "amount", "order_ts", "status")
+    return (
+        stack(versions)
+        .groupBy("order_id")
+        .agg(F.min("first_delivery_no").alias("first_delivery_no"), F.max(version).alias("newest"))
+        .select("order_id", "first_delivery_no", "newest.*")
+    )

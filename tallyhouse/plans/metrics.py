@@ -12,8 +12,8 @@ from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.keyed import first_per_key, last_per_key
 from tallyhouse.operators.metrics import messages, series, windows
 from tallyhouse.operators.metrics.alerts import LOOKBACK_WINDOWS, Rules
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import MESSAGES
+from tallyhouse.runtime.files import Folder
+from tallyhouse.schemas import MESSAGES
 from tallyhouse.sources.stored import COMPACT_AFTER_BATCHES, InsertOnceTable, Releases, StoredTable, UpsertTable
 
 METRICS = "window_start double, metric string, window_end double, value double, created_at timestamp"

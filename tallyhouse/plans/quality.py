@@ -12,15 +12,15 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.numbers import FLOAT_TYPES, finite_or_null
 from tallyhouse.functions.times import utc, utc_text
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.quality import history
 from tallyhouse.operators.quality.checks import CheckType
 from tallyhouse.operators.quality.scoring import PERFECT_SCORE
-from tallyhouse.operators.quality.suites import RESULTS, evaluate_suites
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import INPUT_TABLES
+from tallyhouse.operators.quality.suites import RESULTS, Suite, evaluate_suites
+from tallyhouse.runtime.files import Folder
+from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.sources.stored import Releases, StoredTable
-from tallyhouse.sources.suites import Suite
-from tallyhouse.sources.tables import TableReader, literal_rows
+from tallyhouse.sources.tables import TableReader
 
 HISTORY = f"{INPUT_TABLES['check_results']}, table_score double"
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import week_start
-from tallyhouse.operators.keyed import labelled, stack
+from tallyhouse.operators.frames import labelled, literal_rows, stack
 from tallyhouse.operators.quality import drift, profiling
-from tallyhouse.operators.quality.suites import DRIFT_CHECK, baseline_sample, evaluate_suites
+from tallyhouse.operators.quality.samples import column_samples, sample
+from tallyhouse.operators.quality.suites import DRIFT_CHECK, Suite, baseline_sample, evaluate_suites
 from tallyhouse.operators.warehouse.marts import completed
 from tallyhouse.operators.warehouse.staging import stage_orders
 from tallyhouse.queries import NOW
-from tallyhouse.sources.schemas import MONITORED_TABLES
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.schemas import MONITORED_TABLES
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.suites import Suite
-from tallyhouse.sources.tables import folder_reader, literal_rows, read_table
+from tallyhouse.sources.tables import folder_reader, read_table
 
 BASELINE_TABLE, CURRENT_TABLE = "orders_clean", "orders_drifted"
 MEASURES = ("amount", "quantity")
@@ -37,23 +37,23 @@ _BY_COLUMN = ["column_name"]
 
 def quantile_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact decile bins of each baseline measure."""
-    return drift.Comparison(_measures(spark, data_dir, BASELINE_TABLE), None, _BY_COLUMN).edges()
+    return drift.bin_edges(_measures(spark, data_dir, BASELINE_TABLE), _BY_COLUMN)
 
 
 def drift_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline and current values counted in the baseline's decile bins."""
-    return _compare_measures(spark, data_dir).histogram().drop("lower_edge", "upper_edge")
+    return drift.histogram(*_both_sides(spark, data_dir), _BY_COLUMN).drop("lower_edge", "upper_edge")
 
 
 def psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Population Stability Index of each measure, with its band."""
-    statistics = _for_all_measures(_compare_measures(spark, data_dir).statistics())
+    statistics = _for_all_measures(drift.stability(*_both_sides(spark, data_dir), _BY_COLUMN))
     return statistics.select("column_name", "n_bins", "psi", drift.psi_band(F.col("psi")).alias("band"))
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each measure, and the value at which it is reached."""
-    return _for_all_measures(_compare_measures(spark, data_dir).ks())
+    return _for_all_measures(drift.ks_distance(*_both_sides(spark, data_dir), _BY_COLUMN))
 
 
 def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled(baseline_sample(spark, {"column": "amount", **settings}, read), case_name=case)
         for case, settings in BASELINES.items()
     )
-    current = drift.sample(read(CURRENT_TABLE), "amount").withColumn("case_name", F.explode(F.lit(list(BASELINES))))
-    statistics = drift.Comparison(baselines, current, ["case_name"]).statistics()
+    current = sample(read(CURRENT_TABLE), "amount").withColumn("case_name", F.explode(F.lit(list(BASELINES))))
+    statistics = drift.stability(baselines, current, ["case_name"])
     cases = literal_rows(spark, zip(BASELINES), "case_name string")
     return drift.for_all_groups(statistics, cases).select("case_name", "n_baseline", "n_bins", "psi")
 
@@ -83,17 +83,17 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of order amounts within each order status."""
     baseline, current = (
-        drift.sample(read_table(spark, data_dir, table).where("status is not null"), "amount", "status")
+        sample(read_table(spark, data_dir, table).where("status is not null"), "amount", "status")
         for table in (BASELINE_TABLE, CURRENT_TABLE)
     )
-    return drift.grouped_drift(baseline, current, ["status"])
+    return drift.drift_verdicts(baseline, current, ["status"])
 
 
 def weekly_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of each week's completed order amounts from those of the week before."""
     orders = completed(stage_orders(read_table(spark, data_dir, "raw_orders")))
-    current = drift.sample(orders, "amount", week_start("order_date").alias("week_start"))
-    return drift.grouped_drift(current.withColumn("week_start", F.date_add("week_start", 7)), current, ["week_start"])
+    current = sample(orders, "amount", week_start("order_date").alias("week_start"))
+    return drift.drift_verdicts(current.withColumn("week_start", F.date_add("week_start", 7)), current, ["week_start"])
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_baseline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of the baselines, from one pass and without shuffling any values."""
     samples = stack(
-        labelled(drift.column_samples(read_table(spark, data_dir, table), columns), table_name=table)
+        labelled(column_samples(read_table(spark, data_dir, table), columns), table_name=table)
         for table, columns in ((BASELINE_TABLE, MEASURES), ("raw_orders", ["amount"]))
     )
     return profiling.approx_deciles(samples, ["table_name", "column_name"])
@@ -119,12 +119,11 @@ def approx_ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measures(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return drift.column_samples(read_table(spark, data_dir, table), MEASURES)
+    return column_samples(read_table(spark, data_dir, table), MEASURES)
 
 
-def _compare_measures(spark: SparkSession, data_dir: str) -> drift.Comparison:
-    baseline, current = (_measures(spark, data_dir, table) for table in (BASELINE_TABLE, CURRENT_TABLE))
-    return drift.Comparison(baseline, current, _BY_COLUMN)
+def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _measures(spark, data_dir, BASELINE_TABLE), _measures(spark, data_dir, CURRENT_TABLE)
 
 
 def _for_all_measures(statistics: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import history, scoring
 from tallyhouse.plans import quality as jobs
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.replay import increments
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.tables import read_table
 
@@ -23,7 +22,7 @@ def normalize_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality history after all runs have been appended to it, in batches of whole runs."""
     store = jobs.QualityHistory(scratch_folder(spark, "history"))
-    for number, runs in enumerate(increments(_results(spark, data_dir), F.unix_micros("run_ts"), parts=2)):
+    for number, runs in enumerate(increments(_results(spark, data_dir), "run_ts", parts=2)):
         store.append(runs, f"batch {number}")
     return store.read().drop("detail")
 

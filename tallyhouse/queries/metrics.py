@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.metrics import alerts, anomalies, lateness, messages, series, sessions, windows
 from tallyhouse.plans import metrics as jobs
 from tallyhouse.queries import NOW
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.replay import increments
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopic
@@ -23,7 +22,7 @@ _METRIC_COLUMNS = ("window_start", "window_end", "metric", "value")
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event as a published JSON message, with the fields that a consumer reads from it."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    topic.publish(messages.encode_events(read_table(spark, data_dir, "stream_events")))
+    topic.publish(read_table(spark, data_dir, "stream_events"))
     return messages.event_fields(topic.read()).selectExpr(
         "string(msg_key) as msg_key", "string(msg_value) as msg_value", *messages.TEXT_FIELDS, "event_ts"
     )
@@ -70,7 +69,7 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table after the log of writes has been applied in batches, the last write winning."""
     store = jobs.MetricStore(scratch_folder(spark, "metrics"))
-    for writes in increments(read_table(spark, data_dir, "metric_writes"), F.unix_micros("created_at")):
+    for writes in increments(read_table(spark, data_dir, "metric_writes"), "created_at"):
         store.upsert_metrics(series.current_metrics(writes))
     return store.metrics.read()
 
@@ -78,7 +77,7 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_alerts_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts table after the log of inserts has been applied in batches, the first write winning."""
     store = jobs.MetricStore(scratch_folder(spark, "alerts"))
-    for attempts in increments(read_table(spark, data_dir, "alert_writes"), F.unix_micros("created_at")):
+    for attempts in increments(read_table(spark, data_dir, "alert_writes"), "created_at"):
         jobs.apply_alert_attempts(attempts, store)
     return store.alerts.read()
 

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import labelled, stack
+from tallyhouse.operators.frames import labelled, stack
 from tallyhouse.operators.models import forecast, propensity, segments
 from tallyhouse.operators.models.drift_classifier import classify_drift
 from tallyhouse.operators.warehouse.marts import dim_users
 from tallyhouse.operators.warehouse.staging import stage, stage_events
-from tallyhouse.sources.schemas import MONITORED_TABLES
+from tallyhouse.schemas import MONITORED_TABLES
 from tallyhouse.sources.tables import read_raw_tables, read_table
 
 log = logging.getLogger(__name__)

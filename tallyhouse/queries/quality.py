@@ -9,19 +9,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import labelled, stack
-from tallyhouse.operators.quality import checks, clipping, drift, profiling, timeline
+from tallyhouse.operators.frames import labelled, literal_rows, stack
+from tallyhouse.operators.quality import checks, clipping, profiling, timeline
+from tallyhouse.operators.quality.samples import sample
 from tallyhouse.operators.quality.scoring import with_suite_score
-from tallyhouse.operators.quality.suites import evaluate_suites
+from tallyhouse.operators.quality.suites import Suite, evaluate_suites
 from tallyhouse.operators.warehouse.marts import build_marts
 from tallyhouse.operators.warehouse.staging import stage
 from tallyhouse.plans.loading import MonitoredTables
 from tallyhouse.plans.quality import QualityHistory, run_quality
 from tallyhouse.queries import NOW
-from tallyhouse.sources.schemas import MONITORED_TABLES
-from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.suites import Suite, load_suites
-from tallyhouse.sources.tables import folder_reader, literal_rows, read_raw_tables, read_table, restricted
+from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.schemas import MONITORED_TABLES
+from tallyhouse.sources.suites import load_suites
+from tallyhouse.sources.tables import folder_reader, read_raw_tables, read_table, restricted
 
 SUITES = Path(__file__).parent / "suites"
 AMOUNT_BOUNDS = (0, 10_000)
@@ -172,7 +173,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed range-check bounds for amounts and quantities, with outliers clipped away."""
-    samples = {(table, column): drift.sample(read_table(spark, data_dir, table), column) for table, column in BOUNDED_COLUMNS}
+    samples = {(table, column): sample(read_table(spark, data_dir, table), column) for table, column in BOUNDED_COLUMNS}
     return clipping.clipped_bounds(spark, samples)
 
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +18,10 @@ from tallyhouse.operators.metrics.lateness import Retention
 from tallyhouse.operators.quality.timeline import Share
 from tallyhouse.plans.incremental import DailyFacts
 from tallyhouse.plans.metrics import MetricStore
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import scratch_folder, temporary_folder
+from tallyhouse.schemas import MONITORED_ORDERS
 from tallyhouse.sources.replay import Replay
-from tallyhouse.sources.schemas import MONITORED_ORDERS
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming import alerting, distinct, monitors, processor, retention, visits
@@ -32,8 +35,6 @@ ORDER_SHARES = {
     "quantity_score": Share("quantity", (1, 10), "info"),
 }
 
-_COUNTED = ("event_type", "event_ts")
-
 log = logging.getLogger(__name__)
 
 
@@ -54,11 +55,11 @@ def stream_event_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resume(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Each window's rate when the processor was stopped, and its metrics after a restart has finished."""
-    replay, runner, folder = _replay_events(spark, data_dir, *_COUNTED, cuts=[epoch_micros(restart_at) - 1])
-    store = MetricStore(folder)
-    processor.process_events(replay.stream(), store, runner).feed(replay, [0])
-    at_stop = store.metrics.read().where(F.col("metric") == windows.EVENTS_PER_MINUTE)
-    processor.process_events(replay.stream(), store, runner).feed(replay, [1])
+    store = MetricStore(scratch_folder(spark, "metrics"))
+    with _replaying(_events(spark, data_dir), _arrival(), [epoch_micros(restart_at) - 1]) as (replay, runner):
+        processor.process_events(replay.stream(), store, runner).feed(replay, [0])
+        at_stop = store.metrics.read().where(F.col("metric") == windows.EVENTS_PER_MINUTE)
+        processor.process_events(replay.stream(), store, runner).feed(replay, [1])
     return (
         windows.metrics_as_columns(store.metrics.read())
         .join(at_stop.selectExpr("window_start", "value as rate_at_stop"), "window_start", "left")
@@ -68,103 +69,103 @@ def stream_resume(spark: SparkSession, data_dir: str, restart_at: datetime = RES
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by event type per minute, kept current from out-of-order events."""
-    replay, runner, folder = _replay_events(spark, data_dir, *_COUNTED)
-    counts = processor.window_counts_table(folder)
-    processor.count_by_type(replay.stream(), counts, runner).feed(replay)
+    counts = processor.window_counts_table(scratch_folder(spark, "counts"))
+    with _replaying(_events(spark, data_dir), _arrival()) as (replay, runner):
+        processor.count_by_type(replay.stream(), counts, runner).feed(replay)
     return counts.read()
 
 
 def stream_sliding_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of five-minute windows that advance every minute."""
-    replay, runner, folder = _replay_events(spark, data_dir, *_COUNTED)
-    store = MetricStore(folder)
-    processor.process_sliding_windows(replay.stream(), store, runner).feed(replay)
+    store = MetricStore(scratch_folder(spark, "sliding-metrics"))
+    with _replaying(_events(spark, data_dir), _arrival()) as (replay, runner):
+        processor.process_sliding_windows(replay.stream(), store, runner).feed(replay)
     return windows.metrics_as_columns(store.metrics.read())
 
 
 def stream_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per minute that count a redelivered event once."""
-    replay, runner, folder = _replay_events(spark, data_dir, "event_id", "user_id", "session_id", *_COUNTED)
-    metrics = distinct.DistinctMetrics(folder)
-    distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay)
+    metrics = distinct.DistinctMetrics(scratch_folder(spark, "distinct-metrics"))
+    with _replaying(read_table(spark, data_dir, "stream_events"), _arrival()) as (replay, runner):
+        distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay)
     return metrics.read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits with their length, events and purchases; a new one begins after 30 idle minutes."""
-    replay, runner, folder = _replay_events(spark, data_dir, "session_id", *_COUNTED)
-    stored = visits.Visits(folder)
-    visits.track_visits(replay.stream(), stored, runner).feed(replay)
+    stored = visits.Visits(scratch_folder(spark, "visits"))
+    with _replaying(_events(spark, data_dir, "session_id"), _arrival()) as (replay, runner):
+        visits.track_visits(replay.stream(), stored, runner).feed(replay)
     return stored.read()
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per minute under hourly flushes and 30 windows of retention, and which windows are closed."""
-    replay, runner, folder = _replay_events(spark, data_dir, *_COUNTED, position=HOURLY_FLUSHES.flush_number())
-    metrics = retention.RetainedMetrics(folder, HOURLY_FLUSHES)
-    retention.process_with_retention(replay.stream(), metrics, runner).feed(replay)
+    metrics = retention.RetainedMetrics(scratch_folder(spark, "retained-metrics"), HOURLY_FLUSHES)
+    with _replaying(_events(spark, data_dir), HOURLY_FLUSHES.flush_number()) as (replay, runner):
+        retention.process_with_retention(replay.stream(), metrics, runner).feed(replay)
     return metrics.read()
 
 
 def stream_closed_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by windows as they closed, under hourly flushes and 30 windows of retention."""
-    rules = Rules(read_table(spark, data_dir, "alert_rules"))
-    replay, runner, folder = _replay_events(spark, data_dir, *_COUNTED, position=HOURLY_FLUSHES.flush_number())
-    metrics, store = retention.RetainedMetrics(folder / "windows", HOURLY_FLUSHES), MetricStore(folder)
-    retention.alert_on_closed_windows(replay.stream(), metrics, rules, store, runner).feed(replay)
+    rules, store = Rules(read_table(spark, data_dir, "alert_rules")), MetricStore(scratch_folder(spark, "alerts"))
+    metrics = retention.RetainedMetrics(scratch_folder(spark, "retained-metrics"), HOURLY_FLUSHES)
+    with _replaying(_events(spark, data_dir), HOURLY_FLUSHES.flush_number()) as (replay, runner):
+        retention.alert_on_closed_windows(replay.stream(), metrics, rules, store, runner).feed(replay)
     return store.alerts.read().select("ts", "metric", "value", "threshold")
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first breach of each window among the metric writes, open windows included."""
-    rules = Rules(read_table(spark, data_dir, "alert_rules"))
-    replay, runner, folder = _replay(read_table(spark, data_dir, "metric_writes"), F.unix_micros("created_at"))
-    store = MetricStore(folder)
-    alerting.alert_on_writes(replay.stream(), rules, store, runner).feed(replay)
+    rules, store = Rules(read_table(spark, data_dir, "alert_rules")), MetricStore(scratch_folder(spark, "alerts"))
+    with _replaying(read_table(spark, data_dir, "metric_writes"), F.unix_micros("created_at")) as (replay, runner):
+        alerting.alert_on_writes(replay.stream(), rules, store, runner).feed(replay)
     return store.alerts.read().selectExpr("ts", "metric", "value", "threshold", "created_at as raised_at")
 
 
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active users and events, kept current from warehouse events that may be days late."""
-    replay, runner, folder = _replay(read_table(spark, data_dir, "raw_events"), F.col("event_id"))
-    facts = DailyFacts(folder)
-    distinct.track_active_users(replay.stream(), facts, runner).feed(replay)
+    facts = DailyFacts(scratch_folder(spark, "daily-facts"))
+    with _replaying(read_table(spark, data_dir, "raw_events"), F.col("event_id")) as (replay, runner):
+        distinct.track_active_users(replay.stream(), facts, runner).feed(replay)
     return facts.read().select("date", "dau", "n_events")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and range scores of the arriving orders, per hour of order time."""
-    replay, runner, folder = _replay(read_table(spark, data_dir, "orders_drifted"), F.col("id"))
-    monitor = monitors.QualityMonitor(folder, MONITORED_ORDERS, "created_at", ORDER_SHARES)
-    monitor.start(replay.stream(), runner).feed(replay)
+    monitor = monitors.QualityMonitor(scratch_folder(spark, "quality"), MONITORED_ORDERS, "created_at", ORDER_SHARES)
+    with _replaying(read_table(spark, data_dir, "orders_drifted"), F.col("id")) as (replay, runner):
+        monitor.start(replay.stream(), runner).feed(replay)
     return monitor.hours.read()
 
 
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of arriving order amounts from the baseline, per day."""
-    replay, runner, folder = _replay(read_table(spark, data_dir, "orders_drifted"), F.col("id"))
-    monitor = monitors.DriftMonitor(folder, "created_at", "amount")
-    monitor.start(replay.stream(), read_table(spark, data_dir, "orders_clean"), runner).feed(replay)
+    monitor = monitors.DriftMonitor(scratch_folder(spark, "drift"), "created_at", "amount")
+    orders = read_table(spark, data_dir, "orders_drifted").select("id", "amount", "created_at")
+    with _replaying(orders, F.col("id")) as (replay, runner):
+        monitor.start(replay.stream(), read_table(spark, data_dir, "orders_clean"), runner).feed(replay)
     return monitor.days.read()
 
 
 def _consume_topic(spark: SparkSession, data_dir: str, rules: Rules | None) -> MetricStore:
     folder = scratch_folder(spark, "live-path")
     topic, store = FolderTopic(Folder(spark, table_path(data_dir, "topic_messages"))), MetricStore(folder)
-    Runner(folder / "checkpoint", flush_seconds=None).run(
-        lambda runner: processor.process_topic(topic, store, runner, rules=rules)
-    )
+    Runner(folder / "checkpoint", flush_seconds=None).run(partial(processor.process_topic, topic, store, rules=rules))
     return store
 
 
-def _replay(rows: DataFrame, position: Column, cuts: list[int] | None = None) -> tuple[Replay, Runner, Folder]:
-    """Prepare a replay, a runner that flushes as soon as a batch arrives, and a folder for the job's tables."""
-    folder = scratch_folder(rows.sparkSession, "stream")
-    return Replay(rows, position, folder / "replay", cuts), Runner(folder / "checkpoint", 0), folder / "tables"
+@contextmanager
+def _replaying(rows: DataFrame, position: Column, cuts: list[int] | None = None) -> Iterator[tuple[Replay, Runner]]:
+    """Prepare a replay of the rows, and a runner that flushes as soon as a batch arrives."""
+    with temporary_folder(rows.sparkSession, "replay") as folder:
+        yield Replay(rows, position, folder, cuts), Runner(folder / "checkpoint", flush_seconds=0)
+
+
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "stream_events").select(*columns, "event_type", "event_ts", "received_at")
 
 
-def _replay_events(
-    spark: SparkSession, data_dir: str, *columns: str, position: Column | None = None, cuts: list[int] | None = None
-) -> tuple[Replay, Runner, Folder]:
-    events = read_table(spark, data_dir, "stream_events").select(*columns, "received_at")
-    return _replay(events, F.unix_micros("received_at") if position is None else position, cuts)
+def _arrival() -> Column:
+    return F.unix_micros("received_at")

@@ -8,14 +8,21 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import labelled, stack
+from tallyhouse.operators.frames import labelled, stack
 from tallyhouse.operators.warehouse import constraints, engagement, marts, rules
-from tallyhouse.operators.warehouse.staging import STAGING_MODELS, Staged, stage, stage_events, stage_orders, stage_users
+from tallyhouse.operators.warehouse.staging import (
+    STAGING_MODELS,
+    Staged,
+    stage,
+    stage_events,
+    stage_orders,
+    stage_users,
+)
 from tallyhouse.plans import catalog, loading, refresh
 from tallyhouse.plans.incremental import DailyFacts, UserDimension
+from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.sources.replay import increments
-from tallyhouse.sources.schemas import RAW_TABLES
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.stored import Releases, UpsertTable
 from tallyhouse.sources.tables import read_raw_tables, read_table, table_path
 
@@ -163,12 +170,12 @@ def events_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assert_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known days whose active users differ in the mart or are missing from it."""
-    return rules.known_active_users(spark, KNOWN_ACTIVE_USERS).violations(daily_active_users(spark, data_dir))
+    return rules.known_active_users(KNOWN_ACTIVE_USERS).violations(daily_active_users(spark, data_dir))
 
 
 def assert_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known days whose revenue or order count differ in the mart or are missing from it."""
-    return rules.known_revenue(spark, KNOWN_REVENUE).violations(revenue_by_day(spark, data_dir))
+    return rules.known_revenue(KNOWN_REVENUE).violations(revenue_by_day(spark, data_dir))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +232,7 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every order, after merging the deliveries in ascending order."""
     merged = loading.MergedOrders(scratch_folder(spark, "merged-orders"))
-    for deliveries in increments(read_table(spark, data_dir, "landing_lines"), F.col("delivery_no")):
+    for deliveries in increments(read_table(spark, data_dir, "landing_lines"), "delivery_no"):
         merged.merge(deliveries)
     return merged.read()
 
@@ -233,8 +240,8 @@ def landing_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts, after applying events and orders as increments in id order."""
     facts = DailyFacts(scratch_folder(spark, "daily-facts"))
-    events = increments(stg_events(spark, data_dir), F.col("event_id"))
-    orders = increments(stg_orders(spark, data_dir), F.col("order_id"))
+    events = increments(stg_events(spark, data_dir), "event_id")
+    orders = increments(stg_orders(spark, data_dir), "order_id")
     for number, (new_events, new_orders) in enumerate(zip(events, orders)):
         facts.apply(f"increment {number}", new_events, new_orders)
     return facts.read().drop("n_events")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +23,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """List the folder's entries in name order; a folder that does not exist has none."""
-        system, path = self._hadoop()
+        system, path = self.hadoop()
         if not system.exists(path):
             return []
         jvm = self.spark._jvm
@@ -33,21 +34,22 @@ class Folder:
 
     def create(self) -> Folder:
         """Create the folder and its parents where they are absent."""
-        system, path = self._hadoop()
+        system, path = self.hadoop()
         system.mkdirs(path)
         return self
 
     def touch(self, name: str) -> None:
         """Create an empty file, which is atomic on every store. Fails if the file exists."""
-        system, path = (self / name)._hadoop()
+        system, path = (self / name).hadoop()
         system.create(path, False).close()
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder."""
-        system, path = self._hadoop()
-        if not system.rename(path, target._hadoop()[1]):
+        system, path = self.hadoop()
+        if not system.rename(path, target.hadoop()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def _hadoop(self):
+    def hadoop(self) -> tuple[JavaObject, JavaObject]:
+        """Return Hadoop's file system and path for the folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
 
 REPLAY_BATCHES = 3
 
@@ -22,12 +22,17 @@ def even_cuts(rows: DataFrame, position: Column, parts: int = REPLAY_BATCHES) ->
     return cuts or [0] * len(shares)
 
 
-def increments(rows: DataFrame, position: Column, parts: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """Split rows into consecutive ranges of a non-null ``position``. Equal positions stay together."""
+def increments(rows: DataFrame, column: str, parts: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """Split rows into consecutive ranges of a non-null integer or timestamp. Equal values stay together.
+
+    Each range is a plain filter on the column, so it reads only the files that overlap it.
+    """
+    value, is_time = F.col(column), dict(rows.dtypes)[column] == "timestamp"
     rest, ranges = rows, []
-    for cut in even_cuts(rows, position, parts):
-        ranges.append(rest.where(position <= cut))
-        rest = rows.where(position > cut)
+    for cut in even_cuts(rows, F.unix_micros(value) if is_time else value, parts):
+        bound = F.timestamp_micros(F.lit(cut)) if is_time else cut
+        ranges.append(rest.where(value <= bound))
+        rest = rows.where(value > bound)
     return [*ranges, rest]
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.operators.keyed import last_per_key, same_key, stack
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.tables import literal_rows
+from tallyhouse.operators.frames import literal_rows, stack
+from tallyhouse.operators.keyed import last_per_key, same_key
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import cached
+from tallyhouse.runtime.session import side_by_side
 
 COMPACT_AFTER_BATCHES = 30
 
@@ -163,32 +164,47 @@ class UpsertTable(StoredTable):
         """Insert new keys, replace the rows of known ones, and return the batch as stored."""
         return self.append(rows, batch)
 
-    def add(self, changes: Sequence[DataFrame], batch: str) -> DataFrame:
-        """Add amounts to the stored ones, once per batch. Each change has the key and some other columns."""
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: str | None = None,
+        on: Sequence[str] = (),
+    ) -> DataFrame:
+        """Upsert what ``combine`` makes of the changes and the stored rows that match them.
+
+        Rows match on the key, or on the part of it that ``on`` names. No other stored row is resolved.
+        """
+        live, on = self._live(self._finished()), list(on or self.key)
+        if not live:
+            return self.upsert(combine(changes, self._scan(live, self.schema)), batch)
+        with cached(changes):
+            stored = self._newest(self._versions(live).join(changes, on, "left_semi"), live)
+            return self.upsert(combine(changes, stored), batch)
+
+    def add(self, amounts: DataFrame, batch: str) -> DataFrame:
+        """Add amounts, of which a key may have many, to the stored ones. A batch is added once."""
         sums = [
             F.expr(f"cast(coalesce(sum({field.name}), 0) as {field.dataType.simpleString()}) as {field.name}")
             for field in self.schema
             if field.name not in self.key
         ]
-        added = stack([self._scan([], self.schema), *changes], fill=True).groupBy(*self.key).agg(*sums)
-        stored = self.read_matching(added, *self.key)
-        return self.upsert(added.unionByName(stored).groupBy(*self.key).agg(*sums), batch)
 
-    def read_matching(self, rows: DataFrame, *key_columns: str) -> DataFrame:
-        """Read the stored rows that share key columns with ``rows``, without resolving any others."""
-        versions = self._versions(self._live(self._finished()))
-        return self._newest(versions.join(rows.select(*key_columns).distinct(), list(key_columns), "left_semi"))
+        def summed(*parts: DataFrame) -> DataFrame:
+            return stack(parts).groupBy(*self.key).agg(*sums)
+
+        return self.merge(summed(amounts.to(self.schema)), summed, batch)
 
     def _contents(self, writes: list[_Write]) -> DataFrame:
-        if len(writes) <= 1 and not self.order:
-            return self._scan(writes, self.schema)
-        return self._newest(self._versions(writes))
+        return self._newest(self._versions(writes), writes)
 
     def _versions(self, writes: list[_Write]) -> DataFrame:
         return self._scan(writes, StructType([*self.schema, StructField(_SEQUENCE, LongType())]))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self.key, [_SEQUENCE, *self.order]).drop(_SEQUENCE)
+    def _newest(self, versions: DataFrame, writes: list[_Write]) -> DataFrame:
+        if len(writes) > 1 or self.order:
+            versions = last_per_key(versions, self.key, [_SEQUENCE, *self.order])
+        return versions.drop(_SEQUENCE)
 
 
 class InsertOnceTable(StoredTable):

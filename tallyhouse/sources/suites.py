@@ -1,43 +1,16 @@
-"""Declarative quality suites: one YAML file, or one mapping, per table."""
+"""Quality suites as YAML files, one per table."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from pathlib import Path
-from typing import Any
 
 import yaml
 
-DEFAULT_TIMESTAMP_COLUMN = "created_at"
-
-
-@dataclass(frozen=True)
-class Suite:
-    """A table's checks, in order. Each is a mapping with a ``type`` and that type's settings."""
-
-    table: str
-    checks: Sequence[Mapping[str, Any]]
-
-    @classmethod
-    def of(cls, declared: object, origin: str = "The suite") -> Suite:
-        """Validate a declaration and hand its ``schema`` and ``timestamp_column`` down to its checks."""
-        if not isinstance(declared, Mapping) or not declared.get("table"):
-            raise ValueError(f"{origin} must be a mapping that names a table")
-        defaults = {
-            "schema_check": {"columns": declared.get("schema"), "severity": "critical"},
-            "freshness_check": {"column": declared.get("timestamp_column") or DEFAULT_TIMESTAMP_COLUMN},
-        }
-        checks = declared.get("checks") or ()
-        return cls(declared["table"], [{**defaults.get(check.get("type"), {}), **check} for check in checks])
-
-    @classmethod
-    def load(cls, path: str | os.PathLike) -> Suite:
-        """Read one suite file."""
-        return cls.of(yaml.safe_load(Path(path).read_text(encoding="utf-8")), os.fspath(path))
+from tallyhouse.operators.quality.suites import Suite
 
 
 def load_suites(folder: str | os.PathLike) -> list[Suite]:
-    """Read every ``.yml`` and ``.yaml`` file of a folder."""
-    return [Suite.load(path) for path in sorted(Path(folder).iterdir()) if path.suffix in (".yml", ".yaml")]
+    """Read every ``.yml`` and ``.yaml`` file of a folder, refusing any that names no table."""
+    paths = sorted(path for path in Path(folder).iterdir() if path.suffix in (".yml", ".yaml"))
+    return [Suite.of(yaml.safe_load(path.read_text(encoding="utf-8")), origin=str(path)) for path in paths]

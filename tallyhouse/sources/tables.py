@@ -1,16 +1,13 @@
-"""Reading input tables by name, and turning settings into rows."""
+"""Reading input tables by name."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection
 from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tallyhouse.sources.schemas import INPUT_TABLES, RAW_TABLES
+from tallyhouse.schemas import INPUT_TABLES, RAW_TABLES
 
 TableReader = Callable[[str], DataFrame]
 """Anything that finds a table by name: ``spark.table``, ``folder_reader(...)``, ``Database.read``."""
@@ -50,13 +47,3 @@ def restricted(read: TableReader, allowed: Collection[str]) -> TableReader:
         return read(name)
 
     return read_allowed
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """Turn a few configured rows into a DataFrame.
-
-    Going through Arrow gives a relation whose size Spark knows and that needs no Python workers.
-    """
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -8,18 +8,19 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import MESSAGES
+from tallyhouse.operators.metrics.messages import encode_events
+from tallyhouse.runtime.files import Folder
+from tallyhouse.schemas import MESSAGES
 
 # A Kafka message's id holds its partition above this bit and its offset below.
 _OFFSET_BITS = 47
 
 
 class Topic(Protocol):
-    """A place to publish keyed messages and to consume them."""
+    """A place to publish events and to consume them as messages."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Write ``msg_key``, ``msg_value`` and ``received_at`` rows, each key's in order of arrival."""
+    def publish(self, events: DataFrame) -> None:
+        """Write events as JSON messages keyed by session, each session's in order of ``received_at``."""
 
     def subscribe(self) -> DataFrame:
         """Stream the messages, from the earliest one unless the consumer has a checkpoint."""
@@ -32,13 +33,10 @@ class FolderTopic:
     folder: Folder
     max_bytes_per_batch: int | None = None
 
-    def publish(self, messages: DataFrame) -> None:
-        # Ordering by time orders every key, and spreads a very busy key over all tasks.
-        order = ["received_at", "msg_key", "msg_value"]
-        ordered = messages.repartitionByRange(*order).sortWithinPartitions(*order)
-        numbered = ordered.select(
-            F.monotonically_increasing_id().alias("message_id"), "msg_key", "msg_value", "received_at"
-        )
+    def publish(self, events: DataFrame) -> None:
+        # Ordering by time orders every session, and spreads a very busy one over all tasks.
+        ordered = events.repartitionByRange("received_at", "event_id").sortWithinPartitions("received_at")
+        numbered = encode_events(ordered).select(F.monotonically_increasing_id().alias("message_id"), "*")
         numbered.write.mode("append").parquet(self.folder.path)
 
     def read(self) -> DataFrame:
@@ -63,8 +61,8 @@ class KafkaTopic:
     name: str
     max_messages_per_batch: int | None = None
 
-    def publish(self, messages: DataFrame) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
+    def publish(self, events: DataFrame) -> None:
+        writer = to_kafka_records(events).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def subscribe(self) -> DataFrame:
@@ -74,10 +72,10 @@ class KafkaTopic:
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets="earliest"))
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Arrange messages for the Kafka sink. Kafka keeps a key's order only if one producer sends it."""
-    ordered = messages.repartition(F.coalesce("msg_key", "msg_value")).sortWithinPartitions("received_at")
-    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+def to_kafka_records(events: DataFrame) -> DataFrame:
+    """Encode events for the Kafka sink. Kafka keeps a key's order only if one producer sends all of it."""
+    ordered = events.repartition(F.coalesce("session_id", "event_id")).sortWithinPartitions("received_at")
+    return encode_events(ordered).selectExpr("msg_key as key", "msg_value as value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

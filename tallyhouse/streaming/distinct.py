@@ -16,8 +16,8 @@ from tallyhouse.operators.metrics import windows
 from tallyhouse.operators.metrics.messages import TEXT_FIELDS
 from tallyhouse.operators.warehouse.staging import stage_events
 from tallyhouse.plans.incremental import DailyFacts
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import EVENT_FIELDS
+from tallyhouse.runtime.files import Folder
+from tallyhouse.schemas import EVENT_FIELDS
 from tallyhouse.sources.stored import InsertOnceTable, UpsertTable
 from tallyhouse.streaming.runner import Job, Runner
 
@@ -38,7 +38,7 @@ class DistinctMetrics:
         touched = values_of(hourly, "event_hour") if self.seen.exists() else None
         unseen = self.seen.insert_new(hourly.select(*_IDENTITY).distinct(), batch, near=touched)
         counts = windows.assign_windows(unseen, self.window_seconds).groupBy("window_start").agg(*windows.event_counts())
-        self.counts.add([counts], batch)
+        self.counts.add(counts, batch)
 
     def read(self) -> DataFrame:
         """Read each window's two metrics."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality.drift import PSI_THRESHOLD
 from tallyhouse.operators.quality.timeline import BaselineBins, Share, daily_drift, hourly_quality
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.stored import StoredTable, UpsertTable
 from tallyhouse.streaming.runner import Job, Runner
 

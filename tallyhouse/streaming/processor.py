@@ -12,7 +12,7 @@ from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.metrics import messages, windows
 from tallyhouse.operators.metrics.alerts import Rules
 from tallyhouse.plans.metrics import MetricStore
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.stored import UpsertTable
 from tallyhouse.sources.topics import Topic
 from tallyhouse.streaming.runner import Job, Runner

@@ -12,11 +12,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.metrics import windows
 from tallyhouse.operators.metrics.alerts import Rules
 from tallyhouse.operators.metrics.lateness import Retention, arrivals, mark_late
 from tallyhouse.plans.metrics import MetricStore
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import cached
 from tallyhouse.sources.stored import UpsertTable
 from tallyhouse.streaming.runner import Job, Runner
 
@@ -44,16 +46,14 @@ class RetainedMetrics:
         earlier = self.table.read(before=batch)
         newest = _newest_start(earlier)
         is_open = ~self.retention.is_closed(newest)
-        arrived = arrivals(events, self.retention, *windows.event_counts()).where(is_open)
-        accepted = mark_late(arrived, self.retention).where("not is_late")
         carried = earlier.where(is_open).select("window_start", *windows.COUNTS)
         # Carried counts have no flush, so they come first.
         so_far = Window.partitionBy("window_start").orderBy("flush")
-        flushed = accepted.unionByName(carried, allowMissingColumns=True).withColumns(
-            {name: F.sum(name).over(so_far) for name in windows.COUNTS}
-        )
-        rates = windows.rates(self.retention.window_seconds)
-        self.table.upsert(flushed.where("flush is not null").withColumns(rates), batch)
+        running_counts = {name: F.sum(name).over(so_far) for name in windows.COUNTS}
+        with cached(arrivals(events, self.retention, *windows.event_counts()).where(is_open)) as arrived:
+            accepted = mark_late(arrived, self.retention).where("not is_late")
+            flushed = stack([accepted, carried], fill=True).withColumns(running_counts).where("flush is not null")
+            self.table.upsert(flushed.withColumns(windows.rates(self.retention.window_seconds)), batch)
         return newest
 
     def closed_since(self, newest: float) -> DataFrame:

@@ -9,10 +9,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.session import configured
 from tallyhouse.sources.replay import Replay
 
 FLUSH_SECONDS = 5
+STATE_PARTITIONS = 8
 
 BatchHandler = Callable[[DataFrame, str], object]
 """Takes a micro-batch and a name that is the same whenever Spark repeats that batch."""
@@ -64,6 +66,7 @@ class Runner:
 
     checkpoint: Folder
     flush_seconds: float | None = FLUSH_SECONDS
+    state_partitions: int = STATE_PARTITIONS
 
     def start(self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> Job:
         """Start a query that hands each micro-batch to ``handle``. It resumes where its checkpoint ends."""
@@ -84,8 +87,11 @@ class Runner:
         """Start a query that hands the changed rows of an aggregate to ``write``.
 
         The rows carry whole figures and not increases, so writing a batch again changes nothing.
+        Input is aggregated by the tasks that read it, which leaves a few counters per window of time.
+        They need few partitions, and each partition costs a state file and an output file per flush.
         """
-        return self.start(name, aggregate, lambda changed, batch: write(changed), "update")
+        with configured(aggregate.sparkSession, {"spark.sql.shuffle.partitions": self.state_partitions}):
+            return self.start(name, aggregate, lambda changed, batch: write(changed), "update")
 
     def run(self, start: Callable[[Runner], Job], stop: threading.Event | None = None) -> None:
         """Run a job until it ends or ``stop`` is set. After a stop, flush what has arrived meanwhile."""

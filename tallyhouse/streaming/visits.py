@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.metrics.sessions import IDLE_SECONDS, merge_visits, visit_pieces
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.stored import UpsertTable
 from tallyhouse.streaming.runner import Job, Runner
 
@@ -26,21 +27,23 @@ class Visits:
 
     def apply(self, events: DataFrame, batch: str) -> None:
         """Upsert the visits that the events start, extend or join."""
-        pieces = visit_pieces(events, self.idle_seconds)
-        stored = self.table.read_matching(pieces, "session_id").where("not absorbed")
-        together = pieces.unionByName(stored.selectExpr("*", "first_ts as stored_as"), allowMissingColumns=True)
+        self.table.merge(visit_pieces(events, self.idle_seconds), self._changed_visits, batch, on=["session_id"])
+
+    def read(self) -> DataFrame:
+        """Read one row per visit, unfinished ones included."""
+        return self.table.read().where("not absorbed").drop("absorbed")
+
+    def _changed_visits(self, pieces: DataFrame, stored: DataFrame) -> DataFrame:
+        """Give each changed visit a row under its own first time and one under that of each visit it absorbed."""
+        earlier = stored.where("not absorbed").withColumn("stored_as", F.col("first_ts"))
         merged = merge_visits(
-            together,
+            stack([pieces, earlier], fill=True),
             self.idle_seconds,
             F.collect_list("stored_as").alias("stored_as"),
             F.bool_or(F.isnull("stored_as")).alias("changed"),
         )
         keys = merged.where("changed").selectExpr("*", "explode(array_union(stored_as, array(first_ts))) as key_ts")
-        self.table.upsert(keys.withColumns({"absorbed": F.expr("key_ts != first_ts"), "first_ts": F.col("key_ts")}), batch)
-
-    def read(self) -> DataFrame:
-        """Read one row per visit, unfinished ones included."""
-        return self.table.read().where("not absorbed").drop("absorbed")
+        return keys.withColumns({"absorbed": F.expr("key_ts != first_ts"), "first_ts": F.col("key_ts")})
 
 
 def track_visits(events: DataFrame, visits: Visits, runner: Runner) -> Job:

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.session import configured
 from tests.odd_rows import odd_tables
-from tests.support import configured, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

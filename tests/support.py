@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.schemas import INPUT_TABLES
-from tallyhouse.sources.tables import literal_rows
+from tallyhouse.operators.frames import literal_rows
+from tallyhouse.schemas import INPUT_TABLES
 
 
 def at(seconds: float) -> datetime:
@@ -45,18 +45,6 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     return str(folder)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_at(target: object, step: str) -> Iterator[None]:
     """Make a job die when it reaches one of its steps, as if its process had been killed there."""

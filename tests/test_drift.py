@@ -5,11 +5,12 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.quality import drift, profiling
 from tallyhouse.operators.quality.clipping import clipped_bounds
+from tallyhouse.operators.quality.samples import column_samples
 from tallyhouse.queries import drift as drift_queries
 from tallyhouse.queries import quality as quality_queries
-from tallyhouse.sources.tables import literal_rows
 from tests.support import assert_rows, duckdb_over, rows_of
 
 DATA = pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
@@ -63,21 +64,22 @@ def test_histogram_and_psi_are_exact(spark, as_if_large, bins):
         counts += [(name, number, *map(int, sides)) for number, sides in enumerate(zip(*histogram))]
         old, new = (np.maximum(side / side.sum(), 1e-6) for side in histogram)
         psi = float(((new - old) * np.log(new / old)).sum())
-        statistics.append((name, len(baseline), len(current), len(old), psi, float(true_ks(baseline, current)[0])))
-    comparison = drift.Comparison(samples(spark, 0), samples(spark, 1), ["name"], bins)
-    assert_rows(comparison.histogram().drop("lower_edge", "upper_edge"), counts)
-    assert_rows(comparison.statistics(), statistics)
+        statistics.append((name, len(baseline), len(current), psi, len(old), float(true_ks(baseline, current)[0])))
+    arguments = samples(spark, 0), samples(spark, 1), ["name"], bins
+    assert_rows(drift.histogram(*arguments).drop("lower_edge", "upper_edge"), counts)
+    assert_rows(drift.drift_statistics(*arguments), statistics)
+    assert_rows(drift.stability(*arguments), [row[:-1] for row in statistics])
 
 
 @pytest.mark.parametrize("sides", [(0, 1), (1, 0)])
 def test_ks_is_reached_at_the_least_value_whichever_side_is_the_baseline(spark, as_if_large, sides):
-    found = drift.Comparison(*(samples(spark, side) for side in sides), ["name"]).ks()
+    found = drift.ks_distance(*(samples(spark, side) for side in sides), ["name"])
     assert_rows(found.select("name", "ks", "at_value"), [(name, *map(float, true_ks(*pair))) for name, pair in PAIRS.items()])
 
 
 def test_infinite_baseline_values_leave_finite_cuts(spark):
-    baseline = drift.column_samples(literal_rows(spark, zip([-inf, 1, 2, 3, inf, nan]), "x double"), ["x"])
-    edges = drift.Comparison(baseline, None, ["column_name"], bins=8).edges()
+    baseline = column_samples(literal_rows(spark, zip([-inf, 1, 2, 3, inf, nan]), "x double"), ["x"])
+    edges = drift.bin_edges(baseline, ["column_name"], bins=8)
     assert_rows(edges.select("bin_no", "upper_edge"), enumerate([1, 1.5, 2, 2.5, 3, None]))
 
 

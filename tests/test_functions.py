@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import numbers, text, times
-from tallyhouse.sources.tables import literal_rows
+from tallyhouse.operators.frames import literal_rows
 from tests.support import at
 
 
@@ -21,7 +21,7 @@ def evaluate(spark, values, data_type, expression):
 @pytest.mark.parametrize("places", [2, 4])
 def test_fixed_rounds_the_exact_binary_value(spark, places):
     generator = random.Random(1)
-    values = [0.0, 0.99995, 0.999951, 0.995, 9.99999, 1120484786162.944, 2.0**62, inf, -inf]
+    values = [0.0, -0.0, 0.99995, 0.999951, 0.995, 9.99999, 1120484786162.944, 2.0**62, inf, -inf]
     values += [n / 100_000 for n in range(-505, 2_000, 5)] + [n / 32 for n in range(100)]
     values += [generator.uniform(-1, 1) * 10 ** generator.randint(-7, 18) for _ in range(2_000)]
     assert evaluate(spark, values, "double", lambda x, _: text.fixed(x, places)) == [f"{x:.{places}f}" for x in values]

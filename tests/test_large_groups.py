@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import keyed
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.ordered import BLOCK, Ordered, merge_spans
-from tallyhouse.sources.tables import literal_rows
 from tests.support import assert_rows, plan_of
 
 
@@ -61,7 +61,7 @@ def test_a_long_span_swallows_those_within_it(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_lookup_in_a_large_table_broadcasts_only_hot_keys(spark, rows, as_if_large, how):
     table = spark.range(4).selectExpr("id as key", "id * 10 as found")
-    joined = keyed.lookup(rows, table, "key", how)
+    joined = keyed.lookup(rows, table, "key", how=how)
     assert_rows(joined, rows.join(table, "key", how))
     assert "BroadcastHashJoin" in plan_of(joined)
 

@@ -114,7 +114,7 @@ def test_published_events_come_back_unchanged(request, spark, data):
 
 def test_messages_are_published_in_order_of_arrival(spark, folder, odd_data, as_if_large):
     topic = FolderTopic(folder)
-    topic.publish(messages.encode_events(read_table(spark, odd_data, "stream_events")))
+    topic.publish(read_table(spark, odd_data, "stream_events"))
     assert len(topic.read().inputFiles()) > 1
     for order in ["message_id"], ["_metadata.file_name", "_metadata.row_index"]:
         arrivals = topic.read().orderBy(*order).toArrow()["received_at"].to_pylist()

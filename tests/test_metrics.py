@@ -5,12 +5,13 @@ import random
 
 import pytest
 
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.metrics import anomalies, series, windows
 from tallyhouse.operators.metrics.alerts import Rules, alert_episodes
 from tallyhouse.operators.metrics.lateness import late_event_audit
 from tallyhouse.operators.metrics.sessions import session_funnel
 from tallyhouse.plans import metrics as jobs
-from tallyhouse.sources.tables import literal_rows, read_table
+from tallyhouse.sources.tables import read_table
 from tests.odd_rows import NOW
 from tests.support import assert_rows, rows_of, stream_events, table
 

@@ -7,11 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.models import forecast, propensity, segments
 from tallyhouse.operators.models.evaluation import area_under_roc
 from tallyhouse.operators.warehouse.staging import stage
 from tallyhouse.queries import models
-from tallyhouse.sources.tables import literal_rows, read_raw_tables
+from tallyhouse.sources.tables import read_raw_tables
 from tests.support import assert_rows, duckdb_over
 
 

@@ -7,15 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.quality import history
 from tallyhouse.operators.quality.checks import Verdict
 from tallyhouse.operators.quality.scoring import table_scores
-from tallyhouse.operators.quality.suites import evaluate_suites
+from tallyhouse.operators.quality.suites import Suite, evaluate_suites
 from tallyhouse.plans.quality import QualityHistory, export_records, run_quality
 from tallyhouse.queries.quality import schema_check
 from tallyhouse.sources.stored import Releases
-from tallyhouse.sources.suites import Suite, load_suites
-from tallyhouse.sources.tables import literal_rows, read_table
+from tallyhouse.sources.suites import load_suites
+from tallyhouse.sources.tables import read_table
 from tests.odd_rows import NOW
 from tests.support import assert_rows, at
 

@@ -1,5 +1,6 @@
 """Stored tables, the shared scratch folder, replays and topics."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -7,14 +8,15 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import scratch
+from tallyhouse.operators.frames import literal_rows
+from tallyhouse.runtime import scratch
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.files import Folder
 from tallyhouse.sources.replay import increments
 from tallyhouse.sources.stored import InsertOnceTable, Releases, StoredTable, UpsertTable
-from tallyhouse.sources.tables import folder_reader, literal_rows, restricted
+from tallyhouse.sources.tables import folder_reader, restricted
 from tallyhouse.sources.topics import from_kafka_records, to_kafka_records
-from tests.support import assert_rows, at, rows_of, table
+from tests.support import assert_rows, at, rows_of, stream_events, table
 
 PAIRS = "key string, amount bigint"
 
@@ -69,9 +71,9 @@ def test_the_last_upsert_wins_across_compactions(folder, pairs):
 
 def test_amounts_are_added_once_per_batch(folder, pairs):
     totals = UpsertTable(folder, PAIRS, ["key"])
-    totals.add([pairs(("a", 1), ("a", 2), ("b", 5))], "first")
+    totals.add(pairs(("a", 1), ("a", 2), ("b", 5)), "first")
     for _ in range(2):
-        assert_rows(totals.add([pairs(("a", 10)), pairs(("c", 1))], "second"), [("a", 13), ("c", 1)])
+        assert_rows(totals.add(pairs(("a", 10), ("c", 1)), "second"), [("a", 13), ("c", 1)])
     assert_rows(totals.read(), [("a", 13), ("b", 5), ("c", 1)])
 
 
@@ -113,7 +115,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_increments_are_consecutive_and_keep_ties_together(spark):
-    parts = [rows_of(part) for part in increments(spark.range(90).selectExpr("id div 10 as n"), F.col("n"))]
+    parts = [rows_of(part) for part in increments(spark.range(90).selectExpr("id div 10 as n"), "n")]
     assert sum(map(len, parts)) == 90
     assert max(parts[0]) < min(parts[1]) and max(parts[1]) < min(parts[2])
 
@@ -126,12 +128,12 @@ def test_a_restricted_reader_refuses_other_tables(spark, small_data):
 
 
 def test_kafka_records_keep_each_key_in_one_task_and_in_order(spark, as_if_large):
-    messages = table(spark, "topic_messages", [(n, bytes([n % 3]), bytes([n]), at(-n)) for n in range(30)])
-    records = to_kafka_records(messages).select("*", F.spark_partition_id().alias("task")).collect()
-    for key in range(3):
-        own = [record for record in records if record.key[0] == key]
+    events = stream_events(spark, [(str(n % 3), "click", float(n), -n) for n in range(30)])
+    records = to_kafka_records(events).select("*", F.spark_partition_id().alias("task")).collect()
+    for session in range(3):
+        own = [record for record in records if int(record.key) == session]
         assert len({record.task for record in own}) == 1
-        assert [record.value[0] for record in own] == list(range(27 + key, -1, -3))
+        assert [json.loads(record.value)["event_ts"] for record in own] == list(range(27 + session, -1, -3))
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):

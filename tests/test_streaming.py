@@ -10,8 +10,8 @@ from tallyhouse.operators.metrics.alerts import Rules
 from tallyhouse.operators.metrics.lateness import Retention
 from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.queries import metrics_sql, streams
+from tallyhouse.schemas import MONITORED_ORDERS
 from tallyhouse.sources.replay import Replay
-from tallyhouse.sources.schemas import MONITORED_ORDERS
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming import distinct, monitors, processor, retention, visits
@@ -46,7 +46,8 @@ def rates(store):
 
 
 def send(spark, topic, *payloads):
-    topic.publish(table(spark, "topic_messages", [(0, None, json.dumps(payload).encode(), at(0)) for payload in payloads]))
+    messages = table(spark, "topic_messages", [(0, None, json.dumps(payload).encode(), at(0)) for payload in payloads])
+    messages.write.mode("append").parquet(topic.folder.path)
 
 
 def test_a_restart_reads_only_new_rows_and_keeps_its_counts(folder, runner, replay_of):

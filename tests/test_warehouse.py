@@ -5,15 +5,16 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.warehouse import constraints, marts, rules
 from tallyhouse.operators.warehouse.landing import parse_lines
 from tallyhouse.operators.warehouse.staging import Staged, stage, stage_users
 from tallyhouse.plans import catalog, loading, refresh
 from tallyhouse.plans.incremental import DailyFacts, UserDimension
 from tallyhouse.queries import warehouse as queries
-from tallyhouse.sources.schemas import RAW_TABLES
+from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.sources.stored import Releases
-from tallyhouse.sources.tables import literal_rows, read_raw_tables, read_table, table_path
+from tallyhouse.sources.tables import read_raw_tables, read_table, table_path
 from tests.odd_rows import DAY, NOON, SOUND_WAREHOUSE
 from tests.support import assert_rows, duckdb_over, rows_of, stopping_at, table, write_tables
 
@@ -77,7 +78,7 @@ def test_range_bounds_are_optional_and_inclusive_by_default(spark, bounds, outsi
 )
 def test_known_revenue_allows_one_cent_but_no_missing_day(spark, day, revenue, n_orders, violations):
     fact = marts.revenue_by_day(stage(raw_tables(spark)).orders)
-    assert rules.known_revenue(spark, [(day, Decimal(revenue), n_orders)]).violations(fact).count() == violations
+    assert rules.known_revenue([(day, Decimal(revenue), n_orders)]).violations(fact).count() == violations
 
 
 def test_a_failed_refresh_leaves_the_published_marts_untouched(spark, folder):
