@@ -66,10 +66,19 @@ def load(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build and test the marts and publish them; fails, publishing nothing, if any test does."""
-    raw = loading.loaded_raw_tables(Releases(Folder(spark, args.raw))) if args.raw else read_raw_tables(spark, args.input)
-    golden = [GoldenDay(date.fromisoformat(day), int(dau), Decimal(sum_), int(n)) for day, dau, sum_, n in args.golden]
+    if args.raw:
+        raw = loading.loaded_raw_tables(Releases(Folder(spark, args.raw)))
+    else:
+        raw = read_raw_tables(spark, args.input)
+    golden = [
+        GoldenDay(date.fromisoformat(day), int(dau), Decimal(revenue), int(orders))
+        for day, dau, revenue, orders in args.golden
+    ]
+    warehouse = refresh.Warehouse(Folder(spark, args.warehouse))
     job = refresh.quarantined_refresh if args.quarantine else refresh.refresh
-    outcome = job(raw, refresh.Warehouse(Folder(spark, args.warehouse)), golden)
+    outcome = job(raw, warehouse, golden)
+    if outcome.published and args.catalog:
+        catalog.register_marts(warehouse)
     _show(outcome.report.orderBy("passed", "table_name", "column_name"))
     return outcome.published
 
@@ -194,6 +203,7 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
     source.add_argument("--input", metavar="FOLDER", help="folder of raw Parquet tables")
     source.add_argument("--raw", metavar="FOLDER", help="folder that the load command filled")
     sub.add_argument("--quarantine", action="store_true", help="set unsound rows aside instead of failing on them")
+    sub.add_argument("--catalog", action="store_true", help="point the catalog's mart tables at what is published")
     golden = "DATE", "DAU", "REVENUE", "ORDERS"
     sub.add_argument("--golden", nargs=4, action="append", default=[], metavar=golden, help="known figures of a day")
     command("materialize", materialize, "input", "warehouse")

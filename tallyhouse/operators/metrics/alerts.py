@@ -51,9 +51,12 @@ class Rules:
         condition = F.concat_ws(" ", F.expr(f"case op {symbols} end"), plain(F.col("threshold")))
         rules = self._table.where("not isnan(threshold)").withColumn("condition", condition)
         bounds = [name for name in ("window_end", "window_start") if name in metrics.columns]
-        message = F.concat("metric", F.lit("="), fixed(F.col("value")), F.lit(" breached threshold ("), "condition", F.lit(")"))
+        alert = {
+            "ts": F.coalesce(*bounds, F.lit(0.0)),
+            "message": F.format_string("%s=%s breached threshold (%s)", "metric", fixed(F.col("value")), "condition"),
+        }
         breaching = lookup(metrics.where("not isnan(value)"), rules, "metric").where(holds)
-        return breaching.withColumns({"ts": F.coalesce(*bounds, F.lit(0.0)), "message": message}).drop("op", "condition")
+        return breaching.withColumns(alert).drop("op", "condition")
 
 
 def alert_episodes(alerts: DataFrame, window_seconds: int = MINUTE) -> DataFrame:

@@ -18,7 +18,9 @@ _RESULT = "metric string, window_start double, value double, expected double, is
 _NOISE = 1e-9
 
 
-def adaptive_alerts(metrics: DataFrame, weight: float = 0.1, deviations: float = 3.0, min_history: int = 20) -> DataFrame:
+def adaptive_alerts(
+    metrics: DataFrame, weight: float = 0.1, deviations: float = 3.0, min_history: int = 20
+) -> DataFrame:
     """Compare each finite value with its metric's weighted level and variance up to the window before.
 
     The recurrence is sequential, but it forgets: after ``memory_rows(weight)`` rows, the state that
@@ -34,7 +36,8 @@ def adaptive_alerts(metrics: DataFrame, weight: float = 0.1, deviations: float =
     blocks = numbered.selectExpr(
         *values.columns, "row_no", f"explode(sequence({own_block}, least({own_block} + 1, {last_block}))) as block"
     )
-    return blocks.groupBy("metric", "block").applyInArrow(_follower(weight, deviations, min_history, block_rows), _RESULT)
+    follow = _follower(weight, deviations, min_history, block_rows)
+    return blocks.groupBy("metric", "block").applyInArrow(follow, _RESULT)
 
 
 def memory_rows(weight: float) -> int:

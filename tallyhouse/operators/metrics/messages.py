@@ -12,7 +12,11 @@ TEXT_FIELDS = ("event_id", "user_id", "session_id", "event_type")
 EVENT, INCOMPLETE, UNDECODABLE = "event", "incomplete", "undecodable"
 
 _PAYLOAD = ", ".join(f"{name} string" for name in (*TEXT_FIELDS, "event_ts", "_end"))
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 # The text that the parser gives for a JSON value that is no string.
 _LIKE_NO_STRING = r'\A(?:[\[{"]|(?:-?[0-9][-+.0-9Ee]*+|true|false)\z)'
 # A flat object without escapes that ends in a type and a believable time, as producers normally write it.
@@ -115,7 +119,7 @@ def _with_time(parsed: DataFrame) -> DataFrame:
     stated = F.col("payload.event_ts")
     numbers = parsed.withColumn("number", number_text(stated))
     iso = F.when(F.isnull("number"), iso_seconds(stated))
-    readings = F.struct(F.col("number").alias("epoch_text"), F.expr("double(number) as epoch"), iso.alias("iso_seconds"))
+    readings = F.struct(F.expr("number as epoch_text"), F.expr("double(number) as epoch"), iso.alias("iso_seconds"))
     return _computed_once(numbers, readings).withColumn("event_ts", F.expr("coalesce(epoch, double(iso_seconds))"))
 
 
@@ -123,7 +127,7 @@ def _string_field(name: str) -> Column:
     """Return a field if it is a JSON string. Only text such as 7 or true needs a second parse, for its type."""
     text = F.col("payload")[name]
     typed = F.from_json(F.col("msg_value").cast("string"), f"{name} variant")[name]
-    return F.when(~text.rlike(_LIKE_NO_STRING), text).when(text.isNull() | (F.schema_of_variant(typed) == "STRING"), text)
+    return F.when(text.rlike(_LIKE_NO_STRING), F.when(F.schema_of_variant(typed) == "STRING", text)).otherwise(text)
 
 
 def _computed_once(rows: DataFrame, struct: Column) -> DataFrame:

@@ -51,7 +51,8 @@ def metric_series(metrics: DataFrame, names: Sequence[str] = METRIC_NAMES) -> Da
     """Number the points of the named metrics in time order and label them with the UTC time of day."""
     chosen = metrics.where(F.col("metric").isin(*names))
     points = Ordered.in_time(chosen, ["metric"], "window_start").numbered("point_no")
-    return points.select("metric", "window_start", "point_no", clock_label(F.col("window_start")).alias("time_label"), "value")
+    label = clock_label(F.col("window_start")).alias("time_label")
+    return points.select("metric", "window_start", "point_no", label, "value")
 
 
 def latest_metric_values(metrics: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def stream_health(
 ) -> DataFrame:
     """Tell in one row whether recent metrics exist and any alert has been stored."""
     recent = _count_keys(within_lookback(metrics, now, lookback_windows, window_seconds), METRIC_KEY)
-    counts = recent.select(F.col("n").alias("recent_metrics"), _count_keys(alerts, ALERT_KEY).scalar().alias("n_alerts"))
+    counts = recent.toDF("recent_metrics").withColumn("n_alerts", _count_keys(alerts, ALERT_KEY).scalar())
     return counts.withColumn("healthy", F.expr("recent_metrics > 0 and n_alerts > 0"))
 
 

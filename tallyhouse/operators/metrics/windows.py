@@ -1,6 +1,6 @@
 """Counting events in windows of event time, and the two metrics that follow from the counts.
 
-Everything here except ``tumbling_counts`` and ``metrics_as_columns`` runs on streams as well.
+The streaming jobs use these same operators, so a backfill gives what the live path gives.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from tallyhouse.runtime.scratch import checkpointed
 EVENT_TYPES = ("page_view", "session_start", "add_to_cart", "purchase")
 EVENTS_PER_MINUTE, CONVERSION_RATE = METRIC_NAMES = ("events_per_minute", "conversion_rate")
 
-COUNTS = ("total", "page_view", "purchase")
+RATE_TYPES = ("page_view", "purchase")
+COUNTS = ("total", *RATE_TYPES)
 COUNT_FIELDS = ", ".join(f"{name} bigint" for name in COUNTS)
 
 
@@ -43,11 +44,16 @@ def assign_sliding_windows(events: DataFrame, window_seconds: int, slide_seconds
     return usable_events(events).withColumn("window_start", F.explode(starts))
 
 
-def event_counts(types: Sequence[str] = COUNTS[1:]) -> list[Column]:
+def event_counts(types: Sequence[str] = RATE_TYPES) -> list[Column]:
     """Aggregate events to their ``total`` and one count for each of ``types``."""
     return [F.count("*").alias("total"), *(F.count_if(F.col("event_type") == name).alias(name) for name in types)]
 
 
+def window_counts(events: DataFrame, window_seconds: int, types: Sequence[str] = RATE_TYPES) -> DataFrame:
+    """Give each tumbling window that has events its ``event_counts``."""
+    return assign_windows(events, window_seconds).groupBy("window_start", "window_end").agg(*event_counts(types))
+
+
 def summed_counts() -> list[Column]:
     """Aggregate rows of ``event_counts`` further."""
     return [F.sum(name).alias(name) for name in COUNTS]
@@ -78,7 +84,7 @@ def window_metrics(events: DataFrame, sizes: Sequence[int] = (MINUTE,)) -> DataF
     """Compute both metrics for several window sizes. The events are counted once, in the finest common unit."""
     if min(sizes) <= 0:
         raise ValueError(f"A window must be longer than 0 seconds, not {min(sizes)}")
-    finest = assign_windows(events, math.gcd(*sizes)).groupBy("window_start").agg(*event_counts())
+    finest = window_counts(events, math.gcd(*sizes))
     windows = (
         F.struct(F.lit(size).alias("window_seconds"), window_start(F.col("window_start"), size).alias("window_start"))
         for size in sorted(set(sizes))
@@ -91,7 +97,7 @@ def window_metrics(events: DataFrame, sizes: Sequence[int] = (MINUTE,)) -> DataF
 
 def counts_by_known_type(events: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     """Count each window's events in total, by known type, and of all other types together."""
-    counts = assign_windows(events, window_seconds).groupBy("window_start", "window_end").agg(*event_counts(EVENT_TYPES))
+    counts = window_counts(events, window_seconds, EVENT_TYPES)
     return counts.selectExpr("*", f"total - {' - '.join(EVENT_TYPES)} as n_other")
 
 

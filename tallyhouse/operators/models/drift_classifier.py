@@ -37,7 +37,7 @@ def classify_drift(
     """Learn from the training rows' ``numbers`` and ``labels`` columns, then score all the other rows."""
     pooled = rows.withColumn("_is_current", is_current)
     training = pooled.where(is_training)
-    bins = [*_numeric_bins(training, numbers), *(F.pmod(F.xxhash64(name), F.lit(TEXT_BINS)).cast("int") for name in labels)]
+    bins = _numeric_bins(training, numbers) + [F.pmod(F.hash(name), F.lit(TEXT_BINS)) for name in labels]
     scored = pooled.where(~is_training).withColumn("p_drifted", 1 / (1 + F.exp(-_fit_log_odds(training, bins))))
     return DriftSignal(scored.drop("_is_current"), area_under_roc(scored, "p_drifted", "_is_current"))
 

@@ -44,7 +44,10 @@ class TrafficModel(NamedTuple):
         weekdays = (
             days.groupBy(F.weekday("event_date").alias("weekday"))
             .agg(
-                *map(F.expr, ("avg(x) as x", "avg(y) as y", "regr_sxx(y, x) as xx", "regr_sxy(y, x) as xy", "max(n) as n")),
+                *map(
+                    F.expr,
+                    ("avg(x) as x", "avg(y) as y", "regr_sxx(y, x) as xx", "regr_sxy(y, x) as xy", "max(n) as n"),
+                ),
                 F.expr(f"array({', '.join(f'sum(hour_{at})' for at in HOURS)}) as hours"),
             )
             .collect()

@@ -42,7 +42,8 @@ def _users_as_of(staged: Staged, day: date, horizon_days: int) -> DataFrame:
 
     def decayed(kind: str, dated: str, condition: str) -> list[Column]:
         age = f"datediff(date '{day}', {dated})"
-        return [F.expr(f"sum(if({condition}, pow(0.5d, {age} / {days}), 0)) as {kind}_{days}") for days in _HALF_LIFE_DAYS]
+        weights = {f"{kind}_{days}": f"pow(0.5d, {age} / {days})" for days in _HALF_LIFE_DAYS}
+        return [F.expr(f"sum(if({condition}, {weight}, 0)) as {name}") for name, weight in weights.items()]
 
     events = staged.events.where(f"event_ts < {start}").groupBy("user_id").agg(*decayed("events", "event_date", "true"))
     orders = (
@@ -60,11 +61,12 @@ def _users_as_of(staged: Staged, day: date, horizon_days: int) -> DataFrame:
 
 def _fit(training: DataFrame) -> Column:
     """Return the fitted probability as an expression. With one outcome only, everyone gets the same."""
-    examples = checkpointed(training.selectExpr(f"array({', '.join(_FEATURES)}) as features", "double(bought) as label"))
+    features = [F.expr(feature) for feature in _FEATURES]
+    examples = checkpointed(training.select(F.array(*features).alias("features"), F.expr("double(bought) as label")))
     n_users, n_buyers = examples.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
     if n_buyers in (0, n_users):
         return F.lit((n_buyers + 1) / (n_users + 2))
     regression = LogisticRegression(regParam=1 / n_users, maxIter=50, tol=1e-4)
     model = regression.fit(examples.withColumn("features", array_to_vector("features")))
-    log_odds = sum(F.expr(feature) * weight for feature, weight in zip(_FEATURES, model.coefficients.toArray().tolist()))
+    log_odds = sum(feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
     return 1 / (1 + F.exp(-(log_odds + model.intercept)))

@@ -31,12 +31,16 @@ def user_segments(dimension: DataFrame, segments: int = 5) -> DataFrame:
         }
     )
     centres = _centres(checkpointed(placed.groupBy(*_AXES).count()), segments)
-    distances = ", ".join(" + ".join(f"pow({axis} - {at!r}d, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
+    distances = ", ".join(map(_squared_distance, centres))
     return placed.selectExpr("*", f"cast(array({distances}) as array<double>) as distances").selectExpr(
         "user_id", *MEASURES, "int(array_position(distances, array_min(distances)) - 1) as segment"
     )
 
 
+def _squared_distance(centre: list[float]) -> str:
+    return " + ".join(f"pow({axis} - {position!r}d, 2)" for axis, position in zip(_AXES, centre))
+
+
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     few = points.select(*_AXES).take(segments + 1)
     if len(few) <= segments:

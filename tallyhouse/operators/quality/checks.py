@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,10 +47,14 @@ class Target:
     schema: T.StructType
     now: datetime
 
-    def column(self, name: str) -> tuple[Column, T.DataType]:
-        """Find a column and its type by exact name."""
+    def require(self, name: str) -> None:
+        """Fail the check unless the table has a column of exactly this name."""
         if name not in self.schema.names:
             raise MissingColumn(f"Column '{name}' not found in table '{self.name}'.")
+
+    def column(self, name: str) -> tuple[Column, T.DataType]:
+        """Find a column and its type by exact name."""
+        self.require(name)
         return F.col(quoted(name)), self.schema[name].dataType
 
     def values(self, name: str) -> Column:
@@ -74,31 +78,18 @@ class Verdict:
 CheckType = Callable[[Target, Settings], Verdict]
 
 
-class SchemaFit(NamedTuple):
-    """How a schema meets its expectations: the absent columns, and a description of each mistyped one."""
-
-    missing: list[str]
-    mismatched: dict[str, str]
-
-
-def compare_schema(schema: T.StructType, expected: Mapping[str, str | None]) -> SchemaFit:
-    """Compare declared types with expected type names. Extra columns are ignored."""
-    fit = SchemaFit([], {})
-    for name, type_name in expected.items():
-        accepted = next((types for names, types in LOGICAL_TYPES.items() if str(type_name).lower() in names), T.DataType)
-        if name not in schema.names:
-            fit.missing.append(name)
-        elif not isinstance(schema[name].dataType, accepted):
-            fit.mismatched[name] = f"{name} (expected {type_name}, got {schema[name].dataType.simpleString()})"
-    return fit
-
-
 def schema_check(table: Target, settings: Settings) -> Verdict:
     """Score the share of ``columns``, a list or a mapping to type names, that are present and fit."""
     expected: Mapping | Iterable = settings.get("columns") or {}
     if not isinstance(expected, Mapping):
         expected = dict.fromkeys(expected)
-    missing, mismatched = compare_schema(table.schema, expected)
+    actual = {column.name: column.dataType for column in table.schema}
+    missing = [name for name in expected if name not in actual]
+    mismatched = {
+        name: f"{name} (expected {type_name}, got {actual[name].simpleString()})"
+        for name, type_name in expected.items()
+        if name in actual and not _fits(actual[name], type_name)
+    }
     figures = {"missing": ",".join(missing), "mismatched": ",".join(mismatched)}
     if not expected:
         return Verdict(1.0, "No expected columns configured; schema check is a no-op.", figures=figures)
@@ -128,7 +119,8 @@ def range_check(table: Target, settings: Settings) -> Verdict:
     share = ratio(n_in_range, n_values, if_empty=1.0)
     demands = f"bounds=[{low}, {high}] threshold={threshold:.4f}"
     measured = _share_text("in_range_fraction", share, n_in_range, n_values, demands)
-    detail = F.when(n_values > 0, measured).otherwise(f"No non-null numeric values in '{column}'; nothing to range-check.")
+    no_numbers = f"No non-null numeric values in '{column}'; nothing to range-check."
+    detail = F.when(n_values > 0, measured).otherwise(no_numbers)
     return Verdict(share, detail, share >= threshold, {"n_values": n_values, "n_in_range": n_in_range})
 
 
@@ -139,8 +131,11 @@ def freshness_check(table: Target, settings: Settings) -> Verdict:
         value, data_type = table.column(column)
     except MissingColumn as missing:
         return Verdict(0.0, str(missing), figures={"sla_hours": allowed})
-    # Times keep their order when converted, so converting the greatest is enough.
-    newest = as_instant(F.max(value), data_type) if isinstance(data_type, TIME_TYPES) else F.max(as_instant(value, data_type))
+    if isinstance(data_type, TIME_TYPES):
+        # Times keep their order when converted, so converting the greatest is enough.
+        newest = as_instant(F.max(value), data_type)
+    else:
+        newest = F.max(as_instant(value, data_type))
     age = age_hours(newest, F.lit(epoch_micros(table.now)))
     measured = F.concat(
         F.lit("newest="),
@@ -161,7 +156,9 @@ def age_hours(newest: Column, now_micros: Column) -> Column:
 
 def freshness_score(age: Column, allowed: float) -> Column:
     """Score an age: 1 while it is allowed, falling evenly to 0 at twice that; 0 without an age."""
-    return F.when(age <= allowed, 1.0).otherwise(F.greatest(1 - F.try_divide(age - allowed, F.lit(allowed)), F.lit(0.0)))
+    return F.when(age <= allowed, 1.0).otherwise(
+        F.greatest(1 - F.try_divide(age - allowed, F.lit(allowed)), F.lit(0.0))
+    )
 
 
 def unique_check(table: Target, settings: Settings) -> Verdict:
@@ -179,7 +176,8 @@ def allowed_values_check(table: Target, settings: Settings) -> Verdict:
 def row_count_check(table: Target, settings: Settings) -> Verdict:
     """Score the row count as a share of ``min_rows``."""
     n_rows, required = F.count("*"), settings["min_rows"]
-    return Verdict(ratio(n_rows, F.lit(required), if_empty=1.0), F.concat(F.lit("rows="), n_rows, F.lit(f" min_rows={required}")))
+    detail = F.format_string(f"rows=%s min_rows={required}", n_rows)
+    return Verdict(ratio(n_rows, F.lit(required), if_empty=1.0), detail)
 
 
 BUILT_IN_TYPES: Mapping[str, CheckType] = {
@@ -187,12 +185,17 @@ BUILT_IN_TYPES: Mapping[str, CheckType] = {
 }
 
 
+def _fits(data_type: T.DataType, type_name: str | None) -> bool:
+    demanded = (types for names, types in LOGICAL_TYPES.items() if str(type_name).lower() in names)
+    return isinstance(data_type, next(demanded, T.DataType))
+
+
 def _bound(settings: Settings, name: str, if_open: float) -> float:
     return if_open if settings.get(name) is None else float(settings[name])
 
 
 def _share_text(name: str, share: Column, part: Column, whole: Column, demands: str = "") -> Column:
-    return F.concat(F.lit(f"{name}="), fixed_share(share), F.lit(" ("), part, F.lit("/"), whole, F.lit(f") {demands}".rstrip()))
+    return F.format_string(f"{name}=%s (%s/%s) {demands}".rstrip(), fixed_share(share), part, whole)
 
 
 def _share_verdict(name: str, part: Column, whole: Column) -> Verdict:

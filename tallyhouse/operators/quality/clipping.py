@@ -65,7 +65,7 @@ def clipped_bounds(
     unsettled = list(range(len(states)))
     while unsettled:
         measured = _moments(counts, states, unsettled).collect()
-        unsettled = [kept.sample_no for kept in measured if states[kept.sample_no].advance(kept, deviations, max_rounds)]
+        unsettled = [row.sample_no for row in measured if states[row.sample_no].advance(row, deviations, max_rounds)]
     rows = [(*key, state.n_values, state.n_kept, state.n_rounds, *state.bounds) for key, state in zip(samples, states)]
     return literal_rows(spark, rows, BOUNDS)
 

@@ -87,7 +87,11 @@ def score_regressions(results: DataFrame, max_drop: float = 5) -> DataFrame:
     pairs = Ordered.in_ranges(score_trends(results), ["table_name"], _RUN_ORDER).with_previous("table_score")
     before, after = (F.col(name).cast("decimal(7,4)") for name in ("previous.table_score", "table_score"))
     return pairs.where(before - after > max_drop).selectExpr(
-        "table_name", *RUN, "table_score", "previous.run_id as previous_run_id", "previous.table_score as previous_score"
+        "table_name",
+        *RUN,
+        "table_score",
+        "previous.run_id as previous_run_id",
+        "previous.table_score as previous_score",
     )
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import without_missing
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.quality.samples import pooled, sum_sides
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.quality.samples import SIDES, pooled, sum_sides
 
 # A quantile's rank is off by at most the number of values divided by this.
 RANK_ACCURACY = 5_000
 # A summary of this many points gives any cumulative share to within 0.0012.
 SUMMARY_POINTS = 1_000
+SUMMARY_FIELDS = "n_values bigint, quantiles array<double>"
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_BITS = 14
 
@@ -58,10 +60,9 @@ def approx_ks(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> Dat
     points = (summary.select(*by, F.explode("quantiles").alias("value")) for summary in (baseline, current))
     group = Window.partitionBy(*by)
     baseline_share, current_share = (
-        F.try_divide(F.sum(side).over(group.orderBy("value")), F.sum(side).over(group))
-        for side in ("n_baseline", "n_current")
+        F.try_divide(F.sum(side).over(group.orderBy("value")), F.sum(side).over(group)) for side in SIDES
     )
     gaps = sum_sides(pooled(*points), [*by, "value"]).select(*by, F.abs(baseline_share - current_share).alias("ks"))
-    together = gaps.unionByName(baseline.selectExpr(*by, "n_values as n_baseline"), allowMissingColumns=True)
-    together = together.unionByName(current.selectExpr(*by, "n_values as n_current"), allowMissingColumns=True)
-    return together.groupBy(*by).agg(*(F.max(name).alias(name) for name in ("n_baseline", "n_current", "ks"))).fillna(0)
+    sizes = (summary.selectExpr(*by, f"n_values as {side}") for summary, side in zip((baseline, current), SIDES))
+    figures = (F.max(name).alias(name) for name in (*SIDES, "ks"))
+    return stack([gaps, *sizes], fill=True).groupBy(*by).agg(*figures).fillna(0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -18,7 +18,6 @@ from tallyhouse.operators.quality import drift
 from tallyhouse.operators.quality.checks import BUILT_IN_TYPES, CheckType, MissingColumn, Settings, Target, Verdict
 from tallyhouse.operators.quality.samples import sample
 from tallyhouse.operators.quality.scoring import DEFAULT_SEVERITY, normalized
-from tallyhouse.sources.tables import TableReader
 
 DRIFT_CHECK = "drift_check"
 DEFAULT_TIMESTAMP_COLUMN = "created_at"
@@ -56,11 +55,16 @@ class _Check(NamedTuple):
     column_name: str
     severity: str
 
+    @classmethod
+    def of(cls, table: str, number: int, settings: Settings) -> _Check:
+        name, column, severity = (str(settings.get(key, "")) for key in ("type", "column", "severity"))
+        return cls(table, number, name, column, severity)
+
 
 def evaluate_suites(
     spark: SparkSession,
     suites: Iterable[Suite],
-    read: TableReader,
+    read: Callable[[str], DataFrame],
     now: datetime | str,
     check_types: Mapping[str, CheckType] | None = None,
 ) -> DataFrame:
@@ -74,28 +78,16 @@ def evaluate_suites(
     drift_checks_by_bins = defaultdict(list)
     for suite in sorted(suites, key=lambda suite: suite.table):
         rows = read(suite.table)
-        table = Target(suite.table, rows.schema, utc(now))
-        verdicts = {}
-        for number, settings in enumerate(suite.checks, 1):
-            name = settings.get("type")
-            check = _Check(suite.table, number, str(name), settings.get("column", ""), str(settings.get("severity")))
-            try:
-                if name in types:
-                    verdicts[check] = types[name](table, settings)
-                elif name == DRIFT_CHECK:
-                    table.column(settings["column"])
-                    drift_checks_by_bins[int(settings.get("bins", drift.BINS))].append((check, settings))
-                else:
-                    verdicts[check._replace(severity=DEFAULT_SEVERITY)] = Verdict(0.0, f"Unknown check type: {name!r}")
-            except MissingColumn as missing:
-                verdicts[check] = Verdict(0.0, str(missing))
+        verdicts, drift_checks = _bind(suite, Target(suite.table, rows.schema, utc(now)), types)
         if verdicts:
             parts.append(_aggregate(rows, verdicts))
+        for check, settings in drift_checks:
+            drift_checks_by_bins[int(settings.get("bins", drift.BINS))].append((check, settings))
     parts.extend(_drift_results(spark, checks, bins, read) for bins, checks in drift_checks_by_bins.items())
     return normalized(stack(parts, fill=True))
 
 
-def baseline_sample(spark: SparkSession, settings: Settings, read: TableReader) -> DataFrame:
+def baseline_sample(spark: SparkSession, settings: Settings, read: Callable[[str], DataFrame]) -> DataFrame:
     """Resolve a drift baseline: a non-empty ``baseline`` list, or else a column of ``baseline_table``.
 
     That column is ``baseline_column``, by default the checked one. If it is absent the run fails.
@@ -108,8 +100,29 @@ def baseline_sample(spark: SparkSession, settings: Settings, read: TableReader)
     return sample(read(settings["baseline_table"]), settings.get("baseline_column", settings["column"]))
 
 
+def _bind(
+    suite: Suite, table: Target, types: Mapping[str, CheckType]
+) -> tuple[dict[_Check, Verdict], list[tuple[_Check, Settings]]]:
+    """Turn checks into verdicts, and set apart the drift checks, which need more than an aggregation."""
+    verdicts, drift_checks = {}, []
+    for number, settings in enumerate(suite.checks, 1):
+        check = _Check.of(suite.table, number, settings)
+        try:
+            if check.check_name in types:
+                verdicts[check] = types[check.check_name](table, settings)
+            elif check.check_name == DRIFT_CHECK:
+                table.require(settings["column"])
+                drift_checks.append((check, settings))
+            else:
+                unknown = Verdict(0.0, f"Unknown check type: {check.check_name!r}")
+                verdicts[check._replace(severity=DEFAULT_SEVERITY)] = unknown
+        except MissingColumn as missing:
+            verdicts[check] = Verdict(0.0, str(missing))
+    return verdicts, drift_checks
+
+
 def _aggregate(rows: DataFrame, verdicts: Mapping[_Check, Verdict]) -> DataFrame:
-    """Evaluate a table's verdicts together. If all are constants, the table is not scanned."""
+    """Evaluate a table's verdicts together, in one scan of the columns that they name."""
     figures = list(dict.fromkeys(name for verdict in verdicts.values() for name in verdict.figures))
 
     def result(check: _Check, verdict: Verdict) -> Column:
@@ -128,7 +141,7 @@ def _aggregate(rows: DataFrame, verdicts: Mapping[_Check, Verdict]) -> DataFrame
 
 
 def _drift_results(
-    spark: SparkSession, checks: Sequence[tuple[_Check, Settings]], bins: int, read: TableReader
+    spark: SparkSession, checks: Sequence[tuple[_Check, Settings]], bins: int, read: Callable[[str], DataFrame]
 ) -> DataFrame:
     """Pass a column if its PSI is at most ``threshold`` (0.2) and score it 1 - PSI. KS is only reported."""
     cases, baselines, currents = [], [], []
@@ -155,4 +168,5 @@ def _drift_results(
         "score": F.expr("1 - psi"),
         "detail": F.when(has_both, measured).otherwise("No baseline or no current data; drift check skipped."),
     }
-    return drift.for_all_groups(statistics, declared).withColumns(verdict).drop("case_no", "threshold", "threshold_text")
+    results = drift.for_all_groups(statistics, declared).withColumns(verdict)
+    return results.drop("case_no", "threshold", "threshold_text")

@@ -111,6 +111,5 @@ def quality_as_of(
     age = age_hours(F.col("newest"), F.unix_date("as_of").cast("long") * (DAY * MICROS))
     scores = {name: ratio(f"{name}_good", f"{name}_judged", if_empty=1.0) for name in shares}
     scores["freshness_score"] = freshness_score(age, max_age_hours)
-    return seen.withColumns(scores).selectExpr(
-        "as_of", "coalesce(n_rows, 0) as n_rows", *scores, f"100 * ({' + '.join(scores)}) / {len(scores)} as table_score"
-    )
+    table_score = f"100 * ({' + '.join(scores)}) / {len(scores)} as table_score"
+    return seen.withColumns(scores).selectExpr("as_of", "coalesce(n_rows, 0) as n_rows", *scores, table_score)

@@ -5,7 +5,7 @@ Events and orders are aggregated before any join, so a very busy user is a singl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -75,13 +75,16 @@ def dim_users(staged: Staged, keep_unknown: bool = False) -> DataFrame:
     )
 
 
+MARTS: Mapping[str, Callable[[Staged], DataFrame]] = {
+    "fct_daily_active_users": lambda staged: daily_active_users(staged.events),
+    "fct_revenue_by_day": lambda staged: revenue_by_day(staged.orders),
+    "dim_users": dim_users,
+}
+
+
 def build_marts(staged: Staged) -> dict[str, DataFrame]:
     """Build the three marts under their published names."""
-    return {
-        "fct_daily_active_users": daily_active_users(staged.events),
-        "fct_revenue_by_day": revenue_by_day(staged.orders),
-        "dim_users": dim_users(staged),
-    }
+    return {name: build(staged) for name, build in MARTS.items()}
 
 
 def day_kpis(raw: Mapping[str, DataFrame], day: date) -> DataFrame:

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
-
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.warehouse.marts import build_marts
+from tallyhouse.operators.warehouse.marts import MARTS, build_marts
 from tallyhouse.operators.warehouse.staging import STAGING_MODELS, Staged
 from tallyhouse.plans.refresh import Warehouse
 
@@ -27,23 +24,28 @@ def materialize_layers(raw_relations: Mapping[str, str], warehouse: Warehouse) -
     ``raw_relations`` gives the SQL name of each raw table. Returns the published names.
     """
     spark = warehouse.folder.spark
-    for schema in (STAGING_SCHEMA, MARTS_SCHEMA):
-        spark.sql(f"create schema if not exists {schema} location :path", {"path": (warehouse.folder / schema).path})
-
+    _create_schema(warehouse, STAGING_SCHEMA)
     views = [f"{STAGING_SCHEMA}.{name}" for name in STAGING_MODELS]
     for view, model in zip(views, STAGING_MODELS.values()):
         spark.sql(f"create or replace view {view} as {model.sql(raw_relations[model.source])}")
+    warehouse.releases.publish(build_marts(Staged(*map(spark.table, views))))
+    return views + register_marts(warehouse)
 
-    marts = warehouse.releases.publish(build_marts(Staged(*map(spark.table, views))))
-    for name, rows in marts.items():
-        _point_table(spark, f"{MARTS_SCHEMA}.{name}", rows.schema, warehouse.releases.location(name))
-    return [*views, *(f"{MARTS_SCHEMA}.{name}" for name in marts)]
 
-
-def _point_table(spark: SparkSession, table: str, schema: StructType, path: str) -> None:
-    """Switch a table to finished files, so that readers never find it missing or half written."""
-    if spark.catalog.tableExists(table):
-        spark.sql(f"alter table {table} set location :path", {"path": path})
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path, "parquet", schema)
+def register_marts(warehouse: Warehouse) -> list[str]:
+    """Switch the catalog's mart tables to the published files, so that readers never find one half written."""
+    spark = warehouse.folder.spark
+    _create_schema(warehouse, MARTS_SCHEMA)
+    locations = {f"{MARTS_SCHEMA}.{name}": warehouse.releases.location(name) for name in MARTS}
+    for table, path in locations.items():
+        if spark.catalog.tableExists(table):
+            spark.sql(f"alter table {table} set location :path", {"path": path})
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path, "parquet")
+    return list(locations)
+
+
+def _create_schema(warehouse: Warehouse, schema: str) -> None:
+    location = warehouse.folder / schema
+    location.spark.sql(f"create schema if not exists {schema} location :path", {"path": location.path})

@@ -73,7 +73,8 @@ def run_quality(
     results = literal_rows(spark, stamped, f"result_id bigint, run_id string, run_ts timestamp, {RESULTS}")
     stored = store.append(results, f"run {run_id}")
     checks = stored.select("table_name", "table_score", "passed").collect()
-    scores = {suite.table: PERFECT_SCORE for suite in suites} | {check.table_name: check.table_score for check in checks}
+    scores = {suite.table: PERFECT_SCORE for suite in suites}
+    scores.update((check.table_name, check.table_score) for check in checks)
     return QualityRun(run_id, now, stored, scores, len(checks), sum(not check.passed for check in checks))
 
 

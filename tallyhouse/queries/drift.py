@@ -98,7 +98,8 @@ def weekly_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order statuses that have gained or lost share, and their PSI."""
-    return drift.category_drift(*(read_table(spark, data_dir, name) for name in (BASELINE_TABLE, CURRENT_TABLE)), "status")
+    baseline, current = (read_table(spark, data_dir, table) for table in (BASELINE_TABLE, CURRENT_TABLE))
+    return drift.category_drift(baseline, current, "status")
 
 
 def approx_baseline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +113,11 @@ def approx_baseline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KS distance of each measure, estimated against a small stored summary of the baseline."""
-    store = StoredTable(scratch_folder(spark, "baseline"), "column_name string, n_values bigint, quantiles array<double>")
-    store.replace(profiling.quantile_summary(_measures(spark, data_dir, BASELINE_TABLE), _BY_COLUMN))
-    current = profiling.quantile_summary(_measures(spark, data_dir, CURRENT_TABLE), _BY_COLUMN)
-    return _for_all_measures(profiling.approx_ks(store.read(), current, _BY_COLUMN)).withColumnRenamed("ks", "approx_ks")
+    baseline, current = (profiling.quantile_summary(side, _BY_COLUMN) for side in _both_sides(spark, data_dir))
+    store = StoredTable(scratch_folder(spark, "baseline"), f"column_name string, {profiling.SUMMARY_FIELDS}")
+    store.replace(baseline)
+    estimates = profiling.approx_ks(store.read(), current, _BY_COLUMN)
+    return _for_all_measures(estimates).withColumnRenamed("ks", "approx_ks")
 
 
 def _measures(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -70,7 +70,8 @@ from {_EACH_MEASURE}
 _CHECKED = comparison(
     f"select [unnest(['orders_clean', 'orders_drifted']), name], x from ({_measures('orders_clean')}) m(name, x)",
     " union all ".join(
-        f"select ['{table}', name], x from ({_measures(table)}) m(name, x)" for table in ("orders_clean", "orders_drifted")
+        f"select ['{table}', name], x from ({_measures(table)}) m(name, x)"
+        for table in ("orders_clean", "orders_drifted")
     ),
 )
 

@@ -15,7 +15,8 @@ stated as (select *, regexp_replace(body ->> 'event_ts', '^[\s\pZ]+|[\s\pZ]+$',
 timed as (
     select *, case when regexp_full_match(stated, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                    then try_cast(stated as double) end as number,
-           case when regexp_full_match(stated, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')
+           case when regexp_full_match(
+                    stated, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')
                 then epoch_us(try_cast(regexp_replace(stated, '(T[0-9:.]+)$', '\1Z') as timestamptz)) / 1e6 end as iso
     from stated),
 fields as (
@@ -78,7 +79,8 @@ from objects left join topic_events using (message_id)
 
 NORMALIZE_EVENT_TIME = f"""
 with {decoded}
-select message_id, case when event_ts is null then 'invalid' when number is null then 'iso' else 'epoch' end as time_form,
+select message_id,
+       case when event_ts is null then 'invalid' when number is null then 'iso' else 'epoch' end as time_form,
        make_timestamptz(floor(event_ts)::bigint * 1000000 + round((event_ts - floor(event_ts)) * 1e6)::bigint)
            as event_time,
        floor(event_ts / 60) * 60 as window_start, window_start + 60 as window_end
@@ -214,7 +216,8 @@ qualify row_number() over (partition by metric order by window_start desc) = 1
 """
 
 METRIC_GAPS = """
-with pairs as (select metric, lag(window_start) over (partition by metric order by window_start) as earlier, window_start
+with pairs as (select metric, window_start,
+                      lag(window_start) over (partition by metric order by window_start) as earlier
                from metric_writes where isfinite(window_start))
 select metric, earlier + 60 as gap_start, window_start as gap_end, ceil((gap_end - gap_start) / 60)::bigint as n_missing
 from pairs where window_start - earlier > 60

@@ -92,8 +92,10 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for case, (table, columns) in EXPECTED_SCHEMAS.items():
         verdict = checks.schema_check(checks.Target(table, read(table).schema, NOW), {"columns": columns})
-        rows.append((case, verdict.figures["missing"], verdict.figures["mismatched"], verdict.score, verdict.score == 1))
-    return literal_rows(spark, rows, "case_name string, missing string, mismatched string, score double, passed boolean")
+        faults = verdict.figures["missing"], verdict.figures["mismatched"]
+        rows.append((case, *faults, verdict.score, not any(faults)))
+    schema = "case_name string, missing string, mismatched string, score double, passed boolean"
+    return literal_rows(spark, rows, schema)
 
 
 def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +138,8 @@ def quality_suite(spark: SparkSession, data_dir: str, now: datetime = RAW_ORDERS
 def quality_run(spark: SparkSession, data_dir: str, run_id: str = "orders", now: datetime = NOW) -> DataFrame:
     """A whole quality run over the monitored tables, as it was appended to the history."""
     read = restricted(folder_reader(spark, data_dir), MONITORED_TABLES)
-    run = run_quality(load_suites(SUITES / "orders"), read, QualityHistory(scratch_folder(spark, "history")), run_id, now)
+    store = QualityHistory(scratch_folder(spark, "history"))
+    run = run_quality(load_suites(SUITES / "orders"), read, store, run_id, now)
     return run.results.select("table_name", "check_name", "column_name", "severity", "passed", "score", "table_score")
 
 
@@ -178,7 +181,9 @@ def robust_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_checks(
-    spark: SparkSession, data_dir: str, check_type: str, settings: Mapping[str, Sequence[checks.Settings]], now: datetime = NOW
+    spark: SparkSession, data_dir: str, check_type: str, settings: Mapping[
+        str, Sequence[checks.Settings]
+    ], now: datetime = NOW
 ) -> DataFrame:
     suites = [Suite(table, [{"type": check_type, **check} for check in settings[table]]) for table in settings]
     return evaluate_suites(spark, suites, folder_reader(spark, data_dir), now)

@@ -27,7 +27,8 @@ def _freshness(newest: str, now: str, hours: int) -> str:
 
 
 def _schema_share(table: str, fitting: str, expected: int) -> str:
-    return f"(select count(*) / {expected} from (describe {table}) where column_name || ' ' || column_type in ({fitting}))"
+    return f"""(select count(*) / {expected} from (describe {table})
+                where column_name || ' ' || column_type in ({fitting}))"""
 
 
 _NOT_FOUND = "printf('Column ''%s'' not found in table ''%s''.', column_name, table_name)"
@@ -150,7 +151,8 @@ MART_QUALITY_SCORES = f"""
 with sales as (select * from raw_orders where lower(trim(status, ' ')) = 'completed'),
 days as (select date_trunc('day', order_ts) as day, sum(amount) as revenue from sales group by 1),
 users as (select (select max(event_ts) from raw_events e where e.user_id = u.user_id) as last_event_ts,
-                 (select coalesce(sum(amount), 0) from sales s where s.user_id = u.user_id) as revenue from raw_users u),
+                 (select coalesce(sum(amount), 0) from sales s where s.user_id = u.user_id) as revenue
+          from raw_users u),
 checks(table_name, check_name, column_name, severity, score) as (
     select 'fct_daily_active_users', 'freshness_check', 'date', 'warning',
            {_freshness("date_trunc('day', max(event_ts))", _MARTS_NOW, 24)} from raw_events

@@ -81,7 +81,8 @@ with orders as (select * replace (if(isnan(amount), null, amount) as amount) fro
                 where created_at is not null)
 select make_timestamptz(floor(epoch_us(created_at) / 3600e6)::bigint * 3600000000) as hour_start, count(*) as n_rows,
        {present_share("amount")} as null_score, {range_share("amount", 0, 10000)} as amount_score,
-       {range_share("quantity", 1, 10)} as quantity_score, least(null_score, amount_score, quantity_score) = 1 as passed,
+       {range_share("quantity", 1, 10)} as quantity_score,
+       least(null_score, amount_score, quantity_score) = 1 as passed,
        100 * (2 * null_score + 2 * amount_score + quantity_score) / 5 as quality_score
 from orders group by 1
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from functools import cache
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +48,9 @@ def restricted(read: TableReader, allowed: Collection[str]) -> TableReader:
         return read(name)
 
     return read_allowed
+
+
+def select(spark: SparkSession, read: TableReader, sql: str, **parameters: object) -> DataFrame:
+    """Run SQL that names its tables as ``{table}`` and its parameters as ``:name``. No value is pasted in."""
+    tables = {name: read(name) for _, name, _, _ in Formatter().parse(sql) if name}
+    return spark.sql(sql, parameters, **tables)

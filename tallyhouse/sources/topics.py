@@ -35,7 +35,9 @@ class FolderTopic:
 
     def publish(self, events: DataFrame) -> None:
         # Ordering by time orders every session, and spreads a very busy one over all tasks.
-        ordered = events.repartitionByRange("received_at", "event_id").sortWithinPartitions("received_at")
+        # The origin does the same for a flood of events with one time.
+        spread = events.withColumn("origin", F.spark_partition_id()).repartitionByRange("received_at", "origin")
+        ordered = spread.sortWithinPartitions("received_at")
         numbered = encode_events(ordered).select(F.monotonically_increasing_id().alias("message_id"), "*")
         numbered.write.mode("append").parquet(self.folder.path)
 

@@ -37,8 +37,7 @@ class DistinctMetrics:
         hourly = windows.usable_events(events).withColumn("event_hour", window_start(F.col("event_ts"), HOUR))
         touched = values_of(hourly, "event_hour") if self.seen.exists() else None
         unseen = self.seen.insert_new(hourly.select(*_IDENTITY).distinct(), batch, near=touched)
-        counts = windows.assign_windows(unseen, self.window_seconds).groupBy("window_start").agg(*windows.event_counts())
-        self.counts.add(counts, batch)
+        self.counts.add(windows.window_counts(unseen, self.window_seconds), batch)
 
     def read(self) -> DataFrame:
         """Read each window's two metrics."""

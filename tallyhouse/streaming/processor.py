@@ -46,7 +46,8 @@ def process_events(
     Without ``retention_windows`` no event is too late, at the cost of three counters per window.
     With it, a watermark frees the windows that fall further behind the newest and drops their events.
     """
-    windowed = windows.assign_windows(events, window_seconds).withColumn("opened_at", F.timestamp_seconds("window_start"))
+    windowed = windows.assign_windows(events, window_seconds)
+    windowed = windowed.withColumn("opened_at", F.timestamp_seconds("window_start"))
     if retention_windows is not None:
         # A watermark frees the windows at or before it, and the oldest retained one must stay.
         windowed = windowed.withWatermark("opened_at", f"{(retention_windows + 1) * window_seconds} seconds")

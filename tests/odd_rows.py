@@ -1,4 +1,4 @@
-"""Small input tables in which the odd cases are the rule. All content, broken text included, is made up for the tests."""
+"""Small input tables in which odd cases are the rule. All content, broken text too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -24,17 +24,17 @@ SOUND_WAREHOUSE = {
 }
 
 BROKEN_MESSAGES = [None, b"", b"null", b"{}", b"[1]", b"7", b'{"event_type": "\xff", "event_ts": 1}', b'{"event_ts": 1']
-STATED_TIMES = [
-    NOW - 30, NOW - 60.0, -0.5, 0, 1e10, 1.0001e10, NOW * 1000, f" {NOW - 90}.25\t", "1.5e3", "12d", "NaN", "", None, True,
-    {"seconds": 5}, "2026-06-14T11:59:30Z", "2026-06-14T17:28:30.125+05:30", " 2026-03-08T02:30:00 ", "2026-02-30T00:00:00Z",
-    "2026-06-14", "1969-12-31T23:59:59.5Z", "9999-01-01T00:00:00Z",
-]
-LANDING_LINES = {
+EPOCH_TIMES = [NOW - 30, NOW - 60.0, -0.5, 0, 1e10, f" {NOW - 90}.25\t", "1.5e3"]
+ISO_TIMES = ["2026-06-14T11:59:30Z", "2026-06-14T17:28:30.125+05:30", " 2026-03-08T02:30:00 ", "1969-12-31T23:59:59.5Z"]
+DISTANT_TIMES = [1.0001e10, NOW * 1000, "9999-01-01T00:00:00Z"]
+JUNK_TIMES = ["12d", "NaN", "", None, True, {"seconds": 5}, "2026-02-30T00:00:00Z", "2026-06-14"]
+
+SOUND_LINES = {
     "raw_users": ["1,2024-01-01,SE,free", "002,2024-02-29, se ,Pro"],
     "raw_events": ["1,1,click,2024-03-10 02:30:00,s 1", "9223372036854775807,2,x,2024-01-01 23:59:59,s"],
     "raw_orders": ["1,1,-5,2024-01-01 00:00:00,placed", "2,1,9999999999.99,2024-01-02 00:00:00, Completed"],
 }
-BAD_LANDING_LINES = [
+BAD_LINES = [
     ("raw_users", "3,2023-02-29,SE,free"),
     ("raw_users", "4,2024-1-01,SE,free"),
     ("raw_users", " 5,2024-01-01,SE,free"),
@@ -67,7 +67,9 @@ def _warehouse(generator: random.Random) -> dict[str, list[tuple]]:
     plans = ["free", " Pro ", "ENTERPRISE", "free", "pro", "trial", "pro\t"]
     kinds = ["page_view", "click", " Signup", "PURCHASE ", "scroll", ""]
     statuses = ["completed", "completed", " COMPLETED ", "completed\t", "placed", "refunded", ""]
-    amounts = [Decimal(text) for text in ("0.00", "-0.01", "-250.00", "19.99", "19.99", "20.00", "7.35", "999999999.99")]
+    amounts = [
+        Decimal(text) for text in ("0.00", "-0.01", "-250.00", "19.99", "19.99", "20.00", "7.35", "999999999.99")
+    ]
 
     def moment() -> datetime:
         return datetime.fromisoformat(str(pick(days[1:]))) + pick(clocks)
@@ -83,9 +85,9 @@ def _warehouse(generator: random.Random) -> dict[str, list[tuple]]:
 
 
 def _landing() -> dict[str, list[tuple]]:
-    sound = [(table, line) for table, lines in LANDING_LINES.items() for line in lines]
+    sound = [(table, line) for table, lines in SOUND_LINES.items() for line in lines]
     repeated = [("raw_orders", "02,1,3.5,2024-01-03 00:00:00,refunded"), sound[0]]
-    deliveries = {1: sound, 2: sound[1:], 5: sound + repeated, 9: sound[:3] + BAD_LANDING_LINES}
+    deliveries = {1: sound, 2: sound[1:], 5: sound + repeated, 9: sound[:3] + BAD_LINES}
     lines = [(delivery, *line) for delivery, delivered in deliveries.items() for line in delivered]
     return {"landing_lines": [(n, *line) for n, line in enumerate(lines)]}
 
@@ -97,14 +99,21 @@ def _stream(generator: random.Random) -> dict[str, list[tuple]]:
     events = []
     for _ in range(400):
         arrival = NOW - 900 * generator.randint(0, 24) - pick([0, 0, 1e-6, 870])
-        time = pick([round(arrival) - pick([0, 0, 0.25, 60, 1800, 1860, 5400, -120])] * 8 + [pick([None, nan, inf, -0.5, 1e13])])
+        time = round(arrival) - pick([0, 0, 0.25, 60, 1800, 1860, 5400, -120])
+        if generator.random() < 0.1:
+            time = pick([None, nan, inf, -0.5, 1e13])
         events.append((pick(["a", "b", None]), pick(["u", None]), pick(sessions), pick(kinds), time, at(arrival)))
     events += [(*event[:5], at(NOW)) for event in events[:40]] + events[:20]
     events.append(("early", "u", "s0", "page_view", -0.5, at(NOW - 9 * 3600)))
 
     payloads = [
-        {"event_id": pick(["a", 7, "7", None]), "session_id": pick(sessions), "event_type": pick([*kinds, 3]), "event_ts": time}
-        for time in STATED_TIMES * 4
+        {
+            "event_id": pick(["a", 7, "7", None]),
+            "session_id": pick(sessions),
+            "event_type": pick([*kinds, 3]),
+            "event_ts": time,
+        }
+        for time in (EPOCH_TIMES + ISO_TIMES + DISTANT_TIMES + JUNK_TIMES) * 4
     ]
     values = BROKEN_MESSAGES + [json.dumps(payload, indent=pick([None, 1])).encode() for payload in payloads]
     return {"stream_events": events, "topic_messages": [(n, None, value, at(NOW)) for n, value in enumerate(values)]}
@@ -119,9 +128,16 @@ def _metrics(generator: random.Random) -> dict[str, list[tuple]]:
     writes, attempts = [], []
     for n in generator.sample(range(1000), 600):
         start = pick(starts)
-        writes.append((n, start, start + pick([60, 60, 120]), pick(names), pick(values), at(start + pick([5, 5, 1200, 1201]))))
+        writes.append(
+            (n, start, start + pick([60, 60, 120]), pick(names), pick(values), at(start + pick([5, 5, 1200, 1201])))
+        )
         attempts.append((n, pick(starts), pick(names), pick(values), 1.0, f"message {n}", at(NOW - pick([0, 1, 2]))))
-    rules = [("events_per_minute", "gt", 300.0), ("cart_rate", "le", 0.05), ("error_share", "ge", 0.25), ("é", "lt", 0.05)]
+    rules = [
+        ("events_per_minute", "gt", 300.0),
+        ("cart_rate", "le", 0.05),
+        ("error_share", "ge", 0.25),
+        ("é", "lt", 0.05),
+    ]
     return {"metric_writes": writes, "alert_writes": attempts[:400], "alert_rules": rules}
 
 
@@ -130,11 +146,15 @@ def _quality(generator: random.Random) -> dict[str, list[tuple]]:
     statuses = ["paid", "paid", "shipped", "Paid", "", " 12.5", "-2", "1e1", "5d", None]
 
     def order(shift: float, extremes: list[float]) -> tuple:
-        amount = pick([None, nan, 0.0, -0.0, 50.0, 50.0, 10_000.0, *extremes, *[round(generator.gauss(shift, 30), 2)] * 9])
-        made = pick([None, at(NOW - 12 * 3600 - 86_400 * generator.randint(2, 40) - pick([0, 1e-6, 4000]))] + [at(NOW - 216_000)])
-        return pick([None, generator.randint(1, 150)] + [generator.randint(1, 300)]), amount, pick([None, 0, 1, 1, 1, 2, 11]), pick(statuses), made
-
-    runs = [(f"run {n}", at(NOW - 86_400 * (n // 2) - pick([0, 0.25]))) for n in range(14)] + [("run 0", at(-0.5)), ("Run", at(NOW))]
+        order_id = pick([None, generator.randint(1, 150), generator.randint(1, 300)])
+        ordinary = round(generator.gauss(shift, 30), 2)
+        amount = pick([ordinary, pick([None, nan, 0.0, -0.0, 50.0, 50.0, 10_000.0, *extremes])])
+        midnight = NOW - 12 * 3600 - 86_400 * generator.randint(2, 40)
+        made = pick([None, at(midnight - pick([0, 1e-6, 4000])), at(NOW - 216_000)])
+        return order_id, amount, pick([None, 0, 1, 1, 1, 2, 11]), pick(statuses), made
+
+    runs = [(f"run {n}", at(NOW - 86_400 * (n // 2) - pick([0, 0.25]))) for n in range(14)]
+    runs += [("run 0", at(-0.5)), ("Run", at(NOW))]
     results = [
         (
             n,

@@ -53,4 +53,6 @@ def test_quality_run_history_and_export(run, tmp_path, small_data, capsys):
 
 def test_any_query_can_be_written_out(spark, run, tmp_path, small_data):
     assert run(f"query dim_users --input {small_data} --output {tmp_path}/out") == 0
-    assert spark.read.parquet(f"{tmp_path}/out").count() == spark.read.parquet(f"{small_data}/raw_users.parquet").count()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == spark.read.parquet(
+        f"{small_data}/raw_users.parquet"
+    ).count()

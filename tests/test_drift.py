@@ -28,7 +28,9 @@ def sample_pairs():
         "constant": (np.full(5, 50), np.array([-inf, 50, inf])),
         "single": (np.array([3]), np.array([4])),
     }
-    return pairs | {f"few {size}": (generator.integers(0, 30, size), generator.integers(0, 30, 9)) for size in range(2, 25)}
+    return pairs | {
+        f"few {size}": (generator.integers(0, 30, size), generator.integers(0, 30, 9)) for size in range(2, 25)
+    }
 
 
 PAIRS = sample_pairs()
@@ -74,7 +76,9 @@ def test_histogram_and_psi_are_exact(spark, as_if_large, bins):
 @pytest.mark.parametrize("sides", [(0, 1), (1, 0)])
 def test_ks_is_reached_at_the_least_value_whichever_side_is_the_baseline(spark, as_if_large, sides):
     found = drift.ks_distance(*(samples(spark, side) for side in sides), ["name"])
-    assert_rows(found.select("name", "ks", "at_value"), [(name, *map(float, true_ks(*pair))) for name, pair in PAIRS.items()])
+    assert_rows(
+        found.select("name", "ks", "at_value"), [(name, *map(float, true_ks(*pair))) for name, pair in PAIRS.items()]
+    )
 
 
 def test_infinite_baseline_values_leave_finite_cuts(spark):
@@ -158,6 +162,8 @@ def test_clipping_keeps_its_digits_and_its_limit(spark, max_rounds):
         "constant but for outliers": np.array([0.1] * 300 + [1e15, 1e9, 1e3, inf]),
         "exactly three deviations out": np.array([0.0] * 9 + [10.0]),
     }
-    frames = {("t", name): literal_rows(spark, zip(values.tolist()), "value double") for name, values in columns.items()}
+    frames = {
+        ("t", name): literal_rows(spark, zip(values.tolist()), "value double") for name, values in columns.items()
+    }
     for _, name, *found in rows_of(clipped_bounds(spark, frames, max_rounds=max_rounds)):
         assert tuple(found) == pytest.approx(clipped(columns[name], max_rounds), rel=1e-13)

@@ -33,13 +33,28 @@ def test_plain_has_no_exponent_and_at_least_one_decimal(spark):
 
 
 def test_only_decimal_text_is_a_number(spark):
-    read = {" 12.5\t": 12.5, "\xa0-2": -2, "+.5": 0.5, "1e3": 1000, "1d": None, "NaN": None, "0x10": None, "٣": None, "": None}
+    read = {
+        " 12.5\t": 12.5,
+        "\xa0-2": -2,
+        "+.5": 0.5,
+        "1e3": 1000,
+        "1d": None,
+        "NaN": None,
+        "0x10": None,
+        "٣": None,
+        "": None,
+    }
     assert evaluate(spark, read, "string", numbers.as_number) == list(read.values())
 
 
 @pytest.mark.parametrize(
     ("data_type", "value", "number"),
-    [("double", nan, None), ("boolean", True, 1.0), ("decimal(5,2)", Decimal("1.25"), 1.25), ("date", date(2024, 1, 1), None)],
+    [
+        ("double", nan, None),
+        ("boolean", True, 1.0),
+        ("decimal(5,2)", Decimal("1.25"), 1.25),
+        ("date", date(2024, 1, 1), None),
+    ],
 )
 def test_any_type_can_be_read_as_numbers(spark, data_type, value, number):
     assert evaluate(spark, [value], data_type, numbers.as_number) == [number]

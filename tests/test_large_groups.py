@@ -26,7 +26,9 @@ def rows(spark):
 
 @pytest.fixture(params=["in_time", "in_ranges"])
 def ordered(request, rows, as_if_large):
-    return Ordered.in_time(rows, ["key"], "time") if request.param == "in_time" else Ordered.in_ranges(rows, ["key"], ["time"])
+    return Ordered.in_time(rows, ["key"], "time") if request.param == "in_time" else Ordered.in_ranges(
+        rows, ["key"], ["time"]
+    )
 
 
 def test_the_hot_group_is_spread_over_blocks(ordered):
@@ -54,7 +56,9 @@ def test_greatest_earlier_value(rows, ordered):
 
 def test_a_long_span_swallows_those_within_it(spark):
     spans = [("k", 0.0, 100.0), ("k", 10.0, 20.0), ("k", 105.0, 105.0), ("k", 110.5, 111.0)]
-    merged = merge_spans(literal_rows(spark, spans, "key string, first_ts double, last_ts double"), ["key"], 5, [F.count("*")])
+    merged = merge_spans(
+        literal_rows(spark, spans, "key string, first_ts double, last_ts double"), ["key"], 5, [F.count("*")]
+    )
     assert_rows(merged, [("k", 0.0, 105.0, 3), ("k", 110.5, 111.0, 1)])
 
 

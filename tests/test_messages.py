@@ -16,7 +16,7 @@ from tallyhouse.sources.topics import FolderTopic
 from tests.odd_rows import BROKEN_MESSAGES
 from tests.support import assert_rows, at, rows_of, table
 
-EVENT = '{"event_id": "e\\u00e9\\n", "user_id": 7, "extra": [{"event_ts": null}], "event_type": "true", "event_ts": 61.5}'
+EVENT = '{"event_id": "e\\u00e9\\n", "user_id": 7, "extra":[{"event_ts":null}], "event_type": "true", "event_ts": 61.5}'
 
 
 def as_messages(spark, values):
@@ -58,8 +58,15 @@ def decoded_by_python(text):
 def test_decoding_agrees_with_a_strict_parser_on_damaged_messages(spark):
     texts = [EVENT, f" {EVENT}\r\n", f"﻿{EVENT}", f"[{EVENT}]", EVENT.replace('"', "'"), EVENT.replace("7", "NaN")]
     texts += [EVENT + tail for tail in (" x", "}", "]", "]}", ",", ",{}", EVENT, ',{"_end":""}]}', "\0", "\f")]
-    texts += [EVENT.replace("7", value) for value in ("1e400", '"7"', '"{}"', "{}", "false", '{"a":1,"a":2}', '7,"user_id":"last"')]
-    texts += [EVENT.replace("event_type", "Event_Type"), EVENT.replace("extra", "corrupt"), EVENT.replace("extra", "_end")]
+    texts += [
+        EVENT.replace("7", value)
+        for value in ("1e400", '"7"', '"{}"', "{}", "false", '{"a":1,"a":2}', '7,"user_id":"last"')
+    ]
+    texts += [
+        EVENT.replace("event_type", "Event_Type"),
+        EVENT.replace("extra", "corrupt"),
+        EVENT.replace("extra", "_end"),
+    ]
     texts += damaged(EVENT)
     decoded = messages.decode_events(as_messages(spark, texts)).drop("msg_key", "msg_value", "received_at")
     for number, *found in decoded.collect():
@@ -81,13 +88,17 @@ def test_one_instant_in_any_notation_gets_one_time_and_window(spark):
 
 
 def test_microseconds_are_exact_at_both_ends_of_the_range(spark):
-    found = messages.normalize_event_time(stating(spark, "9999999999.000001", "2286-11-20T17:46:39.000001Z", -1e10, 1e-300))
+    found = messages.normalize_event_time(
+        stating(spark, "9999999999.000001", "2286-11-20T17:46:39.000001Z", -1e10, 1e-300)
+    )
     last = at(9_999_999_999) + timedelta(microseconds=1)
     assert_rows(found.select("message_id", "event_time"), enumerate([last, last, at(-1e10), at(0)]))
 
 
 def test_strict_mode_fails_on_an_invalid_time(spark):
-    invalid = stating(spark, "2026-02-30T00:00:00", "2026-01-01T24:00:00", "2026-01-01", 1_781_438_400_000, True, [1], "")
+    invalid = stating(
+        spark, "2026-02-30T00:00:00", "2026-01-01T24:00:00", "2026-01-01", 1_781_438_400_000, True, [1], ""
+    )
     assert {row[1:] for row in rows_of(messages.normalize_event_time(invalid))} == {("invalid", None, None, None)}
     assert messages.normalize_event_time(stating(spark, 5, None), strict=True).count() == 1
     with pytest.raises(Exception, match="Invalid event time in message"):
@@ -104,7 +115,9 @@ def test_a_window_must_have_a_length(spark, size):
 def test_published_events_come_back_unchanged(request, spark, data):
     data_dir = request.getfixturevalue(data)
     events = rows_of(read_table(spark, data_dir, "stream_events"))
-    expected = [(*event[:4], event[4] if event[4] is not None and math.isfinite(event[4]) else None) for event in events]
+    expected = [
+        (*event[:4], event[4] if event[4] is not None and math.isfinite(event[4]) else None) for event in events
+    ]
     published = rows_of(publish_events(spark, data_dir))
     assert sorted(repr(row[2:]) for row in published) == sorted(map(repr, expected))
     for key, value, *fields in published:

@@ -23,7 +23,9 @@ def readings(spark, *rows):
 
 
 def test_known_types_are_counted_even_when_absent(spark):
-    events = stream_events(spark, [("s", "page_view", 100.0, 0), ("s", "purchase", 119.9, 0), ("s", "Purchase", 60.0, 0)])
+    events = stream_events(
+        spark, [("s", "page_view", 100.0, 0), ("s", "purchase", 119.9, 0), ("s", "Purchase", 60.0, 0)]
+    )
     counts = {"page_view": 1, "session_start": 0, "add_to_cart": 0, "purchase": 1, "Purchase": 1}
     assert_rows(windows.tumbling_counts(events), [(60, 120, kind, n, 3) for kind, n in counts.items()])
 
@@ -63,7 +65,9 @@ def test_alerts_under_the_default_rules(spark):
     assert_rows(Rules.of(spark).breaches(metrics.drop("window_end")).select("ts"), [(2000,), (70,)])
 
 
-@pytest.mark.parametrize("broken", [[("m", "between", 1.0)], [("m", "GT", 1.0)], [("m", "gt", None)], [("m", "gt", 1.0)] * 2])
+@pytest.mark.parametrize(
+    "broken", [[("m", "between", 1.0)], [("m", "GT", 1.0)], [("m", "gt", None)], [("m", "gt", 1.0)] * 2]
+)
 def test_a_broken_rule_fails_before_any_metric_is_read(spark, broken):
     with pytest.raises(ValueError, match="'m'"):
         Rules(table(spark, "alert_rules", [("sound", "lt", 1.0), *broken]))
@@ -79,7 +83,9 @@ def test_a_second_alerter_pass_adds_nothing(spark, folder):
 
 def test_attempts_are_counted_whether_or_not_they_insert(spark, folder, odd_data):
     store, attempts = jobs.MetricStore(folder), read_table(spark, odd_data, "alert_writes")
-    assert [jobs.apply_alert_attempts(batch, store) for batch in (attempts, attempts.limit(0), attempts)] == [400, 0, 400]
+    assert [
+        jobs.apply_alert_attempts(batch, store) for batch in (attempts, attempts.limit(0), attempts)
+    ] == [400, 0, 400]
     assert_rows(store.alerts.read(), series.stored_alerts(attempts))
 
 
@@ -99,7 +105,9 @@ def test_only_an_earlier_flush_makes_an_event_late(spark):
 
 
 def test_an_episode_can_last_for_days(spark):
-    alerts = spark.range(-100, 4_000).where("id != 3500").selectExpr("double(id * 60) as ts", "'m' as metric", "1d as value")
+    alerts = spark.range(-100, 4_000).where("id != 3500").selectExpr(
+        "double(id * 60) as ts", "'m' as metric", "1d as value"
+    )
     assert_rows(alert_episodes(alerts), [("m", -6_000, 209_940, 3_600, 1, 1), ("m", 210_060, 239_940, 499, 1, 1)])
 
 

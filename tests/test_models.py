@@ -32,7 +32,8 @@ def test_area_under_roc_counts_ties_half(spark, as_if_large):
 
 def test_the_drift_classifier_beats_ranking_by_amount(spark, medium_data):
     scored = models.drift_classifier(spark, medium_data).toArrow().to_pandas()
-    held_out = "select count(*) from (from orders_clean union all from orders_drifted) where floor(epoch(created_at)) % 2 = 1"
+    held_out = """select count(*) from (from orders_clean union all from orders_drifted)
+                  where floor(epoch(created_at)) % 2 = 1"""
     assert len(scored) == duckdb_over(medium_data).sql(held_out).fetchall()[0][0]
     is_drifted = scored.table_name == "orders_drifted"
     assert auc(scored.p_drifted, is_drifted) > auc(scored.amount.fillna(0), is_drifted) + 0.03
@@ -42,15 +43,21 @@ def test_the_drift_classifier_beats_ranking_by_amount(spark, medium_data):
 def test_the_forecast_beats_repeating_or_averaging_last_week(spark, medium_data):
     hours = models.traffic_forecast(spark, medium_data).toArrow().to_pandas().sort_values("hour_start")
     times = duckdb_over(medium_data).sql("select event_ts from raw_events").df().event_ts
-    counts = times.dt.floor("h").value_counts().reindex(pd.date_range("2024-03-11", periods=504, freq="h"), fill_value=0)
+    counts = times.dt.floor("h").value_counts().reindex(
+        pd.date_range("2024-03-11", periods=504, freq="h"), fill_value=0
+    )
     last_week, actual = counts.to_numpy()[:168], counts.to_numpy()[168:]
     assert list(hours.hour_start) == list(counts.index[168:]) and list(hours.actual_events) == list(actual)
-    errors = [np.mean((guess - actual) ** 2) for guess in (hours.forecast_events, np.tile(last_week, 2), last_week.mean())]
+    errors = [
+        np.mean((guess - actual) ** 2) for guess in (hours.forecast_events, np.tile(last_week, 2), last_week.mean())
+    ]
     assert errors[0] < min(errors[1:])
 
 
 def test_propensity_beats_counting_past_orders(spark, medium_data):
-    scored = models.purchase_propensity(spark, medium_data).toArrow().to_pandas().sort_values("user_id", ignore_index=True)
+    scored = models.purchase_propensity(spark, medium_data).toArrow().to_pandas().sort_values(
+        "user_id", ignore_index=True
+    )
     truth = duckdb_over(medium_data).sql(
         """select user_id, count(*) filter (order_ts < '2024-03-04') as earlier,
                   count(*) filter (order_ts >= '2024-03-04' and order_ts < '2024-04-01') > 0 as bought
@@ -64,14 +71,18 @@ def test_propensity_beats_counting_past_orders(spark, medium_data):
 
 def test_later_rows_change_neither_forecast_nor_propensity(spark, small_data):
     staged, cutoff = stage(read_raw_tables(spark, small_data)), date(2024, 3, 4)
-    past = staged._replace(events=staged.events.where(f"event_date < '{cutoff}'"), orders=staged.orders.where(f"order_date < '{cutoff}'"))
+    past = staged._replace(
+        events=staged.events.where(f"event_date < '{cutoff}'"), orders=staged.orders.where(f"order_date < '{cutoff}'")
+    )
     assert_rows(*(propensity.purchase_propensity(known, cutoff).drop("bought") for known in (staged, past)))
     assert_rows(*(forecast.traffic_forecast(known.events, cutoff).drop("actual_events") for known in (staged, past)))
 
 
 @pytest.mark.parametrize("data", ["medium_data", "small_data", "odd_data"])
 def test_segments_are_stable_and_tighter_than_activity_quintiles(request, spark, data):
-    users = models.user_segments(spark, request.getfixturevalue(data)).toArrow().to_pandas().sort_values(["n_events", "user_id"])
+    users = models.user_segments(
+        spark, request.getfixturevalue(data)
+    ).toArrow().to_pandas().sort_values(["n_events", "user_id"])
     points = np.log1p(users[list(segments.MEASURES)].to_numpy(float).clip(0))
     points = (points - points.mean(0)) / points.std(0)
     assert set(users.segment) == set(range(5))

@@ -59,10 +59,20 @@ def test_range_check(spark, values, settings, passed, score):
 
 @pytest.mark.parametrize(
     ("ages", "allowed", "passed", "score"),
-    [([2, 5], 24, True, 1), ([24], 24, True, 1), ([30, 40], 24, False, 0.75), ([48], 24, False, 0), ([-3], 0, True, 1), ([1], 0, False, 0), ([], 24, False, 0)],
+    [
+        ([2, 5], 24, True, 1),
+        ([24], 24, True, 1),
+        ([30, 40], 24, False, 0.75),
+        ([48], 24, False, 0),
+        ([-3], 0, True, 1),
+        ([1], 0, False, 0),
+        ([], 24, False, 0),
+    ],
 )
 def test_freshness_check(spark, ages, allowed, passed, score):
-    result = check(spark, [at(NOW - 3600 * age) for age in ages], "timestamp", type="freshness_check", max_age_hours=allowed)
+    result = check(
+        spark, [at(NOW - 3600 * age) for age in ages], "timestamp", type="freshness_check", max_age_hours=allowed
+    )
     assert (result.passed, result.score) == (passed, score)
 
 
@@ -76,7 +86,9 @@ def test_freshness_reads_text_and_explains_itself(spark):
 def test_schema_check_is_critical_and_names_its_faults(spark):
     result = check(spark, [], type="schema_check", columns={"x.y": "INT", "z": "any"})
     assert (result.passed, result.score, result.severity) == (False, 0, "critical")
-    assert result.detail == "0/2 expected columns present & typed; missing=['z']; type_mismatch=['x.y (expected INT, got double)']"
+    assert result.detail == (
+        "0/2 expected columns present & typed; missing=['z']; type_mismatch=['x.y (expected INT, got double)']"
+    )
 
 
 def test_expected_schemas_of_the_order_tables(spark, small_data):
@@ -131,7 +143,10 @@ def test_a_drift_check_without_a_real_baseline_fails_the_run(spark, settings):
     [
         ([("critical", 1), ("warning", 1), ("warning", 0.5), ("info", 0)], 75),
         ([("critical", 0), ("info", 1)], 25),
-        ([("critical", 1), ("warning", 0.92), ("warning", 849 / 920), ("info", 1), ("warning", 0), ("warning", 0)], 64.0471),
+        (
+            [("critical", 1), ("warning", 0.92), ("warning", 849 / 920), ("info", 1), ("warning", 0), ("warning", 0)],
+            64.0471,
+        ),
         ([("Critical", 7), (None, nan)], 50),
         ([], 100),
     ],

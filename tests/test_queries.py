@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from tallyhouse.queries.index import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
@@ -26,7 +27,9 @@ def test_on_ordinary_tables(spark, small_data, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_odd_rows_planned_as_if_large(spark, odd_data, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), sql_of(name), odd_data)
+    result = QUERIES[name](spark, odd_data)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, sql_of(name), odd_data)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

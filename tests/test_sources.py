@@ -14,7 +14,7 @@ from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.replay import increments
 from tallyhouse.sources.stored import InsertOnceTable, Releases, StoredTable, UpsertTable
-from tallyhouse.sources.tables import folder_reader, restricted
+from tallyhouse.sources.tables import folder_reader, restricted, select
 from tallyhouse.sources.topics import from_kafka_records, to_kafka_records
 from tests.support import assert_rows, at, rows_of, stream_events, table
 
@@ -127,6 +127,11 @@ def test_a_restricted_reader_refuses_other_tables(spark, small_data):
         read("raw_users")
 
 
+def test_a_parameter_is_never_read_as_sql(spark, pairs):
+    read = {"pairs": pairs(("a", 1), ("' or true --", 2))}.get
+    assert_rows(select(spark, read, "select amount from {pairs} where key = :key", key="' or true --"), [(2,)])
+
+
 def test_kafka_records_keep_each_key_in_one_task_and_in_order(spark, as_if_large):
     events = stream_events(spark, [(str(n % 3), "click", float(n), -n) for n in range(30)])
     records = to_kafka_records(events).select("*", F.spark_partition_id().alias("task")).collect()
@@ -138,7 +143,9 @@ def test_kafka_records_keep_each_key_in_one_task_and_in_order(spark, as_if_large
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(b"k", b"v", partition, 7, at(5)) for partition in (0, 1)]
-    found = from_kafka_records(literal_rows(spark, records, "key binary, value binary, partition int, offset long, timestamp timestamp"))
+    found = from_kafka_records(
+        literal_rows(spark, records, "key binary, value binary, partition int, offset long, timestamp timestamp")
+    )
     assert found.dtypes == table(spark, "topic_messages", []).dtypes
     assert len({row[0] for row in rows_of(found)}) == 2
 

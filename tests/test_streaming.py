@@ -69,7 +69,9 @@ def test_a_crash_between_metrics_and_alerts_loses_and_repeats_nothing(spark, fol
         job.catch_up()
         job.feed(replay, [1])
     assert_rows(store.metrics.read().select("metric", "value"), [("events_per_minute", 3), ("conversion_rate", 0.5)])
-    assert_rows(store.alerts.read().select("ts", "message"), [(60, "conversion_rate=0.0000 breached threshold (< 0.02)")])
+    assert_rows(
+        store.alerts.read().select("ts", "message"), [(60, "conversion_rate=0.0000 breached threshold (< 0.02)")]
+    )
 
 
 def test_the_watermark_frees_old_windows_and_drops_their_events(folder, runner, replay_of):
@@ -105,7 +107,8 @@ def test_every_window_that_breaches_at_the_end_has_an_alert(request, spark, data
     data_dir = request.getfixturevalue(data)
     lasting = f"""
         with {metrics_sql.decoded} select window_end as ts, metric, threshold, value as final_value
-        from ({metrics_sql.minute_metrics("topic_events")}) join alert_rules using (metric) where {metrics_sql.breached}"""
+        from ({metrics_sql.minute_metrics("topic_events")}) join alert_rules using (metric)
+        where {metrics_sql.breached}"""
     assert_matches_sql(streams.stream_event_to_alert(spark, data_dir).drop("alert_value"), lasting, data_dir)
 
 
@@ -132,7 +135,9 @@ def test_catching_up_in_one_batch_drops_the_same_events(folder, runner, replay_o
 
 def test_a_closing_window_alerts_once_despite_a_crash(spark, folder, runner, replay_of):
     replay, store = replay_of(*FLUSHES), MetricStore(folder)
-    metrics, rules = retention.RetainedMetrics(folder / "windows", TWO_WINDOWS), Rules.of(spark, {"events_per_minute": ("ge", 1)})
+    metrics, rules = retention.RetainedMetrics(folder / "windows", TWO_WINDOWS), Rules.of(
+        spark, {"events_per_minute": ("ge", 1)}
+    )
     with stopping_at(store, "insert_alerts"):
         retention.alert_on_closed_windows(replay.stream(), metrics, rules, store, runner).feed(replay, [0])
     retention.alert_on_closed_windows(replay.stream(), metrics, rules, store, runner).feed(replay, [1, 2])
@@ -142,7 +147,9 @@ def test_a_closing_window_alerts_once_despite_a_crash(spark, folder, runner, rep
 def test_redeliveries_are_recognised_after_a_crash(spark, folder, runner):
     event, same_id = ("id", None, "s", "page_view", 1.0), ("id", None, "s", "purchase", 1.0)
     events = table(spark, "stream_events", [(*event, at(0)), (*event, at(0)), (*event, at(1)), (*same_id, at(1))])
-    replay, metrics = Replay(events, F.unix_seconds("received_at"), folder / "replay", [0]), distinct.DistinctMetrics(folder)
+    replay, metrics = Replay(
+        events, F.unix_seconds("received_at"), folder / "replay", [0]
+    ), distinct.DistinctMetrics(folder)
     with stopping_at(metrics.counts, "add"):
         distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay, [0])
     distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay, [1])
@@ -150,7 +157,9 @@ def test_redeliveries_are_recognised_after_a_crash(spark, folder, runner):
 
 
 def test_a_late_event_bridges_two_visits_across_restarts(folder, runner, replay_of):
-    replay, stored = replay_of(views(100, 3700), [("s", "purchase", 1900.0)], views(0, 3700)), visits.Visits(folder / "visits")
+    replay, stored = replay_of(
+        views(100, 3700), [("s", "purchase", 1900.0)], views(0, 3700)
+    ), visits.Visits(folder / "visits")
     expected = [[(100, 100, 1, 0), (3700, 3700, 1, 0)], [(100, 3700, 3, 1)], [(0, 3700, 5, 1)]]
     for batch in replay.batches:
         visits.track_visits(replay.stream(), stored, runner).feed(replay, [batch])
@@ -169,7 +178,9 @@ def test_undated_orders_are_set_aside(spark, folder, runner, odd_data):
 
 def test_a_restarted_drift_monitor_keeps_its_first_baseline(spark, folder, runner, odd_data):
     orders = read_table(spark, odd_data, "orders_drifted")
-    replay, monitor = Replay(orders, F.col("id"), folder / "replay"), monitors.DriftMonitor(folder, "created_at", "amount")
+    replay, monitor = Replay(
+        orders, F.col("id"), folder / "replay"
+    ), monitors.DriftMonitor(folder, "created_at", "amount")
     monitor.start(replay.stream(), read_table(spark, odd_data, "orders_clean"), runner).feed(replay, [0])
     monitor.start(replay.stream(), orders, runner).feed(replay, [1, 2])
     assert_rows(monitor.days.read(), streams.stream_drift_monitor(spark, odd_data))

@@ -40,7 +40,9 @@ def test_lower_case_ignores_the_locale(spark):
     earlier = locale.getDefault()
     locale.setDefault(locale("tr", "TR"))
     try:
-        assert_rows(stage_users(table(spark, "raw_users", [(1, DAY, "ÖSTERREICH", "I")])), [(1, DAY, "österreich", "i")])
+        assert_rows(
+            stage_users(table(spark, "raw_users", [(1, DAY, "ÖSTERREICH", "I")])), [(1, DAY, "österreich", "i")]
+        )
     finally:
         locale.setDefault(earlier)
 
@@ -74,7 +76,13 @@ def test_range_bounds_are_optional_and_inclusive_by_default(spark, bounds, outsi
 
 @pytest.mark.parametrize(
     ("day", "revenue", "n_orders", "violations"),
-    [(DAY, "30.50", 2, 0), (DAY, "30.51", 2, 0), (DAY, "30.52", 2, 1), (DAY, "30.50", 3, 1), (date(2020, 1, 1), "0.00", 0, 1)],
+    [
+        (DAY, "30.50", 2, 0),
+        (DAY, "30.51", 2, 0),
+        (DAY, "30.52", 2, 1),
+        (DAY, "30.50", 3, 1),
+        (date(2020, 1, 1), "0.00", 0, 1),
+    ],
 )
 def test_known_revenue_allows_one_cent_but_no_missing_day(spark, day, revenue, n_orders, violations):
     fact = marts.revenue_by_day(stage(raw_tables(spark)).orders)
@@ -97,7 +105,11 @@ def test_a_quarantine_names_its_reasons_and_is_replaced_by_a_rerun(spark, folder
     raw = raw_tables(
         spark,
         raw_users=[(4, DAY, "se", "trial"), (5, DAY, None, "free")],
-        raw_events=[(7, 4, "click", NOON, "s"), (8, 1, "scroll", NOON, "s"), (9, 1, "click", datetime(2023, 1, 1), "s")],
+        raw_events=[
+            (7, 4, "click", NOON, "s"),
+            (8, 1, "scroll", NOON, "s"),
+            (9, 1, "click", datetime(2023, 1, 1), "s"),
+        ],
         raw_orders=[(9, 1, Decimal("-1.00"), NOON, "completed")],
     )
     warehouse = refresh.Warehouse(folder)
@@ -130,7 +142,13 @@ def test_a_refused_delivery_leaves_the_loaded_tables(spark, folder, odd_data):
         loading.load_deliveries(lines.where(f"delivery_no = {delivery_no}"), raw)
         return [rows.count() for rows in loading.loaded_raw_tables(raw).values()]
 
-    assert [sizes_after(number) for number in (9, 1, 5, 2, 2)] == [[0, 0, 0], [2, 2, 2], [2, 2, 2], [1, 2, 2], [1, 2, 2]]
+    assert [sizes_after(number) for number in (9, 1, 5, 2, 2)] == [
+        [0, 0, 0],
+        [2, 2, 2],
+        [2, 2, 2],
+        [1, 2, 2],
+        [1, 2, 2],
+    ]
     assert_rows(loading.loaded_raw_tables(raw)["raw_users"], [(2, date(2024, 2, 29), " se ", "Pro")])
 
 
