@@ -1,4 +1,4 @@
-"""One command per job, for any scheduler to call. The exit status is 0 on success and 1 on a negative verdict."""
+"""One command per job. The exit status is 0 on success, 1 on a negative verdict and 2 on an error."""
 
 from __future__ import annotations
 
@@ -27,15 +27,17 @@ from tallyhouse.plans.quality import QualityHistory, export_records, run_quality
 from tallyhouse.queries.index import all_queries
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.session import build_session
-from tallyhouse.schemas import MONITORED_TABLES, RAW_TABLES
+from tallyhouse.schemas import MONITORED_TABLES
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.suites import load_suites
-from tallyhouse.sources.tables import folder_reader, read_raw_tables, read_table, restricted, table_path
+from tallyhouse.sources.tables import folder_reader, read_raw_tables, read_table, restricted
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallyhouse.streaming.processor import process_topic
 from tallyhouse.streaming.runner import FLUSH_SECONDS, Runner
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 100
 
 METRIC_REPORTS: dict[str, Callable[[MetricStore], DataFrame]] = {
@@ -85,7 +87,7 @@ def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def materialize(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish staging views and mart tables in the catalog, without a test gate."""
-    raw = {table: catalog.parquet_relation(table_path(args.input, table)) for table in RAW_TABLES}
+    raw = catalog.raw_file_relations(spark, args.input)
     print(*catalog.materialize_layers(raw, refresh.Warehouse(Folder(spark, args.warehouse))), sep="\n")
     return True
 
@@ -99,7 +101,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> bool:
 def process(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Consume the topic and keep metrics and alerts current, until stopped by a signal."""
     rules = None if args.no_alerts else _rules(spark, args)
-    topic, store = _topic(spark, args), MetricStore(Folder(spark, args.store))
+    topic, store = _topic(spark, args, args.max_batch), MetricStore(Folder(spark, args.store))
     with _stop_signal() as stop:
         Runner(Folder(spark, args.checkpoint), None if args.once else args.flush_seconds).run(
             lambda runner: process_topic(topic, store, runner, args.window_seconds, args.retention_windows, rules), stop
@@ -193,7 +195,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return 0 if args.run(spark or build_session(), args) else 1
+    try:
+        return 0 if args.run(spark or build_session(), args) else 1
+    except (ValueError, FileNotFoundError) as mistake:
+        log.error("%s", mistake)
+    except Exception:
+        log.exception("The job failed")
+    return 2
 
 
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -226,6 +234,7 @@ def _add_metric_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     for sub, lookback in (alerting, LOOKBACK_WINDOWS), (probing, series.HEALTH_LOOKBACK_WINDOWS):
         _with_now(sub).add_argument("--lookback-windows", type=int, default=lookback)
     processing.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS)
+    processing.add_argument("--max-batch", type=int, help="most bytes of a folder, or Kafka messages, per flush")
     processing.add_argument("--retention-windows", type=int, default=Retention().windows)
     processing.add_argument(
         "--keep-all", dest="retention_windows", action="store_const", const=None, help="never drop a late event"
@@ -266,8 +275,10 @@ def _now(args: argparse.Namespace) -> datetime:
     return args.now or datetime.now(timezone.utc)
 
 
-def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(Folder(spark, args.topic))
+def _topic(spark: SparkSession, args: argparse.Namespace, max_batch: int | None = None) -> Topic:
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic, max_batch)
+    return FolderTopic(Folder(spark, args.topic), max_batch)
 
 
 def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:

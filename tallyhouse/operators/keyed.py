@@ -26,12 +26,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, key, order, F.min_by)
 
 
-def same_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the rows whose key is in ``other``; null equals null."""
-    equal = " and ".join(f"this.{quoted(name)} <=> other.{quoted(name)}" for name in key)
-    return rows.alias("this").join(other.alias("other"), F.expr(equal), how)
-
-
 def values_of(rows: DataFrame, column: str) -> Column:
     """Describe the values of a coarse, non-null column as a filter that Parquet readers can skip by."""
     values = [value for (value,) in rows.select(column).distinct().take(MAX_LISTED_VALUES + 1)]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.functions.text import fixed, plain
-from tallyhouse.functions.times import DAY, MINUTE, window_start
+from tallyhouse.functions.times import DAY, MINUTE, epoch_seconds, window_start
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.metrics.series import METRIC_KEY, current_metrics, within_lookback
 from tallyhouse.operators.metrics.windows import CONVERSION_RATE, EVENTS_PER_MINUTE
 from tallyhouse.operators.ordered import merge_spans
 from tallyhouse.schemas import ALERT_RULES
@@ -59,6 +60,26 @@ class Rules:
         return breaching.withColumns(alert).drop("op", "condition")
 
 
+def alert_outcomes(
+    writes: DataFrame, rules: Rules, lookback_windows: int = LOOKBACK_WINDOWS, window_seconds: int = MINUTE
+) -> DataFrame:
+    """Judge alerting on open windows, per metric, by how each window ended.
+
+    A window alerts if any write made within the lookback breaches. The alert is confirmed if the window's last
+    write breaches too, and a false alarm if not. A window that ends in breach without an alert was missed.
+    """
+    timely = within_lookback(writes, epoch_seconds("created_at"), lookback_windows, window_seconds)
+    alerted = rules.breaches(timely).selectExpr(*METRIC_KEY, "true as alerted", "false as lasted")
+    lasted = rules.breaches(current_metrics(writes)).selectExpr(*METRIC_KEY, "false as alerted", "true as lasted")
+    flags = (F.bool_or(name).alias(name) for name in ("alerted", "lasted"))
+    outcomes = alerted.unionByName(lasted).groupBy(*METRIC_KEY).agg(*flags)
+    return outcomes.groupBy("metric").agg(
+        F.expr("count_if(alerted and lasted) as n_confirmed"),
+        F.expr("count_if(not lasted) as n_false_alarms"),
+        F.expr("count_if(not alerted) as n_missed"),
+    )
+
+
 def alert_episodes(alerts: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     """Group each metric's alerts of consecutive windows into one incident, with the extremes of its values.
 

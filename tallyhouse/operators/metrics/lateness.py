@@ -6,6 +6,7 @@ window it has seen. Events of one flush therefore never make each other late.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,23 +48,38 @@ def arrivals(events: DataFrame, retention: Retention, *measures: Column) -> Data
     return assign_windows(events, retention.window_seconds).groupBy(flush, "window_start").agg(*measures)
 
 
-def mark_late(arrived: DataFrame, retention: Retention) -> DataFrame:
-    """Add ``is_late`` to aggregated arrivals: an earlier flush among them has closed their window."""
+def with_lag(arrived: DataFrame) -> DataFrame:
+    """Add to aggregated arrivals their ``lag``: how far their window starts behind the newest of earlier flushes."""
     flushes = arrived.groupBy("flush").agg(F.max("window_start").alias("newest"))
     seen = Ordered.in_time(flushes, [], "flush", _FLUSHES_PER_BLOCK).max_before("newest", F.col("newest"))
-    is_late = F.coalesce(retention.is_closed(F.col("newest")), F.lit(False))
-    return arrived.join(seen, "flush").withColumn("is_late", is_late).drop("newest")
+    return arrived.join(seen, "flush").withColumn("lag", F.expr("greatest(newest - window_start, 0d)")).drop("newest")
 
 
 def late_event_audit(events: DataFrame, retention: Retention = Retention()) -> DataFrame:
     """Count each window's events, those that would have come too late, and when the last one arrived."""
     arrived = arrivals(events, retention, F.count("*").alias("n"), F.max("received_at").alias("received_at"))
     return (
-        mark_late(checkpointed(arrived), retention)
+        with_lag(checkpointed(arrived))
         .groupBy("window_start")
         .agg(
             F.sum("n").alias("n_events"),
-            F.expr("sum(if(is_late, n, 0))").alias("n_late"),
+            F.expr(f"sum(if(lag > {retention.seconds}, n, 0))").alias("n_late"),
             F.max("received_at").alias("last_received_at"),
         )
     )
+
+
+def retention_costs(events: DataFrame, choices: Sequence[int], retention: Retention = Retention()) -> DataFrame:
+    """Count, for each number of retained windows in ``choices``, the events dropped and the windows left short."""
+    arrived = with_lag(checkpointed(arrivals(events, retention, F.count("*").alias("n"))))
+    is_late = f"lag > retention_windows * {retention.window_seconds}"
+    by_window = (
+        arrived.withColumn("retention_windows", F.explode(F.lit(list(choices))))
+        .groupBy("retention_windows", "window_start")
+        .agg(F.sum("n").alias("n"), F.expr(f"sum(if({is_late}, n, 0)) as late"))
+    )
+    return by_window.groupBy("retention_windows").agg(
+        F.expr("sum(late) as n_dropped"),
+        F.expr("sum(late) / sum(n) as dropped_share"),
+        F.expr("count_if(late > 0) as n_short_windows"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import week_start
-from tallyhouse.operators.warehouse.marts import active_days, total
+from tallyhouse.operators.warehouse.marts import total
 from tallyhouse.runtime.scratch import checkpointed
 
 TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
@@ -24,9 +24,10 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     leaves at most 30 rows per day to spread over the calendar.
     """
     longest = max(TRAILING_DAYS.values())
-    # After the reduction, a user has at most one row per calendar day.
+    # From here on, even the busiest user has at most one row per calendar day.
+    active_days = events.select(F.col("event_date").alias("date"), "user_id").distinct()
     pause = F.datediff(F.lead("date").over(Window.partitionBy("user_id").orderBy("date")), "date")
-    pauses = active_days(events).withColumn("days", F.least(pause, F.lit(longest)))
+    pauses = active_days.withColumn("days", F.least(pause, F.lit(longest)))
     stretches = checkpointed(pauses.groupBy("date", "days").count())
     covered = stretches.select("date", "count", F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("age"))
     counts = covered.groupBy(F.date_add("date", "age").alias("date")).agg(

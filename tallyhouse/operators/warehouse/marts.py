@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.id_sets import id_bits, id_word
 from tallyhouse.operators.warehouse.staging import Staged
 
 COMPLETED = "completed"
@@ -28,14 +29,15 @@ def completed(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == COMPLETED)
 
 
-def active_days(events: DataFrame) -> DataFrame:
-    """Reduce staged events to one ``date`` and ``user_id`` for each day on which a user was active."""
-    return events.select(F.col("event_date").alias("date"), "user_id").distinct()
+def daily_activity(events: DataFrame) -> DataFrame:
+    """Reduce staged events to each day's set of users, as ``user_word`` and ``user_bits``, and their ``n_events``."""
+    words = events.groupBy(F.col("event_date").alias("date"), id_word("user_id").alias("user_word"))
+    return words.agg(id_bits("user_id").alias("user_bits"), F.count("*").alias("n_events"))
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
     """Count the distinct users of each day that has events."""
-    return active_days(events).groupBy("date").agg(F.count("user_id").alias("dau"))
+    return daily_activity(events).groupBy("date").agg(total(F.bit_count("user_bits")).alias("dau"))
 
 
 def revenue_by_day(orders: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+EVENT_DATE = "cast(event_ts as date) as event_date"
+
 
 def _label(column: str) -> str:
     """Trim spaces and lower-case; the collation keeps the machine's locale out of it."""
@@ -46,7 +48,7 @@ stage_events = StagingModel(
         "cast(user_id as bigint) as user_id",
         _label("event_type"),
         "cast(event_ts as timestamp_ntz) as event_ts",
-        "cast(event_ts as date) as event_date",
+        EVENT_DATE,
         "trim(session_id) as session_id",
     ),
 )

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import SparkSession
+
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.warehouse.marts import MARTS, build_marts
 from tallyhouse.operators.warehouse.staging import STAGING_MODELS, Staged
 from tallyhouse.plans.refresh import Warehouse
+from tallyhouse.runtime.files import Folder
+from tallyhouse.schemas import RAW_TABLES
+from tallyhouse.sources.tables import table_path
 
 STAGING_SCHEMA = "staging"
 MARTS_SCHEMA = "marts"
 
 
-def parquet_relation(path: str) -> str:
-    """Name Parquet files in a way that a view can select from."""
-    return f"parquet.{quoted(path)}"
+def raw_file_relations(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name the raw tables of an input folder in a way that a view can select from."""
+    paths = {table: Folder(spark, table_path(folder, table)).qualified() for table in RAW_TABLES}
+    return {table: f"parquet.{quoted(path)}" for table, path in paths.items()}
 
 
 def materialize_layers(raw_relations: Mapping[str, str], warehouse: Warehouse) -> list[str]:
@@ -48,4 +54,4 @@ def register_marts(warehouse: Warehouse) -> list[str]:
 
 def _create_schema(warehouse: Warehouse, schema: str) -> None:
     location = warehouse.folder / schema
-    location.spark.sql(f"create schema if not exists {schema} location :path", {"path": location.path})
+    location.spark.sql(f"create schema if not exists {schema} location :path", {"path": location.qualified()})

@@ -6,6 +6,8 @@ increment is passed over and an unfinished one is completed.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,46 +16,62 @@ from tallyhouse.operators.keyed import values_of
 from tallyhouse.operators.warehouse import marts
 from tallyhouse.operators.warehouse.staging import Staged
 from tallyhouse.runtime.files import Folder
-from tallyhouse.runtime.scratch import cached
 from tallyhouse.schemas import RAW_TABLES
-from tallyhouse.sources.stored import InsertOnceTable, UpsertTable
+from tallyhouse.sources.stored import StoredTable, UpsertTable
 
-DAILY_FACTS = f"date date, dau bigint, n_events bigint, revenue {marts.REVENUE}, n_orders bigint"
+_DAILY_SUMS = f"n_events bigint, revenue {marts.REVENUE}, n_orders bigint"
+DAILY_DETAILS = f"date date, user_word bigint, user_bits bigint, {_DAILY_SUMS}"
+DAILY_FACTS = f"date date, dau bigint, {_DAILY_SUMS}"
 USER_DIMENSION = (
     f"{RAW_TABLES['raw_users']}, n_events bigint, first_event_ts timestamp_ntz, last_event_ts timestamp_ntz, "
     f"n_completed_orders bigint, lifetime_revenue {marts.REVENUE}, inserted_by string, changed_by string"
 )
 
 
-class DailyFacts:
-    """Active users, events and revenue per day. Late rows correct the day that they belong to.
+class Rollup(ABC):
+    """A summary whose figures, such as distinct counts, cannot be added up across increments.
 
-    Distinct counts cannot be added up, so the days on which each user was active are stored too.
-    A day's count then grows by the users who are new to it.
+    Each increment appends its details to a log. The periods that it touches are then summarised again
+    from the log, and the files of all other periods are skipped.
     """
 
+    def __init__(self, log: StoredTable, summary: UpsertTable, period: str):
+        self.log = log
+        self.summary = summary
+        self._period = period
+
+    @abstractmethod
+    def summarise(self, details: DataFrame) -> DataFrame:
+        """Compute the summary rows of whole periods."""
+
+    def add(self, increment: str, details: DataFrame) -> None:
+        """Log an increment's details and replace the summary rows of their periods."""
+        if not self.summary.has(increment):
+            touched = values_of(self.log.append(details, increment), self._period)
+            self.summary.upsert(self.summarise(self.log.read().where(touched)), increment)
+
+
+class DailyFacts(Rollup):
+    """Active users, events and revenue per day. Late rows correct the day that they belong to."""
+
     def __init__(self, folder: Folder):
-        self.facts = UpsertTable(folder / "facts", DAILY_FACTS, ["date"])
-        self.active_days = InsertOnceTable(folder / "active_days", "date date, user_id bigint", ["date", "user_id"])
+        facts = UpsertTable(folder / "facts", DAILY_FACTS, ["date"])
+        super().__init__(StoredTable(folder / "log", DAILY_DETAILS), facts, period="date")
 
     def apply(self, increment: str, events: DataFrame, orders: DataFrame | None = None) -> None:
-        """Add staged events and orders, rewriting only the days that they touch."""
-        if self.facts.has(increment):
-            return
-        activity = events.groupBy(F.col("event_date").alias("date"), "user_id").agg(F.count("*").alias("n_events"))
-        with cached(activity):
-            touched = values_of(activity, "date") if self.active_days.exists() else None
-            newly_active = self.active_days.insert_new(activity, increment, near=touched)
-            changes = [newly_active.selectExpr("date", "1L as dau"), activity.select("date", "n_events")]
-            if orders is not None:
-                sales = marts.completed(orders)
-                changes.append(sales.selectExpr("order_date as date", "amount as revenue", "1L as n_orders"))
-            self.facts.add(stack(changes, fill=True), increment)
+        """Add staged events and orders. What is logged is each day's set of users and its sums."""
+        sales = [] if orders is None else [marts.revenue_by_day(orders)]
+        self.add(increment, stack([marts.daily_activity(events), *sales], fill=True))
+
+    def summarise(self, details: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("n_events", "revenue", "n_orders")]
+        words = details.groupBy("date", "user_word").agg(F.bit_or("user_bits").alias("user_bits"), *sums)
+        return words.groupBy("date").agg(F.sum(F.bit_count("user_bits")).alias("dau"), *sums).fillna(0)
 
     def read(self) -> DataFrame:
         """Read one row per day that has an event or a completed order."""
         per_user = F.try_divide(F.col("revenue").cast("double"), "dau")
-        return self.facts.read().withColumn("revenue_per_user", per_user)
+        return self.summary.read().withColumn("revenue_per_user", per_user)
 
 
 class UserDimension:

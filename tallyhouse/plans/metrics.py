@@ -14,7 +14,7 @@ from tallyhouse.operators.metrics import messages, series, windows
 from tallyhouse.operators.metrics.alerts import LOOKBACK_WINDOWS, Rules
 from tallyhouse.runtime.files import Folder
 from tallyhouse.schemas import MESSAGES
-from tallyhouse.sources.stored import COMPACT_AFTER_BATCHES, InsertOnceTable, Releases, StoredTable, UpsertTable
+from tallyhouse.sources.stored import InsertOnceTable, Releases, StoredTable, UpsertTable
 
 METRICS = "window_start double, metric string, window_end double, value double, created_at timestamp"
 ALERTS = "ts double, metric string, value double, threshold double, message string, created_at timestamp"
@@ -28,7 +28,7 @@ class MetricStore:
 
     def __init__(self, folder: Folder):
         self.metrics = UpsertTable(folder / "metrics", METRICS, series.METRIC_KEY)
-        self.alerts = InsertOnceTable(folder / "alerts", ALERTS, series.ALERT_KEY, COMPACT_AFTER_BATCHES)
+        self.alerts = InsertOnceTable(folder / "alerts", ALERTS, series.ALERT_KEY)
         self.rejects = StoredTable(folder / "rejects", REJECTS)
 
     def upsert_metrics(self, rows: DataFrame) -> DataFrame:
@@ -90,8 +90,8 @@ def store_decoded(topic_messages: DataFrame, target: Releases) -> tuple[DataFram
     """
     is_reject = F.col("outcome") != messages.EVENT
     kept_bytes = {name: F.when(is_reject, F.col(name)) for name in ("msg_key", "msg_value")}
-    decoded = messages.decode_events(topic_messages).withColumns(kept_bytes)
-    stored = target.publish({"decoded": decoded}, partition_by=["outcome"])["decoded"]
+    decoded = messages.decode_events(topic_messages).withColumns({**kept_bytes, "rejected": is_reject.cast("int")})
+    stored = target.publish({"decoded": decoded}, partition_by=["rejected"])["decoded"].drop("rejected")
     return messages.events_of(stored), messages.rejects_of(stored)
 
 

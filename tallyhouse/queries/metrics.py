@@ -15,6 +15,7 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopic
 
 NOW_SECONDS = NOW.timestamp()
+RETENTION_CHOICES = (0, 5, 15, 30, 60, 120)
 
 _METRIC_COLUMNS = ("window_start", "window_end", "metric", "value")
 
@@ -61,6 +62,11 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_event_audit(read_table(spark, data_dir, "stream_events"))
 
 
+def retention_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that each of several retentions would drop, to choose one by."""
+    return lateness.retention_costs(read_table(spark, data_dir, "stream_events"), RETENTION_CHOICES)
+
+
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the sessions that go from start to page view, cart and purchase."""
     return sessions.session_funnel(read_table(spark, data_dir, "stream_events"))
@@ -112,6 +118,12 @@ def adaptive_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.adaptive_alerts(_current_metrics(spark, data_dir))
 
 
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric, the alerts on open windows that were confirmed or false, and the breaches that were missed."""
+    rules = alerts.Rules(read_table(spark, data_dir, "alert_rules"))
+    return alerts.alert_outcomes(read_table(spark, data_dir, "metric_writes"), rules)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of consecutive windows, grouped into incidents."""
     return alerts.alert_episodes(_stored_alerts(spark, data_dir))

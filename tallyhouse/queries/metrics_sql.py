@@ -108,10 +108,21 @@ select window_seconds, window_start, window_start + window_seconds as window_end
 from wide unpivot (value for metric in (events_per_minute, conversion_rate))
 """
 
-LATE_EVENT_AUDIT = f"""
-with {usable},
+_SEEN = """
 seen as (select *, max(window_start) over (order by floor(epoch_us(received_at) / 5e6)
                                            range between unbounded preceding and 1 preceding) as newest from usable)
+"""
+
+RETENTION_COSTS = f"""
+with {usable}, {_SEEN},
+tried as (select window_start, newest, unnest([0, 5, 15, 30, 60, 120]) as retention_windows from seen)
+select retention_windows, count(*) filter (is_late) as n_dropped, n_dropped / count(*) as dropped_share,
+       count(distinct window_start) filter (is_late) as n_short_windows
+from (select *, window_start < newest - 60 * retention_windows as is_late from tried) group by 1
+"""
+
+LATE_EVENT_AUDIT = f"""
+with {usable}, {_SEEN}
 select window_start, count(*) as n_events, count(*) filter (window_start < newest - 1800) as n_late,
        max(received_at) as last_received_at
 from seen group by 1
@@ -178,6 +189,15 @@ steps as (
 select metric, window_start, value, expected, is_anomaly from steps
 """
 
+ALERT_OUTCOMES = f"""
+with tested as (select *, {breached} as breach from metric_writes join alert_rules using (metric)),
+endings as (select metric, bool_or(breach and window_start >= epoch_us(created_at) / 1e6 - 1200) as alerted,
+                   last(breach order by created_at, write_id) as lasted from tested group by window_start, metric)
+select metric, count(*) filter (alerted and lasted) as n_confirmed, count(*) filter (not lasted) as n_false_alarms,
+       count(*) filter (not alerted) as n_missed
+from endings where alerted or lasted group by 1
+"""
+
 ALERT_EPISODES = f"""
 with {_ALERTS},
 marked as (select *, ts - lag(ts) over (partition by metric order by ts) > 60 as opens from alerts),

@@ -127,7 +127,8 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active users and events, kept current from warehouse events that may be days late."""
     facts = DailyFacts(scratch_folder(spark, "daily-facts"))
-    with _replaying(read_table(spark, data_dir, "raw_events"), F.col("event_id")) as (replay, runner):
+    events = read_table(spark, data_dir, "raw_events").select("event_id", "user_id", "event_ts")
+    with _replaying(events, F.col("event_id")) as (replay, runner):
         distinct.track_active_users(replay.stream(), facts, runner).feed(replay)
     return facts.read().select("date", "dau", "n_events")
 

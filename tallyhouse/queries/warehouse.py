@@ -21,10 +21,9 @@ from tallyhouse.operators.warehouse.staging import (
 from tallyhouse.plans import catalog, loading, refresh
 from tallyhouse.plans.incremental import DailyFacts, UserDimension
 from tallyhouse.runtime.scratch import scratch_folder
-from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.sources.replay import increments
 from tallyhouse.sources.stored import Releases, UpsertTable
-from tallyhouse.sources.tables import read_raw_tables, read_table, table_path
+from tallyhouse.sources.tables import read_raw_tables, read_table
 
 GOLDEN_DATE = date(2024, 1, 11)
 KNOWN_ACTIVE_USERS = [(GOLDEN_DATE, 57), (date(2024, 2, 13), 0)]
@@ -218,7 +217,7 @@ def materialize_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
         return labelled(totals, schema_name=schema, relation=relation, kind=kind)
 
-    raw = {table: catalog.parquet_relation(table_path(data_dir, table)) for table in RAW_TABLES}
+    raw = catalog.raw_file_relations(spark, data_dir)
     published = catalog.materialize_layers(raw, refresh.Warehouse(scratch_folder(spark, "warehouse")))
     return stack(map(read_back, published))
 
@@ -229,6 +228,14 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_deliveries(lines, Releases(scratch_folder(spark, "raw")))
 
 
+def load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test report of the whole way from text extracts to published marts."""
+    raw = Releases(scratch_folder(spark, "raw"))
+    loading.load_deliveries(read_table(spark, data_dir, "landing_lines"), raw)
+    warehouse = refresh.Warehouse(scratch_folder(spark, "warehouse"))
+    return refresh.refresh(loading.loaded_raw_tables(raw), warehouse).report
+
+
 def landing_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every order, after merging the deliveries in ascending order."""
     merged = loading.MergedOrders(scratch_folder(spark, "merged-orders"))

@@ -245,6 +245,22 @@ select * replace (amount_total::decimal(22,2) as amount_total),
 from judged
 """
 
+LOAD_AND_REFRESH = f"""
+with loaded as materialized (
+    select target_table, string_split(csv_line, ',') as f from landing_lines
+    where delivery_no in (select delivery_no from ({RAW_LOAD}) where n_stored > 0)),
+raw_users(user_id, signup_date, country, plan) as (
+    select try_cast(f[1] as bigint), try_cast(f[2] as date), f[3], f[4] from loaded where target_table = 'raw_users'),
+raw_events(event_id, user_id, event_type, event_ts, session_id) as (
+    select try_cast(f[1] as bigint), try_cast(f[2] as bigint), f[3], try_cast(f[4] as timestamp), f[5]
+    from loaded where target_table = 'raw_events'),
+raw_orders(order_id, user_id, amount, order_ts, status) as (
+    select try_cast(f[1] as bigint), try_cast(f[2] as bigint), try_cast(f[3] as decimal(12,2)),
+           try_cast(f[4] as timestamp), f[5]
+    from loaded where target_table = 'raw_orders')
+select * from ({WAREHOUSE_REFRESH})
+"""
+
 LANDING_ORDERS_MERGE = f"""
 with {_LINES},
 typed as (select try_cast(f[1] as bigint) as order_id, * from lines where good and target_table = 'raw_orders')

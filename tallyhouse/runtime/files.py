@@ -21,6 +21,16 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def exists(self) -> bool:
+        """Tell whether anything is there."""
+        system, path = self.hadoop()
+        return system.exists(path)
+
+    def qualified(self) -> str:
+        """Spell the path in full, so that it means the same in a catalog and in any working directory."""
+        system, path = self.hadoop()
+        return system.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """List the folder's entries in name order; a folder that does not exist has none."""
         system, path = self.hadoop()

@@ -14,12 +14,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.operators.frames import literal_rows, stack
-from tallyhouse.operators.keyed import last_per_key, same_key
+from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import cached
 from tallyhouse.runtime.session import side_by_side
@@ -59,9 +59,17 @@ class _Marked:
         return bool(self._finished())
 
     def superseded(self) -> list[str]:
-        """List the data folders that new readers no longer need, for a retention policy to expire."""
+        """List the paths that new readers no longer need, for a retention policy to expire.
+
+        The markers of named batches are not among them, since they keep a batch from being stored twice.
+        """
         finished = self._finished()
-        return [self._data(write).path for write in finished[: len(finished) - len(self._live(finished))]]
+        live = {write.name for write in self._live(finished)}
+        in_progress_from = self._next(finished, _ADDS).sequence
+        data = [name for name in (self.folder / "data").names() if name not in live and name < in_progress_from]
+        markers = [write.name for write in finished if write.name not in live and write.label == _label(None)]
+        entries = [*(f"data/{name}" for name in data), *(f"_done/{name}" for name in markers)]
+        return [(self.folder / entry).path for entry in entries]
 
     def _finished(self) -> list[_Write]:
         return [_Write(*name.split("-")) for name in (self.folder / "_done").names()]
@@ -70,6 +78,8 @@ class _Marked:
         return self.folder / "data" / write.name
 
     def _mark(self, write: _Write) -> None:
+        if any(other.sequence >= write.sequence for other in self._finished()):
+            raise RuntimeError(f"Another writer has changed {self.folder.path} meanwhile; run the job again")
         (self.folder / "_done").touch(write.name)
 
     @staticmethod
@@ -182,19 +192,6 @@ class UpsertTable(StoredTable):
             stored = self._newest(self._versions(live).join(changes, on, "left_semi"), live)
             return self.upsert(combine(changes, stored), batch)
 
-    def add(self, amounts: DataFrame, batch: str) -> DataFrame:
-        """Add amounts, of which a key may have many, to the stored ones. A batch is added once."""
-        sums = [
-            F.expr(f"cast(coalesce(sum({field.name}), 0) as {field.dataType.simpleString()}) as {field.name}")
-            for field in self.schema
-            if field.name not in self.key
-        ]
-
-        def summed(*parts: DataFrame) -> DataFrame:
-            return stack(parts).groupBy(*self.key).agg(*sums)
-
-        return self.merge(summed(amounts.to(self.schema)), summed, batch)
-
     def _contents(self, writes: list[_Write]) -> DataFrame:
         return self._newest(self._versions(writes), writes)
 
@@ -208,20 +205,16 @@ class UpsertTable(StoredTable):
 
 
 class InsertOnceTable(StoredTable):
-    """A keyed table in which the first write wins. Null keys are equal to each other."""
+    """A keyed table in which the first write wins."""
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], compact_after: int | None = None):
-        super().__init__(folder, schema, compact_after)
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str]):
+        super().__init__(folder, schema, COMPACT_AFTER_BATCHES)
         self.key = list(key)
 
-    def insert_new(self, rows: DataFrame, batch: str | None = None, near: Column | None = None) -> DataFrame:
-        """Store the rows, one per key, whose key is not stored yet, and return those.
-
-        ``near`` is a condition on key columns that all of ``rows`` meet. It lets the search for
-        their keys skip the rest of the table.
-        """
-        stored = self.read() if near is None else self.read().where(near)
-        return self.append(same_key(rows, stored, self.key, "left_anti"), batch)
+    def insert_new(self, rows: DataFrame) -> DataFrame:
+        """Store those of the rows, one per key, whose key is not stored yet, and return them."""
+        same_key = " and ".join(f"new.{name} <=> stored.{name}" for name in self.key)
+        return self.append(rows.alias("new").join(self.read().alias("stored"), F.expr(same_key), "left_anti"))
 
 
 class Releases(_Marked):
@@ -246,7 +239,7 @@ class Releases(_Marked):
         finished = self._finished()
         if not finished:
             raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
-        return (self._data(finished[-1]) / table).path
+        return (self._data(finished[-1]) / table).qualified()
 
     def read(self, table: str, schema: str | StructType | None = None, file_format: str = "parquet") -> DataFrame:
         """Read a table of the newest published release."""

@@ -46,6 +46,8 @@ class FolderTopic:
         return self.folder.spark.read.schema(MESSAGES).parquet(self.folder.path)
 
     def subscribe(self) -> DataFrame:
+        if not self.folder.exists():
+            raise FileNotFoundError(f"There is no topic at {self.folder.path}")
         reader = self.folder.spark.readStream.schema(MESSAGES)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)

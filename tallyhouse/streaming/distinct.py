@@ -11,37 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, MINUTE, window_start
-from tallyhouse.operators.keyed import values_of
 from tallyhouse.operators.metrics import windows
-from tallyhouse.operators.metrics.messages import TEXT_FIELDS
-from tallyhouse.operators.warehouse.staging import stage_events
-from tallyhouse.plans.incremental import DailyFacts
+from tallyhouse.operators.warehouse.staging import EVENT_DATE
+from tallyhouse.plans.incremental import DailyFacts, Rollup
 from tallyhouse.runtime.files import Folder
 from tallyhouse.schemas import EVENT_FIELDS
-from tallyhouse.sources.stored import InsertOnceTable, UpsertTable
+from tallyhouse.sources.stored import StoredTable, UpsertTable
 from tallyhouse.streaming.runner import Job, Runner
 
-_IDENTITY = (*TEXT_FIELDS, "event_ts", "event_hour")
 
-
-class DistinctMetrics:
+class DistinctMetrics(Rollup):
     """Window metrics that redeliveries cannot inflate. Senders reuse ids, so all five fields identify an event."""
 
     def __init__(self, folder: Folder, window_seconds: int = MINUTE):
-        self.seen = InsertOnceTable(folder / "seen", f"{EVENT_FIELDS}, event_hour double", _IDENTITY)
-        self.counts = UpsertTable(folder / "counts", f"window_start double, {windows.COUNT_FIELDS}", ["window_start"])
+        counts = UpsertTable(folder / "counts", f"window_start double, {windows.COUNT_FIELDS}", ["window_start"])
+        super().__init__(StoredTable(folder / "log", f"{EVENT_FIELDS}, hour double"), counts, period="hour")
         self.window_seconds = window_seconds
 
     def apply(self, events: DataFrame, batch: str) -> None:
-        """Add the events that no earlier batch has brought to the counts of their windows."""
-        hourly = windows.usable_events(events).withColumn("event_hour", window_start(F.col("event_ts"), HOUR))
-        touched = values_of(hourly, "event_hour") if self.seen.exists() else None
-        unseen = self.seen.insert_new(hourly.select(*_IDENTITY).distinct(), batch, near=touched)
-        self.counts.add(windows.window_counts(unseen, self.window_seconds), batch)
+        """Log the events under the hour in which their window starts, and recount the windows of those hours."""
+        windowed = windows.assign_windows(events, self.window_seconds)
+        self.add(batch, windowed.withColumn("hour", window_start(F.col("window_start"), HOUR)))
+
+    def summarise(self, details: DataFrame) -> DataFrame:
+        return windows.window_counts(details.drop("hour").distinct(), self.window_seconds)
 
     def read(self) -> DataFrame:
         """Read each window's two metrics."""
-        return self.counts.read().withColumns(windows.rates(self.window_seconds)).drop(*windows.COUNTS)
+        return self.summary.read().withColumns(windows.rates(self.window_seconds)).drop(*windows.COUNTS)
 
 
 def process_distinct_events(events: DataFrame, metrics: DistinctMetrics, runner: Runner) -> Job:
@@ -51,4 +48,5 @@ def process_distinct_events(events: DataFrame, metrics: DistinctMetrics, runner:
 
 def track_active_users(raw_events: DataFrame, facts: DailyFacts, runner: Runner) -> Job:
     """Keep the daily active users current from raw warehouse events, days-late ones included."""
-    return runner.start("active-users", stage_events(raw_events), lambda events, batch: facts.apply(batch, events))
+    dated = raw_events.selectExpr("user_id", EVENT_DATE)
+    return runner.start("active-users", dated, lambda events, batch: facts.apply(batch, events))

@@ -58,6 +58,7 @@ def process_events(
         if rules:
             store.insert_alerts(rules.breaches(stored))
 
+    runner.pin(window_seconds=window_seconds)
     return runner.upsert("metrics", windows.metric_rows(counts, window_seconds), flush)
 
 
@@ -67,6 +68,7 @@ def process_sliding_windows(
     """Keep the metrics of overlapping windows current, for rates that are steadier than a minute's."""
     windowed = windows.assign_sliding_windows(events, window_seconds, slide_seconds)
     metrics = windows.metric_rows(windowed.groupBy("window_start").agg(*windows.event_counts()), window_seconds)
+    runner.pin(window_seconds=window_seconds, slide_seconds=slide_seconds)
     return runner.upsert("sliding-metrics", metrics, store.upsert_metrics)
 
 
@@ -78,4 +80,6 @@ def window_counts_table(folder: Folder) -> UpsertTable:
 
 def count_by_type(events: DataFrame, table: UpsertTable, runner: Runner, window_seconds: int = MINUTE) -> Job:
     """Keep each window's counts by event type current. A late event updates its own window."""
-    return runner.upsert("counts", windows.counts_by_known_type(events, window_seconds), table.upsert)
+    counts = windows.counts_by_known_type(events, window_seconds)
+    runner.pin(window_seconds=window_seconds)
+    return runner.upsert("counts", counts, table.upsert)

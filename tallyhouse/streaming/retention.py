@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.metrics import windows
 from tallyhouse.operators.metrics.alerts import Rules
-from tallyhouse.operators.metrics.lateness import Retention, arrivals, mark_late
+from tallyhouse.operators.metrics.lateness import Retention, arrivals, with_lag
 from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import cached
@@ -51,7 +51,7 @@ class RetainedMetrics:
         so_far = Window.partitionBy("window_start").orderBy("flush")
         running_counts = {name: F.sum(name).over(so_far) for name in windows.COUNTS}
         with cached(arrivals(events, self.retention, *windows.event_counts()).where(is_open)) as arrived:
-            accepted = mark_late(arrived, self.retention).where("not is_late")
+            accepted = with_lag(arrived).where(F.col("lag") <= self.retention.seconds)
             flushed = stack([accepted, carried], fill=True).withColumns(running_counts).where("flush is not null")
             self.table.upsert(flushed.withColumns(windows.rates(self.retention.window_seconds)), batch)
         return newest

@@ -68,6 +68,16 @@ class Runner:
     flush_seconds: float | None = FLUSH_SECONDS
     state_partitions: int = STATE_PARTITIONS
 
+    def pin(self, **settings: object) -> None:
+        """Record the settings that saved state depends on, and refuse to resume it with others."""
+        record = self.checkpoint / "settings"
+        wanted = ",".join(f"{name}={value}" for name, value in settings.items())
+        saved = record.names()
+        if not saved:
+            record.touch(wanted)
+        elif saved != [wanted]:
+            raise ValueError(f"The checkpoint {self.checkpoint.path} was made with {saved[0]}, not {wanted}")
+
     def start(self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> Job:
         """Start a query that hands each micro-batch to ``handle``. It resumes where its checkpoint ends."""
 

@@ -39,7 +39,15 @@ def test_from_events_to_a_healthy_live_path(run, tmp_path, small_data, capsys):
     assert "breached threshold (> 1.0)" in capsys.readouterr().out
 
 
-def test_quality_run_history_and_export(run, tmp_path, small_data, capsys):
+def test_the_processor_refuses_a_missing_topic_and_a_changed_window(run, tmp_path, small_data, caplog):
+    process = f"process --store {tmp_path}/live --checkpoint {tmp_path}/progress --once --topic {small_data}"
+    assert run(f"{process}/absent") == 2
+    assert run(f"{process}/topic_messages.parquet") == 0
+    assert run(f"{process}/topic_messages.parquet --window-seconds 300") == 2
+    assert "no topic" in caplog.text and "was made with window_seconds=60" in caplog.text
+
+
+def test_quality_run_history_and_export(run, tmp_path, small_data, capsys, caplog):
     history = f"--history {tmp_path}/history"
     quality = f"quality --suites {SUITES}/orders --input {small_data} {history} {NOW} --run-id first"
     assert run(f"{quality} --min-score 99") == 1
@@ -47,8 +55,8 @@ def test_quality_run_history_and_export(run, tmp_path, small_data, capsys):
     assert run(f"history failing {history}") == 0
     assert "orders_drifted" in capsys.readouterr().out
     assert run(f"export {history} --output {tmp_path}/export") == 0
-    with pytest.raises(ValueError, match="orders_drifted"):
-        run(f"{quality} --allow orders_clean")
+    assert run(f"{quality} --allow orders_clean") == 2
+    assert "'orders_drifted' is not among the allowed tables" in caplog.text
 
 
 def test_any_query_can_be_written_out(spark, run, tmp_path, small_data):

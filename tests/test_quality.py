@@ -3,6 +3,7 @@
 import json
 from math import inf, nan
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,6 +193,10 @@ def test_an_export_is_standard_json_and_replaces_the_last(spark, folder, odd_dat
     export_records(results, target)
     expected = {"results": results, "scores": history.run_scores(results), "trends": history.score_trends(results)}
     for name, rows in expected.items():
-        lines = [line for part in Path(target.location(name)).glob("*.json") for line in part.read_text().splitlines()]
+        lines = [
+            line
+            for part in Path(urlparse(target.location(name)).path).glob("*.json")
+            for line in part.read_text().splitlines()
+        ]
         assert len(lines) == rows.count()
         assert all(list(json.loads(line, parse_constant=pytest.fail)) == rows.columns for line in lines)

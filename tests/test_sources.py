@@ -69,11 +69,14 @@ def test_the_last_upsert_wins_across_compactions(folder, pairs):
     assert keyed.superseded() and read_folders.isdisjoint(Path(path).name for path in keyed.superseded())
 
 
-def test_amounts_are_added_once_per_batch(folder, pairs):
+def test_a_merge_sees_only_matching_rows_and_counts_once(folder, pairs):
+    def added(changes, stored):
+        return changes.union(stored).groupBy("key").agg(F.sum("amount").alias("amount"))
+
     totals = UpsertTable(folder, PAIRS, ["key"])
-    totals.add(pairs(("a", 1), ("a", 2), ("b", 5)), "first")
+    totals.merge(pairs(("a", 1), ("a", 2), ("b", 5)), added, "first")
     for _ in range(2):
-        assert_rows(totals.add(pairs(("a", 10), ("c", 1)), "second"), [("a", 13), ("c", 1)])
+        assert_rows(totals.merge(pairs(("a", 10), ("c", 1)), added, "second"), [("a", 13), ("c", 1)])
     assert_rows(totals.read(), [("a", 13), ("b", 5), ("c", 1)])
 
 
@@ -95,6 +98,25 @@ def test_a_release_is_replaced_whole_or_not_at_all(folder, pairs, failing):
     assert_rows(releases.read("left").union(releases.read("right")), [("old", 1), ("old", 2)])
 
 
+def test_of_two_overlapping_writers_the_later_fails(folder, pairs):
+    releases = Releases(folder)
+    slow = releases.draft()
+    slow.write({"table": pairs(("slow", 1))})
+    assert releases.superseded() == []
+    releases.publish({"table": pairs(("fast", 1))})
+    with pytest.raises(RuntimeError, match="Another writer"):
+        slow.publish()
+    assert_rows(releases.read("table"), [("fast", 1)])
+    assert releases.superseded() == [slow.folder.path]
+
+
+def test_a_temporary_folder_removes_itself_only(spark):
+    neighbour = scratch.scratch_folder(spark, "job").create()
+    with scratch.temporary_folder(spark, "job") as own:
+        own.touch("file")
+    assert neighbour.exists() and not own.exists()
+
+
 def test_folder_names_may_hold_commas_and_spaces(spark, tmp_path):
     folder = Folder(spark, tmp_path / "a, b").create()
     assert folder.names() == (folder / "absent").names() == []

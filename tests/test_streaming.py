@@ -150,7 +150,7 @@ def test_redeliveries_are_recognised_after_a_crash(spark, folder, runner):
     replay, metrics = Replay(
         events, F.unix_seconds("received_at"), folder / "replay", [0]
     ), distinct.DistinctMetrics(folder)
-    with stopping_at(metrics.counts, "add"):
+    with stopping_at(metrics.summary, "upsert"):
         distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay, [0])
     distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay, [1])
     assert_rows(metrics.read(), [(0, 2, 1)])

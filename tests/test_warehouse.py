@@ -1,5 +1,6 @@
 """Constraints, and what the warehouse jobs leave behind after a success, a failure and a rerun."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,9 +13,9 @@ from tallyhouse.operators.warehouse.staging import Staged, stage, stage_users
 from tallyhouse.plans import catalog, loading, refresh
 from tallyhouse.plans.incremental import DailyFacts, UserDimension
 from tallyhouse.queries import warehouse as queries
-from tallyhouse.schemas import RAW_TABLES
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.stored import Releases
-from tallyhouse.sources.tables import read_raw_tables, read_table, table_path
+from tallyhouse.sources.tables import read_raw_tables, read_table
 from tests.odd_rows import DAY, NOON, SOUND_WAREHOUSE
 from tests.support import assert_rows, duckdb_over, rows_of, stopping_at, table, write_tables
 
@@ -128,10 +129,10 @@ def test_a_repeated_key_stops_even_a_quarantined_refresh(spark, folder):
     assert failed_tests(refresh.quarantined_refresh(raw, refresh.Warehouse(folder))) == [("stg_orders", "unique", 1)]
 
 
-def test_publishing_again_switches_the_catalog_to_the_new_rows(spark, folder, tmp_path, empty_data):
+def test_publishing_again_switches_the_catalog_to_the_new_rows(spark, tmp_path, empty_data):
+    warehouse = refresh.Warehouse(Folder(spark, os.path.relpath(tmp_path / "warehouse")))
     for data_dir, users in (write_tables(tmp_path / "sound", SOUND_WAREHOUSE), 3), (empty_data, 0):
-        raw = {name: catalog.parquet_relation(table_path(data_dir, name)) for name in RAW_TABLES}
-        catalog.materialize_layers(raw, refresh.Warehouse(folder))
+        catalog.materialize_layers(catalog.raw_file_relations(spark, os.path.relpath(data_dir)), warehouse)
         assert spark.table("staging.stg_users").count() == spark.table("marts.dim_users").count() == users
 
 
@@ -181,7 +182,7 @@ def test_an_increment_survives_a_stop_and_rewrites_only_its_days(spark, folder,
     DailyFacts(folder).apply("bulk", staged.events.where(f"not ({is_late})"), staged.orders)
 
     stopped = DailyFacts(folder)
-    with stopping_at(stopped.facts, "add"):
+    with stopping_at(stopped.summary, "upsert"):
         stopped.apply("late", staged.events.where(is_late))
     facts = DailyFacts(folder)
     earlier_files = set(facts.read().inputFiles())
