@@ -89,7 +89,9 @@ def normalize_event_time(messages: DataFrame, window_seconds: int = MINUTE, stri
     is_valid = F.col("time_form") != "invalid"
     start = F.when(is_valid, window_start(F.col("event_ts"), window_seconds))
     # Rounded as a decimal, since a double cannot hold every microsecond of the accepted range.
-    seconds = F.coalesce("iso_seconds", F.col("epoch_text").try_cast(EXACT_SECONDS), F.lit(0))
+    # Text such as 1e-999999999 is zero, and must not be spelt out.
+    exact = F.coalesce("iso_seconds", F.col("epoch_text").try_cast(EXACT_SECONDS))
+    seconds = F.when(F.col("event_ts") == 0, 0).otherwise(exact)
     timed = _with_time(_with_payload(messages).where("payload.event_ts is not null"))
     return timed.withColumn("time_form", time_form).select(
         "message_id",
@@ -104,7 +106,7 @@ def _with_payload(messages: DataFrame) -> DataFrame:
     """Add the struct ``payload`` with the text of each field; null unless the message is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the message is parsed as
-    the first item of a list whose second must be an end marker that the message cannot forge.
+    the first item of a list whose second must be an end marker: a hash of the message itself.
     """
     text, marker = F.col("msg_value").cast("string"), F.xxhash64("msg_value").cast("string")
     framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), marker, F.lit('"}]}'))

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.functions.text import fixed, fixed_share
 from tallyhouse.functions.times import utc
 from tallyhouse.operators.frames import literal_rows, stack
@@ -126,11 +127,12 @@ def _aggregate(rows: DataFrame, verdicts: Mapping[_Check, Verdict]) -> DataFrame
     figures = list(dict.fromkeys(name for verdict in verdicts.values() for name in verdict.figures))
 
     def result(check: _Check, verdict: Verdict) -> Column:
-        passed = verdict.score >= 1 if verdict.passed is None else verdict.passed
+        score = nan_to_null(F.lit(verdict.score).cast("double"))
+        passed = score >= 1 if verdict.passed is None else verdict.passed
         fields = {
             **check._asdict(),
             "passed": F.coalesce(F.lit(passed), F.lit(False)),
-            "score": F.lit(verdict.score).cast("double"),
+            "score": score,
             "detail": verdict.detail,
             **{name: verdict.figures.get(name) for name in figures},
         }

@@ -120,8 +120,9 @@ class StoredTable(_Marked):
         position = self._position(finished, batch)
         if position is not None:
             return self._scan([finished[position]], self.schema)
-        if self.compact_after and len(self._live(finished)) >= self.compact_after:
-            self.replace(self.read())
+        live = self._live(finished)
+        if self.compact_after and len(live) >= self.compact_after:
+            self._write(self._contents(live), self._next(finished, _REPLACES))
             finished = self._finished()
         return self._write(rows, self._next(finished, _ADDS, batch))
 

@@ -95,6 +95,11 @@ def test_microseconds_are_exact_at_both_ends_of_the_range(spark):
     assert_rows(found.select("message_id", "event_time"), enumerate([last, last, at(-1e10), at(0)]))
 
 
+def test_an_absurd_exponent_does_not_stall_the_job(spark):
+    found = messages.normalize_event_time(stating(spark, "1e-999999999", "1e999999999"))
+    assert_rows(found, [(0, "epoch", at(0), 0, 60), (1, "invalid", None, None, None)])
+
+
 def test_strict_mode_fails_on_an_invalid_time(spark):
     invalid = stating(
         spark, "2026-02-30T00:00:00", "2026-01-01T24:00:00", "2026-01-01", 1_781_438_400_000, True, [1], ""
