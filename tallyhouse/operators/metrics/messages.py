@@ -19,11 +19,11 @@ _STANDARD_JSON = {
 }
 # The text that the parser gives for a JSON value that is no string.
 _LIKE_NO_STRING = r'\A(?:[\[{"]|(?:-?[0-9][-+.0-9Ee]*+|true|false)\z)'
-# A flat object without escapes that ends in a type and a believable time, as producers normally write it.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+# An event as producers write it: the five fields in order, no escapes, and a believable number as its time.
 _PLAIN_EVENT = (
-    rf'\A\{{(?:{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|null), ?){{0,3}}"event_type": ?{_PLAIN_STRING}, ?'
-    r'"event_ts": ?[1-9](?:[0-9]{0,9}(?:\.[0-9]{1,20})?|\.[0-9]{1,20}E[0-9])\}\z'
+    r"\A\{"
+    + "".join(rf'"{name}": ?"[^"\\\x00-\x1f]*+", ?' for name in TEXT_FIELDS)
+    + r'"event_ts": ?[1-9](?:[0-9]{0,9}(?:\.[0-9]{1,20})?|\.[0-9]{1,20}E[0-9])\}\z'
 )
 
 
@@ -73,9 +73,7 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
 
 def find_rejects(messages: DataFrame) -> DataFrame:
     """Find the rejects alone, decoding only the few messages that are not plainly events."""
-    text = F.col("msg_value").cast("string")
-    is_plain_event = F.is_valid_utf8(text) & text.rlike(_PLAIN_EVENT)
-    return rejects_of(decode_events(messages.where(text.isNull() | ~is_plain_event)))
+    return rejects_of(decode_events(messages.where(F.isnull("msg_value") | ~_is_plain_event())))
 
 
 def normalize_event_time(messages: DataFrame, window_seconds: int = MINUTE, strict: bool = False) -> DataFrame:
@@ -102,18 +100,38 @@ def normalize_event_time(messages: DataFrame, window_seconds: int = MINUTE, stri
     )
 
 
+def _text() -> Column:
+    return F.col("msg_value").cast("string")
+
+
+def _is_plain_event() -> Column:
+    return F.is_valid_utf8(_text()) & _text().rlike(_PLAIN_EVENT)
+
+
 def _with_payload(messages: DataFrame) -> DataFrame:
     """Add the struct ``payload`` with the text of each field; null unless the message is exactly one JSON object.
 
+    Nearly all messages are plain events, whose values lie between their quotes. Only the rest need the parser.
+    """
+    values = "".join(f"pieces[{4 * at + 3}] as {name}, " for at, name in enumerate(TEXT_FIELDS))
+    plain = F.expr(f"struct({values}btrim(element_at(pieces, -1), ': }}') as event_ts, '' as _end)")
+    split = messages.withColumn("pieces", F.when(_is_plain_event(), F.split(_text(), '"')))
+    parsed = _with_parsed(split.withColumn("plain", F.when(F.isnotnull("pieces"), plain)), F.isnull("plain"))
+    return parsed.withColumn("payload", F.coalesce("plain", "parsed"))
+
+
+def _with_parsed(messages: DataFrame, is_wanted: Column) -> DataFrame:
+    """Add the struct ``parsed`` to the wanted messages that are exactly one standard JSON object.
+
     Spark's parser stops after the first value and ignores what follows. So the message is parsed as
     the first item of a list whose second must be an end marker: a hash of the message itself.
     """
-    text, marker = F.col("msg_value").cast("string"), F.xxhash64("msg_value").cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), marker, F.lit('"}]}'))
+    marker = F.xxhash64("msg_value").cast("string")
+    framed = F.concat(F.lit('{"items":['), _text(), F.lit(',{"_end":"'), marker, F.lit('"}]}'))
     schema = f"items array<struct<{_PAYLOAD}>>, corrupt string"
-    parsed = _computed_once(messages, F.from_json(F.when(F.is_valid_utf8(text), framed), schema, _STANDARD_JSON))
+    items = F.from_json(F.when(is_wanted & F.is_valid_utf8(_text()), framed), schema, _STANDARD_JSON)
     is_whole = F.isnull("corrupt") & (F.get("items", 1)["_end"] == marker)
-    return parsed.withColumn("payload", F.when(is_whole, F.get("items", 0)))
+    return _computed_once(messages, items).withColumn("parsed", F.when(is_whole, F.get("items", 0)))
 
 
 def _with_time(parsed: DataFrame) -> DataFrame:
@@ -128,7 +146,7 @@ def _with_time(parsed: DataFrame) -> DataFrame:
 def _string_field(name: str) -> Column:
     """Return a field if it is a JSON string. Only text such as 7 or true needs a second parse, for its type."""
     text = F.col("payload")[name]
-    typed = F.from_json(F.col("msg_value").cast("string"), f"{name} variant")[name]
+    typed = F.from_json(_text(), f"{name} variant")[name]
     return F.when(text.rlike(_LIKE_NO_STRING), F.when(F.schema_of_variant(typed) == "STRING", text)).otherwise(text)
 
 

@@ -55,6 +55,13 @@ def decoded_by_python(text):
     return "event", *fields, float(time)
 
 
+def assert_decoded_like_python(spark, texts):
+    decoded = messages.decode_events(as_messages(spark, texts)).drop("msg_key", "msg_value", "received_at").collect()
+    assert len(decoded) == len(texts)
+    for number, *found in decoded:
+        assert tuple(found) == decoded_by_python(texts[number]), texts[number]
+
+
 def test_decoding_agrees_with_a_strict_parser_on_damaged_messages(spark):
     texts = [EVENT, f" {EVENT}\r\n", f"﻿{EVENT}", f"[{EVENT}]", EVENT.replace('"', "'"), EVENT.replace("7", "NaN")]
     texts += [EVENT + tail for tail in (" x", "}", "]", "]}", ",", ",{}", EVENT, ',{"_end":""}]}', "\0", "\f")]
@@ -67,16 +74,15 @@ def test_decoding_agrees_with_a_strict_parser_on_damaged_messages(spark):
         EVENT.replace("extra", "corrupt"),
         EVENT.replace("extra", "_end"),
     ]
-    texts += damaged(EVENT)
-    decoded = messages.decode_events(as_messages(spark, texts)).drop("msg_key", "msg_value", "received_at")
-    for number, *found in decoded.collect():
-        assert tuple(found) == decoded_by_python(texts[number]), texts[number]
+    assert_decoded_like_python(spark, [*texts, *damaged(EVENT)])
 
 
 @pytest.mark.parametrize("time", ["1781438400.25", "1.78143840025E9"])
-def test_the_shortcut_to_rejects_misses_none(spark, time):
-    plain = f'{{"event_id": "é", "user_id": null, "session_id": "s", "event_type": "x", "event_ts": {time}}}'
-    rows = as_messages(spark, [plain, plain.encode("latin-1"), *BROKEN_MESSAGES, *damaged(plain)])
+def test_the_shortcut_for_plain_events_changes_no_outcome(spark, time):
+    plain = f'{{"event_id": "é", "user_id": "7", "session_id": "", "event_type": "a: }}", "event_ts": {time}}}'
+    texts = [plain, *damaged(plain)]
+    assert_decoded_like_python(spark, texts)
+    rows = as_messages(spark, [*texts, plain.encode("latin-1"), *BROKEN_MESSAGES])
     assert_rows(messages.find_rejects(rows), messages.rejects_of(messages.decode_events(rows)))
 
 
