@@ -21,6 +21,8 @@ from tallyhouse.schemas import ALERT_RULES
 COMPARISONS = {"gt": ">", "ge": ">=", "lt": "<", "le": "<="}
 # The rules that apply unless others are configured.
 DEFAULT_RULES = {EVENTS_PER_MINUTE: ("gt", 300.0), CONVERSION_RATE: ("lt", 0.02)}
+# An alert's wording: the metric, its value, and the rule's symbol and threshold.
+MESSAGE = "%s=%s breached threshold (%s)"
 LOOKBACK_WINDOWS = 20
 
 
@@ -54,7 +56,7 @@ class Rules:
         bounds = [name for name in ("window_end", "window_start") if name in metrics.columns]
         alert = {
             "ts": F.coalesce(*bounds, F.lit(0.0)),
-            "message": F.format_string("%s=%s breached threshold (%s)", "metric", fixed(F.col("value")), "condition"),
+            "message": F.format_string(MESSAGE, "metric", fixed(F.col("value")), "condition"),
         }
         breaching = lookup(metrics.where("not isnan(value)"), rules, "metric").where(holds)
         return breaching.withColumns(alert).drop("op", "condition")

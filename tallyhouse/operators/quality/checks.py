@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.numbers import TEXT_TYPES, as_number, ratio, without_missing
 from tallyhouse.functions.text import fixed, fixed_share, quoted
 from tallyhouse.functions.times import HOUR, MICROS, TIME_TYPES, as_instant, epoch_micros, utc_text
+from tallyhouse.operators.quality import wording
 
 Settings = Mapping[str, Any]
 
@@ -50,7 +51,7 @@ class Target:
     def require(self, name: str) -> None:
         """Fail the check unless the table has a column of exactly this name."""
         if name not in self.schema.names:
-            raise MissingColumn(f"Column '{name}' not found in table '{self.name}'.")
+            raise MissingColumn(wording.COLUMN_NOT_FOUND.format(column=name, table=self.name))
 
     def column(self, name: str) -> tuple[Column, T.DataType]:
         """Find a column and its type by exact name."""
@@ -86,17 +87,19 @@ def schema_check(table: Target, settings: Settings) -> Verdict:
     actual = {column.name: column.dataType for column in table.schema}
     missing = [name for name in expected if name not in actual]
     mismatched = {
-        name: f"{name} (expected {type_name}, got {actual[name].simpleString()})"
+        name: wording.SCHEMA_MISMATCH.format(column=name, expected=type_name, actual=actual[name].simpleString())
         for name, type_name in expected.items()
         if name in actual and not _fits(actual[name], type_name)
     }
     figures = {"missing": ",".join(missing), "mismatched": ",".join(mismatched)}
     if not expected:
-        return Verdict(1.0, "No expected columns configured; schema check is a no-op.", figures=figures)
+        return Verdict(1.0, wording.SCHEMA_WITHOUT_COLUMNS, figures=figures)
     fitting = len(expected) - len(missing) - len(mismatched)
-    faults = {"missing": missing, "type_mismatch": list(mismatched.values())}
-    detail = f"{fitting}/{len(expected)} expected columns present & typed"
-    detail += "".join(f"; {kind}={names}" for kind, names in faults.items() if names)
+    detail = wording.SCHEMA.format(fitting=fitting, expected=len(expected))
+    if missing:
+        detail += wording.SCHEMA_MISSING.format(columns=missing)
+    if mismatched:
+        detail += wording.SCHEMA_MISMATCHES.format(columns=list(mismatched.values()))
     return Verdict(fitting / len(expected), detail, figures=figures)
 
 
@@ -105,8 +108,8 @@ def null_check(table: Target, settings: Settings) -> Verdict:
     threshold = float(settings.get("threshold", 0))
     n_rows, n_missing = F.count("*"), F.count_if(F.isnull(table.values(settings["column"])))
     share = ratio(n_missing, n_rows, if_empty=0.0)
-    measured = _share_text("null_fraction", share, n_missing, n_rows, f"threshold={threshold:.4f}")
-    detail = F.when(n_rows > 0, measured).otherwise(f"Table '{table.name}' is empty; null fraction is 0/0.")
+    measured = F.format_string(wording.NULLS.format(threshold=threshold), fixed_share(share), n_missing, n_rows)
+    detail = F.when(n_rows > 0, measured).otherwise(wording.NULLS_WITHOUT_ROWS.format(table=table.name))
     return Verdict(1 - share, detail, share <= threshold, {"n_missing": n_missing})
 
 
@@ -117,10 +120,9 @@ def range_check(table: Target, settings: Settings) -> Verdict:
     number = as_number(*table.column(column))
     n_values, n_in_range = F.count(number), F.count_if(number.between(low, high))
     share = ratio(n_in_range, n_values, if_empty=1.0)
-    demands = f"bounds=[{low}, {high}] threshold={threshold:.4f}"
-    measured = _share_text("in_range_fraction", share, n_in_range, n_values, demands)
-    no_numbers = f"No non-null numeric values in '{column}'; nothing to range-check."
-    detail = F.when(n_values > 0, measured).otherwise(no_numbers)
+    template = wording.RANGE.format(low=low, high=high, threshold=threshold)
+    measured = F.format_string(template, fixed_share(share), n_in_range, n_values)
+    detail = F.when(n_values > 0, measured).otherwise(wording.RANGE_WITHOUT_NUMBERS.format(column=column))
     return Verdict(share, detail, share >= threshold, {"n_values": n_values, "n_in_range": n_in_range})
 
 
@@ -137,14 +139,9 @@ def freshness_check(table: Target, settings: Settings) -> Verdict:
     else:
         newest = F.max(as_instant(value, data_type))
     age = age_hours(newest, F.lit(epoch_micros(table.now)))
-    measured = F.concat(
-        F.lit("newest="),
-        utc_text(newest, "T"),
-        F.lit(f" now={table.now.isoformat()} age_hours="),
-        fixed(age, 2),
-        F.lit(f" sla_hours={allowed:.2f}"),
-    )
-    detail = F.coalesce(measured, F.lit(f"No parseable timestamps in '{column}'."))
+    template = wording.FRESHNESS.format(now=table.now.isoformat(), allowed=allowed)
+    measured = F.format_string(template, utc_text(newest, "T"), fixed(age, 2))
+    detail = F.when(newest.isNotNull(), measured).otherwise(wording.FRESHNESS_WITHOUT_TIMES.format(column=column))
     figures = {"sla_hours": allowed, "newest": newest, "age_hours": age}
     return Verdict(freshness_score(age, allowed), detail, age <= allowed, figures)
 
@@ -194,10 +191,6 @@ def _bound(settings: Settings, name: str, if_open: float) -> float:
     return if_open if settings.get(name) is None else float(settings[name])
 
 
-def _share_text(name: str, share: Column, part: Column, whole: Column, demands: str = "") -> Column:
-    return F.format_string(f"{name}=%s (%s/%s) {demands}".rstrip(), fixed_share(share), part, whole)
-
-
 def _share_verdict(name: str, part: Column, whole: Column) -> Verdict:
     share = ratio(part, whole, if_empty=1.0)
-    return Verdict(share, _share_text(name, share, part, whole))
+    return Verdict(share, F.format_string(f"{name}=%s (%s/%s)", fixed_share(share), part, whole))

@@ -15,7 +15,7 @@ from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.functions.text import fixed, fixed_share
 from tallyhouse.functions.times import utc
 from tallyhouse.operators.frames import literal_rows, stack
-from tallyhouse.operators.quality import drift
+from tallyhouse.operators.quality import drift, wording
 from tallyhouse.operators.quality.checks import BUILT_IN_TYPES, CheckType, MissingColumn, Settings, Target, Verdict
 from tallyhouse.operators.quality.samples import sample
 from tallyhouse.operators.quality.scoring import DEFAULT_SEVERITY, normalized
@@ -115,7 +115,7 @@ def _bind(
                 table.require(settings["column"])
                 drift_checks.append((check, settings))
             else:
-                unknown = Verdict(0.0, f"Unknown check type: {check.check_name!r}")
+                unknown = Verdict(0.0, wording.UNKNOWN_TYPE.format(name=check.check_name))
                 verdicts[check._replace(severity=DEFAULT_SEVERITY)] = unknown
         except MissingColumn as missing:
             verdicts[check] = Verdict(0.0, str(missing))
@@ -157,7 +157,7 @@ def _drift_results(
     statistics = drift.drift_statistics(stack(baselines), stack(currents), ["case_no"], bins)
     declared = literal_rows(spark, cases, f"case_no int, {_IDENTITY}, threshold double, threshold_text string")
     measured = F.format_string(
-        f"PSI=%s (threshold=%s) KS=%s bins={bins} n_baseline=%d n_current=%d",
+        wording.DRIFT.format(bins=bins),
         fixed(F.col("psi")),
         "threshold_text",
         fixed_share(F.col("ks")),
@@ -168,7 +168,7 @@ def _drift_results(
     verdict = {
         "passed": F.expr("psi <= threshold") | ~has_both,
         "score": F.expr("1 - psi"),
-        "detail": F.when(has_both, measured).otherwise("No baseline or no current data; drift check skipped."),
+        "detail": F.when(has_both, measured).otherwise(wording.DRIFT_WITHOUT_VALUES),
     }
     results = drift.for_all_groups(statistics, declared).withColumns(verdict)
     return results.drop("case_no", "threshold", "threshold_text")
