@@ -16,8 +16,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import MINUTE, utc
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.metrics import series
-from tallyhouse.operators.metrics.alerts import DEFAULT_RULES, LOOKBACK_WINDOWS, Rules, alert_episodes
+from tallyhouse.operators.metrics.alerts import LOOKBACK_WINDOWS, Rules, alert_episodes
 from tallyhouse.operators.metrics.lateness import Retention
 from tallyhouse.operators.quality import history
 from tallyhouse.operators.warehouse.rules import GoldenDay
@@ -27,7 +28,7 @@ from tallyhouse.plans.quality import QualityHistory, export_records, run_quality
 from tallyhouse.queries.index import all_queries
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.session import build_session
-from tallyhouse.schemas import MONITORED_TABLES
+from tallyhouse.schemas import ALERT_RULES, MONITORED_TABLES
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.suites import load_suites
@@ -80,6 +81,7 @@ def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> bool:
     job = refresh.quarantined_refresh if args.quarantine else refresh.refresh
     outcome = job(raw, warehouse, golden)
     if outcome.published and args.catalog:
+        _warn_of_temporary_catalog(spark)
         catalog.register_marts(warehouse)
     _show(outcome.report.orderBy("passed", "table_name", "column_name"))
     return outcome.published
@@ -87,6 +89,7 @@ def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def materialize(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish staging views and mart tables in the catalog, without a test gate."""
+    _warn_of_temporary_catalog(spark)
     raw = catalog.raw_file_relations(spark, args.input)
     print(*catalog.materialize_layers(raw, refresh.Warehouse(Folder(spark, args.warehouse))), sep="\n")
     return True
@@ -284,8 +287,13 @@ def _topic(spark: SparkSession, args: argparse.Namespace, max_batch: int | None
 def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
     if args.rules:
         return Rules(spark.read.parquet(args.rules))
-    given = {metric: (op, float(threshold)) for metric, op, threshold in args.rule or ()}
-    return Rules.of(spark, given or DEFAULT_RULES)
+    given = [(metric, op, float(threshold)) for metric, op, threshold in args.rule or ()]
+    return Rules(literal_rows(spark, given, ALERT_RULES)) if given else Rules.of(spark)
+
+
+def _warn_of_temporary_catalog(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("No metastore is configured, so the published names end with this command; the files stay")
 
 
 def _show(rows: DataFrame) -> None:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite_or_null, number_text
-from tallyhouse.functions.times import EXACT_SECONDS, MINUTE, is_event_time, iso_seconds, window_start
+from tallyhouse.functions.times import EXACT_SECONDS, MINUTE, epoch_seconds, is_event_time, iso_seconds, window_start
 
 TEXT_FIELDS = ("event_id", "user_id", "session_id", "event_type")
-EVENT, INCOMPLETE, UNDECODABLE = "event", "incomplete", "undecodable"
+EVENT, INCOMPLETE, UNDECODABLE, PREMATURE = "event", "incomplete", "undecodable", "premature"
 
 _PAYLOAD = ", ".join(f"{name} string" for name in (*TEXT_FIELDS, "event_ts", "_end"))
 _STANDARD_JSON = {
@@ -50,13 +50,18 @@ def event_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
+def decode_events(messages: DataFrame, max_seconds_ahead: float | None = None) -> DataFrame:
     """Add an ``outcome`` to each message, and the event's fields if it is one.
 
     A message that is no JSON object is undecodable; one without a type or a believable time is incomplete.
+    Given ``max_seconds_ahead``, one whose time lies further ahead of its arrival is premature.
     """
-    is_event = F.isnotnull("event_type") & is_event_time("event_ts")
-    outcome = F.when(~F.col("is_object"), UNDECODABLE).when(is_event, EVENT).otherwise(INCOMPLETE)
+    accepted = F.lit(EVENT)
+    if max_seconds_ahead is not None:
+        ahead = F.col("event_ts") - epoch_seconds("received_at")
+        accepted = F.when(ahead > max_seconds_ahead, PREMATURE).otherwise(EVENT)
+    is_complete = F.isnotnull("event_type") & is_event_time("event_ts")
+    outcome = F.when(~F.col("is_object"), UNDECODABLE).when(is_complete, accepted).otherwise(INCOMPLETE)
     fields = (f"if(outcome = '{EVENT}', {name}, null) as {name}" for name in (*TEXT_FIELDS, "event_ts"))
     return event_fields(messages).withColumn("outcome", outcome).selectExpr(*messages.columns, "outcome", *fields)
 
@@ -71,9 +76,11 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") != EVENT).drop(*TEXT_FIELDS, "event_ts")
 
 
-def find_rejects(messages: DataFrame) -> DataFrame:
-    """Find the rejects alone, decoding only the few messages that are not plainly events."""
-    return rejects_of(decode_events(messages.where(F.isnull("msg_value") | ~_is_plain_event())))
+def find_rejects(messages: DataFrame, max_seconds_ahead: float | None = None) -> DataFrame:
+    """Find the rejects alone. Unless it can be premature, a plain event need not even be decoded."""
+    if max_seconds_ahead is None:
+        messages = messages.where(F.isnull("msg_value") | ~_is_plain_event())
+    return rejects_of(decode_events(messages, max_seconds_ahead))
 
 
 def normalize_event_time(messages: DataFrame, window_seconds: int = MINUTE, strict: bool = False) -> DataFrame:

@@ -47,7 +47,7 @@ def validate_deliveries(lines: DataFrame) -> DataFrame:
 
     A delivery is ``accepted`` if none of its tables has a bad line or a repeated key.
     """
-    unknown_table = lines.where(~F.col("target_table").isin(*RAW_TABLES))
+    unknown_table = lines.where(F.isnull("target_table") | ~F.col("target_table").isin(*RAW_TABLES))
     keyed = [unknown_table.selectExpr("delivery_no", "target_table", "null as key", "null as amount")]
     for table, schema in RAW_TABLES.items():
         columns = T.StructType.fromDDL(schema).names

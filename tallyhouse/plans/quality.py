@@ -31,11 +31,10 @@ class QualityHistory:
     def __init__(self, folder: Folder):
         self.table = StoredTable(folder, HISTORY)
 
-    def append(self, results: DataFrame, batch: str) -> DataFrame:
-        """Normalise, score and store the results of whole runs, once per batch name. Returns them as stored."""
-        if results.isEmpty():
-            return literal_rows(results.sparkSession, [], HISTORY)
-        return self.table.append(history.with_table_scores(results), batch)
+    def append(self, results: DataFrame, batch: str) -> None:
+        """Normalise, score and store the results of whole runs, once per batch name. No results write nothing."""
+        if not results.isEmpty():
+            self.table.append(history.with_table_scores(results), batch)
 
     def read(self) -> DataFrame:
         """Read all stored results."""
@@ -65,17 +64,15 @@ def run_quality(
 
     A run id is stored once: repeating it leaves the history as it is and reports the stored run.
     """
-    spark, now = store.table.spark, utc(now)
-    evaluated = evaluate_suites(spark, suites, read, now, check_types)
-    # One row per declared check, in the order of tables and checks.
-    outcomes = sorted(evaluated.to(T.StructType.fromDDL(RESULTS)).collect())
-    stamped = [(number, run_id, now, *outcome) for number, outcome in enumerate(outcomes, 1)]
-    results = literal_rows(spark, stamped, f"result_id bigint, run_id string, run_ts timestamp, {RESULTS}")
-    stored = store.append(results, f"run {run_id}")
-    checks = stored.select("table_name", "table_score", "passed").collect()
-    scores = {suite.table: PERFECT_SCORE for suite in suites}
-    scores.update((check.table_name, check.table_score) for check in checks)
-    return QualityRun(run_id, now, stored, scores, len(checks), sum(not check.passed for check in checks))
+    batch, now = f"run {run_id}", utc(now)
+    if not store.table.has(batch):
+        store.append(_stamped(evaluate_suites(store.table.spark, suites, read, now, check_types), run_id, now), batch)
+    stored = store.table.read_batch(batch)
+    checks = stored.select("run_ts", "table_name", "table_score", "passed").toArrow().to_pylist()
+    scores = {suite.table: PERFECT_SCORE for suite in suites if not suite.checks}
+    scores.update((check["table_name"], check["table_score"]) for check in checks)
+    run_ts = utc(checks[0]["run_ts"]) if checks else now
+    return QualityRun(run_id, run_ts, stored, scores, len(checks), sum(not check["passed"] for check in checks))
 
 
 def export_records(results: DataFrame, target: Releases) -> dict[str, DataFrame]:
@@ -97,3 +94,10 @@ def as_records(rows: DataFrame) -> DataFrame:
         return finite_or_null(value) if isinstance(field.dataType, FLOAT_TYPES) else value
 
     return rows.select(*(exportable(field).alias(field.name) for field in rows.schema))
+
+
+def _stamped(evaluated: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
+    """Number a run's results in the order of tables and checks. There is one row per declared check."""
+    outcomes = sorted(evaluated.to(T.StructType.fromDDL(RESULTS)).collect())
+    rows = [(number, run_id, run_ts, *outcome) for number, outcome in enumerate(outcomes, 1)]
+    return literal_rows(evaluated.sparkSession, rows, f"result_id bigint, run_id string, run_ts timestamp, {RESULTS}")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +44,13 @@ class Database:
         low, high = self._load(query=f"SELECT min({column}) AS low, max({column}) AS high FROM {table}").first()
         if low is None:
             return {}
+        if isinstance(low, (float, Decimal)):
+            low, high = math.floor(low), math.ceil(high)
         return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
 
     def _load(self, **options: object) -> DataFrame:
-        return self.spark.read.load(format="jdbc", url=self.url, **self.options, **options)
+        return self.spark.read.load(format="jdbc", url=self.url, **{**options, **self.options})
 
     def _save(self, rows: DataFrame, mode: str, **options: object) -> None:
         limits = {"numPartitions": self.connections, "batchsize": self.rows_per_trip}
-        rows.write.save(format="jdbc", mode=mode, url=self.url, **self.options, **limits, **options)
+        rows.write.save(format="jdbc", mode=mode, url=self.url, **{**limits, **options, **self.options})

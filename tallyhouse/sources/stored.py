@@ -114,12 +114,15 @@ class StoredTable(_Marked):
         finished = self._finished()
         return self._contents(self._live(finished[: self._position(finished, before)]))
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """Read the rows that were stored under a batch name, if any."""
+        return self._scan([write for write in self._finished() if write.label == _label(batch)], self.schema)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Store a batch, unless one of the same name is there already, and return it as stored."""
         finished = self._finished()
-        position = self._position(finished, batch)
-        if position is not None:
-            return self._scan([finished[position]], self.schema)
+        if self._position(finished, batch) is not None:
+            return self.read_batch(batch)
         live = self._live(finished)
         if self.compact_after and len(live) >= self.compact_after:
             self._write(self._contents(live), self._next(finished, _REPLACES))

@@ -13,4 +13,6 @@ from tallyhouse.operators.quality.suites import Suite
 def load_suites(folder: str | os.PathLike) -> list[Suite]:
     """Read every ``.yml`` and ``.yaml`` file of a folder, refusing any that names no table."""
     paths = sorted(path for path in Path(folder).iterdir() if path.suffix in (".yml", ".yaml"))
+    if not paths:
+        raise FileNotFoundError(f"There are no suite files in {folder}")
     return [Suite.of(yaml.safe_load(path.read_text(encoding="utf-8")), origin=str(path)) for path in paths]

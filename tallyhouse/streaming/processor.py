@@ -17,6 +17,8 @@ from tallyhouse.sources.stored import UpsertTable
 from tallyhouse.sources.topics import Topic
 from tallyhouse.streaming.runner import Job, Runner
 
+MAX_CLOCK_LEAD_SECONDS = 10 * MINUTE
+
 
 def process_topic(
     topic: Topic,
@@ -26,11 +28,16 @@ def process_topic(
     retention_windows: int | None = None,
     rules: Rules | None = None,
 ) -> Job:
-    """Run the live path from topic messages to metrics and, given rules, alerts. Rejects are kept aside."""
+    """Run the live path from topic messages to metrics and, given rules, alerts. Rejects are kept aside.
+
+    With a retention, events dated well after their arrival are rejected too: a single one would
+    otherwise close every window up to its own.
+    """
     arriving = topic.subscribe()
-    events = messages.events_of(messages.decode_events(arriving))
+    max_lead = None if retention_windows is None else MAX_CLOCK_LEAD_SECONDS
+    events = messages.events_of(messages.decode_events(arriving, max_lead))
     metrics = process_events(events, store, runner, window_seconds, retention_windows, rules)
-    return metrics + runner.start("rejects", messages.find_rejects(arriving), store.rejects.append)
+    return metrics + runner.start("rejects", messages.find_rejects(arriving, max_lead), store.rejects.append)
 
 
 def process_events(
@@ -47,18 +54,18 @@ def process_events(
     With it, a watermark frees the windows that fall further behind the newest and drops their events.
     """
     windowed = windows.assign_windows(events, window_seconds)
-    windowed = windowed.withColumn("opened_at", F.timestamp_seconds("window_start"))
+    windowed = windowed.withColumn("ends_at", F.timestamp_seconds("window_end"))
     if retention_windows is not None:
         # A watermark frees the windows at or before it, and the oldest retained one must stay.
-        windowed = windowed.withWatermark("opened_at", f"{(retention_windows + 1) * window_seconds} seconds")
-    counts = windowed.groupBy("opened_at", "window_start").agg(*windows.event_counts())
+        windowed = windowed.withWatermark("ends_at", f"{(retention_windows + 1) * window_seconds} seconds")
+    counts = windowed.groupBy("ends_at", "window_start").agg(*windows.event_counts())
 
     def flush(changed: DataFrame) -> None:
         stored = store.upsert_metrics(changed)
         if rules:
             store.insert_alerts(rules.breaches(stored))
 
-    runner.pin(window_seconds=window_seconds)
+    runner.pin(window_seconds=window_seconds, keeps_all=retention_windows is None)
     return runner.upsert("metrics", windows.metric_rows(counts, window_seconds), flush)
 
 

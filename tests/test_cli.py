@@ -39,11 +39,12 @@ def test_from_events_to_a_healthy_live_path(run, tmp_path, small_data, capsys):
     assert "breached threshold (> 1.0)" in capsys.readouterr().out
 
 
-def test_the_processor_refuses_a_missing_topic_and_a_changed_window(run, tmp_path, small_data, caplog):
+def test_the_processor_refuses_a_missing_topic_and_changed_settings(run, tmp_path, small_data, caplog):
     process = f"process --store {tmp_path}/live --checkpoint {tmp_path}/progress --once --topic {small_data}"
     assert run(f"{process}/absent") == 2
     assert run(f"{process}/topic_messages.parquet") == 0
     assert run(f"{process}/topic_messages.parquet --window-seconds 300") == 2
+    assert run(f"{process}/topic_messages.parquet --keep-all") == 2
     assert "no topic" in caplog.text and "was made with window_seconds=60" in caplog.text
 
 
@@ -55,10 +56,15 @@ def test_quality_run_history_and_export(run, tmp_path, small_data, capsys, caplo
     assert run(f"history failing {history}") == 0
     assert "orders_drifted" in capsys.readouterr().out
     assert run(f"export {history} --output {tmp_path}/export") == 0
-    assert run(f"{quality} --allow orders_clean") == 2
+    assert run(f"{quality} --run-id second --allow orders_clean") == 2
     assert "'orders_drifted' is not among the allowed tables" in caplog.text
 
 
+def test_settings_that_would_check_nothing_or_hide_a_rule_are_errors(run, tmp_path):
+    assert run(f"quality --suites {tmp_path} --history {tmp_path}/history") == 2
+    assert run(f"alert --store {tmp_path}/live --rule m gt 300 --rule m lt 5") == 2
+
+
 def test_any_query_can_be_written_out(spark, run, tmp_path, small_data):
     assert run(f"query dim_users --input {small_data} --output {tmp_path}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == spark.read.parquet(

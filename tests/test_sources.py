@@ -174,7 +174,7 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
 
 def test_a_large_database_table_is_read_in_ranges():
     session = MagicMock()
-    session.read.load.return_value.first.return_value = (1, 500)
-    Database(session, "jdbc:example:", split_columns={"orders": "id"}, connections=4).read("orders")
-    expected = {"dbtable": "orders", "partitionColumn": "id", "lowerBound": 1, "upperBound": 500, "numPartitions": 4}
-    assert expected.items() <= session.read.load.call_args.kwargs.items()
+    session.read.load.return_value.first.return_value = (1.5, 499.5)
+    Database(session, "jdbc:example:", {"fetchsize": "7"}, {"orders": "amount"}, connections=4).read("orders")
+    ranges = {"partitionColumn": "amount", "lowerBound": 1, "upperBound": 500, "numPartitions": 4}
+    assert {"dbtable": "orders", "fetchsize": "7", **ranges}.items() <= session.read.load.call_args.kwargs.items()

@@ -82,6 +82,18 @@ def test_the_watermark_frees_old_windows_and_drops_their_events(folder, runner,
     assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_an_event_from_the_future_closes_no_window(spark, folder, runner):
+    topic, store = FolderTopic(folder / "topic"), MetricStore(folder)
+    send(spark, topic, {"event_type": "click", "event_ts": 1}, {"event_type": "click", "event_ts": 1e9})
+    with processor.process_topic(topic, store, runner, retention_windows=2) as job:
+        for time in (61, 62):
+            job.catch_up()
+            send(spark, topic, {"event_type": "click", "event_ts": time})
+        job.catch_up()
+    assert_rows(rates(store), [(0, 1), (60, 2)])
+    assert_rows(store.rejects.read().select("outcome"), [("premature",)])
+
+
 def test_shutdown_flushes_what_has_arrived_and_keeps_rejects(spark, folder):
     topic, store, stop = FolderTopic(folder / "topic"), MetricStore(folder), threading.Event()
     send(spark, topic, {"event_type": "click", "event_ts": 1})

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.warehouse import constraints, marts, rules
-from tallyhouse.operators.warehouse.landing import parse_lines
+from tallyhouse.operators.warehouse.landing import parse_lines, validate_deliveries
 from tallyhouse.operators.warehouse.staging import Staged, stage, stage_users
 from tallyhouse.plans import catalog, loading, refresh
 from tallyhouse.plans.incremental import DailyFacts, UserDimension
@@ -90,6 +90,11 @@ def test_known_revenue_allows_one_cent_but_no_missing_day(spark, day, revenue, n
     assert rules.known_revenue([(day, Decimal(revenue), n_orders)]).violations(fact).count() == violations
 
 
+def test_an_event_without_a_user_id_has_no_user(spark):
+    staged = stage(raw_tables(spark, raw_events=[(9, None, "click", NOON, "s")]))
+    assert_rows(constraints.events_before_signup(staged.users, staged.events), [(9, None, DAY, None, None, "no_user")])
+
+
 def test_a_failed_refresh_leaves_the_published_marts_untouched(spark, folder):
     warehouse = refresh.Warehouse(folder)
     sound = refresh.refresh(raw_tables(spark), warehouse, [GOLDEN])
@@ -153,6 +158,12 @@ def test_a_refused_delivery_leaves_the_loaded_tables(spark, folder, odd_data):
     assert_rows(loading.loaded_raw_tables(raw)["raw_users"], [(2, date(2024, 2, 29), " se ", "Pro")])
 
 
+def test_a_line_for_no_table_refuses_its_delivery(spark):
+    lines = table(spark, "landing_lines", [(1, 1, "raw_users", "1,2024-01-01,SE,free"), (2, 1, None, "1")])
+    report = validate_deliveries(lines).select("target_table", "n_bad", "accepted")
+    assert_rows(report, [("raw_users", 0, False), (None, 1, False)])
+
+
 def test_bad_lines_get_a_reason(spark):
     # Deliberately broken lines, made up for the test.
     reasons = {
