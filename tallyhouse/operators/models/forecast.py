@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import double_array
+from tallyhouse.runtime.scratch import checkpointed
 
 HOURS = range(24)
 WEEKDAYS = range(7)
 
 # However steep the trend, no day is forecast above this multiple of the busiest one seen.
 _MAX_GROWTH = 2
+# A day this many times busier or quieter than the median day is an incident, not part of the rhythm.
+_INCIDENT_FACTOR = 5
 
 
 class TrafficModel(NamedTuple):
@@ -29,29 +32,13 @@ class TrafficModel(NamedTuple):
 
     @classmethod
     def fit(cls, events: DataFrame, before: date) -> TrafficModel:
-        """Fit by least squares to the staged events before a day. One row per weekday is collected.
-
-        A day without any event is taken for an outage and left out.
-        """
-        days = (
-            events.where(f"event_ts < timestamp_ntz '{before}'")
-            .groupBy("event_date", F.hour("event_ts").alias("hour"))
-            .count()
-            .groupBy("event_date")
-            .agg(F.sum("count").alias("n"), *(F.expr(f"sum(if(hour = {at}, count, 0)) as hour_{at}") for at in HOURS))
-            .selectExpr("*", f"datediff(event_date, date '{before}') as x", "ln(n) as y")
-        )
-        weekdays = (
-            days.groupBy(F.weekday("event_date").alias("weekday"))
-            .agg(
-                *map(
-                    F.expr,
-                    ("avg(x) as x", "avg(y) as y", "regr_sxx(y, x) as xx", "regr_sxy(y, x) as xy", "max(n) as n"),
-                ),
-                F.expr(f"array({', '.join(f'sum(hour_{at})' for at in HOURS)}) as hours"),
-            )
-            .collect()
+        """Fit by least squares to the staged events before a day. One row per weekday is collected."""
+        points = _typical_days(events.where(f"event_ts < timestamp_ntz '{before}'")).selectExpr(
+            "*", "weekday(event_date) as weekday", f"datediff(event_date, date '{before}') as x", "ln(n) as y"
         )
+        moments = "avg(x) as x", "avg(y) as y", "regr_sxx(y, x) as xx", "regr_sxy(y, x) as xy", "max(n) as n"
+        hour_sums = F.array(*(F.sum(f"hour_{at}") for at in HOURS)).alias("hours")
+        weekdays = points.groupBy("weekday").agg(*map(F.expr, moments), hour_sums).collect()
         growth = math.fsum(day.xy for day in weekdays) / (math.fsum(day.xx for day in weekdays) or 1)
         levels = {day.weekday: day.y - growth * day.x for day in weekdays}
         hours = [sum(day.hours[at] for day in weekdays) for at in HOURS]
@@ -80,3 +67,12 @@ def traffic_forecast(events: DataFrame, start: date, days: int = 14) -> DataFram
     hours = events.sparkSession.range(days * len(HOURS), numPartitions=1).join(actual, "id", "left")
     counted = hours.selectExpr(f"timestampadd(hour, id, {first}) as hour_start", "coalesce(count, 0) as actual_events")
     return counted.withColumn("forecast_events", TrafficModel.fit(events, start).predict("hour_start"))
+
+
+def _typical_days(events: DataFrame) -> DataFrame:
+    """Count each day's events in total and by hour, leaving out outages and floods."""
+    hours = events.groupBy("event_date", F.hour("event_ts").alias("hour")).count()
+    by_hour = (F.expr(f"sum(if(hour = {at}, count, 0)) as hour_{at}") for at in HOURS)
+    days = checkpointed(hours.groupBy("event_date").agg(F.sum("count").alias("n"), *by_hour))
+    median = days.agg(F.percentile_approx("n", 0.5)).scalar()
+    return days.where((F.col("n") / median).between(1 / _INCIDENT_FACTOR, _INCIDENT_FACTOR))

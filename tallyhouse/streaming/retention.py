@@ -31,7 +31,7 @@ class RetainedMetrics:
     """Stored metrics whose windows close once they fall too far behind the newest.
 
     The table is the only state. Its newest window says what is closed, so a restart reopens nothing,
-    and only the open windows are ever read back.
+    and only the counts of open windows are read back.
     """
 
     def __init__(self, folder: Folder, retention: Retention):

@@ -54,6 +54,14 @@ def test_the_forecast_beats_repeating_or_averaging_last_week(spark, medium_data)
     assert errors[0] < min(errors[1:])
 
 
+def test_a_flood_and_a_stray_old_event_do_not_bend_the_forecast(spark):
+    steady = spark.range(28 * 24).selectExpr("timestampadd(hour, id, timestamp_ntz '2024-01-01') as event_ts")
+    flood = spark.range(5_000).selectExpr("timestamp_ntz '2024-01-27 09:00:00'")
+    stray = spark.range(1).selectExpr("timestamp_ntz '2023-06-01'")
+    events = steady.union(flood).union(stray).selectExpr("event_ts", "date(event_ts) as event_date")
+    assert_rows(forecast.traffic_forecast(events, date(2024, 1, 29), days=7).select("forecast_events"), [(1,)] * 168)
+
+
 def test_propensity_beats_counting_past_orders(spark, medium_data):
     scored = models.purchase_propensity(spark, medium_data).toArrow().to_pandas().sort_values(
         "user_id", ignore_index=True
