@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +52,8 @@ METRIC_REPORTS: dict[str, Callable[[MetricStore], DataFrame]] = {
     "rejects": lambda store: store.rejects.read(),
 }
 RUN_REPORTS = {"results": history.run_results, "scores": history.run_scores, "failing": history.failing_checks}
-TREND_REPORTS = {
+HISTORY_REPORTS = {
+    "all-results": partial(history.run_results, all_runs=True),
     "trends": history.score_trends,
     "summary": history.run_summaries,
     "regressions": history.score_regressions,
@@ -158,7 +160,7 @@ def history_report(spark: SparkSession, args: argparse.Namespace) -> bool:
     results = QualityHistory(Folder(spark, args.history)).read()
     if args.report in RUN_REPORTS:
         return _deliver(RUN_REPORTS[args.report](results, args.run_id), args)
-    return _deliver(TREND_REPORTS[args.report](results), args)
+    return _deliver(HISTORY_REPORTS[args.report](results), args)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -259,7 +261,7 @@ def _add_quality_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     sub.add_argument("--run-id", default=uuid.uuid4().hex, help="a run is stored once; by default a new id")
     sub.add_argument("--min-score", type=float, default=0, help="fail if a table scores less")
     sub = _with_output(command("history", history_report, "history"))
-    sub.add_argument("report", choices=[*RUN_REPORTS, *TREND_REPORTS])
+    sub.add_argument("report", choices=[*RUN_REPORTS, *HISTORY_REPORTS])
     sub.add_argument("--run-id")
     command("export", export, "history", "output")
 

@@ -12,13 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MINUTE
+from tallyhouse.functions.times import HOUR, MINUTE
 from tallyhouse.operators.metrics.windows import assign_windows
 from tallyhouse.operators.ordered import Ordered
 from tallyhouse.runtime.scratch import checkpointed
 
-_FLUSHES_PER_BLOCK = 20_000
-
 
 @dataclass(frozen=True)
 class Retention:
@@ -48,18 +46,19 @@ def arrivals(events: DataFrame, retention: Retention, *measures: Column) -> Data
     return assign_windows(events, retention.window_seconds).groupBy(flush, "window_start").agg(*measures)
 
 
-def with_lag(arrived: DataFrame) -> DataFrame:
+def with_lag(arrived: DataFrame, retention: Retention) -> DataFrame:
     """Add to aggregated arrivals their ``lag``: how far their window starts behind the newest of earlier flushes."""
-    flushes = arrived.groupBy("flush").agg(F.max("window_start").alias("newest"))
-    seen = Ordered.in_time(flushes, [], "flush", _FLUSHES_PER_BLOCK).max_before("newest", F.col("newest"))
-    return arrived.join(seen, "flush").withColumn("lag", F.expr("greatest(newest - window_start, 0d)")).drop("newest")
+    # Within a flush the windows ascend, so its own earlier rows are never ahead of a row.
+    ordered = Ordered.in_time(arrived, [], "flush", "window_start", span=HOUR / retention.flush_seconds)
+    seen = ordered.max_before("newest", F.col("window_start"))
+    return seen.withColumn("lag", F.expr("greatest(newest - window_start, 0d)")).drop("newest")
 
 
 def late_event_audit(events: DataFrame, retention: Retention = Retention()) -> DataFrame:
     """Count each window's events, those that would have come too late, and when the last one arrived."""
     arrived = arrivals(events, retention, F.count("*").alias("n"), F.max("received_at").alias("received_at"))
     return (
-        with_lag(checkpointed(arrived))
+        with_lag(checkpointed(arrived), retention)
         .groupBy("window_start")
         .agg(
             F.sum("n").alias("n_events"),
@@ -71,7 +70,7 @@ def late_event_audit(events: DataFrame, retention: Retention = Retention()) -> D
 
 def retention_costs(events: DataFrame, choices: Sequence[int], retention: Retention = Retention()) -> DataFrame:
     """Count, for each number of retained windows in ``choices``, the events dropped and the windows left short."""
-    arrived = with_lag(checkpointed(arrivals(events, retention, F.count("*").alias("n"))))
+    arrived = with_lag(checkpointed(arrivals(events, retention, F.count("*").alias("n"))), retention)
     is_late = f"lag > retention_windows * {retention.window_seconds}"
     by_window = (
         arrived.withColumn("retention_windows", F.explode(F.lit(list(choices))))

@@ -32,9 +32,9 @@ class Ordered:
     n_blocks: int | None = None
 
     @classmethod
-    def in_time(cls, rows: DataFrame, by: Sequence[str], seconds: str, span: float = DAY) -> Ordered:
-        """Order series that have one row per window. A block is a span of time, which costs nothing."""
-        return cls(rows.withColumn(BLOCK, F.floor(F.nanvl(seconds, F.lit(math.inf)) / span)), by, [seconds])
+    def in_time(cls, rows: DataFrame, by: Sequence[str], time: str, *then: str, span: float = DAY) -> Ordered:
+        """Order rows that are aggregated by window or interval. A block is a ``span`` of time, which costs nothing."""
+        return cls(rows.withColumn(BLOCK, F.floor(F.nanvl(time, F.lit(math.inf)) / span)), by, [time, *then])
 
     @classmethod
     def in_ranges(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> Ordered:
@@ -47,10 +47,10 @@ class Ordered:
 
     def numbered(self, name: str) -> DataFrame:
         """Number each group's rows from 1."""
-        return self.running_sums({name: F.lit(1).cast("long")}).drop(BLOCK)
+        return self.running_sums({name: F.lit(1).cast("long")})
 
     def running_sums(self, terms: Mapping[str, Column], totals: Mapping[str, str] | None = None) -> DataFrame:
-        """Add the sum of each term up to and including the row, keeping ``BLOCK``.
+        """Add the sum of each term up to and including the row.
 
         ``totals`` maps further column names to the terms whose sum over the whole group they hold.
         """
@@ -85,14 +85,14 @@ class Ordered:
         rows = self.rows.withColumn(name, value)
         blocks = rows.groupBy(*self.by, BLOCK).agg(F.max(name).alias(name))
         openings = blocks.withColumn(name, earlier(self._across_blocks()))
-        return self._continued(rows, openings, {name: earlier(self._within_block())}).drop(BLOCK)
+        return self._continued(rows, openings, {name: earlier(self._within_block())})
 
     def _continued(self, rows: DataFrame, openings: DataFrame, columns: dict[str, Column]) -> DataFrame:
         together = rows.unionByName(openings.withColumn(_IS_OPENING, F.lit(True)), allowMissingColumns=True)
         if self.n_blocks:
             # Hashing would send several of these large blocks to one task and none to another.
             together = together.repartitionById(self.n_blocks, BLOCK)
-        return together.withColumns(columns).where(F.isnull(_IS_OPENING)).drop(_IS_OPENING)
+        return together.withColumns(columns).where(F.isnull(_IS_OPENING)).drop(_IS_OPENING, BLOCK)
 
     def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy(BLOCK)

@@ -61,7 +61,7 @@ class Replay:
         return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
 
     def deliver(self, batch: int) -> None:
-        """Make one batch visible to the stream, all at once."""
+        """Make one batch visible to the stream. Like a streaming checkpoint, this relies on an atomic rename."""
         name = f"{_BATCH}={batch}"
         if name in self._filled:
             (self._waiting / name).move_to(self._inbox / f"batch-{batch}")

@@ -51,7 +51,7 @@ class RetainedMetrics:
         so_far = Window.partitionBy("window_start").orderBy("flush")
         running_counts = {name: F.sum(name).over(so_far) for name in windows.COUNTS}
         with cached(arrivals(events, self.retention, *windows.event_counts()).where(is_open)) as arrived:
-            accepted = with_lag(arrived).where(F.col("lag") <= self.retention.seconds)
+            accepted = with_lag(arrived, self.retention).where(F.col("lag") <= self.retention.seconds)
             flushed = stack([accepted, carried], fill=True).withColumns(running_counts).where("flush is not null")
             self.table.upsert(flushed.withColumns(windows.rates(self.retention.window_seconds)), batch)
         return newest

@@ -134,6 +134,7 @@ def _metrics(generator: random.Random) -> dict[str, list[tuple]]:
         attempts.append((n, pick(starts), pick(names), pick(values), 1.0, f"message {n}", at(NOW - pick([0, 1, 2]))))
     rules = [
         ("events_per_minute", "gt", 300.0),
+        ("conversion_rate", "lt", 0.5),
         ("cart_rate", "le", 0.05),
         ("error_share", "ge", 0.25),
         ("é", "lt", 0.05),

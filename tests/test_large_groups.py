@@ -37,7 +37,7 @@ def test_the_hot_group_is_spread_over_blocks(ordered):
 
 def test_running_sums_and_totals(rows, ordered):
     expected = rows.select("*", F.sum("amount").over(in_order()), F.sum("amount").over(Window.partitionBy("key")))
-    assert_rows(ordered.running_sums({"so_far": F.col("amount")}, {"overall": "so_far"}).drop(BLOCK), expected)
+    assert_rows(ordered.running_sums({"so_far": F.col("amount")}, {"overall": "so_far"}), expected)
 
 
 def test_row_numbers(rows, ordered):
