@@ -28,6 +28,7 @@ from tallyhouse.plans.metrics import MetricStore, alerter_pass
 from tallyhouse.plans.quality import QualityHistory, export_records, run_quality
 from tallyhouse.queries.index import all_queries
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import materialized
 from tallyhouse.runtime.session import build_session
 from tallyhouse.schemas import ALERT_RULES, MONITORED_TABLES
 from tallyhouse.sources.database import Database
@@ -288,7 +289,8 @@ def _topic(spark: SparkSession, args: argparse.Namespace, max_batch: int | None
 
 def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
     if args.rules:
-        return Rules(spark.read.parquet(args.rules))
+        # A copy, so that editing the table cannot slip unvalidated rules into a running job.
+        return Rules(materialized(spark.read.parquet(args.rules)))
     given = [(metric, op, float(threshold)) for metric, op, threshold in args.rule or ()]
     return Rules(literal_rows(spark, given, ALERT_RULES)) if given else Rules.of(spark)
 

@@ -153,9 +153,8 @@ def age_hours(newest: Column, now_micros: Column) -> Column:
 
 def freshness_score(age: Column, allowed: float) -> Column:
     """Score an age: 1 while it is allowed, falling evenly to 0 at twice that; 0 without an age."""
-    return F.when(age <= allowed, 1.0).otherwise(
-        F.greatest(1 - F.try_divide(age - allowed, F.lit(allowed)), F.lit(0.0))
-    )
+    decayed = F.greatest(1 - F.try_divide(age - allowed, F.lit(allowed)), F.lit(0.0))
+    return F.when(age <= allowed, 1.0).otherwise(decayed)
 
 
 def unique_check(table: Target, settings: Settings) -> Verdict:

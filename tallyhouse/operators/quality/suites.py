@@ -119,6 +119,8 @@ def _bind(
                 verdicts[check._replace(severity=DEFAULT_SEVERITY)] = unknown
         except MissingColumn as missing:
             verdicts[check] = Verdict(0.0, str(missing))
+        except KeyError as setting:
+            raise ValueError(f"Check {number} of table {suite.table!r} lacks the setting {setting}") from setting
     return verdicts, drift_checks
 
 

@@ -181,9 +181,11 @@ def robust_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_checks(
-    spark: SparkSession, data_dir: str, check_type: str, settings: Mapping[
-        str, Sequence[checks.Settings]
-    ], now: datetime = NOW
+    spark: SparkSession,
+    data_dir: str,
+    check_type: str,
+    settings: Mapping[str, Sequence[checks.Settings]],
+    now: datetime = NOW,
 ) -> DataFrame:
     suites = [Suite(table, [{"type": check_type, **check} for check in settings[table]]) for table in settings]
     return evaluate_suites(spark, suites, folder_reader(spark, data_dir), now)

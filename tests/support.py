@@ -48,9 +48,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 @contextmanager
 def stopping_at(target: object, step: str) -> Iterator[None]:
     """Make a job die when it reaches one of its steps, as if its process had been killed there."""
-    with patch.object(
-        target, step, side_effect=RuntimeError("stopped midway")
-    ), pytest.raises(Exception, match="stopped midway"):
+    failure = RuntimeError("stopped midway")
+    with patch.object(target, step, side_effect=failure), pytest.raises(Exception, match=str(failure)):
         yield
 
 

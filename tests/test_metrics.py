@@ -83,9 +83,8 @@ def test_a_second_alerter_pass_adds_nothing(spark, folder):
 
 def test_attempts_are_counted_whether_or_not_they_insert(spark, folder, odd_data):
     store, attempts = jobs.MetricStore(folder), read_table(spark, odd_data, "alert_writes")
-    assert [
-        jobs.apply_alert_attempts(batch, store) for batch in (attempts, attempts.limit(0), attempts)
-    ] == [400, 0, 400]
+    attempted = [jobs.apply_alert_attempts(batch, store) for batch in (attempts, attempts.limit(0), attempts)]
+    assert attempted == [400, 0, 400]
     assert_rows(store.alerts.read(), series.stored_alerts(attempts))
 
 

@@ -88,9 +88,8 @@ def test_later_rows_change_neither_forecast_nor_propensity(spark, small_data):
 
 @pytest.mark.parametrize("data", ["medium_data", "small_data", "odd_data"])
 def test_segments_are_stable_and_tighter_than_activity_quintiles(request, spark, data):
-    users = models.user_segments(
-        spark, request.getfixturevalue(data)
-    ).toArrow().to_pandas().sort_values(["n_events", "user_id"])
+    segmented = models.user_segments(spark, request.getfixturevalue(data))
+    users = segmented.toArrow().to_pandas().sort_values(["n_events", "user_id"])
     points = np.log1p(users[list(segments.MEASURES)].to_numpy(float).clip(0))
     points = (points - points.mean(0)) / points.std(0)
     assert set(users.segment) == set(range(5))

@@ -114,6 +114,11 @@ def test_an_unknown_type_fails_as_a_warning(spark):
     assert (result.passed, result.severity, result.detail) == (False, "warning", "Unknown check type: 'volume_check'")
 
 
+def test_a_check_that_lacks_a_setting_is_named(spark):
+    with pytest.raises(ValueError, match="Check 1 of table 't' lacks the setting 'column'"):
+        evaluate_suites(spark, [Suite("t", [{"type": "null_check"}])], lambda name: spark.range(1), at(NOW))
+
+
 def test_users_register_their_own_types(spark):
     def mean_check(table, settings):
         mean = F.avg(table.values(settings["column"]))

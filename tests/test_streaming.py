@@ -159,9 +159,8 @@ def test_a_closing_window_alerts_once_despite_a_crash(spark, folder, runner, rep
 def test_redeliveries_are_recognised_after_a_crash(spark, folder, runner):
     event, same_id = ("id", None, "s", "page_view", 1.0), ("id", None, "s", "purchase", 1.0)
     events = table(spark, "stream_events", [(*event, at(0)), (*event, at(0)), (*event, at(1)), (*same_id, at(1))])
-    replay, metrics = Replay(
-        events, F.unix_seconds("received_at"), folder / "replay", [0]
-    ), distinct.DistinctMetrics(folder)
+    replay = Replay(events, F.unix_seconds("received_at"), folder / "replay", [0])
+    metrics = distinct.DistinctMetrics(folder)
     with stopping_at(metrics.summary, "upsert"):
         distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay, [0])
     distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay, [1])
@@ -169,9 +168,8 @@ def test_redeliveries_are_recognised_after_a_crash(spark, folder, runner):
 
 
 def test_a_late_event_bridges_two_visits_across_restarts(folder, runner, replay_of):
-    replay, stored = replay_of(
-        views(100, 3700), [("s", "purchase", 1900.0)], views(0, 3700)
-    ), visits.Visits(folder / "visits")
+    replay = replay_of(views(100, 3700), [("s", "purchase", 1900.0)], views(0, 3700))
+    stored = visits.Visits(folder / "visits")
     expected = [[(100, 100, 1, 0), (3700, 3700, 1, 0)], [(100, 3700, 3, 1)], [(0, 3700, 5, 1)]]
     for batch in replay.batches:
         visits.track_visits(replay.stream(), stored, runner).feed(replay, [batch])
@@ -190,9 +188,8 @@ def test_undated_orders_are_set_aside(spark, folder, runner, odd_data):
 
 def test_a_restarted_drift_monitor_keeps_its_first_baseline(spark, folder, runner, odd_data):
     orders = read_table(spark, odd_data, "orders_drifted")
-    replay, monitor = Replay(
-        orders, F.col("id"), folder / "replay"
-    ), monitors.DriftMonitor(folder, "created_at", "amount")
+    replay = Replay(orders, F.col("id"), folder / "replay")
+    monitor = monitors.DriftMonitor(folder, "created_at", "amount")
     monitor.start(replay.stream(), read_table(spark, odd_data, "orders_clean"), runner).feed(replay, [0])
     monitor.start(replay.stream(), orders, runner).feed(replay, [1, 2])
     assert_rows(monitor.days.read(), streams.stream_drift_monitor(spark, odd_data))
