@@ -1,78 +1,74 @@
-"""Forecasting hourly traffic from its trend, its weekly rhythm and its daily rhythm."""
+"""Forecasting hourly traffic from its recent level, its weekly rhythm and its daily rhythm.
+
+Spark reduces the events to one count per hour. The estimates from those counts are medians, so that an
+outage, a flood or a one-off step does not bend the forecast.
+"""
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.numbers import double_array
-from tallyhouse.runtime.scratch import checkpointed
-
-HOURS = range(24)
-WEEKDAYS = range(7)
-
-# However steep the trend, no day is forecast above this multiple of the busiest one seen.
-_MAX_GROWTH = 2
-# A day this many times busier or quieter than the median day is an incident, not part of the rhythm.
-_INCIDENT_FACTOR = 5
-
-
-class TrafficModel(NamedTuple):
-    """A day's events are ``exp(weekday level + growth * days since the origin)``, shared out by hour."""
-
-    origin: date
-    weekday_levels: list[float]
-    growth: float
-    hour_shares: list[float]
-    busiest_day: int
-
-    @classmethod
-    def fit(cls, events: DataFrame, before: date) -> TrafficModel:
-        """Fit by least squares to the staged events before a day. One row per weekday is collected."""
-        points = _typical_days(events.where(f"event_ts < timestamp_ntz '{before}'")).selectExpr(
-            "*", "weekday(event_date) as weekday", f"datediff(event_date, date '{before}') as x", "ln(n) as y"
-        )
-        moments = "avg(x) as x", "avg(y) as y", "regr_sxx(y, x) as xx", "regr_sxy(y, x) as xy", "max(n) as n"
-        hour_sums = F.array(*(F.sum(f"hour_{at}") for at in HOURS)).alias("hours")
-        weekdays = points.groupBy("weekday").agg(*map(F.expr, moments), hour_sums).collect()
-        growth = math.fsum(day.xy for day in weekdays) / (math.fsum(day.xx for day in weekdays) or 1)
-        levels = {day.weekday: day.y - growth * day.x for day in weekdays}
-        hours = [sum(day.hours[at] for day in weekdays) for at in HOURS]
-        return cls(
-            before,
-            [levels.get(weekday, -math.inf) for weekday in WEEKDAYS],
-            growth,
-            [count / (sum(hours) or 1) for count in hours],
-            max((day.n for day in weekdays), default=0),
-        )
-
-    def predict(self, hour_start: str) -> Column:
-        """Forecast the events of the hours that a zone-less timestamp column opens."""
-        day = f"cast({hour_start} as date)"
-        level = F.expr(f"{double_array(self.weekday_levels)}[weekday({day})]")
-        trend = self.growth * F.expr(f"datediff({day}, date '{self.origin}')")
-        share = F.expr(f"{double_array(self.hour_shares)}[hour({hour_start})]")
-        return F.least(F.exp(level + trend), F.lit(_MAX_GROWTH * self.busiest_day)) * share
-
-
-def traffic_forecast(events: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """Forecast each hour from ``start`` on, from earlier events only, beside the count that came about."""
-    first, end = (f"timestamp_ntz '{day}'" for day in (start, start + timedelta(days=days)))
-    hour_no = F.expr(f"datediff(event_date, date '{start}') * 24L + hour(event_ts) as id")
-    actual = events.where(f"event_ts >= {first} and event_ts < {end}").groupBy(hour_no).count()
-    hours = events.sparkSession.range(days * len(HOURS), numPartitions=1).join(actual, "id", "left")
-    counted = hours.selectExpr(f"timestampadd(hour, id, {first}) as hour_start", "coalesce(count, 0) as actual_events")
-    return counted.withColumn("forecast_events", TrafficModel.fit(events, start).predict("hour_start"))
-
-
-def _typical_days(events: DataFrame) -> DataFrame:
-    """Count each day's events in total and by hour, leaving out outages and floods."""
-    hours = events.groupBy("event_date", F.hour("event_ts").alias("hour")).count()
-    by_hour = (F.expr(f"sum(if(hour = {at}, count, 0)) as hour_{at}") for at in HOURS)
-    days = checkpointed(hours.groupBy("event_date").agg(F.sum("count").alias("n"), *by_hour))
-    median = days.agg(F.percentile_approx("n", 0.5)).scalar()
-    return days.where((F.col("n") / median).between(1 / _INCIDENT_FACTOR, _INCIDENT_FACTOR))
+
+HISTORY_WEEKS = 13
+HOURS_PER_WEEK = 7 * 24
+
+# The present level is judged by this many weeks.
+_RECENT_WEEKS = 3
+# A day this many times busier than expected is an incident, and its hours say nothing about the rhythm.
+_INCIDENT_FACTOR = 3
+
+
+def traffic_forecast(events: DataFrame, start: date, weeks: int = 2, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
+    """Forecast each hour from ``start`` on, from the staged events before it, beside the count that came about."""
+    history = np.zeros(history_weeks * HOURS_PER_WEEK)
+    # One row per hour of the history.
+    for hour_no, count in _hourly_counts(events, start - timedelta(weeks=history_weeks), history_weeks).collect():
+        history[hour_no] = count
+    forecast = _extrapolate(history.reshape(history_weeks, 7, 24), weeks)
+
+    hours = events.sparkSession.range(weeks * HOURS_PER_WEEK, numPartitions=1).toDF("hour_no")
+    return hours.join(_hourly_counts(events, start, weeks), "hour_no", "left").selectExpr(
+        f"timestampadd(hour, hour_no, timestamp_ntz '{start}') as hour_start",
+        "coalesce(count, 0) as actual_events",
+        f"{double_array(forecast.ravel())}[hour_no] as forecast_events",
+    )
+
+
+def _hourly_counts(events: DataFrame, start: date, weeks: int) -> DataFrame:
+    end = start + timedelta(weeks=weeks)
+    within = events.where(f"event_ts >= timestamp_ntz '{start}' and event_ts < timestamp_ntz '{end}'")
+    hours = within.selectExpr(f"datediff(event_date, date '{start}') * 24L + hour(event_ts) as hour_no")
+    return hours.groupBy("hour_no").count()
+
+
+def _extrapolate(history: np.ndarray, weeks: int) -> np.ndarray:
+    """Continue counts by week, day and hour: each week's level, shared out over its days and then their hours."""
+    history = history[history.any(axis=(1, 2))]
+    if not len(history):
+        return np.zeros((weeks, 7, 24))
+    days = history.sum(axis=2)
+    day_shares = _shares(np.median(_shares(days), axis=0))
+    levels = np.median(days[:, day_shares > 0] / day_shares[day_shares > 0], axis=1)
+    growth = np.median(np.diff(levels)) if len(levels) > _RECENT_WEEKS else 0.0
+    latest = np.median([level + growth * age for age, level in enumerate(levels[::-1][:_RECENT_WEEKS])])
+    coming = np.maximum(latest + growth * np.arange(1, weeks + 1), 0)
+    is_ordinary = days <= _INCIDENT_FACTOR * np.outer(levels, day_shares)
+    return np.outer(coming, day_shares)[:, :, None] * _hour_shares(history * is_ordinary[:, :, None])
+
+
+def _hour_shares(history: np.ndarray) -> np.ndarray:
+    """Give each weekday the common daily rhythm, and as much of its own as odd and even weeks agree on."""
+    common = _shares(history.sum(axis=(0, 1)))
+    own, even, odd = (_shares(part.sum(axis=0) + common) - common for part in (history, history[::2], history[1::2]))
+    agreement = (even * odd).sum() / ((own * own).sum() or 1)
+    return common + np.clip(agreement, 0, 1) * own
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    """Scale the last axis to sum to 1; nothing is shared out evenly."""
+    filled = np.where(counts.any(axis=-1, keepdims=True), counts, 1)
+    return filled / filled.sum(axis=-1, keepdims=True)

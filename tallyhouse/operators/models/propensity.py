@@ -15,9 +15,8 @@ from tallyhouse.runtime.scratch import checkpointed
 
 HORIZON_DAYS = 28
 
-# Activity is counted with these half-lives. Unlike a lifetime count, such a count means the same
-# at the training date and at the later scoring date.
-_HALF_LIFE_DAYS = (7, 21)
+# Activity is counted with these half-lives, so the model can weigh a recent streak against a long habit.
+_HALF_LIFE_DAYS = (7, 28, 365)
 _COUNTS = [f"{kind}_{days}" for kind in ("events", "orders", "completed") for days in _HALF_LIFE_DAYS]
 _FEATURES = [
     *(f"log1p(coalesce({count}, 0))" for count in _COUNTS),
@@ -30,10 +29,14 @@ _FEATURES = [
 def purchase_propensity(staged: Staged, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Give each user known at ``cutoff`` the chance ``p_buy`` of buying within the horizon, and whether they did.
 
-    The model learns from the same question asked one horizon earlier, so no later row affects it.
+    The model learns from the same question asked one horizon earlier, so no later row affects it. If the
+    orders do not reach back two horizons, it learns on a shorter one and the chance is scaled up.
     """
-    training = _users_as_of(staged, cutoff - timedelta(days=horizon_days), horizon_days)
-    return _users_as_of(staged, cutoff, horizon_days).select("user_id", "bought", _fit(training).alias("p_buy"))
+    history_days = staged.orders.agg(F.datediff(F.lit(cutoff), F.min("order_date"))).first()[0] or 0
+    learning_days = min(horizon_days, max(history_days // 2, 1))
+    chance = _fit(_users_as_of(staged, cutoff - timedelta(days=learning_days), learning_days))
+    p_buy = 1 - (1 - chance) ** (horizon_days / learning_days)
+    return _users_as_of(staged, cutoff, horizon_days).select("user_id", "bought", p_buy.alias("p_buy"))
 
 
 def _users_as_of(staged: Staged, day: date, horizon_days: int) -> DataFrame:

@@ -1,53 +1,88 @@
-"""Behavioural segments of the user dimension, by k-means."""
+"""Behavioural segments of the user dimension, by k-means.
+
+The search starts from equal groups by activity and not at random, as MLlib's would. Its result is thus
+the same in every run, and never looser than that simple split.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.ordered import Ordered
 from tallyhouse.runtime.scratch import checkpointed
 
 MEASURES = ("n_events", "n_completed_orders", "lifetime_revenue")
 
+Centres = list[list[float]]
+
 _AXES = [f"axis_{number}" for number in range(len(MEASURES))]
-# A start can miss a rare point or leave a segment empty; the next one is tried only then.
-_STARTS = [("k-means||", 0), *(("random", seed) for seed in range(1, 5))]
+# The segments have settled once no more than this share of users is nearer to another segment's mean.
+_SETTLED_SHARE = 0.005
+_MAX_ITERATIONS = 300
 
 
 def user_segments(dimension: DataFrame, segments: int = 5) -> DataFrame:
-    """Cluster users by the standardised logarithms of their measures. Segment 0 has the fewest events.
+    """Cluster users by the standardised logarithms of their measures. Segment 0 has the fewest events."""
+    users = _placed(dimension)
+    # Many users share a point, so the distinct points are clustered, weighted by their users.
+    points = checkpointed(users.groupBy(*_AXES).count())
+    centres = _settle(points, _activity_group_means(users, segments))
+    return _with_nearest(users, centres, "segment").select("user_id", *MEASURES, "segment")
 
-    Many users share a point, so the distinct points are clustered, weighted by their users.
-    """
+
+def _placed(dimension: DataFrame) -> DataFrame:
     logarithms = (f"log1p(greatest(double({name}), 0d)) as {axis}" for name, axis in zip(MEASURES, _AXES))
     users = checkpointed(dimension.selectExpr("user_id", *MEASURES, *logarithms))
     spreads = users.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in _AXES)).first()
-    placed = users.withColumns(
+    return users.withColumns(
         {
             axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
             for axis, (mean, deviation) in zip(_AXES, spreads)
         }
     )
-    centres = _centres(checkpointed(placed.groupBy(*_AXES).count()), segments)
-    distances = ", ".join(map(_squared_distance, centres))
-    return placed.selectExpr("*", f"cast(array({distances}) as array<double>) as distances").selectExpr(
-        "user_id", *MEASURES, "int(array_position(distances, array_min(distances)) - 1) as segment"
-    )
 
 
-def _squared_distance(centre: list[float]) -> str:
-    return " + ".join(f"pow({axis} - {position!r}d, 2)" for axis, position in zip(_AXES, centre))
+def _activity_group_means(users: DataFrame, groups: int) -> Centres:
+    by_activity = Ordered.in_ranges(users.select("n_events", "user_id", *_AXES), [], ["n_events", "user_id"])
+    ranked = by_activity.running_sums({"rank": F.lit(1).cast("long")}, totals={"n": "rank"})
+    # As ntile would number them: the first n % groups groups have one user more.
+    size = f"(n div {groups})"
+    group = f"greatest((rank - 1) div ({size} + 1), (rank - 1 - n % {groups}) div greatest({size}, 1))"
+    means = ranked.groupBy(F.expr(group)).agg(F.array(*map(F.avg, _AXES)).alias("mean"))
+    return sorted(row.mean for row in means.collect())
+
+
+def _settle(points: DataFrame, centres: Centres) -> Centres:
+    """Move each centre to the mean of its users until hardly any changes sides. One row per centre is collected."""
+    earlier: Centres = []
+    for _ in range(_MAX_ITERATIONS):
+        assigned = _with_nearest(_with_nearest(points, earlier, "earlier_segment"), centres, "segment")
+        tallies = assigned.groupBy("segment").agg(
+            F.array(*(F.expr(f"sum(count * {axis}) / sum(count)") for axis in _AXES)).alias("mean"),
+            F.expr("sum(count) as n_users"),
+            F.expr("sum(if(segment = earlier_segment, 0, count)) as n_moved"),
+        )
+        found = tallies.collect()
+        means = [tally.mean for tally in found]
+        if len(means) < len(centres):
+            earlier, centres = [], sorted(means + _farthest_points(points, means, len(centres)))
+        elif sum(tally.n_moved for tally in found) <= _SETTLED_SHARE * sum(tally.n_users for tally in found):
+            return earlier
+        else:
+            earlier, centres = centres, sorted(means)
+    return centres
+
+
+def _farthest_points(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Find new centres for the empty segments, as far as there are more distinct points than centres."""
+    farthest = _with_nearest(points, centres, "segment").orderBy(F.desc("distance")).select(*_AXES).take(segments)
+    return [list(point) for point in farthest[: len(farthest) - len(centres)]]
 
 
-def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    few = points.select(*_AXES).take(segments + 1)
-    if len(few) <= segments:
-        return sorted(map(list, few))
-    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"), "count")
-    for mode, seed in _STARTS:
-        model = KMeans(k=segments, weightCol="count", initMode=mode, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+def _with_nearest(rows: DataFrame, centres: Centres, name: str) -> DataFrame:
+    """Add the number of each row's nearest centre, and its squared ``distance``."""
+    squares = (" + ".join(f"pow({axis} - {at!r}d, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
+    measured = rows.withColumn("distances", F.expr(f"cast(array({', '.join(squares)}) as array<double>)"))
+    nearest = F.array_min("distances")
+    return measured.withColumns({name: (F.array_position("distances", nearest) - 1).cast("int"), "distance": nearest})

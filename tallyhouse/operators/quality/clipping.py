@@ -19,6 +19,10 @@ BOUNDS = (
 )
 # Moments taken this many deviations from the mean lose too many digits and are taken again.
 _MAX_OFFSET_DEVIATIONS = 100
+# Values beyond this size are measured in units of its square, or their own squares would overflow.
+_HUGE = 2.0**300
+# Keeps a value that lies exactly on a bound from being removed by rounding.
+_TIE_ALLOWANCE = 1 + 1e-11
 
 
 @dataclass
@@ -28,6 +32,7 @@ class _Clipping:
     low: float = -math.inf
     high: float = math.inf
     centre: float = 0.0
+    unit: float = 1.0
     n_values: int = 0
     n_kept: int = 0
     n_rounds: int = 0
@@ -38,15 +43,18 @@ class _Clipping:
         self.n_values, self.n_kept = self.n_values or kept.n, kept.n
         if self.n_rounds == max_rounds:
             return False
-        mean, variance = self.centre + kept.offset, max(kept.square - kept.offset * kept.offset, 0.0)
-        if kept.least == kept.greatest:
-            mean, variance = kept.least, 0.0
-        elif mean != self.centre and abs(kept.offset) > _MAX_OFFSET_DEVIATIONS * math.sqrt(variance):
+        unit = _HUGE * _HUGE if max(-kept.least, kept.greatest) > _HUGE else 1.0
+        if unit != self.unit or not kept.least <= self.centre <= kept.greatest:
+            self.unit, self.centre = unit, min(max(self.centre, kept.least), kept.greatest)
+            return True
+        mean = self.centre + unit * kept.offset
+        deviation = unit * math.sqrt(max(kept.square - kept.offset * kept.offset, 0.0))
+        if abs(mean - self.centre) > _MAX_OFFSET_DEVIATIONS * deviation:
             self.centre = mean
             return True
-        reach = deviations * math.sqrt(variance)
         self.n_rounds += 1
-        self.centre, self.bounds = mean, (mean - reach, mean + reach)
+        self.centre, self.bounds = mean, (mean - deviations * deviation, mean + deviations * deviation)
+        reach = deviations * deviation * _TIE_ALLOWANCE
         self.low, self.high = max(self.low, mean - reach), min(self.high, mean + reach)
         return kept.least < self.low or kept.greatest > self.high
 
@@ -74,10 +82,11 @@ def _moments(counts: DataFrame, states: list[_Clipping], unsettled: list[int]) -
     """Measure the kept values around each column's centre. As arrays, the limits need no new generated code."""
     lows = double_array(state.low if number in unsettled else math.inf for number, state in enumerate(states))
     highs = double_array(state.high for state in states)
-    centres = double_array(state.centre for state in states)
+    centres = double_array(state.centre / state.unit for state in states)
+    units = double_array(state.unit for state in states)
     return (
         counts.where(f"value between {lows}[sample_no] and {highs}[sample_no]")
-        .selectExpr("*", f"value - {centres}[sample_no] as distance")
+        .selectExpr("*", f"value / {units}[sample_no] - {centres}[sample_no] as distance")
         .groupBy("sample_no")
         .agg(
             F.expr("sum(count) as n"),

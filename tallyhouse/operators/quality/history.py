@@ -26,7 +26,7 @@ def latest_run(results: DataFrame) -> DataFrame:
 
 def of_run(results: DataFrame, run_id: str | None = None) -> DataFrame:
     """Keep the results of one run, by default the latest. The id is a literal, so other runs' files are skipped."""
-    if run_id is None and (latest := latest_run(results).first()):
+    if run_id is None and (latest := latest_run(results).select("run_id").first()):
         run_id = latest.run_id
     return results.where(F.col("run_id") == F.lit(run_id))
 

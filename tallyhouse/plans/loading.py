@@ -14,9 +14,12 @@ from tallyhouse.operators.warehouse.landing import parse_lines, typed_rows, vali
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import LANDING_LINES, MONITORED_TABLES, RAW_TABLES
+from tallyhouse.sources.replay import increments
 from tallyhouse.sources.stored import Releases, StoredTable, UpsertTable
 from tallyhouse.sources.tables import require_allowed
 
+MAX_MERGES = 12
+
 
 def load_deliveries(lines: DataFrame, raw: Releases) -> DataFrame:
     """Replace the three raw tables by the newest sound delivery, and report on every delivery.
@@ -48,24 +51,21 @@ class MergedOrders:
     """Orders gathered from overlapping deliveries, and the lines that could not be read."""
 
     def __init__(self, folder: Folder):
-        lineage = "first_delivery_no int, last_delivery_no int, line_id bigint"
-        self.orders = UpsertTable(folder / "orders", f"{RAW_TABLES['raw_orders']}, {lineage}", ["order_id"])
+        schema = f"{RAW_TABLES['raw_orders']}, first_delivery_no int, last_delivery_no int, line_id bigint"
+        self.orders = UpsertTable(folder / "orders", schema, ["order_id"], resolve=_newest_orders)
         self.quarantine = UpsertTable(folder / "quarantine", f"{LANDING_LINES}, reason string", ["line_id"])
 
     def merge(self, lines: DataFrame) -> None:
-        """Upsert the order lines of one or more deliveries and quarantine the bad ones.
+        """Quarantine the bad order lines, and upsert the good ones delivery by delivery.
 
-        The line with the greatest delivery number, then line id, wins. The stored row competes by
-        the same rule, so merging a delivery again, or out of turn, does no harm.
+        The line with the greatest delivery number, then line id, wins whenever it was stored, so
+        merging a delivery again, or out of turn, does no harm.
         """
-        parsed = parse_lines(lines, "raw_orders")
+        self.quarantine.upsert(parse_lines(lines, "raw_orders").where("reason is not null"))
         lineage = "delivery_no as first_delivery_no", "delivery_no as last_delivery_no"
-        good = parsed.where("reason is null").selectExpr("*", *lineage)
-        writes = [
-            partial(self.orders.merge, _newest_orders(good), _newest_orders),
-            partial(self.quarantine.upsert, parsed.where("reason is not null")),
-        ]
-        side_by_side(lines.sparkSession, writes)
+        for delivery in _by_delivery(lines):
+            good = parse_lines(delivery, "raw_orders").where("reason is null").selectExpr("*", *lineage)
+            self.orders.upsert(good)
 
     def read(self) -> DataFrame:
         """Read one row per order."""
@@ -95,11 +95,18 @@ class MonitoredTables:
         return self._tables[name].read()
 
 
-def _newest_orders(*versions: DataFrame) -> DataFrame:
+def _by_delivery(lines: DataFrame) -> list[DataFrame]:
+    """Split lines into their deliveries, oldest first. A long backlog is merged several deliveries at a time."""
+    numbers = sorted(row.delivery_no for row in lines.select("delivery_no").distinct().take(MAX_MERGES + 1))
+    if len(numbers) > MAX_MERGES:
+        return increments(lines, "delivery_no", MAX_MERGES)
+    return [lines.where(F.col("delivery_no") == number) for number in numbers]
+
+
+def _newest_orders(versions: DataFrame) -> DataFrame:
     version = F.struct("last_delivery_no", "line_id", "user_id", "amount", "order_ts", "status")
     return (
-        stack(versions)
-        .groupBy("order_id")
+        versions.groupBy("order_id")
         .agg(F.min("first_delivery_no").alias("first_delivery_no"), F.max(version).alias("newest"))
         .select("order_id", "first_delivery_no", "newest.*")
     )

@@ -239,8 +239,7 @@ def load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every order, after merging the deliveries in ascending order."""
     merged = loading.MergedOrders(scratch_folder(spark, "merged-orders"))
-    for deliveries in increments(read_table(spark, data_dir, "landing_lines"), "delivery_no"):
-        merged.merge(deliveries)
+    merged.merge(read_table(spark, data_dir, "landing_lines"))
     return merged.read()
 
 

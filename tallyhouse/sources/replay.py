@@ -16,10 +16,15 @@ _CUT_ACCURACY = 100
 
 
 def even_cuts(rows: DataFrame, position: Column, parts: int = REPLAY_BATCHES) -> list[int]:
-    """Find the values of an integer ``position`` that cut the rows into parts of about equal size."""
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(position, shares, _CUT_ACCURACY)).first()[0] if shares else None
-    return cuts or [0] * len(shares)
+    """Find the values of an integer ``position`` that cut the rows into parts of about equal size.
+
+    The cuts ascend strictly and stay below the greatest position, so one very common value cannot swallow every part.
+    """
+    shares = [part / parts for part in range(1, parts + 1)]
+    ends = rows.agg(F.percentile_approx(position, shares, _CUT_ACCURACY)).first()[0] or [0] * parts
+    for part in reversed(range(parts - 1)):
+        ends[part] = min(ends[part], ends[part + 1] - 1)
+    return ends[:-1]
 
 
 def increments(rows: DataFrame, column: str, parts: int = REPLAY_BATCHES) -> list[DataFrame]:

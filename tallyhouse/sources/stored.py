@@ -158,8 +158,8 @@ class StoredTable(_Marked):
 class UpsertTable(StoredTable):
     """A keyed table in which the last write wins.
 
-    An upsert writes only its own rows, and readers pick the newest row of each key. If one batch
-    may hold a key several times, ``order`` names the columns that rank those rows.
+    An upsert writes only its own rows, and readers pick the newest row of each key. Where the rows
+    themselves say which is the newest, ``resolve`` reduces them to one per key, and a batch may hold several.
     """
 
     def __init__(
@@ -167,12 +167,12 @@ class UpsertTable(StoredTable):
         folder: Folder,
         schema: str,
         key: Sequence[str],
-        order: Sequence[str] = (),
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int | None = COMPACT_AFTER_BATCHES,
     ):
         super().__init__(folder, schema, compact_after)
         self.key = list(key)
-        self.order = list(order)
+        self._resolve = resolve
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Insert new keys, replace the rows of known ones, and return the batch as stored."""
@@ -203,9 +203,11 @@ class UpsertTable(StoredTable):
         return self._scan(writes, StructType([*self.schema, StructField(_SEQUENCE, LongType())]))
 
     def _newest(self, versions: DataFrame, writes: list[_Write]) -> DataFrame:
-        if len(writes) > 1 or self.order:
-            versions = last_per_key(versions, self.key, [_SEQUENCE, *self.order])
-        return versions.drop(_SEQUENCE)
+        if self._resolve:
+            versions = self._resolve(versions)
+        elif len(writes) > 1:
+            versions = last_per_key(versions, self.key, [_SEQUENCE])
+        return versions.to(self.schema)
 
 
 class InsertOnceTable(StoredTable):

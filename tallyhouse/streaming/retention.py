@@ -8,11 +8,13 @@ one micro-batch, and still drops, stores and alerts exactly as one that kept pac
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.operators.metrics import windows
 from tallyhouse.operators.metrics.alerts import Rules
 from tallyhouse.operators.metrics.lateness import Retention, arrivals, with_lag
@@ -35,7 +37,9 @@ class RetainedMetrics:
     """
 
     def __init__(self, folder: Folder, retention: Retention):
-        self.table = UpsertTable(folder, RETAINED_METRICS, ["window_start"], order=["flush"])
+        # A window's count only grows, so its fullest row is that of its last flush.
+        fullest = partial(last_per_key, key=["window_start"], order=["total"])
+        self.table = UpsertTable(folder, RETAINED_METRICS, ["window_start"], resolve=fullest)
         self.retention = retention
 
     def apply(self, events: DataFrame, batch: str) -> float:

@@ -167,3 +167,16 @@ def test_clipping_keeps_its_digits_and_its_limit(spark, max_rounds):
     }
     for _, name, *found in rows_of(clipped_bounds(spark, frames, max_rounds=max_rounds)):
         assert tuple(found) == pytest.approx(clipped(columns[name], max_rounds), rel=1e-13)
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        ([1.0] * 90 + [2.0] * 10, (100, 100, 1, 0.2, 2.0)),
+        ([5.0] * 90 + [7.0] * 10, (100, 100, 1, 3.4, 7.0)),
+        ([1.0, 3.0] * 50 + [1e200], (101, 100, 2, -1, 5)),
+    ],
+)
+def test_clipping_keeps_values_on_the_bound_and_removes_enormous_ones(spark, values, expected):
+    proposal = clipped_bounds(spark, {("t", "x"): literal_rows(spark, zip(values), "value double")})
+    assert_rows(proposal, [("t", "x", *expected)])

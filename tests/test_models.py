@@ -1,6 +1,6 @@
 """Models must beat simple baselines on rows that they have not seen, and never learn from the future."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -13,7 +13,7 @@ from tallyhouse.operators.models.evaluation import area_under_roc
 from tallyhouse.operators.warehouse.staging import stage
 from tallyhouse.queries import models
 from tallyhouse.sources.tables import read_raw_tables
-from tests.support import assert_rows, duckdb_over
+from tests.support import assert_rows, duckdb_over, table
 
 
 def auc(scores, labels):
@@ -59,7 +59,44 @@ def test_a_flood_and_a_stray_old_event_do_not_bend_the_forecast(spark):
     flood = spark.range(5_000).selectExpr("timestamp_ntz '2024-01-27 09:00:00'")
     stray = spark.range(1).selectExpr("timestamp_ntz '2023-06-01'")
     events = steady.union(flood).union(stray).selectExpr("event_ts", "date(event_ts) as event_date")
-    assert_rows(forecast.traffic_forecast(events, date(2024, 1, 29), days=7).select("forecast_events"), [(1,)] * 168)
+    assert_rows(forecast.traffic_forecast(events, date(2024, 1, 29), weeks=1).select("forecast_events"), [(1,)] * 168)
+
+
+@pytest.mark.parametrize(
+    "hourly_rate",
+    [
+        pytest.param(lambda day, hour: np.where(day % 7 == 5, 120, 20), id="busy Saturdays"),
+        pytest.param(lambda day, hour: np.where(day > 41, 60, 20) + hour, id="a step"),
+        pytest.param(lambda day, hour: (20 + day) * (1 + hour / 12), id="steady growth"),
+        pytest.param(lambda day, hour: 3 * np.where(day % 7 < 5, hour, 23 - hour), id="other hours at weekends"),
+    ],
+)
+def test_the_forecast_follows_other_kinds_of_traffic(spark, hourly_rate):
+    counts = np.random.default_rng(1).poisson(hourly_rate(*np.divmod(np.arange(91 * 24), 24)))
+    events = literal_rows(spark, enumerate(counts.tolist()), "hour int, n int").selectExpr(
+        "timestampadd(hour, hour, timestamp_ntz '2024-01-01') as event_ts", "explode(array_repeat(1, n))"
+    )
+    hours = forecast.traffic_forecast(events.selectExpr("*", "date(event_ts) as event_date"), date(2024, 3, 18))
+    error = np.mean([(hour.forecast_events - hour.actual_events) ** 2 for hour in hours.collect()])
+    assert error < np.mean((np.tile(counts[-504:-336], 2) - counts[-336:]) ** 2)
+
+
+@pytest.mark.parametrize(("history_days", "daily_rate"), [(430, 0.002), (28, 0.01)])
+def test_propensity_learns_from_long_and_from_short_histories(spark, history_days, daily_rate):
+    cutoff, n_users = datetime(2024, 3, 4), 2_000
+    rates = np.where(np.arange(n_users) % 4, daily_rate, 10 * daily_rate)
+    ordered = np.random.default_rng(2).random((n_users, history_days + 28)) < rates[:, None]
+    first = cutoff - timedelta(days=history_days)
+    orders = [
+        (n, user, Decimal("1.00"), first + timedelta(days=day), "completed")
+        for n, (user, day) in enumerate(np.argwhere(ordered).tolist())
+    ]
+    users = [(user, first.date(), "se", "free") for user in range(n_users)]
+    raw = {"raw_users": users, "raw_events": [], "raw_orders": orders}
+    staged = stage({name: table(spark, name, rows) for name, rows in raw.items()})
+    scored = propensity.purchase_propensity(staged, cutoff.date()).orderBy("user_id").toArrow().to_pandas()
+    assert auc(scored.p_buy, scored.bought) >= auc(ordered[:, :history_days].sum(1), scored.bought) - 0.01
+    assert np.mean((scored.p_buy - scored.bought) ** 2) < scored.bought.var(ddof=0)
 
 
 def test_propensity_beats_counting_past_orders(spark, medium_data):
@@ -99,12 +136,23 @@ def test_segments_are_stable_and_tighter_than_activity_quintiles(request, spark,
     assert own.sum() <= sum(((group - group.mean(0)) ** 2).sum() for group in np.array_split(points, 5))
 
 
-@pytest.mark.parametrize("n_points", [1, 5, 6])
-def test_rare_points_get_segments_of_their_own(spark, n_points):
-    events = [0] * 500 + [1_000 + n for n in range(n_points - 1)]
+def segmented_by_events(spark, events):
     schema = "user_id long, n_events long, n_completed_orders long, lifetime_revenue decimal(14,2)"
     dimension = literal_rows(spark, [(n, count, 1, Decimal("-1.00")) for n, count in enumerate(events)], schema)
-    assert {user.segment for user in segments.user_segments(dimension).collect()} == set(range(min(n_points, 5)))
+    return segments.user_segments(dimension).collect()
+
+
+@pytest.mark.parametrize("n_points", [1, 3, 5, 6])
+def test_rare_points_get_segments_of_their_own(spark, n_points):
+    events = [0] * 500 + [1_000 + n for n in range(n_points - 1)]
+    assert {user.segment for user in segmented_by_events(spark, events)} == set(range(min(n_points, 5)))
+
+
+def test_a_few_outliers_take_no_segment_from_a_large_group(spark):
+    users = segmented_by_events(spark, [0, 1, 3, 7, 15] * 1_000 + [40, 90, 200])
+    assert {
+        (user.n_events, user.segment) for user in users if user.n_events < 40
+    } == set(zip([0, 1, 3, 7, 15], range(5)))
 
 
 @pytest.mark.parametrize("data", ["odd_data", "empty_data"])

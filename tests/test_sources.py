@@ -142,6 +142,11 @@ def test_increments_are_consecutive_and_keep_ties_together(spark):
     assert max(parts[0]) < min(parts[1]) and max(parts[1]) < min(parts[2])
 
 
+def test_a_very_common_value_does_not_swallow_every_increment(spark):
+    rows = spark.range(100).selectExpr("least(id, 2) as n")
+    assert [part.count() for part in increments(rows, "n")] == [1, 1, 98]
+
+
 def test_a_restricted_reader_refuses_other_tables(spark, small_data):
     read = restricted(folder_reader(spark, small_data), ["orders_clean"])
     assert "amount" in read("orders_clean").columns

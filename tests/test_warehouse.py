@@ -187,6 +187,14 @@ def test_deliveries_can_be_merged_singly_repeatedly_and_out_of_turn(spark, folde
     assert merged.quarantine.read().count() == 6
 
 
+def test_a_long_backlog_of_deliveries_is_merged_whole(spark, folder):
+    lines = [(n, n, "raw_orders", f"{n % 30},1,{n},2024-01-01 00:00:00,placed") for n in range(40)]
+    merged = loading.MergedOrders(folder)
+    merged.merge(table(spark, "landing_lines", lines))
+    found = merged.read().select("order_id", "first_delivery_no", "last_delivery_no")
+    assert_rows(found, [(n, n, n + 30 if n < 10 else n) for n in range(30)])
+
+
 def test_an_increment_survives_a_stop_and_rewrites_only_its_days(spark, folder, odd_data):
     staged = stage(read_raw_tables(spark, odd_data))
     is_late = "event_date = date '2024-01-11' and event_id % 2 = 0"
