@@ -57,6 +57,11 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.run_summaries(_results(spark, data_dir))
 
 
+def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One overall score per run, from the checks of all its tables together."""
+    return scoring.table_scores(_results(spark, data_dir), history.RUN).withColumnRenamed("table_score", "score")
+
+
 def quality_scores_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's score over the whole history, to rank tables by their long-run quality."""
     return scoring.table_scores(_results(spark, data_dir), ["table_name"])

@@ -17,6 +17,11 @@ SCORE_TRENDS = f"with {_HISTORY} select * from scores"
 RUN_SCORES = f"with {_HISTORY} select * from scores semi join latest using (run_id)"
 APPEND_RESULTS = f"with {_HISTORY} select * exclude (detail) from mended join scores using (run_id, run_ts, table_name)"
 
+QUALITY_SCORE = f"""
+with {_HISTORY} select run_id, run_ts, round(100 * sum(weight * score) / sum(weight), 4) as score
+from weighted group by 1, 2
+"""
+
 QUALITY_SCORES_BY_TABLE = f"""
 with {_HISTORY} select table_name, round(100 * sum(weight * score) / sum(weight), 4) as table_score
 from weighted group by 1

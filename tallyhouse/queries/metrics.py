@@ -52,6 +52,16 @@ def tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.tumbling_counts(read_table(spark, data_dir, "stream_events"))
 
 
+def events_per_minute(spark: SparkSession, data_dir: str, window_seconds: int = 5 * MINUTE) -> DataFrame:
+    """Each window's event rate, beside the count that it comes from."""
+    return _rates(spark, data_dir, window_seconds).select("window_start", "window_end", "total", "events_per_minute")
+
+
+def conversion_rate(spark: SparkSession, data_dir: str, window_seconds: int = MINUTE) -> DataFrame:
+    """Each window's conversion rate, beside the page views and purchases that it comes from."""
+    return _rates(spark, data_dir, window_seconds).drop("total", "events_per_minute")
+
+
 def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event rate and conversion rate of one-minute and five-minute windows."""
     return windows.window_metrics(read_table(spark, data_dir, "stream_events"), [MINUTE, 5 * MINUTE])
@@ -166,6 +176,11 @@ def stream_health(spark: SparkSession, data_dir: str, now: float = NOW_SECONDS)
     return series.stream_health(writes, attempts, now)
 
 
+def _rates(spark: SparkSession, data_dir: str, window_seconds: int) -> DataFrame:
+    counts = windows.window_counts(read_table(spark, data_dir, "stream_events"), window_seconds)
+    return counts.withColumns(windows.rates(window_seconds))
+
+
 def _current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.current_metrics(read_table(spark, data_dir, "metric_writes"))
 

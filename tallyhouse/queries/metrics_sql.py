@@ -99,6 +99,18 @@ select window_start, window_start + 60 as window_end, event_type, sum(n)::bigint
 from entries group by window_start, event_type
 """
 
+EVENTS_PER_MINUTE = f"""
+with {usable}, counts as (select floor(event_ts / 300) * 300 as start, count(*) as total from usable group by 1)
+select start as window_start, start + 300 as window_end, total, total / 5 as events_per_minute from counts
+"""
+
+CONVERSION_RATE = f"""
+with {usable}
+select window_start, window_start + 60 as window_end, count(*) filter (event_type = 'page_view') as page_view,
+       count(*) filter (event_type = 'purchase') as purchase, {conversion} as conversion_rate
+from usable group by window_start
+"""
+
 WINDOW_METRICS = f"""
 with {usable},
 wide as (select window_seconds, floor(event_ts / window_seconds) * window_seconds as window_start,

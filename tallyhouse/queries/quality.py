@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import utc
 from tallyhouse.operators.frames import labelled, literal_rows, stack
 from tallyhouse.operators.quality import checks, clipping, profiling, timeline
 from tallyhouse.operators.quality.samples import sample
@@ -22,7 +23,7 @@ from tallyhouse.queries import NOW
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.schemas import MONITORED_TABLES
 from tallyhouse.sources.suites import load_suites
-from tallyhouse.sources.tables import folder_reader, read_raw_tables, read_table, restricted
+from tallyhouse.sources.tables import folder_reader, read_raw_tables, read_table, restricted, select
 
 SUITES = Path(__file__).parent / "suites"
 AMOUNT_BOUNDS = (0, 10_000)
@@ -86,6 +87,12 @@ BOUNDED_COLUMNS = (
 )
 
 
+def table_scan(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The drifted orders as a check at ``now`` may see them, read by parameterised SQL through the allowed list."""
+    read = restricted(folder_reader(spark, data_dir), MONITORED_TABLES)
+    return select(spark, read, "select * from {orders_drifted} where (created_at > :now) is not true", now=utc(now))
+
+
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each expectation, the columns that its table lacks or holds with another type. Reads no rows."""
     read = folder_reader(spark, data_dir)

@@ -176,6 +176,8 @@ from generate_series(timestamp '2026-05-15', timestamp '2026-06-15', interval 1
 group by midnight
 """
 
+TABLE_SCAN = f"select * from orders_drifted where created_at is null or epoch_us(created_at) <= {_NOW}"
+
 TABLE_REPLACE = " union all ".join(
     f"select '{table}' as table_name, * replace ({_AMOUNT} as amount) from {table}" for table in _TABLES
 )

@@ -20,8 +20,9 @@ from tallyhouse.plans.incremental import DailyFacts
 from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import scratch_folder, temporary_folder
-from tallyhouse.schemas import MONITORED_ORDERS
+from tallyhouse.schemas import MESSAGES, MONITORED_ORDERS
 from tallyhouse.sources.replay import Replay
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming import alerting, distinct, monitors, processor, retention, visits
@@ -38,6 +39,14 @@ ORDER_SHARES = {
 log = logging.getLogger(__name__)
 
 
+def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the topic, consumed from the earliest on and archived once."""
+    folder = scratch_folder(spark, "archive")
+    archive = StoredTable(folder / "messages", MESSAGES)
+    Runner(folder / "checkpoint", None).run(partial(processor.archive_topic, _topic(spark, data_dir), archive))
+    return archive.read()
+
+
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event rate and conversion rate per minute, as the processor keeps them from the topic."""
     store = _consume_topic(spark, data_dir, rules=None)
@@ -150,9 +159,13 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.days.read()
 
 
+def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    return FolderTopic(Folder(spark, table_path(data_dir, "topic_messages")))
+
+
 def _consume_topic(spark: SparkSession, data_dir: str, rules: Rules | None) -> MetricStore:
     folder = scratch_folder(spark, "live-path")
-    topic, store = FolderTopic(Folder(spark, table_path(data_dir, "topic_messages"))), MetricStore(folder)
+    topic, store = _topic(spark, data_dir), MetricStore(folder)
     Runner(folder / "checkpoint", flush_seconds=None).run(partial(processor.process_topic, topic, store, rules=rules))
     return store
 

@@ -4,6 +4,7 @@ from tallyhouse.queries.drift_sql import comparison
 from tallyhouse.queries.metrics_sql import breached, conversion, decoded, minute_metrics, minute_rates, usable
 from tallyhouse.queries.quality_sql import present_share, range_share
 
+STREAM_SOURCE = "select * from topic_messages"
 STREAM_WINDOW_METRICS = f"with {decoded} {minute_metrics('topic_events')}"
 
 STREAM_RESUME = f"""

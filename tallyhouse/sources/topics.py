@@ -58,7 +58,7 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Messages on a Kafka topic. Needs the ``spark-sql-kafka-0-10`` package."""
+    """Messages on a Kafka topic. Needs the ``spark-sql-kafka-0-10`` package, whose sink may repeat a message."""
 
     spark: SparkSession
     servers: str

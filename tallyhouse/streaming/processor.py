@@ -13,7 +13,7 @@ from tallyhouse.operators.metrics import messages, windows
 from tallyhouse.operators.metrics.alerts import Rules
 from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.runtime.files import Folder
-from tallyhouse.sources.stored import UpsertTable
+from tallyhouse.sources.stored import StoredTable, UpsertTable
 from tallyhouse.sources.topics import Topic
 from tallyhouse.streaming.runner import Job, Runner
 
@@ -40,6 +40,11 @@ def process_topic(
     return metrics + runner.start("rejects", messages.find_rejects(arriving, max_lead), store.rejects.append)
 
 
+def archive_topic(topic: Topic, archive: StoredTable, runner: Runner) -> Job:
+    """Store every message once and unchanged, so that metrics can be rebuilt after the broker has let it go."""
+    return runner.start("archive", topic.subscribe(), archive.append)
+
+
 def process_events(
     events: DataFrame,
     store: MetricStore,
