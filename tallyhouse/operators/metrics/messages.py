@@ -40,13 +40,18 @@ def encode_events(events: DataFrame) -> DataFrame:
 def event_fields(messages: DataFrame) -> DataFrame:
     """Add the five event fields to each message, each null where it is missing or unreadable.
 
-    ``is_object`` tells whether the message was UTF-8 holding exactly one standard JSON object.
+    ``is_object`` tells whether the message was UTF-8 holding exactly one standard JSON object, and
+    ``stated_time`` is its time as written. Nearly all messages are plain events, whose values lie between
+    their quotes; only the rest need the JSON parser.
     """
-    return _with_time(_with_payload(messages)).select(
-        *messages.columns,
-        F.isnotnull("payload").alias("is_object"),
-        *(_string_field(name).alias(name) for name in TEXT_FIELDS),
-        "event_ts",
+    time = "btrim(element_at(pieces, -1), ': }')"
+    texts = "".join(f"pieces[{4 * at + 3}] as {name}, " for at, name in enumerate(TEXT_FIELDS))
+    plain = F.expr(f"struct(true as is_object, {texts}{time} as stated_time, double({time}) as event_ts)")
+    return (
+        messages.withColumn("pieces", F.when(_is_plain_event(), F.split(_text(), '"')))
+        .withColumn("plain", F.when(F.isnotnull("pieces"), F.array(plain)))
+        # As a generator's output the fields are computed once, however many filters follow.
+        .select(*messages.columns, F.inline(F.coalesce("plain", F.transform(_parsed(), _payload_fields))))
     )
 
 
@@ -89,15 +94,17 @@ def normalize_event_time(messages: DataFrame, window_seconds: int = MINUTE, stri
     An unreadable time has the ``time_form`` 'invalid', or fails the query if ``strict`` is set.
     """
     complaint = F.concat(F.lit("Invalid event time in message "), "message_id")
-    notation = F.when(F.isnull("epoch_text"), "iso").otherwise("epoch")
+    stated = F.col("stated_time")
+    is_iso = stated.contains(":")
+    notation = F.when(is_iso, "iso").otherwise("epoch")
     time_form = F.when(is_event_time("event_ts"), notation).otherwise(F.raise_error(complaint) if strict else "invalid")
     is_valid = F.col("time_form") != "invalid"
     start = F.when(is_valid, window_start(F.col("event_ts"), window_seconds))
     # Rounded as a decimal, since a double cannot hold every microsecond of the accepted range.
     # Text such as 1e-999999999 is zero, and must not be spelt out.
-    exact = F.coalesce("iso_seconds", F.col("epoch_text").try_cast(EXACT_SECONDS))
+    exact = F.when(is_iso, iso_seconds(stated)).otherwise(number_text(stated).try_cast(EXACT_SECONDS))
     seconds = F.when(F.col("event_ts") == 0, 0).otherwise(exact)
-    timed = _with_time(_with_payload(messages).where("payload.event_ts is not null"))
+    timed = event_fields(messages).where(stated.isNotNull())
     return timed.withColumn("time_form", time_form).select(
         "message_id",
         "time_form",
@@ -115,20 +122,8 @@ def _is_plain_event() -> Column:
     return F.is_valid_utf8(_text()) & _text().rlike(_PLAIN_EVENT)
 
 
-def _with_payload(messages: DataFrame) -> DataFrame:
-    """Add the struct ``payload`` with the text of each field; null unless the message is exactly one JSON object.
-
-    Nearly all messages are plain events, whose values lie between their quotes. Only the rest need the parser.
-    """
-    values = "".join(f"pieces[{4 * at + 3}] as {name}, " for at, name in enumerate(TEXT_FIELDS))
-    plain = F.expr(f"struct({values}btrim(element_at(pieces, -1), ': }}') as event_ts, '' as _end)")
-    split = messages.withColumn("pieces", F.when(_is_plain_event(), F.split(_text(), '"')))
-    parsed = _with_parsed(split.withColumn("plain", F.when(F.isnotnull("pieces"), plain)), F.isnull("plain"))
-    return parsed.withColumn("payload", F.coalesce("plain", "parsed"))
-
-
-def _with_parsed(messages: DataFrame, is_wanted: Column) -> DataFrame:
-    """Add the struct ``parsed`` to the wanted messages that are exactly one standard JSON object.
+def _parsed() -> Column:
+    """Parse a message into an array of one payload, which is null unless the message is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the message is parsed as
     the first item of a list whose second must be an end marker: a hash of the message itself.
@@ -136,27 +131,25 @@ def _with_parsed(messages: DataFrame, is_wanted: Column) -> DataFrame:
     marker = F.xxhash64("msg_value").cast("string")
     framed = F.concat(F.lit('{"items":['), _text(), F.lit(',{"_end":"'), marker, F.lit('"}]}'))
     schema = f"items array<struct<{_PAYLOAD}>>, corrupt string"
-    items = F.from_json(F.when(is_wanted & F.is_valid_utf8(_text()), framed), schema, _STANDARD_JSON)
-    is_whole = F.isnull("corrupt") & (F.get("items", 1)["_end"] == marker)
-    return _computed_once(messages, items).withColumn("parsed", F.when(is_whole, F.get("items", 0)))
 
+    def payload(frame: Column) -> Column:
+        is_whole = frame["corrupt"].isNull() & (F.get(frame["items"], 1)["_end"] == marker)
+        return F.when(is_whole, F.get(frame["items"], 0))
 
-def _with_time(parsed: DataFrame) -> DataFrame:
-    """Read the stated time as ``epoch_text`` or as ``iso_seconds``, and from either as ``event_ts``."""
-    stated = F.col("payload.event_ts")
-    numbers = parsed.withColumn("number", number_text(stated))
-    iso = F.when(F.isnull("number"), iso_seconds(stated))
-    readings = F.struct(F.expr("number as epoch_text"), F.expr("double(number) as epoch"), iso.alias("iso_seconds"))
-    return _computed_once(numbers, readings).withColumn("event_ts", F.expr("coalesce(epoch, double(iso_seconds))"))
+    return F.transform(F.array(F.from_json(F.when(F.is_valid_utf8(_text()), framed), schema, _STANDARD_JSON)), payload)
 
 
-def _string_field(name: str) -> Column:
-    """Return a field if it is a JSON string. Only text such as 7 or true needs a second parse, for its type."""
-    text = F.col("payload")[name]
-    typed = F.from_json(_text(), f"{name} variant")[name]
-    return F.when(text.rlike(_LIKE_NO_STRING), F.when(F.schema_of_variant(typed) == "STRING", text)).otherwise(text)
+def _payload_fields(payload: Column) -> Column:
+    stated = payload["event_ts"]
+    return F.struct(
+        payload.isNotNull().alias("is_object"),
+        *(_if_string(payload[name], name).alias(name) for name in TEXT_FIELDS),
+        stated.alias("stated_time"),
+        F.coalesce(number_text(stated).cast("double"), iso_seconds(stated).cast("double")).alias("event_ts"),
+    )
 
 
-def _computed_once(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add a costly struct's fields through a generator, which keeps Spark from copying it into later filters."""
-    return rows.select("*", F.inline(F.array(struct)))
+def _if_string(text: Column, name: str) -> Column:
+    """Keep a field's text if it was a JSON string. Only text such as 7 or true needs a second parse to tell."""
+    typed = F.from_json(_text(), f"{name} variant")[name]
+    return F.when(text.rlike(_LIKE_NO_STRING), F.when(F.schema_of_variant(typed) == "STRING", text)).otherwise(text)
