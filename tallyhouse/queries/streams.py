@@ -96,7 +96,7 @@ def stream_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per minute that count a redelivered event once."""
     metrics = distinct.DistinctMetrics(scratch_folder(spark, "distinct-metrics"))
     with _replaying(read_table(spark, data_dir, "stream_events"), _arrival()) as (replay, runner):
-        distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay)
+        distinct.count_distinct(replay.stream(), metrics, runner).feed(replay)
     return metrics.read()
 
 

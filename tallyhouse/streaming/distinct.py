@@ -41,7 +41,7 @@ class DistinctMetrics(Rollup):
         return self.summary.read().withColumns(windows.rates(self.window_seconds)).drop(*windows.COUNTS)
 
 
-def process_distinct_events(events: DataFrame, metrics: DistinctMetrics, runner: Runner) -> Job:
+def count_distinct(events: DataFrame, metrics: DistinctMetrics, runner: Runner) -> Job:
     """Keep the metrics of distinct events current, across batches and restarts."""
     return runner.start("distinct-metrics", events, metrics.apply)
 

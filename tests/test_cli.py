@@ -1,11 +1,15 @@
 """The commands, chained as an operator would chain them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.cli.metrics import EVENT_JOBS
+from tallyhouse.plans.incremental import DailyFacts
 from tallyhouse.queries.quality import SUITES
+from tallyhouse.runtime.files import Folder
 from tests.odd_rows import SOUND_WAREHOUSE
-from tests.support import write_tables
+from tests.support import assert_rows, write_tables
 
 NOW = "--now 2026-06-14T12:00:00Z"
 
@@ -39,6 +43,19 @@ def test_from_events_to_a_healthy_live_path(run, tmp_path, small_data, capsys):
     assert "breached threshold (> 1.0)" in capsys.readouterr().out
 
 
+def test_an_increment_counts_once_per_name(spark, run, tmp_path):
+    increment = f"increment --input {write_tables(tmp_path / 'new', SOUND_WAREHOUSE)} --warehouse {tmp_path}"
+    assert [run(f"{increment} --name {name}") for name in ("monday", "monday", "tuesday")] == [0, 0, 0]
+    assert_rows(DailyFacts(Folder(spark, tmp_path / "daily_facts")).read().select("dau", "n_events"), [(2, 6)])
+
+
+@pytest.mark.parametrize("job", EVENT_JOBS)
+def test_each_further_event_job_can_follow_a_topic(run, tmp_path, small_data, job):
+    folders = f"--store {tmp_path}/live --checkpoint {tmp_path}/progress"
+    assert run(f"follow {job} --topic {small_data}/topic_messages.parquet {folders} --once") == 0
+    assert any(pq.read_metadata(part).num_rows for part in (tmp_path / "live" / job).rglob("*.parquet"))
+
+
 def test_the_processor_refuses_a_missing_topic_and_changed_settings(run, tmp_path, small_data, caplog):
     process = f"process --store {tmp_path}/live --checkpoint {tmp_path}/progress --once --topic {small_data}"
     assert run(f"{process}/absent") == 2

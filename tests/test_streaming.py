@@ -162,8 +162,8 @@ def test_redeliveries_are_recognised_after_a_crash(spark, folder, runner):
     replay = Replay(events, F.unix_seconds("received_at"), folder / "replay", [0])
     metrics = distinct.DistinctMetrics(folder)
     with stopping_at(metrics.summary, "upsert"):
-        distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay, [0])
-    distinct.process_distinct_events(replay.stream(), metrics, runner).feed(replay, [1])
+        distinct.count_distinct(replay.stream(), metrics, runner).feed(replay, [0])
+    distinct.count_distinct(replay.stream(), metrics, runner).feed(replay, [1])
     assert_rows(metrics.read(), [(0, 2, 1)])
 
 
