@@ -17,12 +17,12 @@ _HOT_KEY_PROBE_SHARE = 0.01
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the last row of each key. Each task picks its own first, so at most one per task is shuffled."""
+    """Keep the last row of each key. As an aggregate, this shuffles at most one row per key and task."""
     return _one_per_key(rows, key, order, F.max_by)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key. Each task picks its own first, so at most one per task is shuffled."""
+    """Keep the first row of each key. As an aggregate, this shuffles at most one row per key and task."""
     return _one_per_key(rows, key, order, F.min_by)
 
 
