@@ -23,14 +23,14 @@ from tallyhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallyhouse.streaming import distinct, processor, visits
 from tallyhouse.streaming.runner import FLUSH_SECONDS, Job, Runner
 
-METRIC_REPORTS: dict[str, Callable[[MetricStore], DataFrame]] = {
-    "latest": lambda store: series.latest_metric_values(store.metrics.read(), store.alerts.read()),
-    "newest": lambda store: series.newest(store.metrics.read(), "window_start", series.NEWEST_METRICS),
-    "series": lambda store: series.metric_series(store.metrics.read()),
-    "gaps": lambda store: series.metric_gaps(store.metrics.read()),
-    "alerts": lambda store: series.newest(store.alerts.read(), "ts", series.NEWEST_ALERTS),
-    "episodes": lambda store: alert_episodes(store.alerts.read()),
-    "rejects": lambda store: store.rejects.read(),
+METRIC_REPORTS: dict[str, Callable[[MetricStore, int], DataFrame]] = {
+    "latest": lambda store, _: series.latest_metric_values(store.metrics.read(), store.alerts.read()),
+    "newest": lambda store, _: series.newest(store.metrics.read(), "window_start", series.NEWEST_METRICS),
+    "series": lambda store, _: series.metric_series(store.metrics.read()),
+    "gaps": lambda store, window_seconds: series.metric_gaps(store.metrics.read(), window_seconds),
+    "alerts": lambda store, _: series.newest(store.alerts.read(), "ts", series.NEWEST_ALERTS),
+    "episodes": lambda store, window_seconds: alert_episodes(store.alerts.read(), window_seconds),
+    "rejects": lambda store, _: store.rejects.read(),
 }
 EVENT_JOBS: dict[str, Callable[[DataFrame, Folder, Runner], Job]] = {
     "counts": lambda events, folder, run: processor.count_by_type(events, processor.window_counts_table(folder), run),
@@ -86,7 +86,7 @@ def health(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def metrics_report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Report on the stored metrics and alerts."""
-    return deliver(METRIC_REPORTS[args.report](MetricStore(Folder(spark, args.store))), args)
+    return deliver(METRIC_REPORTS[args.report](MetricStore(Folder(spark, args.store)), args.window_seconds), args)
 
 
 def register(commands: Commands) -> None:
@@ -105,7 +105,10 @@ def register(commands: Commands) -> None:
     sub.add_argument("--poll-seconds", type=float, help="repeat at this interval until stopped")
 
     _with_lookback(commands.add("health", health, "store"), series.HEALTH_LOOKBACK_WINDOWS)
-    with_output(commands.add("metrics", metrics_report, "store")).add_argument("report", choices=METRIC_REPORTS)
+
+    sub = with_output(commands.add("metrics", metrics_report, "store"))
+    sub.add_argument("report", choices=METRIC_REPORTS)
+    sub.add_argument("--window-seconds", type=int, default=MINUTE)
 
 
 def _with_topic(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -63,7 +63,7 @@ def decode_events(messages: DataFrame, max_seconds_ahead: float | None = None) -
     """
     accepted = F.lit(EVENT)
     if max_seconds_ahead is not None:
-        ahead = F.col("event_ts") - epoch_seconds("received_at")
+        ahead = F.col("event_ts") - epoch_seconds(F.coalesce("received_at", F.current_timestamp()))
         accepted = F.when(ahead > max_seconds_ahead, PREMATURE).otherwise(EVENT)
     is_complete = F.isnotnull("event_type") & is_event_time("event_ts")
     outcome = F.when(~F.col("is_object"), UNDECODABLE).when(is_complete, accepted).otherwise(INCOMPLETE)

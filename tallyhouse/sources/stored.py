@@ -129,6 +129,11 @@ class StoredTable(_Marked):
             finished = self._finished()
         return self._write(rows, self._next(finished, _ADDS, batch))
 
+    def append_if_any(self, rows: DataFrame, batch: str) -> None:
+        """Store a batch of rare rows, such as rejects. An empty one leaves no folder behind."""
+        if not rows.isEmpty():
+            self.append(rows, batch)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Swap the whole contents for these rows and return them as stored."""
         return self._write(rows, self._next(self._finished(), _REPLACES))

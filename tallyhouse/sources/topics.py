@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -19,8 +21,12 @@ _OFFSET_BITS = 47
 class Topic(Protocol):
     """A place to publish events and to consume them as messages."""
 
+    @property
+    def keeps_order(self) -> bool:
+        """Whether a consumer's batches follow the order of arrival, as a retention needs it."""
+
     def publish(self, events: DataFrame) -> None:
-        """Write events as JSON messages keyed by session, each session's in order of ``received_at``."""
+        """Add events as JSON messages keyed by session, each session's in order of ``received_at``."""
 
     def subscribe(self) -> DataFrame:
         """Stream the messages, from the earliest one unless the consumer has a checkpoint."""
@@ -28,27 +34,36 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. Within one publication, ``message_id`` and file order follow arrival."""
+    """Messages as Parquet files. A publication appears all at once; within it, ids and file names follow arrival."""
 
     folder: Folder
     max_bytes_per_batch: int | None = None
 
+    @property
+    def keeps_order(self) -> bool:
+        # Under a limit, Spark takes files in the order in which their writers happened to finish.
+        return not self.max_bytes_per_batch
+
     def publish(self, events: DataFrame) -> None:
         # Ordering by time orders every session, and spreads a very busy one over all tasks.
         # The origin does the same for a flood of events with one time.
         spread = events.withColumn("origin", F.spark_partition_id()).repartitionByRange("received_at", "origin")
         ordered = spread.sortWithinPartitions("received_at")
         numbered = encode_events(ordered).select(F.monotonically_increasing_id().alias("message_id"), "*")
-        numbered.write.mode("append").parquet(self.folder.path)
+        # Readers pass over names that begin with an underscore.
+        name = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        hidden = self.folder / f"_{name}"
+        numbered.write.parquet(hidden.path)
+        hidden.move_to(self.folder / name)
 
     def read(self) -> DataFrame:
         """Read all messages at once."""
-        return self.folder.spark.read.schema(MESSAGES).parquet(self.folder.path)
+        return self.folder.spark.read.schema(MESSAGES).parquet(self.folder.path, recursiveFileLookup=True)
 
     def subscribe(self) -> DataFrame:
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no topic at {self.folder.path}")
-        reader = self.folder.spark.readStream.schema(MESSAGES)
+        reader = self.folder.spark.readStream.schema(MESSAGES).option("recursiveFileLookup", True)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         # A file stream takes a single file only through a pattern, and the same pattern fits a folder.
@@ -64,6 +79,7 @@ class KafkaTopic:
     servers: str
     name: str
     max_messages_per_batch: int | None = None
+    keeps_order = True
 
     def publish(self, events: DataFrame) -> None:
         writer = to_kafka_records(events).write.format("kafka")

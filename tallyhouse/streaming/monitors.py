@@ -28,7 +28,7 @@ class QualityMonitor:
     def start(self, rows: DataFrame, runner: Runner) -> Job:
         """Upsert the hours that each batch changes."""
         scores = runner.upsert("hourly-quality", hourly_quality(rows, self.time, self.shares), self.hours.upsert)
-        return scores + runner.start("undated", rows.where(F.isnull(self.time)), self.undated.append)
+        return scores + runner.start("undated", rows.where(F.isnull(self.time)), self.undated.append_if_any)
 
 
 class DriftMonitor:

@@ -33,11 +33,13 @@ def process_topic(
     With a retention, events dated well after their arrival are rejected too: a single one would
     otherwise close every window up to its own.
     """
+    if retention_windows is not None and not topic.keeps_order:
+        raise ValueError("This topic's batches come out of order, so a retention would drop timely events")
     arriving = topic.subscribe()
     max_lead = None if retention_windows is None else MAX_CLOCK_LEAD_SECONDS
     events = messages.events_of(messages.decode_events(arriving, max_lead))
     metrics = process_events(events, store, runner, window_seconds, retention_windows, rules)
-    return metrics + runner.start("rejects", messages.find_rejects(arriving, max_lead), store.rejects.append)
+    return metrics + runner.start("rejects", messages.find_rejects(arriving, max_lead), store.rejects.append_if_any)
 
 
 def archive_topic(topic: Topic, archive: StoredTable, runner: Runner) -> Job:

@@ -50,13 +50,13 @@ class RetainedMetrics:
         earlier = self.table.read(before=batch)
         newest = _newest_start(earlier)
         is_open = ~self.retention.is_closed(newest)
-        carried = earlier.where(is_open).select("window_start", *windows.COUNTS)
+        carried = earlier.where(is_open).selectExpr("window_start", *windows.COUNTS, "true as carried")
         # Carried counts have no flush, so they come first.
         so_far = Window.partitionBy("window_start").orderBy("flush")
         running_counts = {name: F.sum(name).over(so_far) for name in windows.COUNTS}
         with cached(arrivals(events, self.retention, *windows.event_counts()).where(is_open)) as arrived:
             accepted = with_lag(arrived, self.retention).where(F.col("lag") <= self.retention.seconds)
-            flushed = stack([accepted, carried], fill=True).withColumns(running_counts).where("flush is not null")
+            flushed = stack([accepted, carried], fill=True).withColumns(running_counts).where("carried is null")
             self.table.upsert(flushed.withColumns(windows.rates(self.retention.window_seconds)), batch)
         return newest
 

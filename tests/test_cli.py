@@ -59,6 +59,7 @@ def test_each_further_event_job_can_follow_a_topic(run, tmp_path, small_data, jo
 def test_the_processor_refuses_a_missing_topic_and_changed_settings(run, tmp_path, small_data, caplog):
     process = f"process --store {tmp_path}/live --checkpoint {tmp_path}/progress --once --topic {small_data}"
     assert run(f"{process}/absent") == 2
+    assert run(f"{process}/topic_messages.parquet --max-batch 1000") == 2
     assert run(f"{process}/topic_messages.parquet") == 0
     assert run(f"{process}/topic_messages.parquet --window-seconds 300") == 2
     assert run(f"{process}/topic_messages.parquet --keep-all") == 2

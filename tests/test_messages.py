@@ -10,11 +10,12 @@ import pytest
 from tallyhouse.operators.metrics import messages
 from tallyhouse.plans.metrics import store_decoded
 from tallyhouse.queries.metrics import publish_events
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopic
 from tests.odd_rows import BROKEN_MESSAGES
-from tests.support import assert_rows, at, rows_of, table
+from tests.support import assert_rows, at, rows_of, stopping_at, stream_events, table
 
 EVENT = '{"event_id": "e\\u00e9\\n", "user_id": 7, "extra":[{"event_ts":null}], "event_type": "true", "event_ts": 61.5}'
 
@@ -145,6 +146,21 @@ def test_messages_are_published_in_order_of_arrival(spark, folder, odd_data, as_
         assert arrivals == sorted(arrivals)
 
 
+def test_without_an_arrival_time_the_clock_decides_what_is_premature(spark):
+    payloads = [json.dumps({"event_type": "click", "event_ts": time}).encode() for time in (1e9, 9e9)]
+    undated = table(spark, "topic_messages", [(n, None, payload, None) for n, payload in enumerate(payloads)])
+    decoded = messages.decode_events(undated, max_seconds_ahead=600)
+    assert_rows(decoded.select("message_id", "outcome"), [(0, "event"), (1, "premature")])
+
+
+def test_an_unfinished_publication_is_invisible(spark, folder):
+    topic, events = FolderTopic(folder), stream_events(spark, [("s", "click", 1.0, 1)])
+    topic.publish(events)
+    with stopping_at(Folder, "move_to"):
+        topic.publish(events)
+    assert topic.read().count() == 1
+
+
 def test_rejects_keep_their_bytes(spark, folder):
     events, rejects = store_decoded(as_messages(spark, [*BROKEN_MESSAGES, EVENT]), Releases(folder))
     assert_rows(events.select("event_id", "event_ts"), [("eé\n", 61.5)])

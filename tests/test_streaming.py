@@ -145,6 +145,13 @@ def test_catching_up_in_one_batch_drops_the_same_events(folder, runner, replay_o
     assert_rows(metrics.read().drop("conversion_rate"), RETAINED)
 
 
+def test_events_without_an_arrival_time_are_counted(spark, folder):
+    metrics = retention.RetainedMetrics(folder, TWO_WINDOWS)
+    for batch, arrival in enumerate([None, at(1), None]):
+        metrics.apply(table(spark, "stream_events", [("e", "u", "s", "click", 1.0, arrival)]), str(batch))
+    assert_rows(metrics.read(), [(0, 3, 0, False)])
+
+
 def test_a_closing_window_alerts_once_despite_a_crash(spark, folder, runner, replay_of):
     replay, store = replay_of(*FLUSHES), MetricStore(folder)
     metrics, rules = retention.RetainedMetrics(folder / "windows", TWO_WINDOWS), Rules.of(
