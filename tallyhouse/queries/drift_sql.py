@@ -25,10 +25,11 @@ def comparison(baseline: str, current: str) -> str:
                    filter (a is not null) as psi
         from shares group by g),
     ranked as (
-        select g, x, count(*) filter (is_baseline) over whole as n_baseline,
-               count(*) filter (not is_baseline) over whole as n_current,
-               count(*) filter (is_baseline) over upto as b, count(*) filter (not is_baseline) over upto as c
-        from pooled window whole as (partition by g), upto as (partition by g order by x)),
+        select g, x, (sum(old) over whole)::bigint as n_baseline, (sum(new) over whole)::bigint as n_current,
+               sum(old) over upto as b, sum(new) over upto as c
+        from (select g, x, count(*) filter (is_baseline) as old, count(*) filter (not is_baseline) as new
+              from pooled group by g, x)
+        window whole as (partition by g), upto as (partition by g order by x)),
     drift as (
         select g, n_baseline, n_current, coalesce(n_bins, 1) as n_bins, coalesce(psi, 0) as psi,
                if(n_baseline * n_current > 0, abs(b / n_baseline - c / n_current), 0) as ks,
