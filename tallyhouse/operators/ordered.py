@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import DAY
 from tallyhouse.runtime.scratch import checkpointed
+from tallyhouse.runtime.session import shuffle_partitions
 
 BLOCK = "_block"
 
@@ -43,7 +44,7 @@ class Ordered:
         Spark chooses the ranges anew in every job; the checkpoint fixes them.
         """
         blocks = checkpointed(rows.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id()))
-        return cls(blocks, by, order, blocks.rdd.getNumPartitions())
+        return cls(blocks, by, order, shuffle_partitions(rows.sparkSession))
 
     def numbered(self, name: str) -> DataFrame:
         """Number each group's rows from 1."""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
 from pathlib import Path
+from typing import ParamSpec
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,10 @@ from tallyhouse.runtime.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+
+_to_free: ContextVar[list[Folder]] = ContextVar("to_free")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Name a fresh folder that every executor can reach."""
@@ -29,8 +35,36 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
     try:
         yield folder
     finally:
-        system, path = folder.hadoop()
-        system.delete(path, True)
+        _remove(folder)
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove, at the end of a block, what ``checkpointed`` and ``materialized`` wrote in it.
+
+    It goes around a job that stores its result. DataFrames made inside cannot be used afterwards.
+    """
+    made: list[Folder] = []
+    outer = _to_free.set(made)
+    try:
+        yield
+    finally:
+        _to_free.reset(outer)
+        for folder in made:
+            _remove(folder)
+
+
+def stores_result(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function return its rows materialised, and free the intermediate results that led to them."""
+
+    @wraps(compute)
+    def stored(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with freeing_scratch():
+            folder, rows = _written(compute(*args, **kwargs))
+        _free_later(folder)
+        return rows
+
+    return stored
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -39,15 +73,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     root = _shared_root(spark)
     if urlparse(root).path not in (spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _free_later(Folder(spark, kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()))
+    return kept
 
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder as a table. Unlike a checkpoint, it tells Spark its true size."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, table = _written(rows)
+    _free_later(folder)
+    return table
 
 
 @contextmanager
@@ -59,6 +94,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame) -> tuple[Folder, DataFrame]:
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder.path)
+    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _free_later(folder: Folder) -> None:
+    _to_free.get([]).append(folder)
+
+
+def _remove(folder: Folder) -> None:
+    """Delete a folder that this module has just made under a fresh name."""
+    system, path = folder.hadoop()
+    system.delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
