@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -55,9 +55,8 @@ def stopping_at(target: object, step: str) -> Iterator[None]:
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 4})
-    for name in INPUT_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.sql(f"create view {name} as select * from '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"create view {path.stem} as select * from '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -86,6 +85,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_rows(actual, expected)
 
 
+def counting_scans(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """Return the rows behind a counter, and a function that tells how many times they have been read since."""
+    n_rows, seen = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.coalesce(1).mapInArrow(counted, rows.schema), lambda: seen.value / n_rows
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
