@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from pathlib import Path
 
@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallyhouse.llm.common.arrays import bounds_of, bytes_of, slices_within
 from tallyhouse.llm.common.tasks import per_text
@@ -23,6 +25,7 @@ from tallyhouse.llm.tokenizer.merging import NO_TOKEN, merge_many, merge_one, tr
 # The GPT-2 split pattern: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_NEW_CODE_POINT = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 _CHUNK_BYTES = 8 << 20
 _LEAVES_AT_ONCE = 1 << 16
 _LEAST_IN_STEP = 32
@@ -56,8 +59,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Encode a batch of texts. Each distinct match of the pattern is merged once."""
-        split = regex.compile(self._pattern).findall
-        pieces = pa.array((split(text.as_py()) for text in texts), pa.list_(pa.large_string()), size=len(texts))
+        pieces = pa.array(self._split(texts), pa.list_(pa.large_string()), size=len(texts))
         coded = pieces.values.dictionary_encode()
         ids = self._encode_pieces(coded.dictionary.cast(pa.large_binary())).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
@@ -71,6 +73,16 @@ class Tokenizer:
         lists = pa.LargeListArray.from_arrays(bounds, tokens, mask=ids.is_null())
         return pc.binary_join(lists, pa.scalar(b"", tokens.type)).cast(pa.binary())
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Match the pattern. Regex engines disagree on the letters of the newest Unicode versions.
+
+        The few texts with such code points go to a slower engine, which classes them as tiktoken does.
+        """
+        quick = regex.compile(self._pattern)
+        careful = Split(Regex(self._pattern), "removed", invert=True)
+        for text, is_unusual in zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEW_CODE_POINT).to_pylist()):
+            yield [piece for piece, _ in careful.pre_tokenize_str(text)] if is_unusual else quick.findall(text)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A piece that is a token stays whole. The others are merged in sets of one tree width."""
         data, bounds = bytes_of(pieces)
