@@ -22,12 +22,13 @@ from tallyhouse.runtime.scratch import materialized
 
 
 def fit_log_ratios(
-    target: DataFrame, raw: DataFrame, *, bucket_bits: int = 16, text_column: str = "text"
+    target: DataFrame, raw: DataFrame, *, bucket_bits: int = 13, text_column: str = "text"
 ) -> np.ndarray:
     """Return, for each of ``2**bucket_bits`` hash buckets, the log of its target over its raw probability.
 
     All rows of both tables are counted. The target model is smoothed towards the raw one, with one made-up
     n-gram for each bucket, so a small target gives mild ratios and an empty one gives 0 throughout.
+    With many more buckets than the target can fill, the ratios favour its own texts and not their like.
     """
     n_buckets = 1 << bucket_bits
 
