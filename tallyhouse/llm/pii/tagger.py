@@ -52,7 +52,8 @@ class SpanTagger:
 
         chained, bounds = _chains(tokens, cues)
         features, n_features = _features(tokens, chained, words)
-        return cls(kinds, words, cues, ChainField.fit(features, labels[chained], bounds, n_features, 2 * len(kinds) + 1))
+        field = ChainField.fit(features, labels[chained], bounds, n_features, 2 * len(kinds) + 1)
+        return cls(kinds, words, cues, field)
 
     def spans(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         """Yield row numbers and spans."""

@@ -109,7 +109,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = materialized(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     planned = curriculum(sized, tiered_schedules(sized), size=F.col("size"))
     taken = (F.col("size") * F.size("positions")).alias("taken")
-    report = planned.select("doc.doc_id", "size", "source_size", "target", taken, F.get("positions", 0).alias("position"))
+    first_use = F.get("positions", 0).alias("position")
+    report = planned.select("doc.doc_id", "size", "source_size", "target", taken, first_use)
     return report.orderBy(F.asc_nulls_last("position"), "doc_id")
 
 

@@ -207,7 +207,8 @@ def _score(network: Network, texts: pa.Array) -> pa.StructArray:
         symbols, places = lexicon.look_up(words.values)
         sums = (run_sums(values, words.bounds) for values in (log_count[places], log_mass[symbols]))
         parts.append((_closed(symbols, words), np.diff(words.bounds) + 1, *sums))
-        rare_words.append(pa.ListArray.from_arrays(bounds_of(places < 0)[words.bounds], words.values.filter(places < 0)))
+        is_rare = places < 0
+        rare_words.append(pa.ListArray.from_arrays(bounds_of(is_rare)[words.bounds], words.values.filter(is_rare)))
     stream, n_tokens, log_counts, log_masses = map(np.concatenate, zip(*parts))
     likelihoods = log_likelihoods(network.weights, network.architecture, stream, bounds_of(n_tokens))
     return struct_of(
