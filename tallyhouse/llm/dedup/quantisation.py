@@ -8,6 +8,7 @@ of a cube; the signs are the code. The code is cut into substrings, each the key
 from __future__ import annotations
 
 import math
+import statistics
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ import numpy as np
 MAX_TABLES = 64
 MAX_KEY_BITS = 32
 
+_MAX_WIDTH = 1024
 _MAX_DIRECTIONS = 128
 _ROTATION_STEPS = 20
 _LEAST_PROBES = 4_000
@@ -39,29 +41,35 @@ class Quantiser:
 def learn_quantiser(sample: list[np.ndarray], n_vectors: int, threshold: float, recall: float) -> Quantiser:
     """Learn codes under which two vectors with cosine ``threshold`` share a key with probability ``recall``.
 
-    Keys grow with the logarithm of ``n_vectors``, so that unrelated vectors rarely meet. How often a bit differs
-    within a pair is measured on the sample, and gives the number of tables. Codes longer than the vectors
-    come from further rotations, each learned from another random start.
+    Keys grow with the logarithm of ``n_vectors``, so that unrelated vectors rarely meet. Codes longer than the
+    vectors come from further rotations, each learned from another random start. Half of the sample is kept out of
+    the learning and turned by the threshold's angle. Those pairs give the number of tables, and the keys are then
+    shortened until the recall is really measured on them.
     """
     random = np.random.default_rng(0)
-    width = max(map(len, sample))
-    vectors = unit(np.stack([np.pad(vector, (0, width - len(vector))) for vector in sample]))
+    width = min(statistics.mode(map(len, sample)), _MAX_WIDTH)
+    vectors = np.vstack([_folded(unit(vector[None]), width) for vector in sample])
+    vectors = unit(vectors[vectors.any(axis=1)])
+    if width == 1 or len(vectors) < 2:
+        return Quantiser(np.zeros(width), np.zeros((width, 0)), key_bits=0, n_tables=1)
+
+    training, pairs = vectors[::2], _pairs_at(threshold, vectors[1::2], random)
     # Shrunk as if the origin were in the sample, so that no vector is centred to nothing.
-    mean = vectors.sum(axis=0) / (len(vectors) + 1)
-    centred = vectors - mean
+    mean = training.sum(axis=0) / (len(training) + 1)
+    centred = training - mean
     directions = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MAX_DIRECTIONS:]
-    projected = centred @ directions
-
-    def learned_bits() -> np.ndarray:
-        return directions @ learn_rotation(projected, random)
 
-    blocks = [learned_bits()]
-    agreement = _bit_agreement(vectors, mean, directions, threshold, random)
-    wanted_bits = min(math.ceil(math.log2(_EMPTY_KEYS_PER_VECTOR * n_vectors)), MAX_KEY_BITS)
-    key_bits, n_tables = _table_layout(agreement, min(wanted_bits, directions.shape[1]), recall)
-    while len(blocks) * directions.shape[1] < key_bits * n_tables:
-        blocks.append(learned_bits())
-    return Quantiser(mean, np.hstack(blocks)[:, : key_bits * n_tables], key_bits, n_tables)
+    first, second = (unit((side - mean) @ directions) for side in pairs)
+    agreement = 1 - np.arccos(np.clip(np.sum(first * second, axis=1), -1, 1)) / math.pi
+    wanted_bits = min(math.ceil(math.log2(_EMPTY_KEYS_PER_VECTOR * n_vectors)), MAX_KEY_BITS, directions.shape[1])
+    key_bits, n_tables = _table_layout(agreement, wanted_bits, recall)
+    n_rotations = key_bits * n_tables // directions.shape[1] + 1
+    projection = np.hstack([directions @ learn_rotation(centred @ directions, random) for _ in range(n_rotations)])
+    while True:
+        quantiser = Quantiser(mean, projection[:, : key_bits * n_tables], key_bits, n_tables)
+        if np.equal(*map(quantiser.keys, pairs)).any(axis=1).mean() >= recall:
+            return quantiser
+        key_bits -= 1
 
 
 def learn_rotation(projected: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -79,25 +87,16 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _bit_agreement(
-    vectors: np.ndarray, mean: np.ndarray, directions: np.ndarray, threshold: float, random: np.random.Generator
-) -> np.ndarray:
-    """Turn sampled vectors by the threshold's angle, and return each one's chance that a bit stays.
-
-    That is the chance for a random rotation, which holds for vectors outside the sample too.
-    """
-    if vectors.shape[1] == 1:
-        return np.ones(1)
+def _pairs_at(cosine: float, vectors: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Pair unit vectors, each as often as it takes, with copies that are turned in a random direction."""
     probes = np.resize(vectors, (max(len(vectors), _LEAST_PROBES), vectors.shape[1]))
     noise = random.standard_normal(probes.shape)
     aside = unit(noise - probes * np.sum(noise * probes, axis=1, keepdims=True))
-    turned = threshold * probes + math.sqrt(1 - threshold**2) * aside
-    cosines = np.sum(unit((probes - mean) @ directions) * unit((turned - mean) @ directions), axis=1)
-    return 1 - np.arccos(np.clip(cosines, -1, 1)) / math.pi
+    return probes, cosine * probes + math.sqrt(1 - cosine**2) * aside
 
 
 def _table_layout(agreement: np.ndarray, wanted_bits: int, recall: float) -> tuple[int, int]:
-    """Choose the longest keys, and then the fewest tables, that reach the recall. Empty keys always do."""
+    """Choose the longest keys, then the fewest tables, that reach the recall if each bit agrees by these chances."""
     for key_bits in range(wanted_bits, 0, -1):
         missed = (1 - agreement[:, None] ** key_bits) ** np.arange(1, MAX_TABLES + 1)
         if (enough := missed.mean(axis=0) <= 1 - recall).any():

@@ -73,6 +73,15 @@ def test_degenerate_samples_still_give_keys(sample):
     assert quantiser.keys(unit(np.ones((3, 5)))).shape == (3, quantiser.n_tables)
 
 
+@pytest.mark.parametrize("width", [2, 3, 16, 300, 3_000])
+def test_the_keys_keep_their_recall_at_any_width(width):
+    random = np.random.default_rng(width)
+    vectors = unit(random.standard_normal((1_200, width)) / np.arange(1, width + 1) ** 0.5)
+    quantiser = learn_quantiser([*vectors[:200], np.ones(100_000)], 10**9, 0.98, 0.999)
+    keys, near_keys = quantiser.keys(vectors[200:]), quantiser.keys(turned(vectors[200:], 0.98, random))
+    assert (keys == near_keys).any(axis=1).mean() >= 0.99
+
+
 def test_the_learned_rotation_quantises_better_and_balances_the_bits():
     random = np.random.default_rng(3)
     projected = random.standard_normal((2_000, 8)) * [8, 4, 2, 1, 1, 1, 0.2, 0.1]
