@@ -1,7 +1,9 @@
 """Drift across several columns at once: can a model tell current rows from baseline rows?
 
-The model is naive Bayes over binned columns. It is fitted by one aggregation, whatever the size of
-the tables, and its weights show which values give a row away.
+The model is naive Bayes, fitted by one aggregation whatever the size of the tables. A number's evidence is a
+smooth trend plus each quantile bin's departure from it, joined by straight lines; a label's is that of its bin.
+Trend and departures count only as far as chance cannot explain them, so a column that has not drifted adds no
+noise, and after a plain shift rows rank exactly as the shifted column does.
 """
 
 from __future__ import annotations
@@ -10,10 +12,11 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import bin_number, double_array, nan_to_null
+from tallyhouse.functions.numbers import bin_number, double_array, finite_or_null, nan_to_null
 from tallyhouse.operators.models.evaluation import area_under_roc
 
 NUMERIC_BINS = 32
@@ -22,6 +25,9 @@ TEXT_BINS = 512
 # Every bin starts with this many rows of the overall mix, so that a rare bin proves little.
 _PRIOR_ROWS = 2
 _CUT_ACCURACY = 1_000
+# Evidence counts from this many standard deviations of its chi-squared statistic above chance.
+_SIGNIFICANCE = 6
+_MISSING = -1
 
 
 class DriftSignal(NamedTuple):
@@ -31,49 +37,90 @@ class DriftSignal(NamedTuple):
     auc: float | None
 
 
+class _Bins(NamedTuple):
+    """One column's filled bins in order: their mean place, log odds beyond the prior, and its precision."""
+
+    numbers: np.ndarray
+    places: np.ndarray
+    log_odds: np.ndarray
+    precisions: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _Bins:
+        return _Bins(*(field[chosen] for field in self))
+
+
 def classify_drift(
     rows: DataFrame, is_current: Column, is_training: Column, numbers: Sequence[str], labels: Sequence[str]
 ) -> DriftSignal:
     """Learn from the training rows' ``numbers`` and ``labels`` columns, then score all the other rows."""
-    pooled = rows.withColumn("_is_current", is_current)
-    training = pooled.where(is_training)
-    bins = _numeric_bins(training, numbers) + [F.pmod(F.hash(name), F.lit(TEXT_BINS)) for name in labels]
-    scored = pooled.where(~is_training).withColumn("p_drifted", 1 / (1 + F.exp(-_fit_log_odds(training, bins))))
-    return DriftSignal(scored.drop("_is_current"), area_under_roc(scored, "p_drifted", "_is_current"))
-
-
-def _numeric_bins(training: DataFrame, numbers: Sequence[str]) -> list[Column]:
-    """Bin each column at its quantiles. Bin 0 holds the missing values, which are a signal of their own."""
-    if not numbers:
-        return []
+    places, bins = _placed_numbers(rows.where(is_training), numbers)
+    label_bins = [F.pmod(F.hash(name), F.lit(TEXT_BINS)) for name in labels]
+    pooled = rows.withColumns({"_is_current": is_current, **places})
+    features = [*zip(bins, map(F.col, places)), *((bin_no, F.lit(0.0)) for bin_no in label_bins)]
+    prior, tallies = _tally(pooled.where(is_training), features)
+    evidence = [*map(_number_evidence, places, tallies), *map(_label_evidence, label_bins, tallies[len(places) :])]
+    scored = pooled.where(~is_training).withColumn("p_drifted", 1 / (1 + F.exp(-sum(evidence, F.lit(prior)))))
+    return DriftSignal(scored.drop("_is_current", *places), area_under_roc(scored, "p_drifted", "_is_current"))
+
+
+def _placed_numbers(training: DataFrame, numbers: Sequence[str]) -> tuple[dict[str, Column], list[Column]]:
+    """Give each number a *place*, which keeps its order but tames outliers, and a bin between its quantiles."""
     shares = F.expr(double_array(step / NUMERIC_BINS for step in range(1, NUMERIC_BINS)))
     values = [nan_to_null(F.col(name).cast("double")) for name in numbers]
-    quantiles = training.agg(*(F.percentile_approx(value, shares, _CUT_ACCURACY) for value in values)).first()
-    bins = []
-    for name, value, found in zip(numbers, values, quantiles):
-        cuts = sorted(set(found or ()))
-        bins.append(F.when(value.isNull(), 0).otherwise(1 + bin_number(name, double_array(cuts), len(cuts) + 1)))
-    return bins
-
-
-def _fit_log_odds(training: DataFrame, bins: Sequence[Column]) -> Column:
-    """Weigh the evidence of every bin. At most ``TEXT_BINS`` rows per column are collected."""
+    estimates = [F.percentile_approx(finite_or_null(value), shares, _CUT_ACCURACY) for value in values]
+    places, bins = {}, []
+    for number, (value, found) in enumerate(zip(values, training.agg(*estimates).first() if values else ())):
+        cuts = sorted(set(found or [0.0]))
+        places[f"_place_{number}"] = F.atan((value - cuts[len(cuts) // 2]) / (cuts[-1] - cuts[0] or 1.0))
+        bin_no = bin_number(numbers[number], double_array(cuts), len(cuts) + 1)
+        bins.append(F.when(value.isNull(), _MISSING).otherwise(bin_no))
+    return places, bins
+
+
+def _tally(training: DataFrame, features: Sequence[tuple[Column, Column]]) -> tuple[float, list[_Bins]]:
+    """Return the prior log odds and every column's bins. At most ``TEXT_BINS`` rows per column are collected."""
+    cells = F.array(*(F.struct(bin_no.alias("bin"), place.alias("place")) for bin_no, place in features))
     tallies = (
-        training.select("_is_current", F.posexplode(F.array(*bins)).alias("feature", "bin"))
-        .groupBy("feature", "bin")
-        .agg(F.count_if("_is_current").alias("current"), F.count_if(~F.col("_is_current")).alias("baseline"))
-        .collect()
+        training.select("_is_current", F.posexplode(cells).alias("feature", "cell"))
+        .groupBy("feature", "cell.bin")
+        .agg(F.avg("cell.place"), F.count_if("_is_current"), F.count_if(~F.col("_is_current")))
     )
-    n_current = 1 + sum(tally.current for tally in tallies if tally.feature == 0)
-    n_baseline = 1 + sum(tally.baseline for tally in tallies if tally.feature == 0)
-    prior, share = math.log(n_current / n_baseline), n_current / (n_current + n_baseline)
-    evidence = [{} for _ in bins]
-    for tally in tallies:
-        odds = (tally.current + _PRIOR_ROWS * share) / (tally.baseline + _PRIOR_ROWS * (1 - share))
-        evidence[tally.feature][tally.bin] = math.log(odds) - prior
-
-    def weight(bin_no: Column, weights: dict[int, float]) -> Column:
-        dense = double_array(weights.get(at, 0.0) for at in range(max(weights, default=0) + 1))
-        return F.coalesce(F.get(F.expr(dense), bin_no), F.lit(0.0))
-
-    return sum(map(weight, bins, evidence), F.lit(prior))
+    feature, number, place, current, baseline = np.array(sorted(tallies.collect()), float).reshape(-1, 5).T
+    share = (1 + current[feature == 0].sum()) / (2 + (current + baseline)[feature == 0].sum())
+    prior = math.log(share / (1 - share))
+    current, baseline = current + _PRIOR_ROWS * share, baseline + _PRIOR_ROWS * (1 - share)
+    bins = _Bins(number.astype(int), place, np.log(current / baseline) - prior, 1 / (1 / current + 1 / baseline))
+    return prior, [bins.where(feature == at) for at in range(len(features))]
+
+
+def _number_evidence(place: str, bins: _Bins) -> Column:
+    """Being missing is evidence of its own."""
+    missing, known = bins.where(bins.numbers == _MISSING), bins.where(bins.numbers != _MISSING)
+    if_missing = F.lit(float(_shrunk(missing.log_odds, missing.precisions, 1).sum()))
+    if not len(known.numbers):
+        return F.when(F.isnull(place), if_missing).otherwise(0.0)
+
+    level, centre = np.average([known.log_odds, known.places], axis=1, weights=known.precisions)
+    offsets = known.places - centre
+    spread = known.precisions @ offsets**2
+    slope = _shrunk(known.precisions @ (offsets * (known.log_odds - level)) / (spread or 1), spread, 1)
+    departures = _shrunk(known.log_odds - level - slope * offsets, known.precisions, len(offsets))
+
+    terms = [f"({level + departures[0]:.17e}d) + ({slope:.17e}d) * ({place} - ({centre:.17e}d))"]
+    for start, width, rise in zip(known.places, np.diff(known.places), np.diff(departures)):
+        if rise and width > 0:
+            terms.append(f"({rise:.17e}d) * least(greatest(({place} - ({start:.17e}d)) / {width:.17e}d, 0d), 1d)")
+    return F.coalesce(F.expr(" + ".join(terms)), if_missing)
+
+
+def _label_evidence(bin_no: Column, bins: _Bins) -> Column:
+    weights = np.zeros(TEXT_BINS)
+    weights[bins.numbers] = _shrunk(bins.log_odds, bins.precisions, len(bins.numbers))
+    return F.get(F.expr(double_array(weights)), bin_no)
+
+
+def _shrunk(effects: np.ndarray, precisions: np.ndarray, degrees_of_freedom: int) -> np.ndarray:
+    """Take from estimated effects the part that chance could have produced."""
+    chi_squared = np.sum(precisions * effects**2)
+    by_chance = degrees_of_freedom + _SIGNIFICANCE * math.sqrt(2 * degrees_of_freedom)
+    return effects * (1 - degrees_of_freedom / chi_squared if chi_squared > by_chance else 0)

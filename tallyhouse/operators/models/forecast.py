@@ -13,51 +13,61 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.numbers import double_array
 
-HISTORY_WEEKS = 13
 HOURS_PER_WEEK = 7 * 24
 
+# Every week counts, but one that is this many weeks older counts half as much.
+_HALF_LIFE_WEEKS = 13
 # The present level is judged by this many weeks.
 _RECENT_WEEKS = 3
 # A day this many times busier than expected is an incident, and its hours say nothing about the rhythm.
 _INCIDENT_FACTOR = 3
 
 
-def traffic_forecast(events: DataFrame, start: date, weeks: int = 2, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Forecast each hour from ``start`` on, from the staged events before it, beside the count that came about."""
-    history = np.zeros(history_weeks * HOURS_PER_WEEK)
-    # One row per hour of the history.
-    for hour_no, count in _hourly_counts(events, start - timedelta(weeks=history_weeks), history_weeks).collect():
-        history[hour_no] = count
-    forecast = _extrapolate(history.reshape(history_weeks, 7, 24), weeks)
+def traffic_forecast(events: DataFrame, start: date, weeks: int = 2) -> DataFrame:
+    """Forecast each hour from ``start`` on, from all staged events before it, beside the count that came about."""
+    # One row per hour that has events.
+    past = _hourly_counts(events.where(f"event_ts < timestamp_ntz '{start}'"), start).toArrow()
+    week_numbers, hours_of_week = np.divmod(past["hour_no"].to_numpy(), HOURS_PER_WEEK)
+    active_weeks, rows = np.unique(week_numbers, return_inverse=True)
+    history = np.zeros((len(active_weeks), HOURS_PER_WEEK))
+    history[rows, hours_of_week] = past["count"].to_numpy()
+    forecast = _extrapolate(history.reshape(-1, 7, 24), weeks)
 
+    end = start + timedelta(weeks=weeks)
+    coming = events.where(f"event_ts >= timestamp_ntz '{start}' and event_ts < timestamp_ntz '{end}'")
     hours = events.sparkSession.range(weeks * HOURS_PER_WEEK, numPartitions=1).toDF("hour_no")
-    return hours.join(_hourly_counts(events, start, weeks), "hour_no", "left").selectExpr(
+    return hours.join(_hourly_counts(coming, start), "hour_no", "left").selectExpr(
         f"timestampadd(hour, hour_no, timestamp_ntz '{start}') as hour_start",
         "coalesce(count, 0) as actual_events",
         f"{double_array(forecast.ravel())}[hour_no] as forecast_events",
     )
 
 
-def _hourly_counts(events: DataFrame, start: date, weeks: int) -> DataFrame:
-    end = start + timedelta(weeks=weeks)
-    within = events.where(f"event_ts >= timestamp_ntz '{start}' and event_ts < timestamp_ntz '{end}'")
-    hours = within.selectExpr(f"datediff(event_date, date '{start}') * 24L + hour(event_ts) as hour_no")
+def _hourly_counts(events: DataFrame, start: date) -> DataFrame:
+    hours = events.selectExpr(f"datediff(event_date, date '{start}') * 24L + hour(event_ts) as hour_no")
     return hours.groupBy("hour_no").count()
 
 
 def _extrapolate(history: np.ndarray, weeks: int) -> np.ndarray:
     """Continue counts by week, day and hour: each week's level, shared out over its days and then their hours."""
-    history = history[history.any(axis=(1, 2))]
     if not len(history):
         return np.zeros((weeks, 7, 24))
-    days = history.sum(axis=2)
-    day_shares = _shares(np.median(_shares(days), axis=0))
+    days, totals = history.sum(axis=2), history.sum(axis=(1, 2))
+    recency = 0.5 ** (np.arange(len(history))[::-1] / _HALF_LIFE_WEEKS)
+    # A week with a few stray events says little, however many such weeks there are.
+    weights = recency * np.minimum(totals / np.median(totals[-_RECENT_WEEKS:]), 1)
+    day_shares = _shares(_weighted_median(_shares(days), weights))
     levels = np.median(days[:, day_shares > 0] / day_shares[day_shares > 0], axis=1)
-    growth = np.median(np.diff(levels)) if len(levels) > _RECENT_WEEKS else 0.0
+    steps = np.diff(levels), np.minimum(weights[:-1], weights[1:])
+    growth = _weighted_median(*steps) if len(levels) > _RECENT_WEEKS else 0.0
     latest = np.median([level + growth * age for age, level in enumerate(levels[::-1][:_RECENT_WEEKS])])
     coming = np.maximum(latest + growth * np.arange(1, weeks + 1), 0)
-    is_ordinary = days <= _INCIDENT_FACTOR * np.outer(levels, day_shares)
-    return np.outer(coming, day_shares)[:, :, None] * _hour_shares(history * is_ordinary[:, :, None])
+    counted = recency[:, None] * (days <= _INCIDENT_FACTOR * np.outer(levels, day_shares))
+    return np.outer(coming, day_shares)[:, :, None] * _hour_shares(history * counted[:, :, None])
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.quantile(values, 0.5, axis=0, weights=weights, method="inverted_cdf")
 
 
 def _hour_shares(history: np.ndarray) -> np.ndarray:

@@ -71,7 +71,7 @@ def _settle(points: DataFrame, centres: Centres) -> Centres:
             return earlier
         else:
             earlier, centres = centres, sorted(means)
-    return centres
+    raise RuntimeError(f"The segments have not settled after {_MAX_ITERATIONS} iterations")
 
 
 def _farthest_points(points: DataFrame, centres: Centres, segments: int) -> Centres:

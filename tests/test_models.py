@@ -6,9 +6,11 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.models import forecast, propensity, segments
+from tallyhouse.operators.models.drift_classifier import classify_drift
 from tallyhouse.operators.models.evaluation import area_under_roc
 from tallyhouse.operators.warehouse.staging import stage
 from tallyhouse.queries import models
@@ -40,6 +42,26 @@ def test_the_drift_classifier_beats_ranking_by_amount(spark, medium_data):
     assert scored.groupby(["amount", "quantity", "status"], dropna=False).p_drifted.nunique().max() == 1
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_after_a_plain_shift_the_classifier_ranks_no_worse_than_the_amount(spark, seed):
+    generator, is_current = np.random.default_rng(seed), np.arange(12_000) >= 6_000
+    columns = generator.normal(100 + 20 * is_current, 20), *generator.integers(1, 9, (2, 12_000)), is_current
+    rows = zip(range(12_000), *(column.tolist() for column in columns))
+    orders = literal_rows(spark, rows, "id long, amount double, quantity long, status long, current boolean")
+    signal = classify_drift(orders, F.col("current"), F.col("id") % 2 == 0, ["amount", "quantity"], ["status"])
+    assert signal.auc >= auc(columns[0][1::2], is_current[1::2]) - 1e-12
+
+
+def test_the_forecast_learns_from_weeks_long_past(spark):
+    def forecast_for_three_o_clock(early_hour):
+        hours = f"24 * id + if(id < 28, {early_hour}, 12)"
+        days = spark.range(52 * 7).selectExpr(f"timestampadd(hour, {hours}, timestamp_ntz '2023-01-02') as event_ts")
+        found = forecast.traffic_forecast(days.selectExpr("*", "date(event_ts) as event_date"), date(2024, 1, 1))
+        return found.where("hour(hour_start) = 3").first().forecast_events
+
+    assert forecast_for_three_o_clock(3) > forecast_for_three_o_clock(12) == 0
+
+
 def test_the_forecast_beats_repeating_or_averaging_last_week(spark, medium_data):
     hours = models.traffic_forecast(spark, medium_data).toArrow().to_pandas().sort_values("hour_start")
     times = duckdb_over(medium_data).sql("select event_ts from raw_events").df().event_ts
@@ -148,6 +170,12 @@ def test_rare_points_get_segments_of_their_own(spark, n_points):
     assert {user.segment for user in segmented_by_events(spark, events)} == set(range(min(n_points, 5)))
 
 
+def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        segmented_by_events(spark, range(50))
+
+
 def test_a_few_outliers_take_no_segment_from_a_large_group(spark):
     users = segmented_by_events(spark, [0, 1, 3, 7, 15] * 1_000 + [40, 90, 200])
     assert {
