@@ -12,6 +12,7 @@ from tallyhouse.functions.times import HOUR, MINUTE, window_start
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.metrics.windows import usable_events
 from tallyhouse.operators.ordered import merge_spans
+from tallyhouse.runtime.scratch import materialized
 
 IDLE_SECONDS = 30 * MINUTE
 
@@ -49,7 +50,7 @@ def session_funnel(events: DataFrame) -> DataFrame:
     )
     steps = events.where("event_type in ('session_start', 'page_view', 'add_to_cart')")
     sessions = (
-        lookup(steps, ends, "session_id")
+        lookup(steps, materialized(ends), "session_id")
         .groupBy("session_id")
         .agg(
             F.min("entered").alias("entered"),

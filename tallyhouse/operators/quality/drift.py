@@ -51,7 +51,12 @@ def ks_distance(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> D
 
 def drift_statistics(baseline: DataFrame, current: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
     """Report what ``stability`` does and ``ks`` too, from one scan. With a single bin only ``ks`` can show drift."""
-    ranks = Ranks(pooled(baseline, current), by)
+    return pooled_statistics(pooled(baseline, current), by, bins)
+
+
+def pooled_statistics(sides: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Report the ``drift_statistics`` of values that come with their ``n_baseline`` and ``n_current``."""
+    ranks = Ranks(sides, by)
     groups = materialized(ranks.summary(bins).select(*by, "cuts", "ks"))
     return _psi_by_group(groups, _count_in_bins(ranks.counts, groups, by, bins), by)
 

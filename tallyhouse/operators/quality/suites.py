@@ -62,6 +62,26 @@ class _Check(NamedTuple):
         return cls(table, number, name, column, severity)
 
 
+class _Source(NamedTuple):
+    """Where one side of a drift check comes from: a column of a table, or listed numbers."""
+
+    table: str | None = None
+    column: str = "value"
+    listed: tuple[float, ...] = ()
+
+    @classmethod
+    def of_baseline(cls, settings: Settings) -> _Source:
+        if settings.get("baseline"):
+            return cls(listed=tuple(map(float, settings["baseline"])))
+        if "baseline_table" not in settings:
+            raise ValueError(f"The drift check on {settings['column']!r} needs a baseline list or a baseline_table")
+        return cls(settings["baseline_table"], settings.get("baseline_column", settings["column"]))
+
+    def sample(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFrame:
+        rows = literal_rows(spark, zip(self.listed), "value double") if self.listed else read(self.table)
+        return sample(rows, self.column)
+
+
 def evaluate_suites(
     spark: SparkSession,
     suites: Iterable[Suite],
@@ -93,12 +113,7 @@ def baseline_sample(spark: SparkSession, settings: Settings, read: Callable[[str
 
     That column is ``baseline_column``, by default the checked one. If it is absent the run fails.
     """
-    if settings.get("baseline"):
-        listed = literal_rows(spark, [(float(value),) for value in settings["baseline"]], "value double")
-        return sample(listed, "value")
-    if "baseline_table" not in settings:
-        raise ValueError(f"The drift check on {settings['column']!r} needs a baseline list or a baseline_table")
-    return sample(read(settings["baseline_table"]), settings.get("baseline_column", settings["column"]))
+    return _Source.of_baseline(settings).sample(spark, read)
 
 
 def _bind(
@@ -148,15 +163,22 @@ def _drift_results(
     spark: SparkSession, checks: Sequence[tuple[_Check, Settings]], bins: int, read: Callable[[str], DataFrame]
 ) -> DataFrame:
     """Pass a column if its PSI is at most ``threshold`` (0.2) and score it 1 - PSI. KS is only reported."""
-    cases, baselines, currents = [], [], []
+    cases, uses = [], defaultdict(list)
     for case_no, (check, settings) in enumerate(checks):
         threshold = float(settings.get("threshold", drift.PSI_THRESHOLD))
         cases.append((case_no, *check, threshold, f"{threshold:.4f}"))
-        label = f"{case_no} as case_no"
-        baselines.append(baseline_sample(spark, settings, read).selectExpr(label, "value"))
-        currents.append(sample(read(check.table_name), check.column_name).selectExpr(label, "value"))
-
-    statistics = drift.drift_statistics(stack(baselines), stack(currents), ["case_no"], bins)
+        uses[_Source.of_baseline(settings)].append(f"{case_no}, count, 0L")
+        uses[_Source(check.table_name, check.column_name)].append(f"{case_no}, 0L, count")
+
+    # Each source is scanned and counted once, however many checks use it on either side.
+    sides = (
+        source.sample(spark, read)
+        .groupBy("value")
+        .count()
+        .selectExpr("value", f"stack({len(roles)}, {', '.join(roles)}) as (case_no, n_baseline, n_current)")
+        for source, roles in uses.items()
+    )
+    statistics = drift.pooled_statistics(stack(sides), ["case_no"], bins)
     declared = literal_rows(spark, cases, f"case_no int, {_IDENTITY}, threshold double, threshold_text string")
     measured = F.format_string(
         wording.DRIFT.format(bins=bins),

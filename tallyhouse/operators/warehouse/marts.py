@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.id_sets import id_bits, id_word
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.warehouse.staging import Staged
 
 COMPLETED = "completed"
@@ -126,24 +127,26 @@ def revenue_by_segment(dimension: DataFrame) -> DataFrame:
     return segments.withColumn("revenue_per_user", F.col("revenue").cast("double") / F.col("n_users"))
 
 
-def reconcile(staged: Staged) -> DataFrame:
-    """Compare the dimension's totals with the sources', and account for each gap by unknown users."""
-    everyone = dim_users(staged._replace(users=staged.users.withColumn("known", F.lit(True))), keep_unknown=True)
-    is_unknown = F.isnull("known")
-
-    def balance(measure: str, amount: str, count: str) -> Column:
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            total(amount, GRAND_TOTAL).alias("source_total"),
-            total(F.when(~is_unknown, F.col(amount)), GRAND_TOTAL).alias("dimension_total"),
-            total(F.when(is_unknown, F.col(amount)), GRAND_TOTAL).alias("unknown_total"),
-            F.count_if(is_unknown & (F.col(count) > 0)).alias("n_unknown_users"),
-        )
-
-    balances = F.array(
-        balance("events", "n_events", "n_events"),
-        balance("completed_orders", "n_completed_orders", "n_completed_orders"),
-        balance("revenue", "lifetime_revenue", "n_completed_orders"),
-    )
-    rows = everyone.agg(balances.alias("balances")).select(F.inline("balances"))
+def reconcile(staged: Staged, dimension: DataFrame | None = None) -> DataFrame:
+    """Compare a user dimension's totals with the sources', and account for each gap by unknown users.
+
+    The dimension is by default built here. The sources are summed without its rollups, so a fault in those shows.
+    """
+    dimension = dim_users(staged) if dimension is None else dimension
+    measures = {"events": "n_events", "completed_orders": "n_completed_orders", "revenue": "lifetime_revenue"}
+    events = staged.events.selectExpr("user_id", "1 as events")
+    sales = completed(staged.orders).selectExpr("user_id", "1 as completed_orders", "amount as revenue")
+    per_user = stack([events, sales], fill=True).groupBy("user_id").agg(*(F.sum(name).alias(name) for name in measures))
+    marked = per_user.join(staged.users.selectExpr("user_id", "true as known").distinct(), "user_id", "left")
+    in_dimension = F.struct(*(total(column, GRAND_TOTAL).alias(name) for name, column in measures.items()))
+
+    def sums(name: str) -> Column:
+        unknown = F.when(F.isnull("known"), F.col(name))
+        parts = total(name, GRAND_TOTAL).alias("all"), total(unknown, GRAND_TOTAL).alias("unknown")
+        return F.struct(*parts, F.count(unknown).alias("n_users")).alias(name)
+
+    totals = marked.agg(*map(sums, measures)).withColumn("dimension", dimension.agg(in_dimension).scalar())
+    balances = (f"'{name}', {name}.all, dimension.{name}, {name}.unknown, {name}.n_users" for name in measures)
+    names = "measure, source_total, dimension_total, unknown_total, n_unknown_users"
+    rows = totals.selectExpr(f"stack({len(measures)}, {', '.join(balances)}) as ({names})")
     return rows.withColumn("reconciled", F.col("source_total") == F.col("dimension_total"))

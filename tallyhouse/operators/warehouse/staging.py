@@ -27,6 +27,13 @@ class StagingModel(NamedTuple):
     def __call__(self, raw: DataFrame) -> DataFrame:
         return raw.selectExpr(*self.columns)
 
+    def beside(self, raw: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """Add to the raw rows the columns that the model changes or derives, and tell what each is called there."""
+        unchanged = {f"cast({name} as {data_type}) as {name}" for name, data_type in raw.dtypes}
+        added = [column.rpartition(" as ") for column in self.columns if column not in unchanged]
+        both = raw.selectExpr("*", *(f"{expression} as staged_{name}" for expression, _, name in added))
+        return both, {name: f"staged_{name}" for *_, name in added}
+
     def sql(self, relation: str) -> str:
         """State the model as a query on ``relation``."""
         return f"select {', '.join(self.columns)} from {relation}"

@@ -94,7 +94,7 @@ def counting_scans(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
             seen.add(len(batch))
             yield batch
 
-    return rows.coalesce(1).mapInArrow(counted, rows.schema), lambda: seen.value / n_rows
+    return rows.mapInArrow(counted, rows.schema), lambda: seen.value / n_rows
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -6,10 +6,14 @@ import pytest
 
 from tallyhouse.operators.metrics import messages
 from tallyhouse.operators.quality import history
+from tallyhouse.operators.quality.suites import Suite, evaluate_suites
+from tallyhouse.plans.refresh import Warehouse, refresh
+from tallyhouse.queries import NOW
 from tallyhouse.queries.index import all_queries
 from tallyhouse.runtime.session import configured
-from tallyhouse.sources.tables import read_table
-from tests.support import assert_rows, plan_of
+from tallyhouse.schemas import MONITORED_TABLES
+from tallyhouse.sources.tables import read_raw_tables, read_table
+from tests.support import assert_rows, counting_scans, plan_of
 
 
 @pytest.fixture
@@ -66,3 +70,22 @@ def test_one_huge_run_is_stamped_without_shuffling_it(spark, as_if_large):
     stamped = history.with_table_scores(results)
     assert "BroadcastHashJoin" in plan_of(stamped)
     assert_rows(stamped.groupBy("table_score").count(), [(50, 2_000), (0, 500), (100, 500)])
+
+
+def test_a_refresh_of_large_tables_scans_the_events_at_most_five_times(spark, folder, small_data, as_if_large):
+    raw = read_raw_tables(spark, small_data)
+    raw["raw_events"], n_scans = counting_scans(raw["raw_events"])
+    assert refresh(raw, Warehouse(folder)).report.count() == 62
+    assert 0 < n_scans() <= 5
+
+
+def test_drift_checks_share_the_scan_of_a_column(spark, small_data, as_if_large):
+    counted = {name: counting_scans(read_table(spark, small_data, name)) for name in MONITORED_TABLES}
+    check = {"type": "drift_check", "column": "amount", "baseline_table": "orders_clean"}
+    suites = [Suite(name, [check, {**check, "threshold": 0.5}]) for name in counted]
+    assert len(evaluate_suites(spark, suites, lambda name: counted[name][0], NOW).collect()) == 4
+    assert [n_scans() for _, n_scans in counted.values()] == [1, 1]
+
+
+def test_the_funnel_finds_the_ends_of_sessions_once(plan, as_if_large):
+    assert len(re.findall(r"FileScan.*stream_events", plan("session_funnel"))) <= 2
