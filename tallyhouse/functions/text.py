@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LONG_LIMIT = 2.0**63
+_GROUP = 10**9
 # Enough optional digits for the smallest double.
 _PLAIN_PATTERN = "0.0" + "#" * 330
 
@@ -23,17 +26,17 @@ def fixed_share(share: Column, places: int = 4) -> Column:
 
 
 def fixed(value: Column, places: int = 4) -> Column:
-    """Format any double like C's ``%.4f``.
+    """Format any double like C's ``%.4f``, with every digit of its exact binary value.
 
-    The JVM prints at most 17 significant digits, so the whole part and the fraction are formatted
-    apart. That is exact below 2**63; beyond it the digits past the seventeenth are zeros.
+    The JVM prints at most 17 significant digits, so the whole part and the fraction are formatted apart.
     """
     size = F.abs(value)
     fraction = fixed_share(size % 1, places)
-    whole = F.floor(size) + fraction.startswith("1").cast("long")
+    small_whole = (F.floor(size) + fraction.startswith("1").cast("long")).cast("string")
+    whole = F.when(size < _LONG_LIMIT, small_whole).otherwise(_huge_digits(size))
     sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
     exact = F.concat(sign, whole, F.substring(fraction, 2, places + 1))
-    return F.when(size < _LONG_LIMIT, exact).otherwise(_spell_infinity(_format(value, _pattern(places))))
+    return F.when(size < math.inf, exact).otherwise(_spell_infinity(_format(value, _pattern(places))))
 
 
 def plain(value: Column) -> Column:
@@ -41,6 +44,26 @@ def plain(value: Column) -> Column:
     return _spell_infinity(_format(value, _PLAIN_PATTERN))
 
 
+def _huge_digits(size: Column) -> Column:
+    """Spell a finite double beyond the range of a long, as a long times a power of two.
+
+    The number is kept in groups of nine digits, lowest first, and doubled 29 times at a step, so a carry fits a group.
+    """
+    exponent = "int(log2(size)) - 56"
+    mantissa = f"bigint(size / pow(2, {exponent}))"
+    shifted = "(shiftleft(digits, bits) + so_far.carry)"
+    groups = f"""aggregate(
+        array_append(array_repeat(29, int(({exponent}) div 29)), ({exponent}) % 29),
+        array({mantissa} % {_GROUP}, {mantissa} div {_GROUP}),
+        (groups, bits) -> aggregate(
+            groups,
+            cast(struct(array(), 0) as struct<done: array<long>, carry: long>),
+            (so_far, digits) -> struct(array_append(so_far.done, {shifted} % {_GROUP}), {shifted} div {_GROUP}),
+            so_far -> array_append(so_far.done, so_far.carry)))"""
+    spelt = f"trim(leading '0' from array_join(transform(reverse({groups}), it -> lpad(string(it), 9, '0')), ''))"
+    return F.call_function("transform", F.array(size), F.expr(f"size -> {spelt}"))[0]
+
+
 def _pattern(places: int) -> str:
     return "0." + "0" * places
 

@@ -22,6 +22,7 @@ def evaluate(spark, values, data_type, expression):
 def test_fixed_rounds_the_exact_binary_value(spark, places):
     generator = random.Random(1)
     values = [0.0, -0.0, 0.99995, 0.999951, 0.995, 9.99999, 1120484786162.944, 2.0**62, inf, -inf]
+    values += [2.0**63, -(2.0**64), 1e23, 1.7976931348623157e308, *(generator.random() * 10**n for n in range(19, 308))]
     values += [n / 100_000 for n in range(-505, 2_000, 5)] + [n / 32 for n in range(100)]
     values += [generator.uniform(-1, 1) * 10 ** generator.randint(-7, 18) for _ in range(2_000)]
     assert evaluate(spark, values, "double", lambda x, _: text.fixed(x, places)) == [f"{x:.{places}f}" for x in values]
