@@ -52,17 +52,17 @@ def now_of(args: argparse.Namespace) -> datetime:
     return args.now or datetime.now(timezone.utc)
 
 
-def show(rows: DataFrame) -> None:
+def show(rows: DataFrame, limit: int | None = None) -> None:
     """Print the first rows in full width."""
-    rows.show(SHOWN_ROWS, truncate=False)
+    rows.show(limit or SHOWN_ROWS, truncate=False)
 
 
-def deliver(rows: DataFrame, args: argparse.Namespace) -> bool:
+def deliver(rows: DataFrame, args: argparse.Namespace, shown: int | None = None) -> bool:
     """Write a report to its ``--output`` folder, or else show it."""
     if args.output:
         rows.write.parquet(args.output)
     else:
-        show(rows)
+        show(rows, shown)
     return True
 
 

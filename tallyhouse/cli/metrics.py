@@ -13,23 +13,27 @@ from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.metrics import messages, series
 from tallyhouse.operators.metrics.alerts import LOOKBACK_WINDOWS, Rules, alert_episodes
-from tallyhouse.operators.metrics.lateness import Retention
 from tallyhouse.plans.metrics import MetricStore, alerter_pass
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import materialized
+from tallyhouse.runtime.session import bytes_per_wave
 from tallyhouse.schemas import ALERT_RULES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallyhouse.streaming import distinct, processor, visits
-from tallyhouse.streaming.runner import FLUSH_SECONDS, Job, Runner
+from tallyhouse.streaming.runner import FLUSH_SECONDS, STATE_PARTITIONS, Job, Runner
 
-METRIC_REPORTS: dict[str, Callable[[MetricStore, int], DataFrame]] = {
+_BYTES_PER_MESSAGE = 128
+
+METRIC_REPORTS: dict[str, Callable[[MetricStore, argparse.Namespace], DataFrame]] = {
     "latest": lambda store, _: series.latest_metric_values(store.metrics.read(), store.alerts.read()),
-    "newest": lambda store, _: series.newest(store.metrics.read(), "window_start", series.NEWEST_METRICS),
+    "newest": lambda store, args: series.newest(
+        store.metrics.read(), "window_start", args.limit or series.NEWEST_METRICS
+    ),
     "series": lambda store, _: series.metric_series(store.metrics.read()),
-    "gaps": lambda store, window_seconds: series.metric_gaps(store.metrics.read(), window_seconds),
-    "alerts": lambda store, _: series.newest(store.alerts.read(), "ts", series.NEWEST_ALERTS),
-    "episodes": lambda store, window_seconds: alert_episodes(store.alerts.read(), window_seconds),
+    "gaps": lambda store, args: series.metric_gaps(store.metrics.read(), args.window_seconds),
+    "alerts": lambda store, args: series.newest(store.alerts.read(), "ts", args.limit or series.NEWEST_ALERTS),
+    "episodes": lambda store, args: alert_episodes(store.alerts.read(), args.window_seconds),
     "rejects": lambda store, _: store.rejects.read(),
 }
 EVENT_JOBS: dict[str, Callable[[DataFrame, Folder, Runner], Job]] = {
@@ -49,7 +53,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> bool:
 def process(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Consume the topic and keep metrics and alerts current, until stopped by a signal."""
     rules = None if args.no_alerts else _rules(spark, args)
-    topic, store = _topic(spark, args, args.max_batch), MetricStore(Folder(spark, args.store))
+    topic = _consumed_topic(spark, args, in_order=args.retention_windows is not None)
+    store = MetricStore(Folder(spark, args.store))
     settings = {"window_seconds": args.window_seconds, "retention_windows": args.retention_windows, "rules": rules}
     _run_until_stopped(spark, args, partial(processor.process_topic, topic, store, **settings))
     print(store.describe())
@@ -58,7 +63,7 @@ def process(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Consume the topic and keep counts by type, sliding or de-duplicated metrics, or visits current."""
-    events = messages.events_of(messages.decode_events(_topic(spark, args, args.max_batch).subscribe()))
+    events = messages.events_of(messages.decode_events(_consumed_topic(spark, args).subscribe()))
     _run_until_stopped(spark, args, partial(EVENT_JOBS[args.job], events, Folder(spark, args.store) / args.job))
     return True
 
@@ -69,24 +74,24 @@ def alert(spark: SparkSession, args: argparse.Namespace) -> bool:
     with stop_signal() as stop:
         while True:
             now = now_of(args).timestamp()
-            show(alerter_pass(store.metrics.read(), store, rules, now, args.lookback_windows, args.window_seconds))
+            recent = store.metrics_since(now - args.lookback_windows * args.window_seconds)
+            show(alerter_pass(recent, store, rules, now, args.lookback_windows, args.window_seconds))
             if args.poll_seconds is None or stop.wait(args.poll_seconds):
                 return True
 
 
 def health(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Fail unless recent metrics exist and an alert has been stored."""
-    store = MetricStore(Folder(spark, args.store))
-    verdict = series.stream_health(
-        store.metrics.read(), store.alerts.read(), now_of(args).timestamp(), args.lookback_windows, args.window_seconds
-    ).first()
+    store, now = MetricStore(Folder(spark, args.store)), now_of(args).timestamp()
+    recent = store.metrics_since(now - args.lookback_windows * args.window_seconds)
+    verdict = series.stream_health(recent, store.alerts.read(), now, args.lookback_windows, args.window_seconds).first()
     print(verdict.asDict())
     return verdict.healthy
 
 
 def metrics_report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Report on the stored metrics and alerts."""
-    return deliver(METRIC_REPORTS[args.report](MetricStore(Folder(spark, args.store)), args.window_seconds), args)
+    return deliver(METRIC_REPORTS[args.report](MetricStore(Folder(spark, args.store)), args), args, args.limit)
 
 
 def register(commands: Commands) -> None:
@@ -95,11 +100,12 @@ def register(commands: Commands) -> None:
 
     sub = _with_rules(_as_consumer(commands.add("process", process, "store", "checkpoint")))
     sub.add_argument("--window-seconds", type=int, default=MINUTE)
-    sub.add_argument("--retention-windows", type=int, default=Retention().windows)
-    sub.add_argument("--keep-all", dest="retention_windows", action="store_const", help="never drop a late event")
+    sub.add_argument("--retention-windows", type=int, help="reject events further behind; by default all count")
     sub.add_argument("--no-alerts", action="store_true", help="leave alerting to the alert command")
 
-    _as_consumer(commands.add("follow", follow, "store", "checkpoint")).add_argument("job", choices=EVENT_JOBS)
+    sub = _as_consumer(commands.add("follow", follow, "store", "checkpoint"))
+    sub.add_argument("job", choices=EVENT_JOBS)
+    sub.add_argument("--state-partitions", type=int, help="of the counts and sliding jobs; fixed at their first start")
 
     sub = _with_rules(_with_lookback(commands.add("alert", alert, "store"), LOOKBACK_WINDOWS))
     sub.add_argument("--poll-seconds", type=float, help="repeat at this interval until stopped")
@@ -108,6 +114,7 @@ def register(commands: Commands) -> None:
 
     sub = with_output(commands.add("metrics", metrics_report, "store"))
     sub.add_argument("report", choices=METRIC_REPORTS)
+    sub.add_argument("--limit", type=int, help="how many of the newest metrics or alerts to report")
     sub.add_argument("--window-seconds", type=int, default=MINUTE)
 
 
@@ -121,6 +128,7 @@ def _as_consumer(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     sub.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS)
     sub.add_argument("--max-batch", type=int, help="most bytes of a folder, or Kafka messages, per flush")
     sub.add_argument("--once", action="store_true", help="process what has arrived, then end")
+    sub.set_defaults(state_partitions=STATE_PARTITIONS)
     return _with_topic(sub)
 
 
@@ -143,6 +151,13 @@ def _topic(spark: SparkSession, args: argparse.Namespace, max_batch: int | None
     return FolderTopic(Folder(spark, args.topic), max_batch)
 
 
+def _consumed_topic(spark: SparkSession, args: argparse.Namespace, in_order: bool = False) -> Topic:
+    """Bound a batch, by default to about one task per core. A folder keeps its order only without a bound."""
+    if args.kafka:
+        return _topic(spark, args, args.max_batch or bytes_per_wave(spark) // _BYTES_PER_MESSAGE)
+    return _topic(spark, args, args.max_batch or (None if in_order else bytes_per_wave(spark)))
+
+
 def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
     if args.rules:
         # A copy, so that editing the table cannot slip unvalidated rules into a running job.
@@ -153,4 +168,5 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
 
 def _run_until_stopped(spark: SparkSession, args: argparse.Namespace, start: Callable[[Runner], Job]) -> None:
     with stop_signal() as stop:
-        Runner(Folder(spark, args.checkpoint), None if args.once else args.flush_seconds).run(start, stop)
+        flush_seconds = None if args.once else args.flush_seconds
+        Runner(Folder(spark, args.checkpoint), flush_seconds, args.state_partitions).run(start, stop)

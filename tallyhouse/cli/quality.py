@@ -26,6 +26,8 @@ HISTORY_REPORTS = {
     "regressions": history.score_regressions,
     "streaks": history.failure_streaks,
 }
+# A report is sorted by those of these columns that it has: oldest run first, and by table within a run.
+REPORT_ORDER = ("row_no", "run_ts", "run_id", "table_name", "column_name", "check_name")
 
 
 def quality(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -46,8 +48,10 @@ def history_report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Report on one quality run, by default the latest, or on the whole history."""
     results = QualityHistory(Folder(spark, args.history)).read()
     if args.report in RUN_REPORTS:
-        return deliver(RUN_REPORTS[args.report](results, args.run_id), args)
-    return deliver(HISTORY_REPORTS[args.report](results), args)
+        report = RUN_REPORTS[args.report](results, args.run_id)
+    else:
+        report = HISTORY_REPORTS[args.report](results)
+    return deliver(report.orderBy(*(name for name in REPORT_ORDER if name in report.columns)), args)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> bool:

@@ -27,6 +27,13 @@ _ZONE = r"Z|[+-][0-9]{2}(?::?[0-9]{2})?"
 _ISO_TIME = (
     r"(?U)\A\s*+([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})" rf"(\.[0-9]++)?({_ZONE})?\s*+\z"
 )
+# Calendar, week and ordinal dates, with or without separators, and times down to the hour, minute or second.
+_ANY_ISO_TIME = (
+    r"(?U)\A\s*+([0-9]{4})-?(?:([0-9]{2})-?([0-9]{2})|W([0-9]{2})-?([1-7])|([0-9]{3}))[Tt ]"
+    r"([0-9]{2})(?::?([0-5][0-9])(?::?([0-5][0-9]))?)?(?:[.,]([0-9]{1,18})[0-9]*+)?"
+    r"(?:[Zz]|([+-])([01][0-9]|2[0-3])(?::?([0-5][0-9]))?)?\s*+\z"
+)
+_ISO_PARTS = "year month day week weekday ordinal hour minute second fraction sign zone_hour zone_minute".split()
 
 
 def utc(moment: datetime | str) -> datetime:
@@ -58,6 +65,11 @@ def window_start(seconds: Column, size: float) -> Column:
     return F.floor(seconds / size) * float(size)
 
 
+def period_of(seconds: str, size: int) -> Column:
+    """Number the epoch-aligned period of ``size`` seconds, such as the day, that a column's time lies in."""
+    return F.floor(F.col(seconds) / size)
+
+
 def week_start(day: Column | str) -> Column:
     """Return the Monday of a date's week."""
     return F.trunc(day, "week")
@@ -89,13 +101,39 @@ def clock_label(seconds: Column) -> Column:
 
 
 def iso_seconds(text: Column) -> Column:
-    """Read an ISO-8601 date-time as exact decimal epoch seconds; null unless it is a real time."""
+    """Read ``yyyy-MM-ddTHH:mm:ss``, with any fraction and zone, as exact epoch seconds; null unless a real time."""
     clock, fraction, zone = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
     whole = F.concat(clock, F.coalesce(F.nullif(zone, F.lit("")), F.lit("Z"))).try_cast("timestamp")
     seconds = F.unix_seconds(whole).cast("decimal(12,0)") + F.concat(F.lit("0"), fraction).cast("decimal(19,18)")
     return seconds.cast(EXACT_SECONDS)
 
 
+def any_iso_seconds(text: Column) -> Column:
+    """Read a date-time in any ISO-8601 form, or with a space for the T, as epoch seconds; null unless a real time.
+
+    A fraction, after a point or a comma, belongs to the last unit given. 24:00 is the end of its day.
+    """
+    part = {name: f"parts[{at}]" for at, name in enumerate(_ISO_PARTS)}
+    number = {name: f"int('0' || {value})" for name, value in part.items()}
+    new_year = f"make_date({number['year']}, 1, 1)"
+    thursday = f"date_add(trunc({new_year} + 3, 'week'), 7 * {number['week']} - 4)"
+
+    def in_its_year(day: str) -> str:
+        return f"if(year({day}) = {number['year']}, {day}, null)"
+
+    day = f"""case when {part["week"]} != '' then {in_its_year(thursday)} + ({number["weekday"]} - 4)
+        when {part["ordinal"]} != '' then {in_its_year(f"{new_year} + ({number['ordinal']} - 1)")}
+        else try_cast(concat_ws('-', slice(parts, 1, 3)) as date) end"""
+    unit = f"case '' when {part['minute']} then {HOUR} when {part['second']} then {MINUTE} else 1 end"
+    clock = f"""{number["hour"]} * {HOUR} + {number["minute"]} * {MINUTE} + {number["second"]}
+        + cast('0.' || {part["fraction"]} as decimal(18,18)) * {unit}"""
+    zone = f"if({part['sign']} = '-', -1, 1) * ({number['zone_hour']} * {HOUR} + {number['zone_minute']} * {MINUTE})"
+    midnight = f"cast(unix_date({day}) * {DAY}L - {zone} as decimal(12,0))"
+    seconds = F.expr(f"parts -> if({clock} <= {DAY}, double({midnight} + ({clock})), null)")
+    listed = F.regexp_replace(text, _ANY_ISO_TIME, ";".join(f"${at + 1}" for at in range(len(_ISO_PARTS))))
+    return F.when(text.rlike(_ANY_ISO_TIME), F.call_function("transform", F.array(F.split(listed, ";")), seconds)[0])
+
+
 def as_instant(value: Column, data_type: T.DataType) -> Column:
     """Read dates, times, time text and epoch seconds as timestamps; anything else becomes null."""
     if isinstance(data_type, T.TimestampType):

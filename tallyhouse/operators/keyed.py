@@ -11,7 +11,6 @@ from tallyhouse.functions.text import quoted
 from tallyhouse.runtime.session import fits_broadcast
 
 MAX_HOT_KEYS = 1_000
-MAX_LISTED_VALUES = 1_000
 
 _HOT_KEY_PROBE_SHARE = 0.01
 
@@ -26,20 +25,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, key, order, F.min_by)
 
 
-def values_of(rows: DataFrame, column: str) -> Column:
-    """Describe a coarse number or date column's values as a filter that Parquet readers can skip files by.
-
-    If there are too many to list, the filter keeps every row.
-    """
-    # They travel as text, which neither a time zone nor an older calendar can alter.
-    found = rows.select(column).distinct().selectExpr(f"string({column}) as text").take(MAX_LISTED_VALUES + 1)
-    if len(found) > MAX_LISTED_VALUES or any(row.text is None for row in found):
-        return F.lit(True)
-    data_type = rows.schema[column].dataType.simpleString()
-    listed = ", ".join(f"cast('{row.text}' as {data_type})" for row in found)
-    return F.expr(f"{column} in ({listed})" if found else "false")
-
-
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """Join many rows to a table that has one row per key, without sending a hot key to one task.
 

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite_or_null, number_text
-from tallyhouse.functions.times import EXACT_SECONDS, MINUTE, epoch_seconds, is_event_time, iso_seconds, window_start
+from tallyhouse.functions.times import (
+    EXACT_SECONDS,
+    MINUTE,
+    any_iso_seconds,
+    epoch_seconds,
+    is_event_time,
+    iso_seconds,
+    window_start,
+)
 
 TEXT_FIELDS = ("event_id", "user_id", "session_id", "event_type")
-EVENT, INCOMPLETE, UNDECODABLE, PREMATURE = "event", "incomplete", "undecodable", "premature"
+EVENT, INCOMPLETE, UNDECODABLE, PREMATURE, LATE = "event", "incomplete", "undecodable", "premature", "late"
 
 _PAYLOAD = ", ".join(f"{name} string" for name in (*TEXT_FIELDS, "event_ts", "_end"))
 _STANDARD_JSON = {
@@ -37,7 +48,7 @@ def encode_events(events: DataFrame) -> DataFrame:
     )
 
 
-def event_fields(messages: DataFrame) -> DataFrame:
+def event_fields(messages: DataFrame, read_iso: Callable[[Column], Column] = any_iso_seconds) -> DataFrame:
     """Add the five event fields to each message, each null where it is missing or unreadable.
 
     ``is_object`` tells whether the message was UTF-8 holding exactly one standard JSON object, and
@@ -47,11 +58,12 @@ def event_fields(messages: DataFrame) -> DataFrame:
     time = "btrim(element_at(pieces, -1), ': }')"
     texts = "".join(f"pieces[{4 * at + 3}] as {name}, " for at, name in enumerate(TEXT_FIELDS))
     plain = F.expr(f"struct(true as is_object, {texts}{time} as stated_time, double({time}) as event_ts)")
+    parsed = F.transform(_parsed(), partial(_payload_fields, read_iso))
     return (
         messages.withColumn("pieces", F.when(_is_plain_event(), F.split(_text(), '"')))
         .withColumn("plain", F.when(F.isnotnull("pieces"), F.array(plain)))
         # As a generator's output the fields are computed once, however many filters follow.
-        .select(*messages.columns, F.inline(F.coalesce("plain", F.transform(_parsed(), _payload_fields))))
+        .select(*messages.columns, F.inline(F.coalesce("plain", parsed)))
     )
 
 
@@ -81,17 +93,11 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") != EVENT).drop(*TEXT_FIELDS, "event_ts")
 
 
-def find_rejects(messages: DataFrame, max_seconds_ahead: float | None = None) -> DataFrame:
-    """Find the rejects alone. Unless it can be premature, a plain event need not even be decoded."""
-    if max_seconds_ahead is None:
-        messages = messages.where(F.isnull("msg_value") | ~_is_plain_event())
-    return rejects_of(decode_events(messages, max_seconds_ahead))
-
-
 def normalize_event_time(messages: DataFrame, window_seconds: int = MINUTE, strict: bool = False) -> DataFrame:
     """Give each message that states a time its notation, its UTC instant and its tumbling window.
 
-    An unreadable time has the ``time_form`` 'invalid', or fails the query if ``strict`` is set.
+    Of the ISO forms, only ``yyyy-MM-ddTHH:mm:ss`` with an optional fraction and zone is read here.
+    Any other time has the ``time_form`` 'invalid', or fails the query if ``strict`` is set.
     """
     complaint = F.concat(F.lit("Invalid event time in message "), "message_id")
     stated = F.col("stated_time")
@@ -102,9 +108,12 @@ def normalize_event_time(messages: DataFrame, window_seconds: int = MINUTE, stri
     start = F.when(is_valid, window_start(F.col("event_ts"), window_seconds))
     # Rounded as a decimal, since a double cannot hold every microsecond of the accepted range.
     # Text such as 1e-999999999 is zero, and must not be spelt out.
-    exact = F.when(is_iso, iso_seconds(stated)).otherwise(number_text(stated).try_cast(EXACT_SECONDS))
+    # The parser hands a JSON number over as the text of a double, so its digits are read again.
+    digits = F.when(~_is_plain_event(), F.from_json(_text(), f"event_ts {EXACT_SECONDS}")["event_ts"])
+    number = F.coalesce(digits, number_text(stated).try_cast(EXACT_SECONDS))
+    exact = F.when(is_iso, iso_seconds(stated)).otherwise(number)
     seconds = F.when(F.col("event_ts") == 0, 0).otherwise(exact)
-    timed = event_fields(messages).where(stated.isNotNull())
+    timed = event_fields(messages, iso_seconds).where(stated.isNotNull())
     return timed.withColumn("time_form", time_form).select(
         "message_id",
         "time_form",
@@ -139,13 +148,13 @@ def _parsed() -> Column:
     return F.transform(F.array(F.from_json(F.when(F.is_valid_utf8(_text()), framed), schema, _STANDARD_JSON)), payload)
 
 
-def _payload_fields(payload: Column) -> Column:
+def _payload_fields(read_iso: Callable[[Column], Column], payload: Column) -> Column:
     stated = payload["event_ts"]
     return F.struct(
         payload.isNotNull().alias("is_object"),
         *(_if_string(payload[name], name).alias(name) for name in TEXT_FIELDS),
         stated.alias("stated_time"),
-        F.coalesce(number_text(stated).cast("double"), iso_seconds(stated).cast("double")).alias("event_ts"),
+        F.coalesce(number_text(stated).cast("double"), read_iso(stated).cast("double")).alias("event_ts"),
     )
 
 

@@ -6,13 +6,10 @@ increment is passed over and an unfinished one is completed.
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.keyed import values_of
 from tallyhouse.operators.warehouse import marts
 from tallyhouse.operators.warehouse.staging import Staged
 from tallyhouse.runtime.files import Folder
@@ -28,45 +25,28 @@ USER_DIMENSION = (
 )
 
 
-class Rollup(ABC):
-    """A summary whose figures, such as distinct counts, cannot be added up across increments.
+class DailyFacts:
+    """Active users, events and revenue per day. Late rows correct the day that they belong to.
 
-    Each increment appends its details to a log. The periods that it touches are then summarised again
-    from the log, and the files of all other periods are skipped.
+    Distinct users cannot be added up across increments. So each increment logs its sets of users by day, and
+    the days that it touches are summarised again from their partitions of the log.
     """
 
-    def __init__(self, log: StoredTable, summary: UpsertTable, period: str):
-        self.log = log
-        self.summary = summary
-        self._period = period
-
-    @abstractmethod
-    def summarise(self, details: DataFrame) -> DataFrame:
-        """Compute the summary rows of whole periods."""
-
-    def add(self, increment: str, details: DataFrame) -> None:
-        """Log an increment's details and replace the summary rows of their periods."""
-        if not self.summary.has(increment):
-            touched = values_of(self.log.append(details, increment), self._period)
-            self.summary.upsert(self.summarise(self.log.read().where(touched)), increment)
-
-
-class DailyFacts(Rollup):
-    """Active users, events and revenue per day. Late rows correct the day that they belong to."""
-
     def __init__(self, folder: Folder):
-        facts = UpsertTable(folder / "facts", DAILY_FACTS, ["date"])
-        super().__init__(StoredTable(folder / "log", DAILY_DETAILS), facts, period="date")
+        self.log = StoredTable(folder / "log", DAILY_DETAILS, F.unix_date("date"))
+        self.summary = UpsertTable(folder / "facts", DAILY_FACTS, ["date"])
 
     def apply(self, increment: str, events: DataFrame, orders: DataFrame | None = None) -> None:
-        """Add staged events and orders. What is logged is each day's set of users and its sums."""
+        """Add staged events and orders, and replace the facts of their days."""
+        if self.summary.has(increment):
+            return
         sales = [] if orders is None else [marts.revenue_by_day(orders)]
-        self.add(increment, stack([marts.daily_activity(events), *sales], fill=True))
-
-    def summarise(self, details: DataFrame) -> DataFrame:
+        self.log.append(stack([marts.daily_activity(events), *sales], fill=True), increment)
+        details = self.log.read(partitions=self.log.partitions_of_batch(increment))
         sums = [F.sum(name).alias(name) for name in ("n_events", "revenue", "n_orders")]
         words = details.groupBy("date", "user_word").agg(F.bit_or("user_bits").alias("user_bits"), *sums)
-        return words.groupBy("date").agg(F.sum(F.bit_count("user_bits")).alias("dau"), *sums).fillna(0)
+        days = words.groupBy("date").agg(F.sum(F.bit_count("user_bits")).alias("dau"), *sums)
+        self.summary.upsert(days.fillna(0), increment)
 
     def read(self) -> DataFrame:
         """Read one row per day that has an event or a completed order."""

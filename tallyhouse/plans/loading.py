@@ -12,14 +12,13 @@ from tallyhouse.functions.numbers import without_missing
 from tallyhouse.operators.frames import labelled, stack
 from tallyhouse.operators.warehouse.landing import parse_lines, typed_rows, validate_deliveries
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import temporary_folder
 from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import LANDING_LINES, MONITORED_TABLES, RAW_TABLES
-from tallyhouse.sources.replay import increments
+from tallyhouse.sources.replay import split_into_folders
 from tallyhouse.sources.stored import Releases, StoredTable, UpsertTable
 from tallyhouse.sources.tables import require_allowed
 
-MAX_MERGES = 12
-
 
 def load_deliveries(lines: DataFrame, raw: Releases) -> DataFrame:
     """Replace the three raw tables by the newest sound delivery, and report on every delivery.
@@ -61,11 +60,15 @@ class MergedOrders:
         The line with the greatest delivery number, then line id, wins whenever it was stored, so
         merging a delivery again, or out of turn, does no harm.
         """
-        self.quarantine.upsert(parse_lines(lines, "raw_orders").where("reason is not null"))
+        parsed, spark = parse_lines(lines, "raw_orders"), lines.sparkSession
         lineage = "delivery_no as first_delivery_no", "delivery_no as last_delivery_no"
-        for delivery in _by_delivery(lines):
-            good = parse_lines(delivery, "raw_orders").where("reason is null").selectExpr("*", *lineage)
-            self.orders.upsert(good)
+        # The lines are parsed once, and each delivery then reads only its own folder.
+        with temporary_folder(spark, "deliveries") as scratch:
+            deliveries = split_into_folders(parsed, F.col("delivery_no"), scratch / "parsed")
+            reader = spark.read.schema(parsed.schema).option("recursiveFileLookup", True)
+            self.quarantine.upsert(reader.parquet(scratch.path).where("reason is not null"))
+            for delivery in deliveries.values():
+                self.orders.upsert(reader.parquet(delivery.path).where("reason is null").selectExpr("*", *lineage))
 
     def read(self) -> DataFrame:
         """Read one row per order."""
@@ -95,14 +98,6 @@ class MonitoredTables:
         return self._tables[name].read()
 
 
-def _by_delivery(lines: DataFrame) -> list[DataFrame]:
-    """Split lines into their deliveries, oldest first. A long backlog is merged several deliveries at a time."""
-    numbers = sorted(row.delivery_no for row in lines.select("delivery_no").distinct().take(MAX_MERGES + 1))
-    if len(numbers) > MAX_MERGES:
-        return increments(lines, "delivery_no", MAX_MERGES)
-    return [lines.where(F.col("delivery_no") == number) for number in numbers]
-
-
 def _newest_orders(versions: DataFrame) -> DataFrame:
     version = F.struct("last_delivery_no", "line_id", "user_id", "amount", "order_ts", "status")
     return (

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MINUTE
+from tallyhouse.functions.times import DAY, MINUTE, period_of
 from tallyhouse.operators.keyed import first_per_key, last_per_key
 from tallyhouse.operators.metrics import messages, series, windows
 from tallyhouse.operators.metrics.alerts import LOOKBACK_WINDOWS, Rules
@@ -27,10 +29,14 @@ class MetricStore:
     """The tables of the live path: metrics (last write wins), alerts (first write wins) and rejects."""
 
     def __init__(self, folder: Folder):
-        self.metrics = UpsertTable(folder / "metrics", METRICS, series.METRIC_KEY)
-        self.alerts = InsertOnceTable(folder / "alerts", ALERTS, series.ALERT_KEY)
+        self.metrics = UpsertTable(folder / "metrics", METRICS, series.METRIC_KEY, period_of("window_start", DAY))
+        self.alerts = InsertOnceTable(folder / "alerts", ALERTS, series.ALERT_KEY, period_of("ts", DAY))
         self.rejects = StoredTable(folder / "rejects", REJECTS)
 
+    def metrics_since(self, seconds: float) -> DataFrame:
+        """Read the metrics from the day of a time on, and no earlier day's files."""
+        return self.metrics.read(partitions=range(math.floor(seconds / DAY), sys.maxsize))
+
     def upsert_metrics(self, rows: DataFrame) -> DataFrame:
         """Upsert one row per window and metric, and return the rows as stored."""
         return self.metrics.upsert(_stamped(rows))
@@ -45,6 +51,22 @@ class MetricStore:
         return "; ".join(f"{name} written: {'no' if table.is_empty() else 'yes'}" for name, table in tables.items())
 
 
+class WindowCounts(UpsertTable):
+    """Running event counts by window. A batch reads and writes only the days that it has events for."""
+
+    def __init__(self, folder: Folder):
+        schema = f"window_start double, {windows.COUNT_FIELDS}"
+        super().__init__(folder, schema, ["window_start"], period_of("window_start", DAY))
+
+    def add(self, events: DataFrame, window_seconds: int, batch: str) -> DataFrame:
+        """Count a batch of events, once per batch name, and return the new counts of their windows."""
+
+        def summed(new: DataFrame, stored: DataFrame) -> DataFrame:
+            return new.unionByName(stored).groupBy("window_start").agg(*windows.summed_counts())
+
+        return self.merge(windows.window_counts(events, window_seconds).drop("window_end"), summed, batch)
+
+
 def apply_alert_attempts(attempts: DataFrame, store: MetricStore) -> int:
     """Insert a batch of logged alert attempts. Returns the number attempted, not the number inserted."""
     store.insert_alerts(series.stored_alerts(attempts))

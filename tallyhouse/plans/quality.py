@@ -18,6 +18,7 @@ from tallyhouse.operators.quality.checks import CheckType
 from tallyhouse.operators.quality.scoring import PERFECT_SCORE
 from tallyhouse.operators.quality.suites import RESULTS, Suite, evaluate_suites
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import freeing_scratch
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.sources.stored import Releases, StoredTable
 from tallyhouse.sources.tables import TableReader
@@ -66,8 +67,10 @@ def run_quality(
     """
     batch, now = f"run {run_id}", utc(now)
     if not store.table.has(batch):
-        store.append(_stamped(evaluate_suites(store.table.spark, suites, read, now, check_types), run_id, now), batch)
-    stored = store.table.read_batch(batch)
+        with freeing_scratch():
+            evaluated = evaluate_suites(store.table.spark, suites, read, now, check_types)
+            store.append(_stamped(evaluated, run_id, now), batch)
+    stored = store.read().where(F.col("run_id") == run_id)
     checks = stored.select("run_ts", "table_name", "table_score", "passed").toArrow().to_pylist()
     scores = {suite.table: PERFECT_SCORE for suite in suites if not suite.checks}
     scores.update((check["table_name"], check["table_score"]) for check in checks)

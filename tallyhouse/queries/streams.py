@@ -20,8 +20,9 @@ from tallyhouse.plans.incremental import DailyFacts
 from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import scratch_folder, temporary_folder
+from tallyhouse.runtime.session import bytes_per_wave, estimated_bytes
 from tallyhouse.schemas import MESSAGES, MONITORED_ORDERS
-from tallyhouse.sources.replay import Replay
+from tallyhouse.sources.replay import EVERY_POSITION, REPLAY_BATCHES, Cuts, Replay
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.topics import FolderTopic
@@ -111,7 +112,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per minute under hourly flushes and 30 windows of retention, and which windows are closed."""
     metrics = retention.RetainedMetrics(scratch_folder(spark, "retained-metrics"), HOURLY_FLUSHES)
-    with _replaying(_events(spark, data_dir), HOURLY_FLUSHES.flush_number()) as (replay, runner):
+    with _replaying(_events(spark, data_dir), HOURLY_FLUSHES.flush_number(), EVERY_POSITION) as (replay, runner):
         retention.process_with_retention(replay.stream(), metrics, runner).feed(replay)
     return metrics.read()
 
@@ -120,7 +121,7 @@ def stream_closed_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     """The alerts raised by windows as they closed, under hourly flushes and 30 windows of retention."""
     rules, store = Rules(read_table(spark, data_dir, "alert_rules")), MetricStore(scratch_folder(spark, "alerts"))
     metrics = retention.RetainedMetrics(scratch_folder(spark, "retained-metrics"), HOURLY_FLUSHES)
-    with _replaying(_events(spark, data_dir), HOURLY_FLUSHES.flush_number()) as (replay, runner):
+    with _replaying(_events(spark, data_dir), HOURLY_FLUSHES.flush_number(), EVERY_POSITION) as (replay, runner):
         retention.alert_on_closed_windows(replay.stream(), metrics, rules, store, runner).feed(replay)
     return store.alerts.read().select("ts", "metric", "value", "threshold")
 
@@ -160,7 +161,9 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(Folder(spark, table_path(data_dir, "topic_messages")))
+    """Open the stored topic so that it comes in several batches, as far as its files allow, and none too large."""
+    share = estimated_bytes(read_table(spark, data_dir, "topic_messages")) // REPLAY_BATCHES + 1
+    return FolderTopic(Folder(spark, table_path(data_dir, "topic_messages")), min(share, bytes_per_wave(spark)))
 
 
 def _consume_topic(spark: SparkSession, data_dir: str, rules: Rules | None) -> MetricStore:
@@ -171,7 +174,7 @@ def _consume_topic(spark: SparkSession, data_dir: str, rules: Rules | None) -> M
 
 
 @contextmanager
-def _replaying(rows: DataFrame, position: Column, cuts: list[int] | None = None) -> Iterator[tuple[Replay, Runner]]:
+def _replaying(rows: DataFrame, position: Column, cuts: Cuts = None) -> Iterator[tuple[Replay, Runner]]:
     """Prepare a replay of the rows, and a runner that flushes as soon as a batch arrives."""
     with temporary_folder(rows.sparkSession, "replay") as folder:
         yield Replay(rows, position, folder, cuts), Runner(folder / "checkpoint", flush_seconds=0)

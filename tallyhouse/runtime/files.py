@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,10 +49,30 @@ class Folder:
         system.mkdirs(path)
         return self
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which is atomic on every store. Fails if the file exists."""
+    def touch(self, name: str, text: str = "") -> None:
+        """Create a small file. Fails if the file exists."""
         system, path = (self / name).hadoop()
-        system.create(path, False).close()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        system, path = (self / name).hadoop()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def claim(self, target: Folder) -> bool:
+        """Rename the folder unless the target exists, and tell whether it is now the target.
+
+        The folder must have a unique name and not be empty. Of several that try at once, one succeeds: file
+        systems either refuse to rename onto a filled folder or move the latecomer into it.
+        """
+        system, path = self.hadoop()
+        destination = target.hadoop()[1]
+        if system.exists(destination):
+            return False
+        system.mkdirs(destination.getParent())
+        return system.rename(path, destination) and not (target / path.getName()).exists()
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder."""

@@ -42,6 +42,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
+def bytes_per_wave(spark: SparkSession) -> int:
+    """Tell how much of a file source gives every core one task."""
+    return spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return Spark's estimate of the rows' size."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.runtime.files import Folder
 
 REPLAY_BATCHES = 3
+EVERY_POSITION = "every position"
+
+Cuts = Sequence[int] | Literal["every position"] | None
 
 _BATCH = "replay_batch"
-_CUT_ACCURACY = 100
+_CUT_ACCURACY_PER_PART = 50
 
 
 def even_cuts(rows: DataFrame, position: Column, parts: int = REPLAY_BATCHES) -> list[int]:
@@ -21,7 +25,7 @@ def even_cuts(rows: DataFrame, position: Column, parts: int = REPLAY_BATCHES) ->
     The cuts ascend strictly and stay below the greatest position, so one very common value cannot swallow every part.
     """
     shares = [part / parts for part in range(1, parts + 1)]
-    ends = rows.agg(F.percentile_approx(position, shares, _CUT_ACCURACY)).first()[0] or [0] * parts
+    ends = rows.agg(F.percentile_approx(position, shares, _CUT_ACCURACY_PER_PART * parts)).first()[0] or [0] * parts
     for part in reversed(range(parts - 1)):
         ends[part] = min(ends[part], ends[part + 1] - 1)
     return ends[:-1]
@@ -41,24 +45,34 @@ def increments(rows: DataFrame, column: str, parts: int = REPLAY_BATCHES) -> lis
     return [*ranges, rest]
 
 
+def split_into_folders(rows: DataFrame, number: Column, folder: Folder) -> dict[int | None, Folder]:
+    """Write the rows, in one pass, to a folder for each value of an integer. The folders ascend, null last."""
+    rows.withColumn(_BATCH, number).write.partitionBy(_BATCH).parquet(folder.path)
+    values = (name.removeprefix(f"{_BATCH}=") for name in folder.names() if name.startswith(_BATCH))
+    found = {int(value) if value.lstrip("-").isdigit() else None: folder / f"{_BATCH}={value}" for value in values}
+    return {value: found[value] for value in sorted(found, key=lambda value: (value is None, value))}
+
+
 class Replay:
     """A file stream to which stored rows are delivered batch by batch.
 
-    A batch ends with the rows whose ``position`` equals its cut; rows without a position come last.
+    A batch ends with the rows whose ``position`` equals its cut; rows without a position come last. By default
+    the cuts are even, and with ``EVERY_POSITION`` each position that has rows is a batch.
     The rows are copied once, by all executors, so a batch is many files and not one.
     """
 
-    def __init__(self, rows: DataFrame, position: Column, folder: Folder, cuts: Sequence[int] | None = None):
-        cuts = even_cuts(rows, position) if cuts is None else cuts
-        batch = F.lit(len(cuts))
-        for number, cut in reversed(list(enumerate(cuts))):
-            batch = F.when(position <= cut, number).otherwise(batch)
+    def __init__(self, rows: DataFrame, position: Column, folder: Folder, cuts: Cuts = None):
         self._schema = rows.schema
-        self._waiting = folder / "waiting"
         self._inbox = (folder / "inbox").create()
-        rows.withColumn(_BATCH, batch).write.partitionBy(_BATCH).parquet(self._waiting.path)
-        self._filled = set(self._waiting.names())
-        self.batches = range(len(cuts) + 1)
+        if cuts == EVERY_POSITION:
+            self._waiting = list(split_into_folders(rows, position, folder / "waiting").values())
+        else:
+            cuts = even_cuts(rows, position) if cuts is None else cuts
+            batch = F.lit(len(cuts))
+            for number, cut in reversed(list(enumerate(cuts))):
+                batch = F.when(position <= cut, number).otherwise(batch)
+            self._waiting = list(map(split_into_folders(rows, batch, folder / "waiting").get, range(len(cuts) + 1)))
+        self.batches = range(len(self._waiting))
 
     def stream(self) -> DataFrame:
         """Stream the rows as they are delivered."""
@@ -67,6 +81,5 @@ class Replay:
 
     def deliver(self, batch: int) -> None:
         """Make one batch visible to the stream. Like a streaming checkpoint, this relies on an atomic rename."""
-        name = f"{_BATCH}={batch}"
-        if name in self._filled:
-            (self._waiting / name).move_to(self._inbox / f"batch-{batch}")
+        if waiting := self._waiting[batch]:
+            waiting.move_to(self._inbox / f"batch-{batch}")

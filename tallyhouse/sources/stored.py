@@ -1,20 +1,18 @@
 """Parquet sinks that a stopped or repeated job cannot damage.
 
 Parquet has neither transactions nor MERGE, so all sinks here follow one convention: write to a new
-folder under ``data/``, then create an empty marker under ``_done/``. Readers see marked folders
-only. Nothing is overwritten or deleted, so a DataFrame read earlier keeps showing the table as it
-was. A table has one writer at a time.
+folder under ``data/``, then record a commit. Readers see committed folders only. Nothing is overwritten or
+deleted, so a DataFrame read earlier keeps showing the table as it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,111 +21,76 @@ from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import cached
 from tallyhouse.runtime.session import side_by_side
+from tallyhouse.sources.commits import Commit, CommitLog, Contents, sequence_of
 
 COMPACT_AFTER_BATCHES = 30
 
-_ADDS, _REPLACES = "adds", "replaces"
-_SEQUENCE = "_sequence"
+_PART, _SEQUENCE = "_part", "_sequence"
+_NULL_PARTITION = -(2**63)
 
 
-class _Write(NamedTuple):
-    """One finished write. The fields, joined by dashes, name both its folder and its marker."""
+class StoredTable:
+    """A table that grows by whole batches. It reads as empty until the first one is stored.
 
-    sequence: str
-    kind: str
-    label: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return "-".join(self)
-
-
-def _label(batch: str | None) -> str:
-    return hashlib.sha256(batch.encode()).hexdigest()[:24] if batch is not None else "unnamed"
-
-
-class _Marked:
-    """A folder of marked writes."""
+    ``partition`` numbers the period, a day or an hour, that a row belongs to; a job can then read just the periods
+    that a batch touches. At every ``compact_after``-th write, the small files of the latest writes are merged,
+    partition by partition. Those are merged again that many times more rarely, and so on, so the number of
+    files and the number of times that a row is copied both grow only with the logarithm of the writes.
+    """
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self.spark = folder.spark
+    def __init__(
+        self, folder: Folder, schema: str, partition: Column | None = None, compact_after: int = COMPACT_AFTER_BATCHES
+    ):
+        if compact_after < 2:
+            raise ValueError(f"Compaction needs at least 2 batches, not {compact_after}")
+        self.folder, self.spark = folder, folder.spark
+        self.schema = StructType.fromDDL(schema)
+        self.commits = CommitLog(folder)
+        self._partition = None if partition is None else F.coalesce(partition.cast("long"), F.lit(_NULL_PARTITION))
+        self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
-        return bool(self._finished())
-
-    def superseded(self) -> list[str]:
-        """List the paths that new readers no longer need, for a retention policy to expire.
-
-        The markers of named batches are not among them, since they keep a batch from being stored twice.
-        """
-        finished = self._finished()
-        live = {write.name for write in self._live(finished)}
-        in_progress_from = self._next(finished, _ADDS).sequence
-        data = [name for name in (self.folder / "data").names() if name not in live and name < in_progress_from]
-        markers = [write.name for write in finished if write.name not in live and write.label == _label(None)]
-        entries = [*(f"data/{name}" for name in data), *(f"_done/{name}" for name in markers)]
-        return [(self.folder / entry).path for entry in entries]
-
-    def _finished(self) -> list[_Write]:
-        return [_Write(*name.split("-")) for name in (self.folder / "_done").names()]
-
-    def _data(self, write: _Write) -> Folder:
-        return self.folder / "data" / write.name
-
-    def _mark(self, write: _Write) -> None:
-        if any(other.sequence >= write.sequence for other in self._finished()):
-            raise RuntimeError(f"Another writer has changed {self.folder.path} meanwhile; run the job again")
-        (self.folder / "_done").touch(write.name)
-
-    @staticmethod
-    def _next(finished: list[_Write], kind: str, batch: str | None = None) -> _Write:
-        sequence = int(finished[-1].sequence) + 1 if finished else 0
-        return _Write(f"{sequence:012d}", kind, _label(batch), uuid.uuid4().hex[:8])
-
-    @staticmethod
-    def _live(finished: list[_Write]) -> list[_Write]:
-        start = max((at for at, write in enumerate(finished) if write.kind == _REPLACES), default=0)
-        return finished[start:]
-
+        return self.commits.newest().sequence > 0
 
-class StoredTable(_Marked):
-    """A table that grows by whole batches. It reads as empty until the first one is stored."""
-
-    def __init__(self, folder: Folder, schema: str, compact_after: int | None = None):
-        super().__init__(folder)
-        self.schema = StructType.fromDDL(schema)
-        self.compact_after = compact_after
-
-    def has(self, batch: str) -> bool:
+    def has(self, batch: str | None) -> bool:
         """Tell whether the batch of this name is stored."""
-        return self._position(self._finished(), batch) is not None
+        return self.commits.of_batch(batch) is not None
 
     def is_empty(self) -> bool:
         """Tell whether the table has no rows, by reading at most one."""
-        return self._scan(self._live(self._finished()), self.schema).isEmpty()
+        return self._scan(self.commits.newest().live).isEmpty()
+
+    def partitions(self, before: str | None = None) -> set[int]:
+        """List the stored partitions, without reading any."""
+        return {part for parts in self._state(before).live.values() for part in parts}
+
+    def partitions_of_batch(self, batch: str) -> set[int]:
+        """List the partitions that a stored batch added to."""
+        return {part for parts in self.commits.of_batch(batch).added.values() for part in parts}
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """Read the table. A repeated batch names itself in ``before`` to see what it saw the first time."""
-        finished = self._finished()
-        return self._contents(self._live(finished[: self._position(finished, before)]))
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """List the partitions that rows belong to: one number for each period."""
+        partition = F.lit(0) if self._partition is None else self._partition
+        return {row[0] for row in rows.select(partition).distinct().collect()}
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """Read the rows that were stored under a batch name, if any."""
-        return self._scan([write for write in self._finished() if write.label == _label(batch)], self.schema)
+    def read(self, before: str | None = None, partitions: Container[int] | None = None) -> DataFrame:
+        """Read the table or some partitions. A repeated batch names itself in ``before`` to see what it first saw."""
+        return self._contents(_within(self._state(before).live, partitions))
+
+    def read_last_batch(self, before: str | None = None) -> DataFrame:
+        """Read the rows that the latest batch stored, or the one before a named batch."""
+        return self._scan(self._state(before).added)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Store a batch, unless one of the same name is there already, and return it as stored."""
-        finished = self._finished()
-        if self._position(finished, batch) is not None:
-            return self.read_batch(batch)
-        live = self._live(finished)
-        if self.compact_after and len(live) >= self.compact_after:
-            self._write(self._contents(live), self._next(finished, _REPLACES))
-            finished = self._finished()
-        return self._write(rows, self._next(finished, _ADDS, batch))
+        commit = self.commits.of_batch(batch)
+        if not commit:
+            last = self._compacted(self.commits.newest())
+            added = self._write(rows, last)
+            commit = Commit(last.sequence + 1, last.live | added, added, batch)
+            self.commits.record(commit)
+        return self._scan(commit.added)
 
     def append_if_any(self, rows: DataFrame, batch: str) -> None:
         """Store a batch of rare rows, such as rejects. An empty one leaves no folder behind."""
@@ -136,32 +99,65 @@ class StoredTable(_Marked):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Swap the whole contents for these rows and return them as stored."""
-        return self._write(rows, self._next(self._finished(), _REPLACES))
-
-    def _write(self, rows: DataFrame, write: _Write) -> DataFrame:
-        stamped = rows.to(self.schema).selectExpr("*", f"{int(write.sequence)}L as {_SEQUENCE}")
-        stamped.write.parquet(self._data(write).path)
-        self._mark(write)
-        return self._scan([write], self.schema)
-
-    def _contents(self, writes: list[_Write]) -> DataFrame:
-        return self._scan(writes, self.schema)
+        last = self.commits.newest()
+        added = self._write(rows, last)
+        self.commits.record(Commit(last.sequence + 1, added, added))
+        return self._scan(added)
 
-    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        if not writes:
+    def superseded(self) -> list[str]:
+        """List the data that new readers no longer need, for a retention policy to expire."""
+        last, data = self.commits.newest(), self.folder / "data"
+        needed = {*self._paths(last.live), *self._paths(last.added)}
+        folders = (data / name for name in data.names() if sequence_of(name) <= last.sequence)
+        paths = ((folder / entry).path for folder in folders for entry in folder.names())
+        return [path for path in paths if path not in needed]
+
+    def _state(self, before: str | None) -> Commit:
+        stored = self.commits.of_batch(before)
+        return self.commits.at(stored.sequence - 1) if stored else self.commits.newest()
+
+    def _compacted(self, last: Commit) -> Commit:
+        """Merge the partitions that several of the latest writes share, if it is time to."""
+        sequence, span = last.sequence + 1, 1
+        while sequence % (span * self._compact_after) == 0:
+            span *= self._compact_after
+        recent = {name: parts for name, parts in last.live.items() if sequence_of(name) > sequence - span}
+        n_writes = Counter(part for parts in recent.values() for part in parts)
+        scattered = {part for part, count in n_writes.items() if count > 1}
+        if not scattered:
+            return last
+        merged = self._write(self._contents(_within(recent, scattered)), last)
+        older = {name: parts for name, parts in last.live.items() if name not in recent}
+        commit = Commit(sequence, older | _within(recent, n_writes.keys() - scattered) | merged, last.added)
+        self.commits.record(commit)
+        return commit
+
+    def _write(self, rows: DataFrame, last: Commit) -> Contents:
+        name = last.next_folder()
+        target = self.folder / "data" / name
+        stamped = rows.to(self.schema).selectExpr("*", f"{sequence_of(name)}L as {_SEQUENCE}")
+        if self._partition is None:
+            stamped.write.parquet((target / f"{_PART}=0").path)
+            return {name: [0]}
+        stamped.withColumn(_PART, self._partition).hint("rebalance", _PART).write.parquet(target.path, None, _PART)
+        parts = [int(entry.removeprefix(f"{_PART}=")) for entry in target.names() if entry.startswith(_PART)]
+        return {name: parts} if parts else {}
+
+    def _contents(self, contents: Contents) -> DataFrame:
+        return self._scan(contents)
+
+    def _scan(self, contents: Contents, *extra: StructField) -> DataFrame:
+        schema = StructType([*self.schema, *extra])
+        if not contents:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(self._data(write).path for write in writes))
+        return self.spark.read.schema(schema).parquet(*self._paths(contents))
 
-    @staticmethod
-    def _position(finished: list[_Write], batch: str | None) -> int | None:
-        if batch is None:
-            return None
-        label = _label(batch)
-        return next((at for at, write in enumerate(finished) if write.label == label), None)
+    def _paths(self, contents: Contents) -> list[str]:
+        return [f"{self.folder.path}/data/{name}/{_PART}={part}" for name, parts in contents.items() for part in parts]
 
 
 class UpsertTable(StoredTable):
-    """A keyed table in which the last write wins.
+    """A keyed table in which the last write wins. A row's partition must follow from its key.
 
     An upsert writes only its own rows, and readers pick the newest row of each key. Where the rows
     themselves say which is the newest, ``resolve`` reduces them to one per key, and a batch may hold several.
@@ -172,10 +168,11 @@ class UpsertTable(StoredTable):
         folder: Folder,
         schema: str,
         key: Sequence[str],
+        partition: Column | None = None,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int | None = COMPACT_AFTER_BATCHES,
+        compact_after: int = COMPACT_AFTER_BATCHES,
     ):
-        super().__init__(folder, schema, compact_after)
+        super().__init__(folder, schema, partition, compact_after)
         self.key = list(key)
         self._resolve = resolve
 
@@ -192,49 +189,72 @@ class UpsertTable(StoredTable):
     ) -> DataFrame:
         """Upsert what ``combine`` makes of the changes and the stored rows that match them.
 
-        Rows match on the key, or on the part of it that ``on`` names. No other stored row is resolved.
+        Rows match on the key, or on the part of it that ``on`` names, and only the changes' partitions are read.
         """
-        live, on = self._live(self._finished()), list(on or self.key)
+        live = self.commits.newest().live
         if not live:
-            return self.upsert(combine(changes, self._scan(live, self.schema)), batch)
+            return self.upsert(combine(changes, self._scan(live)), batch)
         with cached(changes):
-            stored = self._newest(self._versions(live).join(changes, on, "left_semi"), live)
+            if self._partition is not None:
+                live = _within(live, self.partitions_of(changes))
+            stored = self._newest(self._versions(live).join(changes, list(on or self.key), "left_semi"), live)
             return self.upsert(combine(changes, stored), batch)
 
-    def _contents(self, writes: list[_Write]) -> DataFrame:
-        return self._newest(self._versions(writes), writes)
+    def _contents(self, contents: Contents) -> DataFrame:
+        return self._newest(self._versions(contents), contents)
 
-    def _versions(self, writes: list[_Write]) -> DataFrame:
-        return self._scan(writes, StructType([*self.schema, StructField(_SEQUENCE, LongType())]))
+    def _versions(self, contents: Contents) -> DataFrame:
+        return self._scan(contents, StructField(_SEQUENCE, LongType()))
 
-    def _newest(self, versions: DataFrame, writes: list[_Write]) -> DataFrame:
+    def _newest(self, versions: DataFrame, contents: Contents) -> DataFrame:
         if self._resolve:
             versions = self._resolve(versions)
-        elif len(writes) > 1:
+        elif len(contents) > 1:
             versions = last_per_key(versions, self.key, [_SEQUENCE])
         return versions.to(self.schema)
 
 
 class InsertOnceTable(StoredTable):
-    """A keyed table in which the first write wins."""
+    """A keyed table in which the first write wins. A row's partition must follow from its key."""
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str]):
-        super().__init__(folder, schema, COMPACT_AFTER_BATCHES)
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str], partition: Column | None = None):
+        super().__init__(folder, schema, partition)
         self.key = list(key)
 
-    def insert_new(self, rows: DataFrame) -> DataFrame:
-        """Store those of the rows, one per key, whose key is not stored yet, and return them."""
-        same_key = " and ".join(f"new.{name} <=> stored.{name}" for name in self.key)
-        return self.append(rows.alias("new").join(self.read().alias("stored"), F.expr(same_key), "left_anti"))
-
+    def insert_new(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Store those of the rows, one per key, whose key is not stored yet, and return them.
 
-class Releases(_Marked):
+        Only the rows' partitions are read, and without a new key nothing is written.
+        """
+        if self.has(batch):
+            return self.append(rows, batch)
+        same_key = F.expr(" and ".join(f"new.{name} <=> stored.{name}" for name in self.key))
+        with cached(rows):
+            if touched := self.partitions_of(rows):
+                stored = self.read(partitions=touched).alias("stored")
+                with cached(rows.alias("new").join(stored, same_key, "left_anti")) as new:
+                    if new.count():
+                        return self.append(new, batch)
+        return self._scan({})
+
+
+class Releases:
     """Several tables that are replaced together or not at all: write a draft, audit it, publish it."""
 
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._commits = CommitLog(folder)
+
+    def exists(self) -> bool:
+        """Tell whether anything has been published."""
+        return self._commits.newest().sequence > 0
+
     def draft(self) -> Draft:
         """Begin a release that readers do not see until it is published."""
-        write = self._next(self._finished(), _REPLACES)
-        return Draft(self._data(write), partial(self._mark, write))
+        last = self._commits.newest()
+        name = last.next_folder()
+        commit = Commit(last.sequence + 1, live={name: []}, added={})
+        return Draft(self.folder / "data" / name, partial(self._commits.record, commit))
 
     def publish(
         self, tables: Mapping[str, DataFrame], file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -247,14 +267,19 @@ class Releases(_Marked):
 
     def location(self, table: str) -> str:
         """Locate a table of the newest published release."""
-        finished = self._finished()
-        if not finished:
-            raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
-        return (self._data(finished[-1]) / table).qualified()
+        for name in self._commits.newest().live:
+            return (self.folder / "data" / name / table).qualified()
+        raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
 
     def read(self, table: str, schema: str | StructType | None = None, file_format: str = "parquet") -> DataFrame:
         """Read a table of the newest published release."""
-        return self.spark.read.load(self.location(table), file_format, schema)
+        return self.folder.spark.read.load(self.location(table), file_format, schema)
+
+    def superseded(self) -> list[str]:
+        """List the releases and drafts that new readers no longer need, for a retention policy to expire."""
+        last, data = self._commits.newest(), self.folder / "data"
+        names = (name for name in data.names() if name not in last.live and sequence_of(name) <= last.sequence)
+        return [(data / name).path for name in names]
 
 
 class Draft(NamedTuple):
@@ -275,3 +300,10 @@ class Draft(NamedTuple):
             return spark.read.load(path, file_format, tables[name].schema)
 
         return dict(zip(tables, side_by_side(spark, [partial(write_one, name) for name in tables])))
+
+
+def _within(contents: Contents, partitions: Container[int] | None) -> Contents:
+    if partitions is None:
+        return contents
+    chosen = {name: [part for part in parts if part in partitions] for name, parts in contents.items()}
+    return {name: parts for name, parts in chosen.items() if parts}

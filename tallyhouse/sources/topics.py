@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from dataclasses import dataclass
 from typing import Protocol
@@ -12,7 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.metrics.messages import encode_events
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import freeing_scratch, materialized
 from tallyhouse.schemas import MESSAGES
+from tallyhouse.sources.replay import increments
+
+EVENTS_PER_SLICE = 20_000_000
 
 # A Kafka message's id holds its partition above this bit and its offset below.
 _OFFSET_BITS = 47
@@ -34,7 +37,10 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. A publication appears all at once; within it, ids and file names follow arrival."""
+    """Messages as Parquet files. A publication appears all at once; within it, ids and file names follow arrival.
+
+    Its folder is named by its first id, which lies beyond those of all earlier publications.
+    """
 
     folder: Folder
     max_bytes_per_batch: int | None = None
@@ -49,12 +55,13 @@ class FolderTopic:
         # The origin does the same for a flood of events with one time.
         spread = events.withColumn("origin", F.spark_partition_id()).repartitionByRange("received_at", "origin")
         ordered = spread.sortWithinPartitions("received_at")
-        numbered = encode_events(ordered).select(F.monotonically_increasing_id().alias("message_id"), "*")
+        first_id = self._next_id()
+        message_id = F.monotonically_increasing_id() + first_id
         # Readers pass over names that begin with an underscore.
-        name = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        hidden = self.folder / f"_{name}"
-        numbered.write.parquet(hidden.path)
-        hidden.move_to(self.folder / name)
+        hidden = self.folder / f"_{uuid.uuid4().hex}"
+        encode_events(ordered).select(message_id.alias("message_id"), "*").write.parquet(hidden.path)
+        if not hidden.claim(self.folder / f"{first_id:019d}"):
+            raise RuntimeError(f"Another publisher has added to {self.folder.path} meanwhile; publish again")
 
     def read(self) -> DataFrame:
         """Read all messages at once."""
@@ -70,6 +77,12 @@ class FolderTopic:
         parent, slash, name = self.folder.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
+    def _next_id(self) -> int:
+        latest = max(filter(str.isdigit, self.folder.names()), default=None)
+        if latest is None:
+            return 0
+        return (FolderTopic(self.folder / latest).read().agg(F.max("message_id")).first()[0] or int(latest)) + 1
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -82,8 +95,10 @@ class KafkaTopic:
     keeps_order = True
 
     def publish(self, events: DataFrame) -> None:
-        writer = to_kafka_records(events).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        with freeing_scratch():
+            for records in kafka_slices(events):
+                writer = records.write.format("kafka")
+                writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def subscribe(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
@@ -92,10 +107,22 @@ class KafkaTopic:
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets="earliest"))
 
 
+def kafka_slices(events: DataFrame, events_per_slice: int = EVENTS_PER_SLICE) -> list[DataFrame]:
+    """Encode events in consecutive slices of arrival time, to be sent one after the other.
+
+    That keeps every session's order, and no task sorts more than a slice, however busy a session is.
+    Events without an arrival time have no order and go last.
+    """
+    n_slices = events.count() // events_per_slice + 1
+    # Stored by time, so that a slice reads its own files only.
+    by_time = materialized(events.withColumn("origin", F.spark_partition_id()).sort("received_at", "origin"))
+    timed = increments(by_time.where("received_at is not null"), "received_at", n_slices)
+    return [*map(to_kafka_records, timed), _as_records(by_time.where("received_at is null"))]
+
+
 def to_kafka_records(events: DataFrame) -> DataFrame:
     """Encode events for the Kafka sink. Kafka keeps a key's order only if one producer sends all of it."""
-    ordered = events.repartition(F.coalesce("session_id", "event_id")).sortWithinPartitions("received_at")
-    return encode_events(ordered).selectExpr("msg_key as key", "msg_value as value")
+    return _as_records(events.repartition(F.coalesce("session_id", "event_id")).sortWithinPartitions("received_at"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -106,3 +133,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("value").alias("msg_value"),
         F.col("timestamp").alias("received_at"),
     )
+
+
+def _as_records(events: DataFrame) -> DataFrame:
+    return encode_events(events).selectExpr("msg_key as key", "msg_value as value")

@@ -1,40 +1,39 @@
 """Streams that count each thing once, however often and however late it is delivered.
 
 With no limit on lateness, what has been seen can never be forgotten. It is kept in a Parquet table and
-not in the state store: that needs no executor memory, is searched only in the stretch of time that a
+not in the state store: that needs no executor memory, is read only in the hours or days that a
 batch touches, and lets a flood of copies be reduced before it is shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, MINUTE, window_start
+from tallyhouse.functions.times import HOUR, MINUTE, period_of
 from tallyhouse.operators.metrics import windows
+from tallyhouse.operators.metrics.messages import TEXT_FIELDS
 from tallyhouse.operators.warehouse.staging import EVENT_DATE
-from tallyhouse.plans.incremental import DailyFacts, Rollup
+from tallyhouse.plans.incremental import DailyFacts
+from tallyhouse.plans.metrics import WindowCounts
 from tallyhouse.runtime.files import Folder
 from tallyhouse.schemas import EVENT_FIELDS
-from tallyhouse.sources.stored import StoredTable, UpsertTable
+from tallyhouse.sources.stored import InsertOnceTable
 from tallyhouse.streaming.runner import Job, Runner
 
 
-class DistinctMetrics(Rollup):
+class DistinctMetrics:
     """Window metrics that redeliveries cannot inflate. Senders reuse ids, so all five fields identify an event."""
 
     def __init__(self, folder: Folder, window_seconds: int = MINUTE):
-        counts = UpsertTable(folder / "counts", f"window_start double, {windows.COUNT_FIELDS}", ["window_start"])
-        super().__init__(StoredTable(folder / "log", f"{EVENT_FIELDS}, hour double"), counts, period="hour")
+        identity = [*TEXT_FIELDS, "event_ts"]
+        self.seen = InsertOnceTable(folder / "seen", EVENT_FIELDS, identity, period_of("event_ts", HOUR))
+        self.summary = WindowCounts(folder / "counts")
         self.window_seconds = window_seconds
 
     def apply(self, events: DataFrame, batch: str) -> None:
-        """Log the events under the hour in which their window starts, and recount the windows of those hours."""
-        windowed = windows.assign_windows(events, self.window_seconds)
-        self.add(batch, windowed.withColumn("hour", window_start(F.col("window_start"), HOUR)))
-
-    def summarise(self, details: DataFrame) -> DataFrame:
-        return windows.window_counts(details.drop("hour").distinct(), self.window_seconds)
+        """Store the events that are new, and add them to their windows."""
+        arrived = windows.usable_events(events).select(*self.seen.key).distinct()
+        self.summary.add(self.seen.insert_new(arrived, batch), self.window_seconds, batch)
 
     def read(self) -> DataFrame:
         """Read each window's two metrics."""

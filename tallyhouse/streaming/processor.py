@@ -1,20 +1,25 @@
-"""Window metrics from a stream, with the running counts in Spark's state store.
+"""Window metrics from a stream. Each flush upserts the windows that changed, open ones included.
 
-Each flush upserts the windows that changed, open ones included.
+Jobs over decoded events keep their running counts in Spark's state store. The job over raw messages has a second
+output, the rejects, which a streaming aggregate cannot give, so it keeps its counts in a table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.metrics import messages, windows
 from tallyhouse.operators.metrics.alerts import Rules
-from tallyhouse.plans.metrics import MetricStore
+from tallyhouse.plans.metrics import MetricStore, WindowCounts
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import cached
 from tallyhouse.sources.stored import StoredTable, UpsertTable
 from tallyhouse.sources.topics import Topic
+from tallyhouse.streaming.retention import newest_start
 from tallyhouse.streaming.runner import Job, Runner
 
 MAX_CLOCK_LEAD_SECONDS = 10 * MINUTE
@@ -28,18 +33,35 @@ def process_topic(
     retention_windows: int | None = None,
     rules: Rules | None = None,
 ) -> Job:
-    """Run the live path from topic messages to metrics and, given rules, alerts. Rejects are kept aside.
+    """Run the live path from topic messages to metrics and, given rules, alerts.
 
-    With a retention, events dated well after their arrival are rejected too: a single one would
+    Every message is decoded once, and then either counted or stored among the rejects. The counts are kept with the
+    checkpoint. Without ``retention_windows``, no event is too late. With it, events for windows further behind the
+    newest are rejected as late. So are, as premature, events dated well after their arrival: a single one would
     otherwise close every window up to its own.
     """
     if retention_windows is not None and not topic.keeps_order:
         raise ValueError("This topic's batches come out of order, so a retention would drop timely events")
+    counts = WindowCounts(runner.checkpoint / "window-counts")
+
+    def judged(arrived: DataFrame, batch: str) -> DataFrame:
+        if retention_windows is None:
+            return messages.decode_events(arrived)
+        newest = newest_start(counts.read(batch, partitions=sorted(counts.partitions(batch))[-1:]))
+        is_late = F.col("event_ts") < newest - retention_windows * window_seconds
+        decoded = messages.decode_events(arrived, MAX_CLOCK_LEAD_SECONDS)
+        return decoded.withColumn("outcome", F.when(is_late, messages.LATE).otherwise(F.col("outcome")))
+
+    def flush(arrived: DataFrame, batch: str) -> None:
+        reject = F.when(F.col("outcome") != messages.EVENT, F.struct(*store.rejects.schema.names))
+        with cached(judged(arrived, batch).select("event_type", "event_ts", reject.alias("reject"))) as decoded:
+            store.rejects.append_if_any(decoded.where("reject is not null").select("reject.*"), batch)
+            changed = counts.add(decoded.where("reject is null"), window_seconds, batch)
+        _store_and_alert(store, rules, windows.metric_rows(changed, window_seconds))
+
     arriving = topic.subscribe()
-    max_lead = None if retention_windows is None else MAX_CLOCK_LEAD_SECONDS
-    events = messages.events_of(messages.decode_events(arriving, max_lead))
-    metrics = process_events(events, store, runner, window_seconds, retention_windows, rules)
-    return metrics + runner.start("rejects", messages.find_rejects(arriving, max_lead), store.rejects.append_if_any)
+    runner.pin(window_seconds=window_seconds)
+    return runner.start("messages", arriving, flush)
 
 
 def archive_topic(topic: Topic, archive: StoredTable, runner: Runner) -> Job:
@@ -66,14 +88,9 @@ def process_events(
         # A watermark frees the windows at or before it, and the oldest retained one must stay.
         windowed = windowed.withWatermark("ends_at", f"{(retention_windows + 1) * window_seconds} seconds")
     counts = windowed.groupBy("ends_at", "window_start").agg(*windows.event_counts())
-
-    def flush(changed: DataFrame) -> None:
-        stored = store.upsert_metrics(changed)
-        if rules:
-            store.insert_alerts(rules.breaches(stored))
-
     runner.pin(window_seconds=window_seconds, keeps_all=retention_windows is None)
-    return runner.upsert("metrics", windows.metric_rows(counts, window_seconds), flush)
+    metrics = windows.metric_rows(counts, window_seconds)
+    return runner.upsert("metrics", metrics, partial(_store_and_alert, store, rules))
 
 
 def process_sliding_windows(
@@ -97,3 +114,9 @@ def count_by_type(events: DataFrame, table: UpsertTable, runner: Runner, window_
     counts = windows.counts_by_known_type(events, window_seconds)
     runner.pin(window_seconds=window_seconds)
     return runner.upsert("counts", counts, table.upsert)
+
+
+def _store_and_alert(store: MetricStore, rules: Rules | None, metrics: DataFrame) -> None:
+    stored = store.upsert_metrics(metrics)
+    if rules:
+        store.insert_alerts(rules.breaches(stored))

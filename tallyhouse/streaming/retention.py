@@ -8,13 +8,12 @@ one micro-batch, and still drops, stores and alerts exactly as one that kept pac
 from __future__ import annotations
 
 import math
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import DAY, period_of
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.operators.metrics import windows
 from tallyhouse.operators.metrics.alerts import Rules
 from tallyhouse.operators.metrics.lateness import Retention, arrivals, with_lag
@@ -24,57 +23,44 @@ from tallyhouse.runtime.scratch import cached
 from tallyhouse.sources.stored import UpsertTable
 from tallyhouse.streaming.runner import Job, Runner
 
-RETAINED_METRICS = (
-    f"window_start double, flush bigint, {windows.COUNT_FIELDS}, events_per_minute double, conversion_rate double"
-)
+RETAINED_METRICS = f"window_start double, {windows.COUNT_FIELDS}, events_per_minute double, conversion_rate double"
 
 
 class RetainedMetrics:
     """Stored metrics whose windows close once they fall too far behind the newest.
 
-    The table is the only state. Its newest window says what is closed, so a restart reopens nothing,
-    and only the counts of open windows are read back.
+    Every batch upserts all windows that were open, changed or not. Its rows are thus the whole working state:
+    the next batch reads nothing else, and a restart reopens nothing.
     """
 
     def __init__(self, folder: Folder, retention: Retention):
-        # A window's count only grows, so its fullest row is that of its last flush.
-        fullest = partial(last_per_key, key=["window_start"], order=["total"])
-        self.table = UpsertTable(folder, RETAINED_METRICS, ["window_start"], resolve=fullest)
+        self.table = UpsertTable(folder, RETAINED_METRICS, ["window_start"], period_of("window_start", DAY))
         self.retention = retention
 
-    def apply(self, events: DataFrame, batch: str) -> float:
-        """Upsert, flush by flush, the windows that the events change. The batch's end is a flush too.
-
-        Returns the start of the newest window before this batch.
-        """
-        earlier = self.table.read(before=batch)
-        newest = _newest_start(earlier)
-        is_open = ~self.retention.is_closed(newest)
-        carried = earlier.where(is_open).selectExpr("window_start", *windows.COUNTS, "true as carried")
-        # Carried counts have no flush, so they come first.
-        so_far = Window.partitionBy("window_start").orderBy("flush")
-        running_counts = {name: F.sum(name).over(so_far) for name in windows.COUNTS}
+    def apply(self, events: DataFrame, batch: str) -> DataFrame:
+        """Count the events that come in time, and return the rows upserted. The batch's end is a flush too."""
+        earlier = self.table.read_last_batch(before=batch)
+        is_open = ~self.retention.is_closed(newest_start(earlier))
         with cached(arrivals(events, self.retention, *windows.event_counts()).where(is_open)) as arrived:
             accepted = with_lag(arrived, self.retention).where(F.col("lag") <= self.retention.seconds)
-            flushed = stack([accepted, carried], fill=True).withColumns(running_counts).where("carried is null")
-            self.table.upsert(flushed.withColumns(windows.rates(self.retention.window_seconds)), batch)
-        return newest
-
-    def closed_since(self, newest: float) -> DataFrame:
-        """Return the metric rows of the windows that have closed since ``newest`` was the newest start."""
-        stored = self.table.read()
-        closed = stored.where(self.retention.is_closed(_newest_start(stored)) & ~self.retention.is_closed(newest))
+            by_window = stack([accepted, earlier.where(is_open)], fill=True).groupBy("window_start")
+            counts = by_window.agg(*windows.summed_counts())
+            return self.table.upsert(counts.withColumns(windows.rates(self.retention.window_seconds)), batch)
+
+    def closed_by(self, upserted: DataFrame) -> DataFrame:
+        """Return the metric rows of the windows that a batch has closed, given the rows that it upserted."""
+        closed = upserted.where(self.retention.is_closed(newest_start(upserted)))
         return windows.metric_rows(closed.select("window_start", *windows.COUNTS), self.retention.window_seconds)
 
     def read(self) -> DataFrame:
         """Read each window's metrics and whether it is ``closed``."""
-        stored = self.table.read()
-        closed = self.retention.is_closed(_newest_start(stored))
-        return stored.select("window_start", *windows.METRIC_NAMES, closed.alias("closed"))
+        closed = self.retention.is_closed(newest_start(self.table.read_last_batch()))
+        return self.table.read().select("window_start", *windows.METRIC_NAMES, closed.alias("closed"))
 
 
 def process_with_retention(events: DataFrame, metrics: RetainedMetrics, runner: Runner) -> Job:
     """Keep metrics current from events in order of arrival, dropping those for closed windows."""
+    runner.pin(window_seconds=metrics.retention.window_seconds, retention_windows=metrics.retention.windows)
     return runner.start("retained-metrics", events, metrics.apply)
 
 
@@ -84,12 +70,13 @@ def alert_on_closed_windows(
     """Test each window once, when it closes, so that a half-filled one raises no false alarm."""
 
     def flush(arrived: DataFrame, batch: str) -> None:
-        newest_before = metrics.apply(arrived, batch)
-        store.insert_alerts(rules.breaches(metrics.closed_since(newest_before)))
+        store.insert_alerts(rules.breaches(metrics.closed_by(metrics.apply(arrived, batch))))
 
+    runner.pin(window_seconds=metrics.retention.window_seconds, retention_windows=metrics.retention.windows)
     return runner.start("closed-window-alerts", events, flush)
 
 
-def _newest_start(stored: DataFrame) -> float:
+def newest_start(stored: DataFrame) -> float:
+    """Find the start of the newest window; minus infinity if there is none."""
     newest = stored.select("window_start").orderBy(F.desc("window_start")).first()
     return newest.window_start if newest else -math.inf

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import freeing_scratch
 from tallyhouse.runtime.session import configured
 from tallyhouse.sources.replay import Replay
 
@@ -84,7 +85,8 @@ class Runner:
         def handle_batch(batch: DataFrame, number: int) -> None:
             # Batch numbers start again with a new checkpoint; the query id tells checkpoints apart.
             query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-            handle(batch, f"{query_id}/{number}")
+            with freeing_scratch():
+                handle(batch, f"{query_id}/{number}")
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
         if self.flush_seconds is None:
@@ -99,6 +101,7 @@ class Runner:
         The rows carry whole figures and not increases, so writing a batch again changes nothing.
         Input is aggregated by the tasks that read it, which leaves a few counters per window of time.
         They need few partitions, and each partition costs a state file and an output file per flush.
+        A query copies the session's settings as it starts, so the number is set for that moment only.
         """
         with configured(aggregate.sparkSession, {"spark.sql.shuffle.partitions": self.state_partitions}):
             return self.start(name, aggregate, lambda changed, batch: write(changed), "update")

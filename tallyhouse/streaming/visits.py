@@ -1,7 +1,8 @@
 """A stored table of visits, kept current from the session-keyed stream.
 
 Spark's session windows need a watermark to be updated piecemeal, and here no event is too late. So each
-batch is reduced to pieces of visits and merged with the stored visits of the same sessions.
+batch is reduced to pieces of visits and merged with the stored visits of the same sessions and days. Parts of a
+visit that were stored on different days are joined when the table is read, so no batch looks beyond its own days.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import DAY, period_of
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.metrics.sessions import IDLE_SECONDS, merge_visits, visit_pieces
 from tallyhouse.runtime.files import Folder
@@ -22,7 +24,8 @@ class Visits:
     """Visits by session and first time. One that a late event joins to an earlier one is marked as absorbed."""
 
     def __init__(self, folder: Folder, idle_seconds: int = IDLE_SECONDS):
-        self.table = UpsertTable(folder, f"{VISITS}, absorbed boolean", ["session_id", "first_ts"])
+        by_day = period_of("first_ts", DAY)
+        self.table = UpsertTable(folder, f"{VISITS}, absorbed boolean", ["session_id", "first_ts"], by_day)
         self.idle_seconds = idle_seconds
 
     def apply(self, events: DataFrame, batch: str) -> None:
@@ -31,7 +34,7 @@ class Visits:
 
     def read(self) -> DataFrame:
         """Read one row per visit, unfinished ones included."""
-        return self.table.read().where("not absorbed").drop("absorbed")
+        return merge_visits(self.table.read().where("not absorbed"), self.idle_seconds)
 
     def _changed_visits(self, pieces: DataFrame, stored: DataFrame) -> DataFrame:
         """Give each changed visit a row under its own first time and one under that of each visit it absorbed."""

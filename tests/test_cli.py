@@ -1,15 +1,21 @@
 """The commands, chained as an operator would chain them."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.cli.metrics import EVENT_JOBS
 from tallyhouse.plans.incremental import DailyFacts
+from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.queries.quality import SUITES
+from tallyhouse.queries.streams_sql import STREAM_WINDOW_METRICS
 from tallyhouse.runtime.files import Folder
+from tallyhouse.sources.replay import increments
+from tallyhouse.sources.tables import read_table
 from tests.odd_rows import SOUND_WAREHOUSE
-from tests.support import assert_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, write_tables
 
 NOW = "--now 2026-06-14T12:00:00Z"
 
@@ -39,8 +45,19 @@ def test_from_events_to_a_healthy_live_path(run, tmp_path, small_data, capsys):
     assert run(f"alert {store} {NOW} --rule events_per_minute gt 1") == 0
     assert run(f"health {store} {NOW}") == 0
     capsys.readouterr()
-    assert run(f"metrics alerts {store}") == 0
-    assert "breached threshold (> 1.0)" in capsys.readouterr().out
+    assert run(f"metrics alerts {store} --limit 2") == 0
+    assert capsys.readouterr().out.count("breached threshold (> 1.0)") == 2
+
+
+def test_by_default_the_processor_counts_every_event_of_every_delivery(spark, run, tmp_path, medium_data):
+    topic, store = read_table(spark, medium_data, "topic_messages"), MetricStore(Folder(spark, tmp_path / "live"))
+    for delivery in increments(topic, "received_at", 4):
+        delivery.write.mode("append").parquet(f"{tmp_path}/topic")
+        assert run(f"process --topic {tmp_path}/topic --store {tmp_path}/live --checkpoint {tmp_path}/at --once") == 0
+    stored = store.metrics.read().select("window_start", "window_end", "metric", "value")
+    assert_matches_sql(stored, STREAM_WINDOW_METRICS, medium_data)
+    n_counted = stored.where("metric = 'events_per_minute'").groupBy().sum("value").first()[0]
+    assert n_counted + store.rejects.read().count() == topic.count()
 
 
 def test_an_increment_counts_once_per_name(spark, run, tmp_path):
@@ -52,17 +69,17 @@ def test_an_increment_counts_once_per_name(spark, run, tmp_path):
 @pytest.mark.parametrize("job", EVENT_JOBS)
 def test_each_further_event_job_can_follow_a_topic(run, tmp_path, small_data, job):
     folders = f"--store {tmp_path}/live --checkpoint {tmp_path}/progress"
-    assert run(f"follow {job} --topic {small_data}/topic_messages.parquet {folders} --once") == 0
+    assert run(f"follow {job} --topic {small_data}/topic_messages.parquet {folders} --once --state-partitions 2") == 0
+    assert len(list(tmp_path.glob("progress/*/state/0/[0-9]"))) == (2 if job in ("counts", "sliding") else 0)
     assert any(pq.read_metadata(part).num_rows for part in (tmp_path / "live" / job).rglob("*.parquet"))
 
 
 def test_the_processor_refuses_a_missing_topic_and_changed_settings(run, tmp_path, small_data, caplog):
     process = f"process --store {tmp_path}/live --checkpoint {tmp_path}/progress --once --topic {small_data}"
     assert run(f"{process}/absent") == 2
-    assert run(f"{process}/topic_messages.parquet --max-batch 1000") == 2
+    assert run(f"{process}/topic_messages.parquet --max-batch 1000 --retention-windows 30") == 2
     assert run(f"{process}/topic_messages.parquet") == 0
     assert run(f"{process}/topic_messages.parquet --window-seconds 300") == 2
-    assert run(f"{process}/topic_messages.parquet --keep-all") == 2
     assert "no topic" in caplog.text and "was made with window_seconds=60" in caplog.text
 
 
@@ -73,6 +90,11 @@ def test_quality_run_history_and_export(run, tmp_path, small_data, capsys, caplo
     assert "of 12 checks failed" in capsys.readouterr().out
     assert run(f"history failing {history}") == 0
     assert "orders_drifted" in capsys.readouterr().out
+    assert run(f"{quality} --run-id earlier --now 2026-06-13T12:00:00Z") == 0
+    capsys.readouterr()
+    assert run(f"history trends {history}") == 0
+    listed = re.findall(r"\|(\w+) *\|.*\|orders_(\w+)", capsys.readouterr().out)
+    assert listed == [(run_id, name) for run_id in ("earlier", "first") for name in ("clean", "drifted")]
     assert run(f"export {history} --output {tmp_path}/export") == 0
     assert run(f"{quality} --run-id second --allow orders_clean") == 2
     assert "'orders_drifted' is not among the allowed tables" in caplog.text

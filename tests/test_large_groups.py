@@ -1,7 +1,5 @@
 """The operators that split large groups give the results of their one-task equivalents."""
 
-from datetime import date
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -70,14 +68,3 @@ def test_lookup_in_a_large_table_broadcasts_only_hot_keys(spark, rows, as_if_lar
     joined = keyed.lookup(rows, table, "key", how=how)
     assert_rows(joined, rows.join(table, "key", how))
     assert "BroadcastHashJoin" in plan_of(joined)
-
-
-def test_too_many_values_to_list_filter_nothing(rows):
-    assert rows.where(keyed.values_of(rows, "time")).count() == 3_000
-    assert rows.where(keyed.values_of(rows.where("time < 0"), "time")).count() == 50
-
-
-@pytest.mark.parametrize("day", [date(1582, 10, 10), None])
-def test_listed_values_include_odd_days(spark, day):
-    days = literal_rows(spark, [(day,)], "day date")
-    assert days.where(keyed.values_of(days, "day")).count() == 1

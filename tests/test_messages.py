@@ -81,10 +81,57 @@ def test_decoding_agrees_with_a_strict_parser_on_damaged_messages(spark):
 @pytest.mark.parametrize("time", ["1781438400.25", "1.78143840025E9"])
 def test_the_shortcut_for_plain_events_changes_no_outcome(spark, time):
     plain = f'{{"event_id": "é", "user_id": "7", "session_id": "", "event_type": "a: }}", "event_ts": {time}}}'
-    texts = [plain, *damaged(plain)]
-    assert_decoded_like_python(spark, texts)
-    rows = as_messages(spark, [*texts, plain.encode("latin-1"), *BROKEN_MESSAGES])
-    assert_rows(messages.find_rejects(rows), messages.rejects_of(messages.decode_events(rows)))
+    assert_decoded_like_python(spark, [plain, *damaged(plain)])
+    broken = as_messages(spark, [plain.encode("latin-1"), *BROKEN_MESSAGES])
+    assert_rows(messages.rejects_of(messages.decode_events(broken)).drop("outcome"), broken)
+
+
+def test_events_may_state_their_time_in_any_iso_form(spark):
+    after_noon = {
+        "2026-06-14T12:00Z": 0,
+        "2026-06-14T12": 0,
+        "20260614T120000Z": 0,
+        "20260614T1730+0530": 0,
+        "2026-06-14T12:00:00,5Z": 0.5,
+        " 2026-06-14 12:00:01.250000+00:00\t": 1.25,
+        "2026-06-14T12:00.5": 30,
+        "2026-06-14T04,25-08": 900,
+        "2026-W24-7T12:00:00Z": 0,
+        "2026W247T12": 0,
+        "2026-W01-1T12": -167 * 86_400,
+        "2026-165T12:00:00Z": 0,
+        "2026-06-14T24:00Z": 43_200,
+        "2026-06-15T11:00:00+23:00": 0,
+    }
+    unreal = ["2026-06-14", "2026-02-30T12:00", "2026-06-14T24:01", "2026-06-14T12:60", "2026-366T12", "2026-000T12"]
+    unreal += ["2025-W53-1T12", "2026-W00-7T12", "2026-06-14T12:00+24:00", "2026-06-14T12:00Z!"]
+    payloads = [json.dumps({"event_type": "click", "event_ts": time}) for time in (*after_noon, *unreal)]
+    decoded = messages.decode_events(as_messages(spark, payloads)).selectExpr("message_id", "event_ts - 1781438400")
+    assert_rows(decoded, enumerate([*after_noon.values(), *[None] * len(unreal)]))
+
+
+def test_normalising_keeps_its_narrow_grammar(spark):
+    other_forms = stating(spark, "2026-06-14T12:00Z", "20260614T120000Z", "2026-06-14T12:00:00,5")
+    found = messages.normalize_event_time(other_forms)
+    assert_rows(found.select("time_form"), [("invalid",)] * 3)
+
+
+@pytest.mark.parametrize(
+    ("digits", "second", "micros"),
+    [("9999999999.999999", 9_999_999_999, 999_999), ("1781438400.1234565001", 1_781_438_400, 123_457)],
+)
+def test_a_json_number_keeps_as_many_digits_as_its_text(spark, digits, second, micros):
+    both = as_messages(spark, [f'{{"event_ts": {digits}}}', f'{{"event_ts": "{digits}"}}'])
+    found = messages.normalize_event_time(both)
+    assert_rows(found.select("event_time"), [(at(second) + timedelta(microseconds=micros),)] * 2)
+
+
+def test_message_ids_go_on_from_one_publication_to_the_next(spark, folder):
+    topic = FolderTopic(folder)
+    for publication, n_events in enumerate((20, 0, 1, 20)):
+        topic.publish(stream_events(spark, [(str(publication), "click", 1.0, n) for n in range(n_events)]))
+    ids, keys = zip(*sorted(topic.read().select("message_id", "msg_key").collect()))
+    assert len(set(ids)) == 41 and list(keys) == sorted(keys)
 
 
 def test_one_instant_in_any_notation_gets_one_time_and_window(spark):
@@ -156,7 +203,7 @@ def test_without_an_arrival_time_the_clock_decides_what_is_premature(spark):
 def test_an_unfinished_publication_is_invisible(spark, folder):
     topic, events = FolderTopic(folder), stream_events(spark, [("s", "click", 1.0, 1)])
     topic.publish(events)
-    with stopping_at(Folder, "move_to"):
+    with stopping_at(Folder, "claim"):
         topic.publish(events)
     assert topic.read().count() == 1
 

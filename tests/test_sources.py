@@ -1,6 +1,7 @@
 """Stored tables, the shared scratch folder, replays and topics."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.runtime import scratch
 from tallyhouse.runtime.files import Folder
+from tallyhouse.sources.commits import Commit, CommitLog
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.replay import increments
 from tallyhouse.sources.stored import InsertOnceTable, Releases, StoredTable, UpsertTable
 from tallyhouse.sources.tables import folder_reader, restricted, select
-from tallyhouse.sources.topics import from_kafka_records, to_kafka_records
+from tallyhouse.sources.topics import from_kafka_records, kafka_slices, to_kafka_records
 from tests.support import assert_rows, at, rows_of, stream_events, table
 
 PAIRS = "key string, amount bigint"
@@ -64,9 +66,9 @@ def test_the_last_upsert_wins_across_compactions(folder, pairs):
         keyed.upsert(pairs(("same", -number), (f"own {number}", number), (None, number)), f"batch {number}")
     keyed.upsert(pairs(("same", 99)), "batch 0")
     assert_rows(keyed.read(), [("same", -6), (None, 6), *((f"own {number}", number) for number in range(7))])
-    read_folders = {str(Path(name).parent.name) for name in keyed.read().inputFiles()}
+    read_folders = {Path(name).parents[1].name for name in keyed.read().inputFiles()}
     assert len(read_folders) <= 3
-    assert keyed.superseded() and read_folders.isdisjoint(Path(path).name for path in keyed.superseded())
+    assert keyed.superseded() and read_folders.isdisjoint(Path(path).parent.name for path in keyed.superseded())
 
 
 def test_a_merge_sees_only_matching_rows_and_counts_once(folder, pairs):
@@ -110,6 +112,31 @@ def test_of_two_overlapping_writers_the_later_fails(folder, pairs):
     assert releases.superseded() == [slow.folder.path]
 
 
+def test_of_simultaneous_writers_exactly_one_commits(folder):
+    log = CommitLog(folder)
+    with ThreadPoolExecutor(6) as pool:
+        for sequence in range(1, 6):
+            attempts = [pool.submit(log.record, Commit(sequence, {str(writer): []}, {})) for writer in range(6)]
+            winners = [str(writer) for writer, attempt in enumerate(attempts) if not attempt.exception()]
+            assert winners == list(log.newest().live)
+
+
+def test_a_job_frees_its_own_scratch_and_keeps_its_result(spark):
+    def entries():
+        root = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {*root.glob("table-*"), *root.glob("*/rdd-*")}
+
+    @scratch.stores_result
+    def doubled(rows):
+        return scratch.checkpointed(scratch.materialized(rows).selectExpr("2 * id as id"))
+
+    given, before = scratch.materialized(spark.range(2)), entries()
+    with scratch.freeing_scratch():
+        assert_rows(doubled(given), [(0,), (2,)])
+        assert len(entries() - before) == 1
+    assert entries() == before
+
+
 def test_a_temporary_folder_removes_itself_only(spark):
     neighbour = scratch.scratch_folder(spark, "job").create()
     with scratch.temporary_folder(spark, "job") as own:
@@ -168,6 +195,14 @@ def test_kafka_records_keep_each_key_in_one_task_and_in_order(spark, as_if_large
         assert [json.loads(record.value)["event_ts"] for record in own] == list(range(27 + session, -1, -3))
 
 
+def test_a_hot_session_goes_to_kafka_in_ordered_slices(spark, as_if_large):
+    events = stream_events(spark, [("hot", "click", float(n * 7 % 90), n * 7 % 90) for n in range(90)])
+    undated = table(spark, "stream_events", [("e", "u", "hot", "click", 90.0, None)])
+    slices = [records.collect() for records in kafka_slices(events.union(undated), events_per_slice=25)]
+    assert max(map(len, slices)) <= 25
+    assert [json.loads(record.value)["event_ts"] for records in slices for record in records] == list(range(91))
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(b"k", b"v", partition, 7, at(5)) for partition in (0, 1)]
     found = from_kafka_records(

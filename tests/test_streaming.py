@@ -2,21 +2,26 @@
 
 import json
 import threading
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.metrics.alerts import Rules
 from tallyhouse.operators.metrics.lateness import Retention
+from tallyhouse.plans.incremental import DailyFacts
 from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.queries import metrics_sql, streams
-from tallyhouse.schemas import MONITORED_ORDERS
+from tallyhouse.schemas import MESSAGES, MONITORED_ORDERS
 from tallyhouse.sources.replay import Replay
+from tallyhouse.sources.stored import StoredTable, UpsertTable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopic
-from tallyhouse.streaming import distinct, monitors, processor, retention, visits
+from tallyhouse.streaming import alerting, distinct, monitors, processor, retention, visits
 from tallyhouse.streaming.runner import Runner
-from tests.support import assert_matches_sql, assert_rows, at, stopping_at, stream_events, table
+from tests.odd_rows import DAY, NOON
+from tests.support import assert_matches_sql, assert_rows, at, stopping_at, stream_events, table, write_tables
 
 TWO_WINDOWS = Retention(windows=2, flush_seconds=1)
 
@@ -94,6 +99,85 @@ def test_an_event_from_the_future_closes_no_window(spark, folder, runner):
     assert_rows(store.rejects.read().select("outcome"), [("premature",)])
 
 
+def test_under_a_retention_late_events_are_kept_among_the_rejects(spark, folder):
+    topic, store = FolderTopic(folder / "topic"), MetricStore(folder)
+    for times in (1, 251), (119, 120):
+        send(spark, topic, *({"event_type": "click", "event_ts": time} for time in times))
+        Runner(folder / "checkpoint", None).run(partial(processor.process_topic, topic, store, retention_windows=2))
+    assert_rows(rates(store), [(0, 1), (120, 1), (240, 1)])
+    rejects = store.rejects.read().select("msg_value", "outcome")
+    assert_rows(rejects, [(b'{"event_type": "click", "event_ts": 119}', "late")])
+
+
+def test_a_topic_of_several_files_is_flushed_file_by_file_across_a_crash(spark, folder):
+    topic, store = FolderTopic(folder / "topic", max_bytes_per_batch=1), MetricStore(folder)
+    for second in range(3):
+        payloads = json.dumps({"event_type": "click", "event_ts": f"19700101T00000{second}"}), str(second)
+        rows = table(spark, "topic_messages", [(second, None, payload.encode(), at(0)) for payload in payloads])
+        rows.coalesce(1).write.parquet(f"{topic.folder.path}/{second}")
+    rules = Rules.of(spark, {"events_per_minute": ("gt", 1.0)})
+    once, consume = Runner(folder / "checkpoint", None), partial(processor.process_topic, topic, store, rules=rules)
+    with stopping_at(store, "upsert_metrics"):
+        once.run(consume)
+    once.run(consume)
+    assert_rows(rates(store), [(0, 3)])
+    assert_rows(store.alerts.read().select("ts", "value"), [(60, 2)])
+    assert_rows(store.rejects.read().select("msg_value"), [(b"0",), (b"1",), (b"2",)])
+
+
+def test_the_archive_holds_each_message_once_after_restarts(spark, folder):
+    topic, archive = FolderTopic(folder / "topic"), StoredTable(folder / "archive", MESSAGES)
+    for payload in (1, 2):
+        send(spark, topic, payload)
+        for _ in range(2):
+            Runner(folder / "checkpoint", None).run(partial(processor.archive_topic, topic, archive))
+    assert_rows(archive.read().select("msg_value"), [(b"1",), (b"2",)])
+
+
+def test_counts_by_type_go_on_after_a_crash(folder, runner, replay_of):
+    replay, counts = replay_of(views(1, 61), [("s", "scroll", 2.0)]), processor.window_counts_table(folder / "counts")
+    processor.count_by_type(replay.stream(), counts, runner).feed(replay, [0])
+    with stopping_at(counts, "upsert"):
+        processor.count_by_type(replay.stream(), counts, runner).feed(replay, [1])
+    with processor.count_by_type(replay.stream(), counts, runner) as job:
+        job.catch_up()
+    assert_rows(counts.read().select("window_start", "total", "page_view", "n_other"), [(0, 2, 1, 1), (60, 1, 1, 0)])
+
+
+def test_sliding_windows_keep_their_counts_across_a_restart(folder, runner, replay_of):
+    replay, store = replay_of(views(1, 61), [("s", "purchase", 2.0)]), MetricStore(folder)
+    for batch in replay.batches:
+        processor.process_sliding_windows(replay.stream(), store, runner, 120, 60).feed(replay, [batch])
+    conversion = store.metrics.read().where("metric = 'conversion_rate'").select("window_start", "value")
+    assert_rows(conversion, [(-60, 1), (0, 0.5), (60, 0)])
+
+
+def test_a_restarted_alerter_keeps_each_first_breach(spark, folder, runner):
+    rows = [(0, 0.0, 60.0, "m", 7.0, at(0)), (1, 0.0, 60.0, "m", 9.0, at(1)), (2, 60.0, 120.0, "m", 8.0, at(1))]
+    replay = Replay(table(spark, "metric_writes", rows), F.unix_seconds("created_at"), folder / "replay", [0])
+    rules, store = Rules.of(spark, {"m": ("gt", 5.0)}), MetricStore(folder)
+    for batch in replay.batches:
+        alerting.alert_on_writes(replay.stream(), rules, store, runner).feed(replay, [batch])
+    assert_rows(store.alerts.read().select("ts", "value"), [(60, 7), (120, 8)])
+
+
+def test_active_users_are_counted_once_across_a_crash(spark, folder, runner):
+    events = table(spark, "raw_events", [(n, user, "click", NOON, "s") for n, user in enumerate((1, 2, 2, 3))])
+    replay, facts = Replay(events, F.col("event_id"), folder / "replay", [1]), DailyFacts(folder)
+    with stopping_at(facts.summary, "upsert"):
+        distinct.track_active_users(replay.stream(), facts, runner).feed(replay, [0])
+    distinct.track_active_users(replay.stream(), facts, runner).feed(replay, [1])
+    assert_rows(facts.read().select("date", "dau", "n_events"), [(DAY, 3, 4)])
+
+
+@pytest.mark.parametrize("query", [streams.stream_late_data, streams.stream_closed_window_alerts])
+def test_every_clock_hour_with_rows_is_one_commit(spark, tmp_path, query):
+    events = [("e", "u", "s", "click", float(second), at(second)) for second in (0, 3599, 3600, 9e4, 2e5, 3e5)]
+    with patch.object(UpsertTable, "upsert", autospec=True, side_effect=UpsertTable.upsert) as upsert:
+        query(spark, write_tables(tmp_path, {"stream_events": events}))
+    assert upsert.call_count == 5
+
+
 def test_shutdown_flushes_what_has_arrived_and_keeps_rejects(spark, folder):
     topic, store, stop = FolderTopic(folder / "topic"), MetricStore(folder), threading.Event()
     send(spark, topic, {"event_type": "click", "event_ts": 1})

@@ -17,7 +17,7 @@ from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.tables import read_raw_tables, read_table
 from tests.odd_rows import DAY, NOON, SOUND_WAREHOUSE
-from tests.support import assert_rows, duckdb_over, rows_of, stopping_at, table, write_tables
+from tests.support import assert_rows, counting_scans, duckdb_over, rows_of, stopping_at, table, write_tables
 
 GOLDEN = rules.GoldenDay(DAY, 2, Decimal("30.50"), 2)
 
@@ -127,6 +127,7 @@ def test_a_quarantine_names_its_reasons_and_is_replaced_by_a_rerun(spark, folder
         "stg_events": ["no_user", "unknown_event_type", "before_signup"],
         "stg_orders": ["negative_amount"],
     }
+    assert spark.read.parquet(warehouse.releases.location("stg_events")).count() == 3
 
 
 def test_a_repeated_key_stops_even_a_quarantined_refresh(spark, folder):
@@ -187,12 +188,15 @@ def test_deliveries_can_be_merged_singly_repeatedly_and_out_of_turn(spark, folde
     assert merged.quarantine.read().count() == 6
 
 
-def test_a_long_backlog_of_deliveries_is_merged_whole(spark, folder):
+def test_every_delivery_of_a_long_backlog_is_its_own_commit_and_is_parsed_once(spark, folder):
     lines = [(n, n, "raw_orders", f"{n % 30},1,{n},2024-01-01 00:00:00,placed") for n in range(40)]
     merged = loading.MergedOrders(folder)
-    merged.merge(table(spark, "landing_lines", lines))
+    counted, n_scans = counting_scans(table(spark, "landing_lines", lines))
+    merged.merge(counted)
     found = merged.read().select("order_id", "first_delivery_no", "last_delivery_no")
     assert_rows(found, [(n, n, n + 30 if n < 10 else n) for n in range(30)])
+    # One commit more is the compaction.
+    assert merged.orders.commits.newest().sequence == 41 and n_scans() == 1
 
 
 def test_an_increment_survives_a_stop_and_rewrites_only_its_days(spark, folder, odd_data):
