@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from tallyhouse.llm.common.arrays import bytes_of, slices_within
 from tallyhouse.llm.common.columns import plain_text
 from tallyhouse.runtime.session import estimated_bytes
 
+T = TypeVar("T")
+
 Group = Mapping[str, np.ndarray]
 """The rows of one group, column by column."""
 
@@ -47,12 +50,13 @@ def per_text(
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        results = [compute(chunk).cast(arrow_type) for chunk in chunks(texts, chunk_bytes, chunk_rows)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in releasing(batches):
+            for chunk in chunks(texts, chunk_bytes, chunk_rows):
+                yield compute(chunk).cast(arrow_type)
 
     # Declared so that Spark does not evaluate it anew for every filter and field that uses the value.
-    return F.arrow_udf(over_texts, spark_type).asNondeterministic()(plain_text(text))
+    return F.arrow_udf(over_texts, spark_type, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()(plain_text(text))
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[pa.Array]:
@@ -60,6 +64,13 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_
     return (texts[part] for part in slices_within(bytes_of(texts)[1], max_bytes, max_rows))
 
 
+def releasing(batches: Iterator[T]) -> Iterator[T]:
+    """Pass batches on, and after each give back what Arrow's allocator keeps. Spark reuses its Python workers."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def sum_over_texts(
     docs: DataFrame, text: Column, compute: Callable[[Iterator[pa.Array]], np.ndarray], length: int
 ) -> np.ndarray:
@@ -69,7 +80,7 @@ def sum_over_texts(
     """
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = compute(batch.column(0) for batch in batches).astype(np.float64)
+        vector = compute(batch.column(0) for batch in releasing(batches)).astype(np.float64)
         bounds = np.append(np.arange(0, length, _SLICE_LENGTH), length).astype(np.int32)
         yield pa.record_batch({"start": bounds[:-1], "values": pa.ListArray.from_arrays(bounds, vector)})
 
@@ -101,13 +112,18 @@ def map_groups(
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Recut sorted batches so that no group is split, and give the bounds of the groups in each."""
+    """Recut sorted batches into small ones that split no group, and give the bounds of the groups in each."""
     held = None
-    for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
+    for piece in chain.from_iterable(map(_pieces, releasing(batches))):
+        held = piece if held is None else pa.concat_batches([held, piece])
         differs = np.any([np.diff(held[name].to_numpy()) != 0 for name in key], axis=0)
         if ends := (np.flatnonzero(differs) + 1).tolist():
             yield held[: ends[-1]], [0, *ends]
             held = held[ends[-1] :]
     if held:
         yield held, [0, len(held)]
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    n_rows = len(batch) * CHUNK_BYTES // max(batch.nbytes, 1) + 1
+    return (batch[start : start + n_rows] for start in range(0, len(batch), n_rows))

@@ -43,14 +43,10 @@ class Architecture:
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
-        """The shapes of the fields of ``Weights``. The last column of an output matrix is its bias."""
-        gates, inputs = 3 * self.hidden, self.hidden + 1
-        return [
-            (self.n_symbols, gates),
-            (gates, self.hidden),
-            (self.n_classes, inputs),
-            (self.n_classes, self.n_slots, inputs),
-        ]
+        """The shapes of the fields of ``Weights``."""
+        slots = self.n_classes, self.n_slots
+        gates = [(3, self.n_symbols, self.hidden), (3, self.hidden, self.hidden)]
+        return [*gates, (self.n_classes, self.hidden), (self.n_classes, 1), (*slots, self.hidden), (*slots, 1)]
 
 
 class Weights(NamedTuple):
@@ -59,7 +55,9 @@ class Weights(NamedTuple):
     embedding: np.ndarray
     recurrent: np.ndarray
     classes: np.ndarray
+    class_bias: np.ndarray
     slots: np.ndarray
+    slot_bias: np.ndarray
 
 
 def weights_in(flat: np.ndarray, architecture: Architecture) -> Weights:
@@ -75,11 +73,11 @@ def initial_weights(architecture: Architecture, symbol_mass: np.ndarray) -> np.n
     weights, hidden = weights_in(flat, architecture), architecture.hidden
     weights.embedding[:] = random.normal(0, 0.5, weights.embedding.shape)
     # Update gates range from fast to slow, so that some units remember more than one window from the start.
-    weights.embedding[:, :hidden] += np.linspace(-2, 4, hidden, dtype=np.float32)
+    weights.embedding[0] += np.linspace(-2, 4, hidden, dtype=np.float32)
     weights.recurrent[:] = random.normal(0, 0.3 / math.sqrt(hidden), weights.recurrent.shape)
     mass = symbol_mass.reshape(architecture.n_classes, architecture.n_slots)
-    weights.classes[:, -1] = np.log(mass.sum(axis=1) / mass.sum())
-    weights.slots[:, :, -1] = np.log(mass / mass.sum(axis=1, keepdims=True))
+    weights.class_bias[:, 0] = np.log(mass.sum(axis=1) / mass.sum())
+    weights.slot_bias[:, :, 0] = np.log(mass / mass.sum(axis=1, keepdims=True))
     return flat
 
 
@@ -97,7 +95,7 @@ def train(flat: np.ndarray, architecture: Architecture, streams: Iterable[np.nda
         # The last lane is filled up from the stream's beginning.
         filled = np.resize(stream, n_lanes * math.ceil(len(stream) / n_lanes))
         inputs, targets = (side.reshape(n_lanes, -1).T for side in (np.insert(filled[:-1], 0, END), filled))
-        state = np.zeros((architecture.hidden, n_lanes), flat.dtype)
+        state = np.zeros((n_lanes, architecture.hidden), flat.dtype)
         for at in range(0, len(targets), architecture.window):
             steps = slice(at, at + architecture.window)
             window = Window(weights, state, inputs[steps], targets[steps])
@@ -121,7 +119,7 @@ def log_likelihoods(flat: np.ndarray, architecture: Architecture, stream: np.nda
         targets[place] = stream[start:stop]
 
     logs = np.empty(targets.shape, flat.dtype)
-    state = np.zeros((architecture.hidden, len(packed)), flat.dtype)
+    state = np.zeros((len(packed), architecture.hidden), flat.dtype)
     # Without gradients, the window's length changes nothing, so few lanes take longer windows.
     n_steps = architecture.window * (_MAX_LANES // len(packed))
     for at in range(0, targets.shape[1], n_steps):
@@ -132,95 +130,142 @@ def log_likelihoods(flat: np.ndarray, architecture: Architecture, stream: np.nda
 
 
 class Window:
-    """The forward pass over ``steps x lanes`` symbols, with all that the backward pass needs."""
+    """The forward pass over ``steps x lanes`` symbols, with all that the backward pass needs.
+
+    The loops over steps work in place, since new arrays would cost as much as the arithmetic.
+    """
 
     def __init__(self, weights: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
-        self._weights, self._inputs = weights, inputs
-        self._goes_on = (inputs != END).astype(state.dtype)
+        self._weights, self._inputs = weights, np.ascontiguousarray(inputs)
+        self._restarts = [np.flatnonzero(ended) for ended in self._inputs == END]
         self._recur(state)
         self._predict(targets.ravel())
 
     def log_probabilities(self) -> np.ndarray:
         """Return the log probability of every target: that of its class times that of its slot there."""
-        logs = np.empty(len(self._order), self._features.dtype)
-        logs[self._order] = self._class_logs + self._slot_logs
-        return logs.reshape(self._inputs.shape)
+        logs = self._of_class.chosen_logs() + self._of_slot.chosen_logs()
+        return logs.take(self._targets.places).reshape(self._inputs.shape)
 
     def backpropagate(self, gradients: Weights) -> None:
-        """Write the gradient of the window's mean negative log probability."""
-        from_outputs = self._output_gradients(gradients)
-        n_steps, hidden, n_lanes = self._before.shape
-        of_inputs, of_recurrent = np.empty((2, n_steps, 3 * hidden, n_lanes), from_outputs.dtype)
-        carried = np.zeros((hidden, n_lanes), from_outputs.dtype)
-        for step in reversed(range(n_steps)):
-            update, reset, candidate = self._gates[step].reshape(3, hidden, n_lanes)
-            of_update, of_reset, of_candidate = of_inputs[step].reshape(3, hidden, n_lanes)
-            carried += from_outputs[step].T
-            renewed = carried * (1 - update)
-            np.multiply(renewed, 1 - candidate * candidate, out=of_candidate)
-            np.multiply(renewed * update, self._before[step] - candidate, out=of_update)
-            of_recalled = np.multiply(of_candidate, reset, out=of_recurrent[step, 2 * hidden :])
-            np.multiply(of_recalled * self._recalled[step], 1 - reset, out=of_reset)
-            of_recurrent[step, : 2 * hidden] = of_inputs[step, : 2 * hidden]
-            carried = (carried * update + self._weights.recurrent.T @ of_recurrent[step]) * self._goes_on[step]
-        gradients.recurrent[:] = (of_recurrent @ self._before.transpose(0, 2, 1)).sum(axis=0)
-        symbols = self._inputs.ravel().astype(np.intp)
-        for gate in range(3 * hidden):
-            gradients.embedding[:, gate] = np.bincount(symbols, of_inputs[:, gate].ravel(), len(gradients.embedding))
+        """Write the gradient of the window's mean negative log probability. This uses the window up."""
+        of_states = self._output_gradients(gradients)
+        # By step: the gradients of the candidate's recalled part, both gates and the candidate, before squashing.
+        of_sums = np.empty((4, *of_states.shape), of_states.dtype)
+        backward = np.ascontiguousarray(self._weights.recurrent[[2, 0, 1]].transpose(0, 2, 1))
+        carried = np.zeros_like(self.final_state)
+        for step in reversed(range(len(of_states))):
+            update, reset, candidate = self._gates[:, step]
+            of_recalled, of_update, of_reset, of_candidate = of_sums[:, step]
+            renewed = np.add(carried, of_states[step], out=of_states[step])
+            renewed -= np.multiply(renewed, update, out=carried)
+            np.subtract(self._after[step], candidate, out=of_update)
+            of_update *= renewed
+            np.subtract(1, np.square(candidate, out=of_candidate), out=of_candidate)
+            of_candidate *= renewed
+            np.subtract(of_candidate, np.multiply(of_candidate, reset, out=of_recalled), out=of_reset)
+            of_reset *= self._recalled[step]
+            for through_weights in of_sums[:3, step] @ backward:
+                carried += through_weights
+            carried[self._restarts[step]] = 0
+
+        of_sums = of_sums.reshape(4, self._inputs.size, -1)
+        gradients.recurrent[[2, 0, 1]] = self._before.reshape(of_sums.shape[1:]).T @ of_sums[:3]
+        self._embedding_gradients(of_sums[1:], gradients)
 
     def _recur(self, state: np.ndarray) -> None:
-        (n_steps, n_lanes), hidden = self._inputs.shape, len(state)
-        self._gates = np.ascontiguousarray(self._weights.embedding.take(self._inputs, axis=0).transpose(0, 2, 1))
-        self._before, self._recalled = np.empty((2, n_steps, hidden, n_lanes), state.dtype)
-        self._after = np.ones((n_steps, n_lanes, hidden + 1), state.dtype)
-        for step in range(n_steps):
-            before = np.multiply(state, self._goes_on[step], out=self._before[step])
-            recurrent = self._weights.recurrent @ before
-            self._recalled[step] = recurrent[2 * hidden :]
-            both = self._gates[step, : 2 * hidden]
-            both[:] = 0.5 + 0.5 * np.tanh(0.5 * (both + recurrent[: 2 * hidden]))
-            update, reset, candidate = self._gates[step].reshape(3, hidden, n_lanes)
-            np.tanh(candidate + reset * recurrent[2 * hidden :], out=candidate)
-            state = candidate + update * (before - candidate)
-            self._after[step, :, :hidden] = state.T
+        self._gates = self._weights.embedding.take(self._inputs, axis=1)
+        self._before, self._recalled, self._after = np.empty_like(self._gates)
+        sums = np.empty((3, *state.shape), state.dtype)
+        for step, (before, recalled, after) in enumerate(zip(self._before, self._recalled, self._after)):
+            update, reset, candidate = gates = self._gates[:, step]
+            before[:] = state
+            before[self._restarts[step]] = 0
+            both = np.matmul(before, self._weights.recurrent, out=sums)[:2]
+            # The logistic function, as (1 + tanh(x / 2)) / 2.
+            both += gates[:2]
+            both *= 0.5
+            np.tanh(both, out=both)
+            both += 1
+            np.multiply(both, 0.5, out=gates[:2])
+            candidate += np.multiply(reset, sums[2], out=recalled)
+            state = np.subtract(before, np.tanh(candidate, out=candidate), out=after)
+            state *= update
+            state += candidate
         self.final_state = state
 
     def _predict(self, targets: np.ndarray) -> None:
-        """Take both softmaxes. Positions are sorted by target, so that each class needs one matrix product."""
-        n_classes, n_slots, width = self._weights.slots.shape
-        self._order = np.argsort(targets, kind="stable")
-        self._classes, self._slots = np.divmod(targets[self._order], n_slots)
-        self._features = self._after.reshape(-1, width).take(self._order, axis=0)
-        self._of_class = [slice(*ends) for ends in pairwise(np.searchsorted(self._classes, range(n_classes + 1)))]
-        slot_logits = np.empty((n_slots, len(targets)), self._features.dtype)
-        for matrix, rows in zip(self._weights.slots, self._of_class):
-            slot_logits[:, rows] = matrix @ self._features[rows].T
-        self._slot_shares, self._slot_logs = _softmax(slot_logits, self._slots)
-        self._class_shares, self._class_logs = _softmax(self._weights.classes @ self._features.T, self._classes)
+        weights = self._weights
+        self._targets = _ByClass.of(targets, weights)
+        self._features = self._after.reshape(len(targets), -1).take(self._targets.order, axis=0)
+        class_logits = weights.classes @ self._features.T
+        class_logits += weights.class_bias
+        slot_logits = np.empty((weights.slots.shape[1], len(targets)), class_logits.dtype)
+        for matrix, rows in zip(weights.slots, self._targets.rows):
+            np.matmul(matrix, self._features[rows].T, out=slot_logits[:, rows])
+        slot_logits += weights.slot_bias[:, :, 0].T.repeat([rows.stop - rows.start for rows in self._targets.rows], 1)
+        self._of_class = _Softmax(class_logits, self._targets.classes)
+        self._of_slot = _Softmax(slot_logits, self._targets.slots)
 
     def _output_gradients(self, gradients: Weights) -> np.ndarray:
-        """Write the output matrices' gradients, and return those of the states as steps x lanes x units."""
-        positions = np.arange(len(self._order))
-        class_errors, slot_errors = self._class_shares / len(positions), self._slot_shares / len(positions)
-        class_errors[self._classes, positions] -= 1 / len(positions)
-        slot_errors[self._slots, positions] -= 1 / len(positions)
-        gradients.classes[:] = class_errors @ self._features
+        """Write the gradients of both output layers, and return those of the states."""
+        class_errors, slot_errors = self._of_class.errors(), self._of_slot.errors()
+        ones = np.ones((len(self._features), 1), class_errors.dtype)
+        gradients.classes[:], gradients.class_bias[:] = class_errors @ self._features, class_errors @ ones
         of_features = class_errors.T @ self._weights.classes
-        for gradient, matrix, rows in zip(gradients.slots, self._weights.slots, self._of_class):
-            gradient[:] = slot_errors[:, rows] @ self._features[rows]
-            of_features[rows] += slot_errors[:, rows].T @ matrix
-        unsorted = np.empty_like(positions)
-        unsorted[self._order] = positions
-        return of_features.take(unsorted, axis=0).reshape(self._after.shape)[:, :, :-1]
-
-
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn each column into probabilities, in place, and also return the log of the chosen one."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    return logits, picked - np.log(totals)
+        for group, rows in enumerate(self._targets.rows):
+            errors = slot_errors[:, rows]
+            gradients.slots[group], gradients.slot_bias[group] = errors @ self._features[rows], errors @ ones[rows]
+            of_features[rows] += errors.T @ self._weights.slots[group]
+        return of_features.take(self._targets.places, axis=0).reshape(self._after.shape)
+
+    def _embedding_gradients(self, of_gates: np.ndarray, gradients: Weights) -> None:
+        """Sum the gates' gradients by input symbol, as a product with a 0/1 matrix for each class."""
+        inputs, n_slots = _ByClass.of(self._inputs.ravel(), self._weights), self._weights.slots.shape[1]
+        in_slot = np.eye(n_slots, dtype=of_gates.dtype)
+        for group, rows in enumerate(inputs.rows):
+            sums = in_slot.take(inputs.slots[rows], axis=0).T @ of_gates.take(inputs.order[rows], axis=1)
+            gradients.embedding[:, group * n_slots : (group + 1) * n_slots] = sums
+
+
+class _ByClass(NamedTuple):
+    """Symbols in sorted ``order``, so that the ``rows`` of a class need one matrix product. ``places`` undoes it."""
+
+    order: np.ndarray
+    places: np.ndarray
+    classes: np.ndarray
+    slots: np.ndarray
+    rows: list[slice]
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, weights: Weights) -> _ByClass:
+        n_classes, n_slots, _ = weights.slots.shape
+        order = np.argsort(symbols, kind="stable")
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        ordered = symbols.take(order)
+        classes = ordered // n_slots
+        rows = [slice(*ends) for ends in pairwise(np.searchsorted(classes, range(n_classes + 1)).tolist())]
+        return cls(order, places, classes, ordered - classes * n_slots, rows)
+
+
+class _Softmax:
+    """The distributions that the columns of a matrix of logits give, each with one chosen row. Works in place."""
+
+    def __init__(self, logits: np.ndarray, chosen: np.ndarray):
+        logits -= logits.max(axis=0)
+        self._chosen = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+        self._chosen_logits = logits.take(self._chosen)
+        self._weights = np.exp(logits, out=logits)
+        self._totals = np.ones(len(logits), logits.dtype) @ self._weights
+
+    def chosen_logs(self) -> np.ndarray:
+        return self._chosen_logits - np.log(self._totals)
+
+    def errors(self) -> np.ndarray:
+        """Return the gradient of the mean negative log probability with respect to the logits."""
+        self._weights *= 1 / (self._totals * len(self._chosen))
+        self._weights.ravel()[self._chosen] -= 1 / len(self._chosen)
+        return self._weights
 
 
 def _pack(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,18 +22,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.arrays import Words, bounds_of, bytes_of, run_sums, scrambled, struct_of
+from tallyhouse.llm.common.arrays import Words, bounds_of, bytes_of, run_sums, struct_of
 from tallyhouse.llm.common.columns import named, plain_text, uniform
-from tallyhouse.llm.common.tasks import chunks, per_text, spread, sum_over_texts
+from tallyhouse.llm.common.tasks import chunks, per_text, releasing, spread, sum_over_texts
 from tallyhouse.llm.scoring.gru import END, Architecture, initial_weights, log_likelihoods, train
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.runtime.scratch import materialized
 
 SMOOTHING = 0.1
 
-_ENDING_BYTES = 3
-_SPLIT_BYTES = 4 << 20
+# By a word's length: the bits to drop from the four bytes at its end, to keep at most three of its own.
+_ENDING_SHIFTS = np.array([32, 24, 16, 8], np.uint32)
+_SPLIT_BYTES = 2 << 20
+_COUNT_BYTES = 16 << 20
 _STREAM_BYTES = 32 << 20
+_COUNTS = pa.schema({"word": pa.string(), "count": pa.int64()})
 _SCORED = "struct<n_tokens: long, network: double, log_counts: double, rare: array<string>>"
 
 
@@ -53,18 +56,19 @@ class Lexicon:
     def n_own(self) -> int:
         return min(len(self.words), self.n_symbols // 4)
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return each word's symbol, and its place in the shortlist or -1."""
-        coded = words.dictionary_encode()
-        distinct, which = coded.dictionary.cast(self.words.type), coded.indices.to_numpy()
-        places = pc.index_in(distinct, self.words).fill_null(-1).to_numpy()
-        data, bounds = bytes_of(distinct)
-        ending = np.zeros(len(distinct), np.uint64)
-        for back in range(1, _ENDING_BYTES + 1):
-            ending = ending << 8 | data[np.maximum(bounds[1:] - back, bounds[:-1])]
-        shared = self.n_own + (scrambled(ending) % (self.n_symbols - 1 - self.n_own)).astype(np.int64)
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Return each word's place in the shortlist, or -1."""
+        return _places(words, self.words)
+
+    def symbols(self, words: pa.Array, places: np.ndarray | None = None) -> np.ndarray:
+        """Return each word's symbol. Known ``places`` save a search."""
+        places = _places(words, self.words[: self.n_own]) if places is None else places
+        data, bounds = bytes_of(words)
+        last_four = np.ndarray(len(data) + 1, "<u4", np.pad(data, (4, 0)), strides=1)[bounds[1:]]
+        ending = last_four >> _ENDING_SHIFTS.take(np.diff(bounds), mode="clip")
+        shared = self.n_own + (ending * np.uint32(0x9E3779B1) * np.int64(self.n_symbols - 1 - self.n_own) >> 32)
         symbols = 1 + np.where((places >= 0) & (places < self.n_own), places, shared)
-        return symbols.astype(np.min_scalar_type(self.n_symbols))[which], places[which]
+        return symbols.astype(np.min_scalar_type(self.n_symbols))
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ def fit_language_model(
     n_tokens, n_distinct, n_documents = (total or 0 for total in totals)
 
     vocabulary = tokens.where("word is not null")
-    top = vocabulary.orderBy(F.desc("count"), "word").limit(max(shortlist_words, architecture.n_symbols)).toArrow()
+    top = _most_frequent(vocabulary, max(shortlist_words, architecture.n_symbols))
     lexicon = Lexicon(top["word"].combine_chunks(), top["count"].to_numpy(), n_documents, architecture.n_symbols)
     mass = _symbol_mass(vocabulary, lexicon)
     network = Network(architecture, initial_weights(architecture, mass), lexicon, mass)
@@ -160,17 +164,26 @@ def score_documents(
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each batch's words. The end token is counted as the null word."""
-    schema = pa.schema({"word": pa.string(), "count": pa.int64()})
-    for batch in batches:
-        counts = (Words.lowered(texts).values.value_counts().flatten() for texts in chunks(batch[0], _SPLIT_BYTES))
-        parts = [pa.table(columns, schema=schema) for columns in ([[None], [len(batch)]], *counts)]
-        summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        yield from summed.rename_columns(schema.names).to_batches()
+    for batch in releasing(batches):
+        for texts in chunks(batch[0], _COUNT_BYTES):
+            words = pa.chunked_array([Words.lowered(chunk).values for chunk in chunks(texts)])
+            yield pa.record_batch(words.value_counts().flatten(), schema=_COUNTS)
+        yield pa.record_batch([[None], [len(batch)]], schema=_COUNTS)
+
+
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """Collect the top words. A histogram of the counts' logarithms first rules out nearly all others."""
+    histogram = vocabulary.groupBy(F.length(F.bin("count")).alias("n_bits")).count().collect()
+    n_words, least = 0, 1
+    for n_bits, n_alike in sorted(histogram, reverse=True):
+        if n_words < limit:
+            n_words, least = n_words + n_alike, 1 << n_bits - 1
+    return vocabulary.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(limit).toArrow()
 
 
 def _symbol_mass(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
     def symbols(words: pa.Array) -> pa.Array:
-        return pa.array(lexicon.look_up(words)[0], pa.int32())
+        return pa.array(lexicon.symbols(words), pa.int32())
 
     mass = np.zeros(lexicon.n_symbols)
     mass[END] = lexicon.n_documents + SMOOTHING
@@ -185,8 +198,8 @@ def _train_copy(network: Network, batches: Iterator[pa.Array]) -> np.ndarray:
     """Train on one partition. Returns the weights times the tokens seen, followed by that number."""
 
     def stream(texts: pa.Array) -> np.ndarray:
-        split = (Words.lowered(chunk) for chunk in chunks(texts, _SPLIT_BYTES))
-        return np.concatenate([_closed(network.lexicon.look_up(words.values)[0], words) for words in split])
+        split = (Words.lowered(chunk) for chunk in chunks(texts))
+        return np.concatenate([_closed(network.lexicon.symbols(words.values), words) for words in split])
 
     streams = (stream(texts) for batch in batches for texts in chunks(batch, _STREAM_BYTES))
     weights, n_seen = train(network.weights, network.architecture, streams)
@@ -204,7 +217,8 @@ def _score(network: Network, texts: pa.Array) -> pa.StructArray:
     parts, rare_words = [], []
     for chunk in chunks(texts, _SPLIT_BYTES):
         words = Words.lowered(chunk)
-        symbols, places = lexicon.look_up(words.values)
+        places = lexicon.places(words.values)
+        symbols = lexicon.symbols(words.values, places)
         sums = (run_sums(values, words.bounds) for values in (log_count[places], log_mass[symbols]))
         parts.append((_closed(symbols, words), np.diff(words.bounds) + 1, *sums))
         is_rare = places < 0
@@ -221,3 +235,7 @@ def _score(network: Network, texts: pa.Array) -> pa.StructArray:
 
 def _closed(symbols: np.ndarray, words: Words) -> np.ndarray:
     return np.insert(symbols, words.bounds[1:], END)
+
+
+def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.index_in(words.cast(among.type), among).fill_null(-1).to_numpy()

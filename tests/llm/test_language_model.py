@@ -32,11 +32,12 @@ def step_by_step(flat, symbols):
 
     weights, state, total = gru.weights_in(flat, TINY), np.zeros(TINY.hidden), 0.0
     for previous, symbol in zip([gru.END, *symbols], symbols):
-        given, recalled = weights.embedding[previous].reshape(3, -1), (weights.recurrent @ state).reshape(3, -1)
+        given, recalled = weights.embedding[:, previous], state @ weights.recurrent
         update, reset = sigmoid(given[:2] + recalled[:2])
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
-        (group, slot), features = divmod(symbol, TINY.n_slots), np.append(state, 1)
-        total += log_softmax(weights.classes @ features)[group] + log_softmax(weights.slots[group] @ features)[slot]
+        group, slot = divmod(symbol, TINY.n_slots)
+        total += log_softmax(weights.classes @ state + weights.class_bias[:, 0])[group]
+        total += log_softmax(weights.slots[group] @ state + weights.slot_bias[group, :, 0])[slot]
     return total
 
 
@@ -58,7 +59,7 @@ def test_whole_documents_score_as_if_each_ran_alone():
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(2)
-    flat, state = random_weights(random), random.normal(0, 0.5, (TINY.hidden, 3))
+    flat, state = random_weights(random), random.normal(0, 0.5, (3, TINY.hidden))
     inputs, targets = random.integers(0, TINY.n_symbols, (2, 6, 3))
     inputs[3, 1] = gru.END
 
