@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.tasks import Group, map_groups
-from tallyhouse.llm.dedup.components import LINKS, stars_of
+from tallyhouse.llm.dedup.components import LINKS, stars_of_matrix
 from tallyhouse.llm.dedup.shingles import SIGNATURE_LENGTH, signature_matrix
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.keyed import lookup
@@ -27,7 +27,6 @@ _MAX_TOKENS_PER_STEP = 16
 _SHARED_CHILDREN = 1.5
 _SIGNATURE_DEVIATIONS = 4
 _CENTRE_PROBES = 12
-_ROWS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -126,12 +125,10 @@ def _compare_exhaustively(nodes: DataFrame, forest: Forest) -> DataFrame:
 
     def similar(node: Group) -> tuple[np.ndarray, np.ndarray]:
         matrix = signature_matrix(node["signature"])
-        pairs = []
-        for at in range(0, len(matrix), _ROWS_AT_ONCE):
-            agreeing = (matrix[at : at + _ROWS_AT_ONCE, None] == matrix[at:]).sum(axis=2, dtype=np.uint16)
-            pairs.append(np.add(np.nonzero(agreeing >= needed), at))
-        first, second = np.concatenate(pairs, axis=1)
-        return stars_of(node["member"][first[first < second]], node["member"][second[first < second]])
+        is_likely = np.zeros((len(matrix), len(matrix)), bool)
+        for row in range(1, len(matrix)):
+            is_likely[row, :row] = (matrix[:row] == matrix[row]).sum(axis=1, dtype=np.uint16) >= needed
+        return stars_of_matrix(is_likely, node["member"], node["member"])
 
     return map_groups(nodes.select("group", "member", "signature"), ["group"], similar, LINKS)
 

@@ -13,7 +13,9 @@ from tallyhouse.operators.keyed import lookup
 from tallyhouse.runtime.scratch import materialized, stores_result
 
 LINKS = "vertex long, parent long"
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 500_000
+
+_ROWS_AT_ONCE = 64
 
 
 @stores_result
@@ -57,6 +59,15 @@ def stars_of(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndar
     return vertices[is_leaf], vertices[root[is_leaf]]
 
 
+def stars_of_matrix(is_linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Do the same for a matrix of links between left and right vertices, without listing all of them at once."""
+    stars = np.empty((2, 0), left.dtype)
+    for start in range(0, len(left), _ROWS_AT_ONCE):
+        rows, columns = np.nonzero(is_linked[start : start + _ROWS_AT_ONCE])
+        stars = stars_of(*np.concatenate((stars, (left[start + rows], right[columns])), axis=1))
+    return tuple(stars)
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         links = pa.Table.from_batches(held)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common.columns import named
 from tallyhouse.llm.common.selection import bounded_sample
 from tallyhouse.llm.common.tasks import Group
-from tallyhouse.llm.dedup.components import connected_components, stars_of
+from tallyhouse.llm.dedup.components import connected_components, stars_of_matrix
 from tallyhouse.llm.dedup.quantisation import Quantiser, learn_quantiser, unit
 from tallyhouse.llm.dedup.tiles import compare_blocks, in_blocks
 from tallyhouse.operators.keyed import lookup
@@ -154,7 +154,6 @@ def _rerank(threshold: float, left: Group, right: Group) -> list[np.ndarray]:
     is_linked = is_new & (unit(np.stack(left["vector"])) @ unit(np.stack(right["vector"])).T >= threshold)
     n_links = np.concatenate((is_linked @ right["copies"], left["copies"] @ is_linked))
     members, vertices = (np.concatenate((left[name], right[name]))[n_links > 0] for name in ("member", "vertex"))
-    first, second = np.nonzero(is_linked)
-    parent_of = dict(zip(*stars_of(left["vertex"][first], right["vertex"][second])))
+    parent_of = dict(zip(*stars_of_matrix(is_linked, left["vertex"], right["vertex"])))
     parents = np.array([parent_of.get(vertex, vertex) for vertex in vertices], np.int64)
     return [members, n_links[n_links > 0], vertices, parents]

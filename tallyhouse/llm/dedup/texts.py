@@ -19,7 +19,7 @@ from tallyhouse.llm.common.columns import named, plain_text
 from tallyhouse.llm.common.selection import maybe_among, rows_with_ids
 from tallyhouse.llm.common.tasks import Group, per_text, spread
 from tallyhouse.llm.dedup.chosen_path import Forest, centres, likely_links
-from tallyhouse.llm.dedup.components import LINKS, connected_components, stars_of
+from tallyhouse.llm.dedup.components import LINKS, connected_components, stars_of_matrix
 from tallyhouse.llm.dedup.shingles import SKETCH, intersection_sizes, shingle_sets, sketches
 from tallyhouse.llm.dedup.tiles import compare_blocks, in_blocks
 from tallyhouse.operators.keyed import lookup
@@ -49,8 +49,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
-    A component is named by the smallest id that links reach, and that document is kept. No pair below the
-    threshold is linked; shingles are told apart by 64-bit hashes.
+    Ids are whole numbers. A component is named by the smallest that links reach, and that document is kept.
+    No pair below the threshold is linked; shingles are told apart by 64-bit hashes.
 
     A null text and one without words have no shingles and are linked with nothing. So is a row with a null id,
     which has a null component and is kept. Rows that share an id count as one document with all their links.
@@ -142,5 +142,4 @@ def _similar_sets(similarity: Similarity, left: Group, right: Group) -> tuple[np
     united = np.add.outer(list(map(len, left_sets)), list(map(len, right_sets))) - shared
     threshold = Fraction(similarity.forest.threshold).limit_denominator()
     is_similar = shared * threshold.denominator >= united * threshold.numerator
-    first, second = np.nonzero(np.triu(is_similar, 1) if left is right else is_similar)
-    return stars_of(left["member"][first], right["member"][second])
+    return stars_of_matrix(np.triu(is_similar, 1) if left is right else is_similar, left["member"], right["member"])

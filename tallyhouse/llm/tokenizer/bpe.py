@@ -26,7 +26,7 @@ from tallyhouse.llm.tokenizer.merging import NO_TOKEN, merge_many, merge_one, tr
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NEW_CODE_POINT = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 _LEAVES_AT_ONCE = 1 << 16
 _LEAST_IN_STEP = 32
 _IDS_AT_ONCE = 1 << 20
