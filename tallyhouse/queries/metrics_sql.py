@@ -12,13 +12,23 @@ decoded = r"""
 texts as (select message_id, try(decode(msg_value)) as text from topic_messages),
 objects as (select message_id, case when try(json_type(text)) = 'OBJECT' then text::json end as body from texts),
 stated as (select *, regexp_replace(body ->> 'event_ts', '^[\s\pZ]+|[\s\pZ]+$', '', 'g') as stated from objects),
+parted as (
+    select *, unnest(regexp_extract(
+        stated,
+        '^(\d{4}-?(?:\d\d-?\d\d|W\d\d-?\d|\d{3}))[T ](\d\d):?([0-5]\d)?:?([0-5]\d)?(?:[.,](\d+))?'
+            || '(?:Z|([+-])(\d\d):?(\d\d)?)?$',
+        ['iso_day', 'hh', 'mm', 'ss', 'fraction', 'sign', 'zone_hh', 'zone_mm']))
+    from stated),
 timed as (
     select *, case when regexp_full_match(stated, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                    then try_cast(stated as double) end as number,
-           case when regexp_full_match(
-                    stated, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')
-                then epoch_us(try_cast(regexp_replace(stated, '(T[0-9:.]+)$', '\1Z') as timestamptz)) / 1e6 end as iso
-    from stated),
+           replace(iso_day, '-', '') as digits,
+           epoch(case when digits like '%W%' then try_strptime(digits, '%GW%V%u')
+                      when length(digits) = 7 then try_strptime(digits, '%Y%j') else try_strptime(digits, '%Y%m%d') end)
+               + ('0' || hh)::int * 3600 + ('0' || mm)::int * 60 + ('0' || ss)::int
+               - (sign || '1')::int * (('0' || zone_hh)::int * 3600 + ('0' || zone_mm)::int * 60)
+               + ('0.' || fraction)::double * case '' when mm then 3600 when ss then 60 else 1 end as iso
+    from parted),
 fields as (
     select message_id, body, stated, number,
            if(json_type(body, 'event_id') = 'VARCHAR', body ->> 'event_id', null) as event_id,
@@ -77,14 +87,19 @@ select message_id,
 from objects left join topic_events using (message_id)
 """
 
-NORMALIZE_EVENT_TIME = f"""
-with {decoded}
+NORMALIZE_EVENT_TIME = rf"""
+with {decoded},
+narrow as (
+    select * replace (
+        if(number is not null or regexp_matches(stated, '-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d[^,]*$'), event_ts, null)
+            as event_ts)
+    from fields)
 select message_id,
        case when event_ts is null then 'invalid' when number is null then 'iso' else 'epoch' end as time_form,
        make_timestamptz(floor(event_ts)::bigint * 1000000 + round((event_ts - floor(event_ts)) * 1e6)::bigint)
            as event_time,
        floor(event_ts / 60) * 60 as window_start, window_start + 60 as window_end
-from fields where stated is not null
+from narrow where stated is not null
 """
 
 ASSIGN_WINDOWS = f"with {usable} select *, window_start + 60 as window_end from usable"

@@ -26,6 +26,7 @@ SOUND_WAREHOUSE = {
 BROKEN_MESSAGES = [None, b"", b"null", b"{}", b"[1]", b"7", b'{"event_type": "\xff", "event_ts": 1}', b'{"event_ts": 1']
 EPOCH_TIMES = [NOW - 30, NOW - 60.0, -0.5, 0, 1e10, f" {NOW - 90}.25\t", "1.5e3"]
 ISO_TIMES = ["2026-06-14T11:59:30Z", "2026-06-14T17:28:30.125+05:30", " 2026-03-08T02:30:00 ", "1969-12-31T23:59:59.5Z"]
+ISO_TIMES += ["2026-06-14T11:58Z", "20260614T115830,5Z", "2026-06-14 11:57:00+00:00", "2026-W24-7T11", "2026-165T11:30"]
 DISTANT_TIMES = [1.0001e10, NOW * 1000, "9999-01-01T00:00:00Z"]
 JUNK_TIMES = ["12d", "NaN", "", None, True, {"seconds": 5}, "2026-02-30T00:00:00Z", "2026-06-14"]
 
