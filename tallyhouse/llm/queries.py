@@ -21,7 +21,7 @@ from tallyhouse.llm.scoring.language_id import fit_language_identifier, predicte
 from tallyhouse.llm.scoring.language_model import fit_language_model, score_documents
 from tallyhouse.llm.scoring.repetition import quality_verdict
 from tallyhouse.llm.scoring.resampling import fit_log_ratios, resample
-from tallyhouse.llm.tokenizer.bpe import Tokenizer, decoded, encoded
+from tallyhouse.llm.tokenizer.bpe import Tokenizer, round_tripped
 from tallyhouse.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from tallyhouse.runtime.scratch import materialized
 from tallyhouse.sources.tables import table_path
@@ -142,9 +142,9 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again, and return the number of tokens and a digest of both results."""
     docs, tokenizer = spread(read_corpus_table(spark, data_dir)), multilingual_tokenizer()
-    return docs.select("doc_id", encoded(F.col("text"), tokenizer).alias("ids")).select(
+    return docs.select("doc_id", round_tripped(F.col("text"), tokenizer).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )

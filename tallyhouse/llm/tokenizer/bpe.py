@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from tallyhouse.llm.common.arrays import bounds_of, bytes_of, slices_within
+from tallyhouse.llm.common.arrays import bounds_of, bytes_of, slices_within, struct_of
 from tallyhouse.llm.common.tasks import per_text
 from tallyhouse.llm.tokenizer.merging import NO_TOKEN, merge_many, merge_one, tree_width
 
@@ -135,5 +135,15 @@ def decoded(ids: Column, tokenizer: Tokenizer) -> Column:
     return F.arrow_udf(decode, "binary")(ids)
 
 
+def round_tripped(text: Column, tokenizer: Tokenizer) -> Column:
+    """Return a struct of a text's ``ids`` and of the bytes ``decoded`` from them, made in one Python worker."""
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = tokenizer.encode(texts)
+        return struct_of(ids=ids, decoded=tokenizer.decode(ids))
+
+    return per_text(text, both, "struct<ids: array<int>, decoded: binary>", chunk_bytes=_CHUNK_BYTES)
+
+
 def _pair_key(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
     return left * (NO_TOKEN + 2) + right
