@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.columns import uniform
 
+MAX_BROADCAST_IDS = 1_000_000
 MAX_FILTER_BITS = 1 << 29
 
 _FILTER_BITS_PER_ID = 32
@@ -45,7 +46,12 @@ def maybe_among(value: Column, ids: DataFrame) -> Column:
     return F.arrow_udf(is_set, "boolean")(bit_of(value))
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Keep the rows whose id is in a stored one-column table. Both name the column alike."""
+def rows_with_ids(rows: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Keep the rows whose id is in a stored table of one whole-number column. Both name the column alike.
+
+    Up to ``max_broadcast`` ids go to every task. With more, the rows that may match are shuffled.
+    """
     (name,) = ids.columns
+    if ids.count() <= max_broadcast:
+        return rows.join(F.broadcast(ids), name, "left_semi")
     return rows.where(maybe_among(F.col(name), ids)).join(ids, name, "left_semi")

@@ -5,11 +5,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.arrays import Words, bytes_of
-from tallyhouse.llm.common.selection import bounded_sample, maybe_among
+from tallyhouse.llm.common.selection import bounded_sample, maybe_among, rows_with_ids
 from tallyhouse.llm.common.tasks import chunks, map_groups, per_text, sum_over_texts
 from tallyhouse.runtime.session import configured
 from tests.llm.corpus import ODD_TEXTS, words_of
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def test_words_are_split_alike_in_a_slice_of_a_batch():
@@ -52,6 +52,13 @@ def test_the_id_filter_misses_nothing_and_lets_little_through(spark):
     assert passing >= set(range(-30_000, 30_000, 10)) and len(passing) < 9_000
 
 
+def test_ids_are_broadcast_only_up_to_their_bound(spark, as_if_large):
+    for bound in (9, 10):
+        picked = rows_with_ids(spark.range(50), spark.range(0, 100, 10), max_broadcast=bound)
+        assert ("BroadcastHashJoin" in plan_of(picked)) == (bound == 10)
+        assert_rows(picked, zip(range(0, 50, 10)))
+
+
 def test_a_sample_is_bounded_and_independent_of_partitions_and_repeats(spark):
     rows = spark.range(1_000)
     sample = rows_of(bounded_sample(rows, F.lit(0.5), 20))
