@@ -94,18 +94,29 @@ def likely_links(signatures: DataFrame, forest: Forest) -> DataFrame:
         found.append(links)
 
 
-def centres(members: DataFrame) -> DataFrame:
-    """Pick a central member of each ``group``: of a few drawn ones, the one most like the others.
+def most_typical(members: DataFrame) -> DataFrame:
+    """Return each ``group`` with its ``centre``: the member most like the consensus of the group's signatures.
 
-    Returns ``group``, ``centre``, ``centre_signature`` and that mean agreement as ``density``.
+    Among edited copies of a text, that is the original or the copy with the fewest edits.
+    """
+    compared = lookup(members, materialized(_probed(members).select("group", "consensus")), "group")
+    measured = compared.select("group", "member", _agreement("signature", "consensus").alias("closeness"))
+    return measured.groupBy("group").agg(F.max_by("member", F.struct("closeness", "member")).alias("centre"))
+
+
+def _probed(members: DataFrame) -> DataFrame:
+    """Describe each ``group`` by a few drawn members.
+
+    Its ``centre`` is the one most like the others, with ``density`` as its mean agreement. Its ``consensus``
+    has their most common token at every position.
     """
     drawn = [
         F.min_by(F.struct("member", "signature"), F.xxhash64("group", "member", F.lit(probe)))
         for probe in range(_CENTRE_PROBES)
     ]
     probes = members.groupBy("group").agg(F.array_distinct(F.array(*drawn)).alias("probes"))
-    schema = "group long, centre long, centre_signature binary, density double"
-    return map_groups(probes.select("group", F.inline("probes")), ["group"], _medoid, schema)
+    schema = "group long, centre long, centre_signature binary, density double, consensus binary"
+    return map_groups(probes.select("group", F.inline("probes")), ["group"], _describe_probes, schema)
 
 
 def _branch(paths: DataFrame, forest: Forest) -> DataFrame:
@@ -141,8 +152,8 @@ def _peel_dense(crowded: DataFrame, forest: Forest) -> tuple[DataFrame, DataFram
     and the rows that go on branching.
     """
     crowded = materialized(crowded)
-    around = lookup(crowded, materialized(centres(crowded)), "group")
-    closeness = F.arrow_udf(_agreement, "double")("signature", "centre_signature")
+    around = lookup(crowded, materialized(_probed(crowded).drop("consensus")), "group")
+    closeness = _agreement("signature", "centre_signature")
     measured = materialized(around.withColumn("closeness", closeness).drop("centre_signature"))
 
     def within(margin: float) -> Column:
@@ -152,12 +163,20 @@ def _peel_dense(crowded: DataFrame, forest: Forest) -> tuple[DataFrame, DataFram
     return links, measured.where(~within(0)).select("group", "member", "signature")
 
 
-def _medoid(probes: Group) -> tuple[np.ndarray, ...]:
-    matrix = signature_matrix(probes["signature"])
-    density = ((matrix[:, None] == matrix).mean(axis=2).sum(axis=1) - 1) / max(len(matrix) - 1, 1)
-    best = np.lexsort((probes["member"], -density))[:1]
-    return probes["group"][best], probes["member"][best], probes["signature"][best], density[best]
+def _describe_probes(probes: Group) -> list[np.ndarray]:
+    order = np.argsort(probes["member"])
+    matrix = signature_matrix(probes["signature"][order])
+    votes = (matrix[:, None] == matrix).sum(axis=1)
+    consensus = matrix[votes.argmax(axis=0), np.arange(SIGNATURE_LENGTH)].tobytes()
+    density = (votes.mean(axis=1) - 1) / max(len(matrix) - 1, 1)
+    centre = (probes[name][order[[density.argmax()]]] for name in ("group", "member", "signature"))
+    return [*centre, density.max(keepdims=True), np.array([consensus], object)]
+
+
+def _agreement(first: str, second: str) -> Column:
+    """Return the share of positions at which the signatures in two columns agree."""
 
+    def share(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array((signature_matrix(one.to_pylist()) == signature_matrix(other.to_pylist())).mean(axis=1))
 
-def _agreement(first: pa.Array, second: pa.Array) -> pa.Array:
-    return pa.array((signature_matrix(first.to_pylist()) == signature_matrix(second.to_pylist())).mean(axis=1))
+    return F.arrow_udf(share, "double")(first, second)

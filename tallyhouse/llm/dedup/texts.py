@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common.columns import named, plain_text
 from tallyhouse.llm.common.selection import maybe_among, rows_with_ids
 from tallyhouse.llm.common.tasks import Group, per_text, spread
-from tallyhouse.llm.dedup.chosen_path import Forest, centres, likely_links
+from tallyhouse.llm.dedup.chosen_path import Forest, likely_links, most_typical
 from tallyhouse.llm.dedup.components import LINKS, connected_components, stars_of_matrix
 from tallyhouse.llm.dedup.shingles import SKETCH, intersection_sizes, shingle_sets, sketches
 from tallyhouse.llm.dedup.tiles import compare_blocks, in_blocks
@@ -124,7 +124,7 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     large = materialized(loads.groupBy("group").agg(F.sum("load").alias("load")).where("load > 1").select("group"))
     if large.isEmpty():
         return links(loads, F.lit(True))
-    middles = materialized(centres(lookup(members, large, "group")).select("group", "centre"))
+    middles = materialized(most_typical(lookup(members, large, "group")))
     centred = materialized(lookup(loads, middles, "group", how="left"))
     first = materialized(links(centred, F.expr("centre is null or member = centre")))
     linked = first.select(F.explode(F.array("vertex", "parent")).alias("member"), F.lit(True).alias("linked"))
