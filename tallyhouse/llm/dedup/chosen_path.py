@@ -24,6 +24,8 @@ from tallyhouse.operators.keyed import lookup
 from tallyhouse.runtime.scratch import materialized
 
 _MAX_TOKENS_PER_STEP = 16
+_MAX_TREES = 100
+_PLANNED_STEPS = 4
 _SHARED_CHILDREN = 1.5
 _SIGNATURE_DEVIATIONS = 4
 _CENTRE_PROBES = 12
@@ -56,11 +58,16 @@ class Forest:
 
     @property
     def n_trees(self) -> int:
-        """Enough for the recall at any depth. A tree loses a pair when their shared paths all die out."""
-        step, lost = self.threshold**self.tokens_per_step, 0.0
-        for _ in range(100):
+        """Enough for the recall even several steps down. A tree loses a pair when their shared paths all die out.
+
+        All trees read the same signatures, so the loss is averaged over how well the pair's two happen to agree.
+        """
+        n, p = SIGNATURE_LENGTH, self.threshold
+        chances = np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)], float)
+        step, lost = np.linspace(0, 1, n + 1) ** self.tokens_per_step, 0.0
+        for _ in range(_PLANNED_STEPS):
             lost = (1 - step * (1 - lost)) ** self.n_children
-        return math.ceil(math.log(1 - self.recall, lost)) if lost else 1
+        return next((trees for trees in range(1, _MAX_TREES) if chances @ lost**trees <= 1 - self.recall), _MAX_TREES)
 
     @property
     def least_agreement(self) -> float:
