@@ -53,8 +53,9 @@ def near_duplicate_groups(
     No pair below the threshold is linked; shingles are told apart by 64-bit hashes.
 
     A null text and one without words have no shingles and are linked with nothing. So is a row with a null id,
-    which has a null component and is kept. Rows that share an id count as one document with all their links.
-    Other columns are ignored, and an empty table gives an empty result.
+    which has a null component and is kept. Repeated rows get equal results. An id is taken to name one text; if it
+    has several, the links of one may be credited to the others. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     texts = docs.select(named(id_column).cast("long").alias("member"), named(text_column).alias("text"))
     sketch = per_text(F.col("text"), partial(sketches, width=similarity.shingle_words), SKETCH)
@@ -81,8 +82,8 @@ def drop_near_duplicates(
     Of rows that share an id, one stays at most. Rows with a null id or without words are no copies, and stay.
     """
     groups = near_duplicate_groups(docs, similarity, id_column=id_column, text_column=text_column)
-    per_id = groups.where("doc_id is not null").groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*"))
-    in_question = materialized(per_id.where(~per_id.kept | (per_id[-1] > 1)).select("doc_id", "kept"))
+    per_id = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n_rows"))
+    in_question = materialized(per_id.where("doc_id is not null and (not kept or n_rows > 1)").drop("n_rows"))
 
     # Only rows that may have to go are shuffled.
     doc_id = named(id_column).cast("long")
