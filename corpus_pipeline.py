@@ -23,21 +23,24 @@ from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import freeing_scratch, scratch_folder
 from tallyhouse.runtime.session import build_session
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject. Null and empty texts are too short, and go."""
-    return drop_low_quality(docs)
+    return drop_low_quality(_in_small_batches(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are 80% alike, and one of any repeated rows."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(_in_small_batches(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind. Every row stays, and ``n_chars`` is renewed where the text changes."""
     text = redacted(F.col("text"), fit_span_tagger(starter_table(spark)))
-    rows = spread(docs).select(F.struct("*").alias("doc"), text.alias("text"))
+    rows = spread(_in_small_batches(docs)).select(F.struct("*").alias("doc"), text.alias("text"))
     doc = rows.doc.withField("text", rows.text)
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.when(rows.text != rows.doc.text, F.length("text")).otherwise(rows.doc.n_chars))
@@ -51,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's ``doc_id``, its ``step`` in the training order, its ``token_ids`` and their number."""
-    numbered = spread(numbered_as_stored(docs, "doc_id", "text"))
+    numbered = spread(numbered_as_stored(_in_small_batches(docs), "doc_id", "text"))
     tokens = numbered.select("doc_id", "step", encoded(F.col("text"), multilingual_tokenizer()).alias("token_ids"))
     return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -80,6 +83,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """Lower the session's bound on what goes to Python at once, unless it has its own. No result depends on it.
+
+    A batch is held several times over, outside the executor's heap, which the sort of the mix fills up.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, de-duplicate, redact, mix and tokenise a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
