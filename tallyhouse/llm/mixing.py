@@ -26,7 +26,7 @@ from tallyhouse.runtime.session import shuffle_partitions
 # Schedules of mean weight 1, 2 and 3: the light sources fade, and the heavy ones gain towards the end of training.
 RISING_TIERS = ((1.5, 1.0, 0.5), (2.0, 2.0, 2.0), (2.5, 3.0, 3.5))
 
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
