@@ -14,16 +14,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common.arrays import struct_of
 from tallyhouse.llm.common.columns import named
 from tallyhouse.llm.common.selection import bounded_sample
 from tallyhouse.llm.common.tasks import Group
 from tallyhouse.llm.dedup.components import connected_components, stars_of_matrix
+from tallyhouse.llm.dedup.crowds import NO_CROWD, Crowds
 from tallyhouse.llm.dedup.quantisation import Quantiser, learn_quantiser, unit
 from tallyhouse.llm.dedup.tiles import compare_blocks, in_blocks
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.runtime.scratch import materialized, stores_result
 
 _FOUND = "member long, n_links long, vertex long, parent long"
+_ROWS_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -105,33 +108,52 @@ def _links_of_each_vector(rows: DataFrame, closeness: Closeness) -> DataFrame:
 
 
 def _search(distinct: DataFrame, closeness: Closeness) -> DataFrame:
-    """Let the vectors of each bucket meet. Vectors travel only to buckets in which they are not alone."""
-    keys = _keys(F.col("vector"), _fit(distinct, closeness))
-    codes = materialized(distinct.select("member", "scope", keys.alias("keys")))
-    entries = codes.select("member", "scope", F.posexplode("keys").alias("table", "key"))
-    buckets = entries.select(F.xxhash64("scope", "table", "key").alias("group"), "member", "table")
-    blocks = in_blocks(buckets, F.lit(1 / closeness.block_rows), F.lit(True))
-    vectors = distinct.select("member", "vertex", "copies", "vector").join(codes, "member")
-    return compare_blocks(blocks.join(vectors, "member"), partial(_rerank, closeness.threshold), _FOUND)
+    """Let the vectors of each bucket meet. Vectors travel only to buckets in which they have someone to meet.
+
+    A crowd's own links are counted at once, so the members of a bucket's largest crowd need not meet each other.
+    """
+    quantiser, crowds = _fit(distinct, closeness)
+    coded = distinct.withColumn("code", _code(F.col("vector"), quantiser, crowds))
+    codes = materialized(coded.select("member", "scope", "vertex", "copies", "code.*"))
+    entries = codes.select("member", "scope", "crowd", F.posexplode("keys").alias("table", "key"))
+    buckets = entries.select(F.xxhash64("scope", "table", "key").alias("group"), "member", "table", "crowd")
+
+    in_crowd = F.col("crowd") != NO_CROWD
+    leaders = materialized(buckets.where(in_crowd).groupBy("group").agg(F.min("crowd").alias("leader")))
+    is_open = ~F.col("crowd").eqNullSafe(F.col("leader"))
+    blocks = in_blocks(lookup(buckets, leaders, "group", how="left"), F.lit(1 / closeness.block_rows), is_open)
+    filled = blocks.drop("crowd", "leader").join(codes.join(distinct.select("member", "vector"), "member"), "member")
+    found = compare_blocks(filled, partial(_rerank, closeness.threshold), _FOUND)
+    return found.union(_links_within_crowds(codes.where(in_crowd)))
+
+
+def _links_within_crowds(members: DataFrame) -> DataFrame:
+    crowds = members.groupBy("scope", "crowd").agg(F.sum("copies").alias("size"), F.min("vertex").alias("parent"))
+    placed = lookup(members, materialized(crowds), "scope", "crowd")
+    return placed.selectExpr("member", "size - copies as n_links", "vertex", "parent")
 
 
-def _fit(distinct: DataFrame, closeness: Closeness) -> Quantiser:
+def _fit(distinct: DataFrame, closeness: Closeness) -> tuple[Quantiser, Crowds]:
     n_vectors = max(distinct.count(), 1)
     drawn = bounded_sample(distinct.select("vector"), F.lit(closeness.sample_rows / n_vectors), closeness.sample_rows)
     sample = list(drawn.toArrow().column(0).to_numpy()) or [np.ones(1)]
-    return learn_quantiser(sample, n_vectors, closeness.threshold, closeness.recall)
+    quantiser = learn_quantiser(sample, n_vectors, closeness.threshold, closeness.recall)
+    return quantiser, Crowds.find(sample, closeness.threshold)
 
 
-def _keys(vector: Column, quantiser: Quantiser) -> Column:
-    def keys_of(vectors: pa.Array) -> pa.Array:
+def _code(vector: Column, quantiser: Quantiser, crowds: Crowds) -> Column:
+    def codes_of(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
-        keys = np.empty((len(vectors), quantiser.n_tables), np.int64)
+        keys, crowd = np.empty((len(vectors), quantiser.n_tables), np.int64), np.empty(len(vectors), np.int32)
         for length in np.unique(lengths):
-            components = vectors.filter(lengths == length).flatten().to_numpy()
-            keys[lengths == length] = quantiser.keys(unit(components.reshape(-1, length)))
-        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, quantiser.n_tables), keys.ravel())
+            alike = np.flatnonzero(lengths == length)
+            for rows in np.array_split(alike, len(alike) // _ROWS_AT_ONCE + 1):
+                directions = unit(vectors.take(rows).flatten().to_numpy().reshape(-1, length))
+                keys[rows], crowd[rows] = quantiser.keys(directions), crowds.of(directions)
+        key_lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, quantiser.n_tables), keys.ravel())
+        return struct_of(keys=key_lists, crowd=crowd)
 
-    return F.arrow_udf(keys_of, "array<long>")(vector)
+    return F.arrow_udf(codes_of, "struct<keys: array<long>, crowd: int>")(vector)
 
 
 def _rerank(threshold: float, left: Group, right: Group) -> list[np.ndarray]:
@@ -142,7 +164,8 @@ def _rerank(threshold: float, left: Group, right: Group) -> list[np.ndarray]:
     nothing = [np.empty(0, np.int64)] * 4
     if not (len(left["member"]) and len(right["member"])):
         return nothing
-    is_new = np.equal.outer(left["scope"], right["scope"])
+    in_one_crowd = np.equal.outer(left["crowd"], right["crowd"]) & (right["crowd"] != NO_CROWD)
+    is_new = np.equal.outer(left["scope"], right["scope"]) & ~in_one_crowd
     if left is right:
         is_new = np.triu(is_new, 1)
     earlier_keys = (np.stack(block["keys"]).T[: left["table"][0]] for block in (left, right))

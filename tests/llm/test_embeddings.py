@@ -43,6 +43,13 @@ def test_a_hot_cluster_and_a_hot_copy_are_counted_exactly(spark, as_if_large):
     assert_rows(found, brute_force(vectors, labels))
 
 
+def test_huge_crowds_of_nearly_equal_vectors_are_counted_without_comparing_them(spark):
+    jitter = "transform(sequence(0, 15), at -> if(at = id % 2, 1d, 0d) + hash(id, at) / 2e12)"
+    crowded = spark.range(100_000).selectExpr("id as vec_id", f"{jitter} as embedding")
+    found = near_duplicate_vectors(crowded).groupBy("n_links", "component_id").count()
+    assert_rows(found, [(49_999, 0, 50_000), (49_999, 1, 50_000)])
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(2)
     originals = unit(random.standard_normal((1_000, 64)) + 0.7)
