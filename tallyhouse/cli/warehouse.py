@@ -9,11 +9,12 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.cli.common import Commands, show
+from tallyhouse.cli.common import Commands, deliver, show, with_output
 from tallyhouse.operators.warehouse.rules import GoldenDay
 from tallyhouse.operators.warehouse.staging import stage
 from tallyhouse.plans import catalog, loading, refresh
 from tallyhouse.plans.incremental import DailyFacts, UserDimension
+from tallyhouse.plans.order_history import OrderHistory
 from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.tables import read_raw_tables, read_table
@@ -67,6 +68,14 @@ def apply_increment(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def order_versions(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Add new deliveries to the history of the orders, and report all versions or the orders as of a delivery."""
+    history = OrderHistory(Folder(spark, args.history))
+    if args.input:
+        history.update(read_table(spark, args.input, "landing_lines"))
+    return deliver(history.read() if args.as_of is None else history.as_of(args.as_of), args)
+
+
 def register(commands: Commands) -> None:
     """Describe the commands and their settings."""
     commands.add("load", load, "input", "raw")
@@ -83,6 +92,10 @@ def register(commands: Commands) -> None:
     commands.add("materialize", materialize, "input", "warehouse")
     commands.add("increment", apply_increment, "input", "warehouse").add_argument("--name", required=True)
 
+    sub = with_output(commands.add("orders", order_versions, "history"))
+    sub.add_argument("--input", metavar="FOLDER", help="apply this folder's text extracts first")
+    sub.add_argument("--as-of", type=int, metavar="DELIVERY", help="report the orders as they stood after it")
+
 
 def _warn_of_temporary_catalog(spark: SparkSession) -> None:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -46,13 +47,32 @@ def loaded_raw_tables(raw: Releases) -> dict[str, DataFrame]:
     return {table: raw.read(table, schema) for table, schema in RAW_TABLES.items()}
 
 
+def line_quarantine(folder: Folder) -> UpsertTable:
+    """Open a table of the lines that could not be read, each once and with its ``reason``."""
+    return UpsertTable(folder, f"{LANDING_LINES}, reason string", ["line_id"])
+
+
+@contextmanager
+def order_deliveries(lines: DataFrame, quarantine: UpsertTable) -> Iterator[dict[int | None, DataFrame]]:
+    """Quarantine the bad order lines, and offer each delivery's parsed lines, good and bad, in ascending order.
+
+    The lines are parsed once, and each delivery then reads only its own folder.
+    """
+    parsed, spark = parse_lines(lines, "raw_orders"), lines.sparkSession
+    with temporary_folder(spark, "deliveries") as scratch:
+        folders = split_into_folders(parsed, F.col("delivery_no"), scratch / "parsed")
+        reader = spark.read.schema(parsed.schema).option("recursiveFileLookup", True)
+        quarantine.upsert(reader.parquet(scratch.path).where("reason is not null"))
+        yield {number: reader.parquet(folder.path) for number, folder in folders.items()}
+
+
 class MergedOrders:
     """Orders gathered from overlapping deliveries, and the lines that could not be read."""
 
     def __init__(self, folder: Folder):
         schema = f"{RAW_TABLES['raw_orders']}, first_delivery_no int, last_delivery_no int, line_id bigint"
         self.orders = UpsertTable(folder / "orders", schema, ["order_id"], resolve=_newest_orders)
-        self.quarantine = UpsertTable(folder / "quarantine", f"{LANDING_LINES}, reason string", ["line_id"])
+        self.quarantine = line_quarantine(folder / "quarantine")
 
     def merge(self, lines: DataFrame) -> None:
         """Quarantine the bad order lines, and upsert the good ones delivery by delivery.
@@ -60,15 +80,10 @@ class MergedOrders:
         The line with the greatest delivery number, then line id, wins whenever it was stored, so
         merging a delivery again, or out of turn, does no harm.
         """
-        parsed, spark = parse_lines(lines, "raw_orders"), lines.sparkSession
         lineage = "delivery_no as first_delivery_no", "delivery_no as last_delivery_no"
-        # The lines are parsed once, and each delivery then reads only its own folder.
-        with temporary_folder(spark, "deliveries") as scratch:
-            deliveries = split_into_folders(parsed, F.col("delivery_no"), scratch / "parsed")
-            reader = spark.read.schema(parsed.schema).option("recursiveFileLookup", True)
-            self.quarantine.upsert(reader.parquet(scratch.path).where("reason is not null"))
-            for delivery in deliveries.values():
-                self.orders.upsert(reader.parquet(delivery.path).where("reason is null").selectExpr("*", *lineage))
+        with order_deliveries(lines, self.quarantine) as deliveries:
+            for parsed in deliveries.values():
+                self.orders.upsert(parsed.where("reason is null").selectExpr("*", *lineage))
 
     def read(self) -> DataFrame:
         """Read one row per order."""

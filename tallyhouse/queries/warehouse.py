@@ -20,6 +20,7 @@ from tallyhouse.operators.warehouse.staging import (
 )
 from tallyhouse.plans import catalog, loading, refresh
 from tallyhouse.plans.incremental import DailyFacts, UserDimension
+from tallyhouse.plans.order_history import OrderHistory
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.replay import increments
 from tallyhouse.sources.stored import Releases, UpsertTable
@@ -243,6 +244,13 @@ def landing_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.read()
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order, with the deliveries between which it held and why it ended."""
+    history = OrderHistory(scratch_folder(spark, "order-history"))
+    history.update(read_table(spark, data_dir, "landing_lines"))
+    return history.read()
+
+
 def daily_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts, after applying events and orders as increments in id order."""
     facts = DailyFacts(scratch_folder(spark, "daily-facts"))

@@ -269,6 +269,28 @@ select order_id, f[2]::bigint as user_id, f[3]::decimal(12,2) as amount, f[4]::t
 from typed qualify row_number() over (partition by order_id order by delivery_no desc, line_id desc) = 1
 """
 
+ORDER_HISTORY = f"""
+with {_LINES},
+orders as (select try_cast(f[1] as bigint) as order_id, * from lines where target_table = 'raw_orders'),
+seen as (
+    select order_id, delivery_no,
+           struct_pack(user_id := try_cast(f[2] as bigint), amount := try_cast(f[3] as decimal(12,2)),
+                       order_ts := try_cast(f[4] as timestamp), status := f[5]) as content
+    from orders where good qualify row_number() over (partition by order_id, delivery_no order by line_id desc) = 1),
+expected as (
+    select * from (select distinct order_id from seen),
+                  (select delivery_no from orders group by delivery_no having bool_and(good))),
+turns as (
+    select * from seen full join expected using (order_id, delivery_no)
+    qualify content is distinct from lag(content) over (partition by order_id order by delivery_no)),
+spans as (
+    select *, lead(delivery_no) over later as valid_to, lead(content) over later as successor
+    from turns window later as (partition by order_id order by delivery_no))
+select order_id, unnest(content), delivery_no as valid_from, valid_to,
+       case when successor is not null then 'changed' when valid_to is not null then 'removed' end as end_reason
+from spans where content is not null
+"""
+
 DAILY_FACTS_INCREMENTAL = f"""
 with {_MODELS}
 select date, coalesce(a.dau, 0) as dau, coalesce(r.revenue, 0)::decimal(14,2) as revenue,

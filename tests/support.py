@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.sources.stored import StoredTable
 
 
 def at(seconds: float) -> datetime:
@@ -53,6 +54,20 @@ def stopping_at(target: object, step: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def readable_only(stored: StoredTable, *partitions: int) -> Iterator[None]:
+    """Make the files of all other partitions unreadable for the length of a block."""
+    spared = {f"_part={partition}" for partition in partitions}
+    files = Path(stored.folder.path).rglob("*.parquet")
+    contents = {file: file.read_bytes() for file in files if file.parent.name not in spared}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"corrupted on purpose")
+    yield
+    for file, original in contents.items():
+        file.write_bytes(original)
+
+
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 4})
     for path in Path(data_dir).glob("*.parquet"):

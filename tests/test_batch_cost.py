@@ -3,8 +3,6 @@
 The tests store many days, make the files of all untouched periods unreadable, and then add a batch.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -21,25 +19,12 @@ from tallyhouse.sources.stored import StoredTable, UpsertTable
 from tallyhouse.streaming.distinct import DistinctMetrics
 from tallyhouse.streaming.retention import RetainedMetrics
 from tallyhouse.streaming.visits import Visits
-from tests.support import assert_rows, at, stream_events, table
+from tests.support import assert_rows, at, readable_only, stream_events, table
 
 DAYS = range(6)
 NOONS = [day * DAY + DAY / 2 for day in DAYS]
 
 
-@contextmanager
-def readable_only(stored: StoredTable, *partitions: int) -> Iterator[None]:
-    spared = {f"_part={partition}" for partition in partitions}
-    files = Path(stored.folder.path).rglob("*.parquet")
-    contents = {file: file.read_bytes() for file in files if file.parent.name not in spared}
-    assert contents
-    for file in contents:
-        file.write_bytes(b"corrupted on purpose")
-    yield
-    for file, original in contents.items():
-        file.write_bytes(original)
-
-
 def test_distinct_events_are_looked_up_in_their_own_hours(spark, folder):
     def clicks(*times):
         return table(spark, "stream_events", [("id", "u", "s", "click", time, at(0)) for time in times])
