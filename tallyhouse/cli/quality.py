@@ -5,18 +5,20 @@ from __future__ import annotations
 import argparse
 import uuid
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.cli.common import Commands, deliver, now_of, with_now, with_output
 from tallyhouse.operators.quality import history
+from tallyhouse.plans.onboarding import onboard_tables
 from tallyhouse.plans.quality import QualityHistory, export_records, run_quality
 from tallyhouse.runtime.files import Folder
 from tallyhouse.schemas import MONITORED_TABLES
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.stored import Releases
 from tallyhouse.sources.suites import load_suites
-from tallyhouse.sources.tables import folder_reader, restricted
+from tallyhouse.sources.tables import TableReader, folder_reader, restricted
 
 RUN_REPORTS = {"results": history.run_results, "scores": history.run_scores, "failing": history.failing_checks}
 HISTORY_REPORTS = {
@@ -32,11 +34,7 @@ REPORT_ORDER = ("row_no", "run_ts", "run_id", "table_name", "column_name", "chec
 
 def quality(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a folder of suites, score the tables and append the run to the history."""
-    if args.jdbc_url:
-        read = Database(spark, args.jdbc_url, split_columns=dict(args.split)).read
-    else:
-        read = folder_reader(spark, args.input) if args.input else spark.table
-    store = QualityHistory(Folder(spark, args.history))
+    read, store = _reader(spark, args), QualityHistory(Folder(spark, args.history))
     run = run_quality(load_suites(args.suites), restricted(read, args.allow), store, args.run_id, now_of(args))
     print(f"Run {run.run_id} at {run.run_ts.isoformat()}: {run.failed_checks} of {run.total_checks} checks failed")
     for table, score in sorted(run.scores.items()):
@@ -44,6 +42,13 @@ def quality(spark: SparkSession, args: argparse.Namespace) -> bool:
     return all(score >= args.min_score for score in run.scores.values())
 
 
+def onboard(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Derive suites from a trusted table, write one file for each table to monitor, and try them."""
+    suites = Folder(spark, f"file:{Path(args.suites).resolve()}")
+    trial = onboard_tables(_reader(spark, args), args.baseline, args.measures, args.tables, suites, now_of(args))
+    return deliver(trial.orderBy("table_name", "check_name", "column_name"), args)
+
+
 def history_report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Report on one quality run, by default the latest, or on the whole history."""
     results = QualityHistory(Folder(spark, args.history)).read()
@@ -64,18 +69,34 @@ def export(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def register(commands: Commands) -> None:
     """Describe the commands and their settings."""
-    sub = with_now(commands.add("quality", quality, "suites", "history"))
-    source = sub.add_mutually_exclusive_group()
-    source.add_argument("--input", metavar="FOLDER", help="read tables from this folder instead of the catalog")
-    source.add_argument("--jdbc-url", help="read tables from this database instead of the catalog")
-    split = "TABLE", "COLUMN"
-    sub.add_argument("--split", nargs=2, action="append", default=[], metavar=split, help="read in parallel ranges")
+    sub = _with_source(with_now(commands.add("quality", quality, "suites", "history")))
     sub.add_argument("--allow", nargs="+", default=list(MONITORED_TABLES), metavar="TABLE", help="what suites may read")
     sub.add_argument("--run-id", default=uuid.uuid4().hex, help="a run is stored once; by default a new id")
     sub.add_argument("--min-score", type=float, default=0, help="fail if a table scores less")
 
+    sub = _with_source(with_output(commands.add("onboard", onboard, "suites")))
+    sub.add_argument("--baseline", required=True, metavar="TABLE", help="the trusted table")
+    sub.add_argument("--measures", nargs="+", default=[], metavar="COLUMN", help="the columns that get a range check")
+    sub.add_argument("--tables", nargs="+", required=True, metavar="TABLE", help="the tables to monitor")
+    sub.set_defaults(now=None)
+
     sub = with_output(commands.add("history", history_report, "history"))
     sub.add_argument("report", choices=[*RUN_REPORTS, *HISTORY_REPORTS])
     sub.add_argument("--run-id")
 
     commands.add("export", export, "history", "output")
+
+
+def _with_source(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    source = sub.add_mutually_exclusive_group()
+    source.add_argument("--input", metavar="FOLDER", help="read tables from this folder instead of the catalog")
+    source.add_argument("--jdbc-url", help="read tables from this database instead of the catalog")
+    split = "TABLE", "COLUMN"
+    sub.add_argument("--split", nargs=2, action="append", default=[], metavar=split, help="read in parallel ranges")
+    return sub
+
+
+def _reader(spark: SparkSession, args: argparse.Namespace) -> TableReader:
+    if args.jdbc_url:
+        return Database(spark, args.jdbc_url, split_columns=dict(args.split)).read
+    return folder_reader(spark, args.input) if args.input else spark.table

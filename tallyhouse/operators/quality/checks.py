@@ -89,7 +89,7 @@ def schema_check(table: Target, settings: Settings) -> Verdict:
     mismatched = {
         name: wording.SCHEMA_MISMATCH.format(column=name, expected=type_name, actual=actual[name].simpleString())
         for name, type_name in expected.items()
-        if name in actual and not _fits(actual[name], type_name)
+        if name in actual and not fits(actual[name], type_name)
     }
     figures = {"missing": ",".join(missing), "mismatched": ",".join(mismatched)}
     if not expected:
@@ -181,7 +181,8 @@ BUILT_IN_TYPES: Mapping[str, CheckType] = {
 }
 
 
-def _fits(data_type: T.DataType, type_name: str | None) -> bool:
+def fits(data_type: T.DataType, type_name: str | None) -> bool:
+    """Tell whether a type name of an expected schema accepts a column's type."""
     demanded = (types for names, types in LOGICAL_TYPES.items() if str(type_name).lower() in names)
     return isinstance(data_type, next(demanded, T.DataType))
 

@@ -18,6 +18,7 @@ from tallyhouse.operators.quality.suites import Suite, evaluate_suites
 from tallyhouse.operators.warehouse.marts import build_marts
 from tallyhouse.operators.warehouse.staging import stage
 from tallyhouse.plans.loading import MonitoredTables
+from tallyhouse.plans.onboarding import onboard_tables
 from tallyhouse.plans.quality import QualityHistory, run_quality
 from tallyhouse.queries import NOW
 from tallyhouse.runtime.scratch import scratch_folder
@@ -187,6 +188,12 @@ def robust_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipping.clipped_bounds(spark, samples)
 
 
+def suite_from_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strictest schema, null and range checks that the clean orders pass, tried on both order tables."""
+    read, suites = folder_reader(spark, data_dir), scratch_folder(spark, "suites")
+    return onboard_tables(read, "orders_clean", ["amount", "quantity"], list(MONITORED_TABLES), suites, NOW)
+
+
 def _run_checks(
     spark: SparkSession,
     data_dir: str,

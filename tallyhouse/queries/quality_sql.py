@@ -181,3 +181,33 @@ TABLE_SCAN = f"select * from orders_drifted where created_at is null or epoch_us
 TABLE_REPLACE = " union all ".join(
     f"select '{table}' as table_name, * replace ({_AMOUNT} as amount) from {table}" for table in _TABLES
 )
+
+
+def _derived_null_check(table: str, column: str) -> str:
+    share = f"coalesce(avg(({_AMOUNT if column == 'amount' else column} is null)::int), 0)"
+    return f"""
+    select '{table}', 'null_check', '{column}', null, null, allowed, 1 - found, found <= allowed
+    from (select {share} as allowed from orders_clean), (select {share} as found from {table})"""
+
+
+def _derived_range_check(table: str, column: str) -> str:
+    value = f"nullif({column}::double, 'nan'::double)"
+    return f"""
+    select '{table}', 'range_check', '{column}', low, high, 1, share, share = 1
+    from (select min({value}) as low, max({value}) as high from orders_clean),
+         (select coalesce(avg(({value} between low and high)::int), 1) as share from {table})"""
+
+
+def _derived_checks(table: str) -> str:
+    schema_check = f"""
+    select '{table}' as table_name, 'schema_check' as check_name, '' as column_name, null::double as min_value,
+           null::double as max_value, null::double as threshold, count(found.column_name) / count(*) as score,
+           score = 1 as passed
+    from (describe orders_clean) expected left join (describe {table}) found
+         on found.column_name = expected.column_name and found.column_type = expected.column_type"""
+    null_checks = (_derived_null_check(table, name) for name in ("id", "amount", "quantity", "status", "created_at"))
+    range_checks = (_derived_range_check(table, name) for name in ("amount", "quantity"))
+    return " union all ".join([schema_check, *null_checks, *range_checks])
+
+
+SUITE_FROM_BASELINE = " union all ".join(map(_derived_checks, _TABLES))

@@ -3,16 +3,34 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import yaml
 
 from tallyhouse.operators.quality.suites import Suite
+from tallyhouse.runtime.files import Folder
 
+_SUFFIXES = (".yml", ".yaml")
 
-def load_suites(folder: str | os.PathLike) -> list[Suite]:
-    """Read every ``.yml`` and ``.yaml`` file of a folder, refusing any that names no table."""
-    paths = sorted(path for path in Path(folder).iterdir() if path.suffix in (".yml", ".yaml"))
-    if not paths:
+
+def load_suites(folder: str | os.PathLike | Folder) -> list[Suite]:
+    """Read every ``.yml`` and ``.yaml`` file of a local path or a ``Folder``, refusing any that names no table."""
+    if isinstance(folder, Folder):
+        texts = {(folder / name).path: folder.read_text(name) for name in folder.names() if name.endswith(_SUFFIXES)}
+    else:
+        paths = sorted(path for path in Path(folder).iterdir() if path.suffix in _SUFFIXES)
+        texts = {str(path): path.read_text(encoding="utf-8") for path in paths}
+    if not texts:
         raise FileNotFoundError(f"There are no suite files in {folder}")
-    return [Suite.of(yaml.safe_load(path.read_text(encoding="utf-8")), origin=str(path)) for path in paths]
+    return [Suite.of(yaml.safe_load(text), origin) for origin, text in texts.items()]
+
+
+def write_suites(folder: Folder, tables: Sequence[str], expectations: Mapping[str, object]) -> None:
+    """Write a file with these expectations for each table. If any has one already, nothing is written."""
+    present = set(folder.names())
+    if taken := [table + suffix for table in tables for suffix in _SUFFIXES if table + suffix in present]:
+        raise ValueError(f"{folder.path} holds {taken} already; suite files are never overwritten")
+    for table in dict.fromkeys(tables):
+        text = yaml.safe_dump({"table": table, **expectations}, sort_keys=False, default_flow_style=None, width=120)
+        folder.touch(f"{table}.yml", text)
