@@ -20,7 +20,7 @@ from tallyhouse.runtime.session import bytes_per_wave
 from tallyhouse.schemas import ALERT_RULES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic, Topic
-from tallyhouse.streaming import distinct, processor, visits
+from tallyhouse.streaming import carts, distinct, processor, visits
 from tallyhouse.streaming.runner import FLUSH_SECONDS, STATE_PARTITIONS, Job, Runner
 
 _BYTES_PER_MESSAGE = 128
@@ -41,6 +41,7 @@ EVENT_JOBS: dict[str, Callable[[DataFrame, Folder, Runner], Job]] = {
     "sliding": lambda events, folder, run: processor.process_sliding_windows(events, MetricStore(folder), run),
     "distinct": lambda events, folder, run: distinct.count_distinct(events, distinct.DistinctMetrics(folder), run),
     "visits": lambda events, folder, run: visits.track_visits(events, visits.Visits(folder), run),
+    "carts": lambda events, folder, run: carts.track_carts(events, carts.Carts(folder), run),
 }
 
 
@@ -62,7 +63,7 @@ def process(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Consume the topic and keep counts by type, sliding or de-duplicated metrics, or visits current."""
+    """Consume the topic and keep counts by type, sliding or de-duplicated metrics, visits or carts current."""
     events = messages.events_of(messages.decode_events(_consumed_topic(spark, args).subscribe()))
     _run_until_stopped(spark, args, partial(EVENT_JOBS[args.job], events, Folder(spark, args.store) / args.job))
     return True

@@ -26,7 +26,7 @@ from tallyhouse.sources.replay import EVERY_POSITION, REPLAY_BATCHES, Cuts, Repl
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.topics import FolderTopic
-from tallyhouse.streaming import alerting, distinct, monitors, processor, retention, visits
+from tallyhouse.streaming import alerting, carts, distinct, monitors, processor, retention, visits
 from tallyhouse.streaming.runner import Runner
 
 HOURLY_FLUSHES = Retention(flush_seconds=HOUR)
@@ -109,6 +109,14 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cart as purchased within 30 minutes, abandoned or still open; late purchases correct the table."""
+    stored = carts.Carts(scratch_folder(spark, "carts"))
+    with _replaying(_events(spark, data_dir, "session_id"), _arrival()) as (replay, runner):
+        carts.track_carts(replay.stream(), stored, runner).feed(replay)
+    return stored.read()
+
+
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per minute under hourly flushes and 30 windows of retention, and which windows are closed."""
     metrics = retention.RetainedMetrics(scratch_folder(spark, "retained-metrics"), HOURLY_FLUSHES)

@@ -45,6 +45,20 @@ select session_id, min(event_ts) as first_ts, max(event_ts) as last_ts, count(*)
 from numbered group by session_id, visit
 """
 
+STREAM_ABANDONED_CARTS = """
+with moments as (
+    select distinct session_id, event_type, event_ts from stream_events
+    where session_id is not null and event_ts between -1e10 and 1e10)
+select cart.session_id, cart.event_ts as cart_ts, min(purchase.event_ts) as purchase_ts,
+       case when purchase_ts is not null then 'purchased'
+            when (select epoch_us(max(received_at)) / 1e6 from stream_events) > cart.event_ts + 1800 then 'abandoned'
+            else 'open' end as state
+from (from moments where event_type = 'add_to_cart') cart
+left join (from moments where event_type = 'purchase') purchase
+       on purchase.session_id = cart.session_id and purchase.event_ts between cart.event_ts and cart.event_ts + 1800
+group by cart.session_id, cart.event_ts
+"""
+
 _RETAINED = f"""
 {usable},
 retained as (
