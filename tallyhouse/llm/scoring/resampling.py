@@ -70,9 +70,11 @@ def resample(
     doc_id, text = named(id_column), named(text_column)
     noise = -F.log(-F.log(uniform(F.lit(seed), doc_id, text)))
     weighed = spread(docs).select(doc_id.alias("doc_id"), importance(text, log_ratios).alias("found"), noise.alias("g"))
-    keyed = materialized(weighed.selectExpr("doc_id", "found.*", "found.log_weight + g as gumbel_key"))
-    ranked = Ordered.in_ranges(keyed, [], [F.desc("gumbel_key"), "doc_id"]).numbered("rank")
-    return ranked.withColumn("kept", F.col("rank") <= k)
+    keyed = weighed.selectExpr("doc_id", "found.*", "found.log_weight + g as gumbel_key")
+    # Repeated rows share key and id. A number of their own lets a range end among them.
+    numbered = materialized(keyed.withColumn("row", F.monotonically_increasing_id()))
+    ranked = Ordered.in_ranges(numbered, [], [F.desc("gumbel_key"), "doc_id", "row"]).numbered("rank")
+    return ranked.drop("row").withColumn("kept", F.col("rank") <= k)
 
 
 def _buckets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,13 @@ def test_ties_null_ids_and_reruns(spark):
     assert first.where("kept").count() == 4
 
 
+def test_a_flood_of_repeated_rows_is_ranked_by_many_tasks(spark, as_if_large):
+    ranked = resample(literal_rows(spark, [(1, "same")] * 4_000, "doc_id long, text string"), np.zeros(4), 10)
+    tasks, ranks = zip(*ranked.selectExpr("spark_partition_id()", "rank").collect())
+    assert sorted(ranks) == list(range(1, 4_001))
+    assert max(Counter(tasks).values()) < 1_000
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert np.allclose(fit_log_ratios(nothing, documents(spark, ["some text"])), 0)
