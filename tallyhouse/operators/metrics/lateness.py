@@ -54,6 +54,15 @@ def with_lag(arrived: DataFrame, retention: Retention) -> DataFrame:
     return seen.withColumn("lag", F.expr("greatest(newest - window_start, 0d)")).drop("newest")
 
 
+def timely_arrivals(events: DataFrame, retention: Retention, *measures: Column) -> DataFrame:
+    """Keep the ``arrivals`` whose window no earlier flush among them has closed. A lone flush needs no ordering."""
+    arrived, flush = arrivals(events, retention, *measures), retention.flush_number()
+    first, last = events.agg(F.min(flush), F.max(flush)).first()
+    if first == last:
+        return arrived
+    return with_lag(checkpointed(arrived), retention).where(F.col("lag") <= retention.seconds).drop("lag")
+
+
 def late_event_audit(events: DataFrame, retention: Retention = Retention()) -> DataFrame:
     """Count each window's events, those that would have come too late, and when the last one arrived."""
     arrived = arrivals(events, retention, F.count("*").alias("n"), F.max("received_at").alias("received_at"))

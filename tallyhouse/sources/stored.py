@@ -230,12 +230,14 @@ class InsertOnceTable(StoredTable):
             return self.append(rows, batch)
         same_key = F.expr(" and ".join(f"new.{name} <=> stored.{name}" for name in self.key))
         with cached(rows):
-            if touched := self.partitions_of(rows):
-                stored = self.read(partitions=touched).alias("stored")
-                with cached(rows.alias("new").join(stored, same_key, "left_anti")) as new:
-                    if new.count():
-                        return self.append(new, batch)
-        return self._scan({})
+            touched = self.partitions_of(rows)
+            stored = _within(self.commits.newest().live, touched)
+            if not stored:
+                return self.append(rows, batch) if touched else self._scan({})
+            with cached(rows.alias("new").join(self._scan(stored).alias("stored"), same_key, "left_anti")) as new:
+                # A row in a partition that is not stored yet is new for certain, which saves counting.
+                has_new = bool(touched.difference(*stored.values())) or new.count() > 0
+                return self.append(new, batch) if has_new else self._scan({})
 
 
 class Releases:

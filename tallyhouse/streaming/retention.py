@@ -16,10 +16,9 @@ from tallyhouse.functions.times import DAY, period_of
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.metrics import windows
 from tallyhouse.operators.metrics.alerts import Rules
-from tallyhouse.operators.metrics.lateness import Retention, arrivals, with_lag
+from tallyhouse.operators.metrics.lateness import Retention, timely_arrivals
 from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.runtime.files import Folder
-from tallyhouse.runtime.scratch import cached
 from tallyhouse.sources.stored import UpsertTable
 from tallyhouse.streaming.runner import Job, Runner
 
@@ -41,11 +40,10 @@ class RetainedMetrics:
         """Count the events that come in time, and return the rows upserted. The batch's end is a flush too."""
         earlier = self.table.read_last_batch(before=batch)
         is_open = ~self.retention.is_closed(newest_start(earlier))
-        with cached(arrivals(events, self.retention, *windows.event_counts()).where(is_open)) as arrived:
-            accepted = with_lag(arrived, self.retention).where(F.col("lag") <= self.retention.seconds)
-            by_window = stack([accepted, earlier.where(is_open)], fill=True).groupBy("window_start")
-            counts = by_window.agg(*windows.summed_counts())
-            return self.table.upsert(counts.withColumns(windows.rates(self.retention.window_seconds)), batch)
+        accepted = timely_arrivals(events, self.retention, *windows.event_counts())
+        by_window = stack([accepted, earlier], fill=True).where(is_open).groupBy("window_start")
+        counts = by_window.agg(*windows.summed_counts())
+        return self.table.upsert(counts.withColumns(windows.rates(self.retention.window_seconds)), batch)
 
     def closed_by(self, upserted: DataFrame) -> DataFrame:
         """Return the metric rows of the windows that a batch has closed, given the rows that it upserted."""
