@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import DAY
+from tallyhouse.operators.metrics.carts import settle_carts
 from tallyhouse.sources.replay import EVERY_POSITION, Replay
 from tallyhouse.streaming.carts import Carts, track_carts
 from tallyhouse.streaming.runner import Runner
@@ -79,3 +80,14 @@ def test_a_batch_reads_only_its_hours_and_writes_only_what_changed(spark, folder
     with readable_only(carts.table, 0, 5 * 24), readable_only(carts.purchases, 0, 5 * 24):
         carts.apply(stream_events(spark, [cart("b", 0, today), purchase("a", today + 1, today + 1)]), "new")
     assert_rows(carts.table.read_last_batch(), [("b", 0, 0, "purchased"), ("a", today, today + 1, "purchased")])
+
+
+def test_one_busy_session_is_settled_by_many_tasks(spark, as_if_large):
+    # 128 carts in every second of an hour, and a purchase on each whole second.
+    carts = spark.range(128 * 3600).selectExpr("'hot' as session_id", "id / 128 as cart_ts")
+    purchases = spark.range(3601).selectExpr("'hot' as session_id", "double(id) as purchase_ts")
+    settled = settle_carts(carts, purchases, now=0.0).withColumn("task", F.spark_partition_id())
+    tasks = settled.groupBy("task").agg(F.count("*"), F.expr("every(purchase_ts <=> ceil(cart_ts))"))
+    _, sizes, are_right = zip(*tasks.collect())
+    assert all(are_right) and sum(sizes) == 128 * 3600
+    assert max(sizes) < sum(sizes) / 3
