@@ -37,7 +37,10 @@ class Rules:
             raise ValueError(
                 f"Metric {broken.metric!r} must have one rule, with a threshold and an op of {list(COMPARISONS)}"
             )
-        self._table = table.select("metric", "op", "threshold")
+        symbols = " ".join(f"when '{op}' then '{symbol}'" for op, symbol in COMPARISONS.items())
+        condition = F.concat_ws(" ", F.expr(f"case op {symbols} end"), plain(F.col("threshold"))).alias("condition")
+        self._table = table.where("not isnan(threshold)").select("metric", "op", "threshold", condition)
+        self._message = F.format_string(MESSAGE, "metric", fixed(F.col("value")), "condition")
 
     @classmethod
     def of(cls, spark: SparkSession, rules: Mapping[str, tuple[str, float]] = DEFAULT_RULES) -> Rules:
@@ -50,15 +53,9 @@ class Rules:
         NaN and metrics without a rule never breach. ``ts`` is the window's end, or else its start.
         """
         holds = " or ".join(f"op = '{op}' and value {symbol} threshold" for op, symbol in COMPARISONS.items())
-        symbols = " ".join(f"when '{op}' then '{symbol}'" for op, symbol in COMPARISONS.items())
-        condition = F.concat_ws(" ", F.expr(f"case op {symbols} end"), plain(F.col("threshold")))
-        rules = self._table.where("not isnan(threshold)").withColumn("condition", condition)
         bounds = [name for name in ("window_end", "window_start") if name in metrics.columns]
-        alert = {
-            "ts": F.coalesce(*bounds, F.lit(0.0)),
-            "message": F.format_string(MESSAGE, "metric", fixed(F.col("value")), "condition"),
-        }
-        breaching = lookup(metrics.where("not isnan(value)"), rules, "metric").where(holds)
+        alert = {"ts": F.coalesce(*bounds, F.lit(0.0)), "message": self._message}
+        breaching = lookup(metrics.where("not isnan(value)"), self._table, "metric").where(holds)
         return breaching.withColumns(alert).drop("op", "condition")
 
 

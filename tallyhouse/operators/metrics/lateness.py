@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, MINUTE
-from tallyhouse.operators.metrics.windows import assign_windows
+from tallyhouse.functions.times import HOUR, MINUTE, window_start
+from tallyhouse.operators.metrics.windows import assign_windows, is_usable
 from tallyhouse.operators.ordered import Ordered
 from tallyhouse.runtime.scratch import checkpointed
 
@@ -54,11 +54,17 @@ def with_lag(arrived: DataFrame, retention: Retention) -> DataFrame:
     return seen.withColumn("lag", F.expr("greatest(newest - window_start, 0d)")).drop("newest")
 
 
-def timely_arrivals(events: DataFrame, retention: Retention, *measures: Column) -> DataFrame:
+def extent(retention: Retention) -> list[Column]:
+    """Aggregate events to whether they are a ``lone_flush``, and the start of their ``newest`` window, if any."""
+    flush = retention.flush_number()
+    start = F.when(is_usable(), window_start(F.col("event_ts"), retention.window_seconds))
+    return [F.min(flush).eqNullSafe(F.max(flush)).alias("lone_flush"), F.max(start).alias("newest")]
+
+
+def timely_arrivals(events: DataFrame, retention: Retention, *measures: Column, lone_flush: bool = False) -> DataFrame:
     """Keep the ``arrivals`` whose window no earlier flush among them has closed. A lone flush needs no ordering."""
-    arrived, flush = arrivals(events, retention, *measures), retention.flush_number()
-    first, last = events.agg(F.min(flush), F.max(flush)).first()
-    if first == last:
+    arrived = arrivals(events, retention, *measures)
+    if lone_flush:
         return arrived
     return with_lag(checkpointed(arrived), retention).where(F.col("lag") <= retention.seconds).drop("lag")
 

@@ -24,9 +24,14 @@ COUNTS = ("total", *RATE_TYPES)
 COUNT_FIELDS = ", ".join(f"{name} bigint" for name in COUNTS)
 
 
+def is_usable() -> Column:
+    """Tell the events that have a type and a believable time."""
+    return F.isnotnull("event_type") & is_event_time("event_ts")
+
+
 def usable_events(events: DataFrame) -> DataFrame:
     """Keep the events that have a type and a believable time."""
-    return events.where(F.isnotnull("event_type") & is_event_time("event_ts"))
+    return events.where(is_usable())
 
 
 def assign_windows(events: DataFrame, window_seconds: int = MINUTE) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +41,15 @@ class MetricStore:
         """Upsert one row per window and metric, and return the rows as stored."""
         return self.metrics.upsert(_stamped(rows))
 
-    def insert_alerts(self, alerts: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Insert the alerts that are not stored yet and return them. Among equal keys, ``order`` finds the first."""
-        return self.alerts.insert_new(_stamped(first_per_key(alerts, series.ALERT_KEY, order) if order else alerts))
+    def insert_alerts(
+        self, alerts: DataFrame, order: Sequence[str] = (), days: Container[int] | None = None
+    ) -> DataFrame:
+        """Insert the alerts that are not stored yet and return them. Among equal keys, ``order`` finds the first.
+
+        ``days``, if known, must include the day of every alert.
+        """
+        firsts = first_per_key(alerts, series.ALERT_KEY, order) if order else alerts
+        return self.alerts.insert_new(_stamped(firsts), partitions=days)
 
     def describe(self) -> str:
         """Say whether any metrics and any alerts have been written."""

@@ -185,7 +185,9 @@ def _consume_topic(spark: SparkSession, data_dir: str, rules: Rules | None) -> M
 def _replaying(rows: DataFrame, position: Column, cuts: Cuts = None) -> Iterator[tuple[Replay, Runner]]:
     """Prepare a replay of the rows, and a runner that flushes as soon as a batch arrives."""
     with temporary_folder(rows.sparkSession, "replay") as folder:
-        yield Replay(rows, position, folder, cuts), Runner(folder / "checkpoint", flush_seconds=0)
+        replay = Replay(rows, position, folder, cuts)
+        withdraw = replay.withdraw_processed if cuts == EVERY_POSITION else None
+        yield replay, Runner(folder / "checkpoint", flush_seconds=0, before_batch=withdraw)
 
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -58,14 +58,17 @@ class Replay:
 
     A batch ends with the rows whose ``position`` equals its cut; rows without a position come last. By default
     the cuts are even, and with ``EVERY_POSITION`` each position that has rows is a batch.
-    The rows are copied once, by all executors, so a batch is many files and not one.
+    The rows are copied once, by all executors, so a large batch is many files and not one.
     """
 
     def __init__(self, rows: DataFrame, position: Column, folder: Folder, cuts: Cuts = None):
         self._schema = rows.schema
         self._inbox = (folder / "inbox").create()
+        self._processed: list[int] = []
         if cuts == EVERY_POSITION:
-            self._waiting = list(split_into_folders(rows, position, folder / "waiting").values())
+            # Without this shuffle, rows that are not stored in order would leave a file for every task and position.
+            together = rows.withColumn(_BATCH, position).hint("rebalance", _BATCH)
+            self._waiting = list(split_into_folders(together, F.col(_BATCH), folder / "waiting").values())
         else:
             cuts = even_cuts(rows, position) if cuts is None else cuts
             batch = F.lit(len(cuts))
@@ -83,3 +86,17 @@ class Replay:
         """Make one batch visible to the stream. Like a streaming checkpoint, this relies on an atomic rename."""
         if waiting := self._waiting[batch]:
             waiting.move_to(self._inbox / f"batch-{batch}")
+
+    def mark_processed(self, batch: int) -> None:
+        """Note that the stream has committed a delivered batch, and will not read it again."""
+        if self._waiting[batch]:
+            self._processed.append(batch)
+
+    def withdraw_processed(self) -> None:
+        """Take processed batches out of the stream's sight, since it lists all that it sees at every trigger.
+
+        A listing can fail if a folder leaves meanwhile, so call this only while the stream is handling a batch.
+        """
+        while self._processed:
+            batch = self._processed.pop()
+            (self._inbox / f"batch-{batch}").move_to(self._waiting[batch])

@@ -16,9 +16,10 @@ from tallyhouse.functions.times import DAY, period_of
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.metrics import windows
 from tallyhouse.operators.metrics.alerts import Rules
-from tallyhouse.operators.metrics.lateness import Retention, timely_arrivals
+from tallyhouse.operators.metrics.lateness import Retention, extent, timely_arrivals
 from tallyhouse.plans.metrics import MetricStore
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.session import fits_broadcast
 from tallyhouse.sources.stored import UpsertTable
 from tallyhouse.streaming.runner import Job, Runner
 
@@ -35,26 +36,51 @@ class RetainedMetrics:
     def __init__(self, folder: Folder, retention: Retention):
         self.table = UpsertTable(folder, RETAINED_METRICS, ["window_start"], period_of("window_start", DAY))
         self.retention = retention
+        self._extent, self._rates = extent(retention), windows.rates(retention.window_seconds)
+        self._event_counts, self._summed_counts = windows.event_counts(), windows.summed_counts()
+        self._latest_files, self._latest_start = set(), -math.inf
 
     def apply(self, events: DataFrame, batch: str) -> DataFrame:
-        """Count the events that come in time, and return the rows upserted. The batch's end is a flush too."""
+        """Count the events that come in time, and return the rows upserted. The batch's end is a flush too.
+
+        A batch under Spark's broadcast threshold is counted by one task, as shuffles would take longer than the work.
+        """
         earlier = self.table.read_last_batch(before=batch)
-        is_open = ~self.retention.is_closed(newest_start(earlier))
-        accepted = timely_arrivals(events, self.retention, *windows.event_counts())
-        by_window = stack([accepted, earlier], fill=True).where(is_open).groupBy("window_start")
-        counts = by_window.agg(*windows.summed_counts())
-        return self.table.upsert(counts.withColumns(windows.rates(self.retention.window_seconds)), batch)
+        newest_before, is_repeat = self._newest_start(earlier), self.table.has(batch)
+        is_small = fits_broadcast(events) and fits_broadcast(earlier)
+        events = events.coalesce(1) if is_small else events
+        [(lone_flush, newest)] = events.select(*self._extent).collect()
+        accepted = timely_arrivals(events, self.retention, *self._event_counts, lone_flush=lone_flush)
+        kept = stack([accepted, earlier], fill=True).where(~self.retention.is_closed(newest_before))
+        counts = (kept.coalesce(1) if is_small else kept).groupBy("window_start").agg(*self._summed_counts)
+        upserted = self.table.upsert(counts.withColumns(self._rates), batch, is_small)
+        if not is_repeat:
+            self._latest_files = set(upserted.inputFiles())
+            self._latest_start = newest_before if newest is None else max(newest_before, newest)
+        return upserted
 
     def closed_by(self, upserted: DataFrame) -> DataFrame:
         """Return the metric rows of the windows that a batch has closed, given the rows that it upserted."""
-        closed = upserted.where(self.retention.is_closed(newest_start(upserted)))
+        closed = upserted.where(self.retention.is_closed(self._newest_start(upserted)))
         return windows.metric_rows(closed.select("window_start", *windows.COUNTS), self.retention.window_seconds)
 
+    def end_days(self, batch: str) -> set[int]:
+        """List the days on which the windows of a stored batch can end, without reading any."""
+        whole_days = self.retention.window_seconds // DAY
+        return {day + whole_days + more for day in self.table.partitions_of_batch(batch) for more in (0, 1)}
+
     def read(self) -> DataFrame:
         """Read each window's metrics and whether it is ``closed``."""
         closed = self.retention.is_closed(newest_start(self.table.read_last_batch()))
         return self.table.read().select("window_start", *windows.METRIC_NAMES, closed.alias("closed"))
 
+    def _newest_start(self, stored: DataFrame) -> float:
+        """Find a stored batch's ``newest_start``. Stored files never change, so the latest answer is kept."""
+        files = set(stored.inputFiles())
+        if not files or files != self._latest_files:
+            self._latest_files, self._latest_start = files, newest_start(stored)
+        return self._latest_start
+
 
 def process_with_retention(events: DataFrame, metrics: RetainedMetrics, runner: Runner) -> Job:
     """Keep metrics current from events in order of arrival, dropping those for closed windows."""
@@ -68,7 +94,8 @@ def alert_on_closed_windows(
     """Test each window once, when it closes, so that a half-filled one raises no false alarm."""
 
     def flush(arrived: DataFrame, batch: str) -> None:
-        store.insert_alerts(rules.breaches(metrics.closed_by(metrics.apply(arrived, batch))))
+        closed = metrics.closed_by(metrics.apply(arrived, batch))
+        store.insert_alerts(rules.breaches(closed), days=metrics.end_days(batch))
 
     runner.pin(window_seconds=metrics.retention.window_seconds, retention_windows=metrics.retention.windows)
     return runner.start("closed-window-alerts", events, flush)

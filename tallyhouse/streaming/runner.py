@@ -56,6 +56,7 @@ class Job:
             for batch in replay.batches if batches is None else batches:
                 replay.deliver(batch)
                 self.catch_up()
+                replay.mark_processed(batch)
 
 
 @dataclass(frozen=True)
@@ -63,11 +64,13 @@ class Runner:
     """Where a job saves its read progress and state, together, and how often it flushes.
 
     With ``flush_seconds`` None the job processes the input that is available and ends.
+    ``before_batch`` is called ahead of each micro-batch's handler, while its query is not looking for input.
     """
 
     checkpoint: Folder
     flush_seconds: float | None = FLUSH_SECONDS
     state_partitions: int = STATE_PARTITIONS
+    before_batch: Callable[[], None] | None = None
 
     def pin(self, **settings: object) -> None:
         """Record the settings that saved state depends on, and refuse to resume it with others."""
@@ -83,6 +86,8 @@ class Runner:
         """Start a query that hands each micro-batch to ``handle``. It resumes where its checkpoint ends."""
 
         def handle_batch(batch: DataFrame, number: int) -> None:
+            if self.before_batch:
+                self.before_batch()
             # Batch numbers start again with a new checkpoint; the query id tells checkpoints apart.
             query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
             with freeing_scratch():

@@ -6,20 +6,26 @@ The tests store many days, make the files of all untouched periods unreadable, a
 from pathlib import Path
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY
+from tallyhouse.functions.times import DAY, HOUR
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.metrics.alerts import Rules
 from tallyhouse.operators.metrics.lateness import Retention
 from tallyhouse.plans.incremental import DailyFacts
 from tallyhouse.plans.metrics import ALERTS, MetricStore
+from tallyhouse.queries import streams
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.session import configured
 from tallyhouse.sources.commits import Commit, CommitLog
+from tallyhouse.sources.replay import EVERY_POSITION, Replay
 from tallyhouse.sources.stored import StoredTable, UpsertTable
 from tallyhouse.streaming.distinct import DistinctMetrics
-from tallyhouse.streaming.retention import RetainedMetrics
+from tallyhouse.streaming.retention import RetainedMetrics, alert_on_closed_windows
+from tallyhouse.streaming.runner import Runner
 from tallyhouse.streaming.visits import Visits
-from tests.support import assert_rows, at, readable_only, stream_events, table
+from tests.support import assert_rows, at, readable_only, stream_events, table, write_tables
 
 DAYS = range(6)
 NOONS = [day * DAY + DAY / 2 for day in DAYS]
@@ -56,6 +62,49 @@ def test_closed_windows_are_not_read_again(spark, folder):
         assert_rows(metrics.closed_by(upserted).select("window_start", "value"), [(NOONS[5], 2), (NOONS[5], 0)])
 
 
+def test_an_hourly_flush_takes_few_jobs_and_lists_no_earlier_hours(spark, tmp_path):
+    events = [("e", "u", "s", "click", float(hour * HOUR), at(hour * HOUR)) for hour in range(4)]
+    data_dir = write_tables(tmp_path, {"stream_events": events, "alert_rules": [("events_per_minute", "ge", 1.0)]})
+    scheduler, deliver = spark.sparkContext._jsc.sc().dagScheduler(), Replay.deliver
+    jobs_so_far, in_sight = [], []
+
+    def watched(replay, batch):
+        jobs_so_far.append(scheduler.numTotalJobs())
+        in_sight.append(replay._inbox.names())
+        deliver(replay, batch)
+
+    with patch.object(Replay, "deliver", watched):
+        alerts = streams.stream_closed_window_alerts(spark, data_dir)
+    assert_rows(alerts.select("ts"), [(hour * HOUR + 60,) for hour in range(3)])
+    assert in_sight == [[], ["batch-0"], ["batch-1"], ["batch-2"]]
+    assert jobs_so_far[-1] - jobs_so_far[-2] <= 8
+
+
+def test_a_replayed_position_is_not_scattered_over_a_file_per_task(spark, folder):
+    replay = Replay(spark.range(0, 60, 1, 6), F.col("id") % 3, folder, EVERY_POSITION)
+    assert len(replay.batches) == len(list(Path(folder.path).rglob("*.parquet"))) == 3
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_small_and_large_flushes_keep_an_alert_already_stored_for_midnight(spark, folder, broadcast_threshold):
+    store, metrics = MetricStore(folder), RetainedMetrics(folder / "windows", Retention())
+    store.insert_alerts(literal_rows(spark, [(float(DAY), "events_per_minute", 9.0, 1.0, "text", at(0))], ALERTS))
+    arrivals = [(DAY - 61.0, 0), (DAY - 1.0, 0), (None, 10), (0.5, 20), (DAY - 62.0, 20), (3.0 * DAY, 20)]
+    events = stream_events(spark, [("s", "click", *arrival) for arrival in arrivals])
+    replay = Replay(events, F.unix_seconds("received_at"), folder / "replay", EVERY_POSITION)
+    rules, runner = Rules.of(spark, {"events_per_minute": ("ge", 1.0)}), Runner(folder / "checkpoint", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        alert_on_closed_windows(replay.stream(), metrics, rules, store, runner).feed(replay)
+    assert_rows(store.alerts.read().select("ts", "value"), [(DAY - 60, 2), (DAY, 9)])
+
+
+def test_a_window_closed_by_another_writer_stays_closed(spark, folder):
+    first, second = RetainedMetrics(folder, Retention()), RetainedMetrics(folder, Retention())
+    for batch, (metrics, time) in enumerate([(first, 0.5), (second, float(HOUR)), (first, 0.5)]):
+        metrics.apply(stream_events(spark, [("s", "click", time, 10 * batch)]), str(batch))
+    assert_rows(first.read().drop("conversion_rate"), [(0, 1, True), (HOUR, 1, False)])
+
+
 def test_alerts_are_compared_with_their_own_days_and_nothing_new_writes_nothing(spark, folder):
     def alerts(*times):
         return literal_rows(spark, [(time, "m", 1.0, 0.0, "text", at(0)) for time in times], ALERTS)
